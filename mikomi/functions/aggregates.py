@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mikomi.functions.numbers import clipped
+
 
 def total(value: Column | str) -> Column:
     """Sum of the values; 0 if all are null."""
@@ -16,17 +18,12 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def pair_count(first: str, second: str) -> Column:
-    """Number of rows that have both columns."""
-    return F.count_if(F.col(first).isNotNull() & F.col(second).isNotNull())
-
-
 def correlation(first: str, second: str) -> Column:
     """Pearson correlation over the rows that have both columns; null if either is constant there."""
     x = F.when(F.col(second).isNotNull(), F.col(first))
     y = F.when(F.col(first).isNotNull(), F.col(second))
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), coefficient)
+    return F.when(varies(x) & varies(y), clipped(coefficient, -1.0, 1.0))
 
 
 def in_order(*fields: Column | str) -> Column:

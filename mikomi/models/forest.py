@@ -220,25 +220,27 @@ def _setting_sql(setting: Setting) -> str:
 
 
 def _fold_errors(x, y, fold, held_out: int, grid: Sequence[Setting], seed: int) -> dict:
-    """Every setting's mean squared error on one fold, from just one forest per ``min_leaf``.
+    """Every setting's mean squared error on one fold, from just one run of trees per ``min_leaf``.
 
     The other hyperparameters do not change which split a node takes. They only say how many trees
-    vote and where a row's path ends, which can be read off the paths through the largest forest.
+    vote and where a row's path ends, which can be read off the paths through the full trees.
     """
     train, check = np.flatnonzero(fold != held_out), np.flatnonzero(fold == held_out)
-    n_trees = max(setting.n_trees for setting in grid)
-    curves = {}
-    for min_leaf in {setting.min_leaf for setting in grid}:
-        largest = Setting(min_leaf=min_leaf, n_trees=n_trees)
-        forest = grow_forest(x[train], y[train], largest, seed, only_for=x[check])
-        paths = forest.paths(x[check])
-        sizes, values = forest.size.take(paths[:-1]), forest.value.take(paths)
-        for max_depth, _, min_split in {s[:3] for s in grid if s.min_leaf == min_leaf}:
-            end = (sizes[:max_depth] >= min_split).sum(axis=0, keepdims=True)
-            votes = np.take_along_axis(values, end, axis=0)[0]
-            predictions = votes.cumsum(axis=1) / np.arange(1, n_trees + 1)
-            curves[max_depth, min_leaf, min_split] = ((predictions.T - y[check]) ** 2).mean(axis=1)
-    return {"size": len(check), "mse": [curves[s[:3]][s.n_trees - 1] for s in grid]}
+    leaves = tuple(sorted({setting.min_leaf for setting in grid}))
+    largest = Setting(min_leaf=leaves, n_trees=max(setting.n_trees for setting in grid))
+    forest = grow_forest(x[train], y[train], largest, seed, only_for=x[check])
+    paths = forest.paths(x[check]).reshape(-1, len(check) * forest.n_trees)
+    sizes, walks = forest.size.take(paths[:-1]), np.arange(paths.shape[1])
+    misses = {}
+    for max_depth, min_split in {(setting.max_depth, setting.min_split) for setting in grid}:
+        end = (sizes[:max_depth] >= min_split).sum(axis=0)
+        votes = forest.value.take(paths[end, walks]).reshape(len(check), len(leaves), -1)
+        misses[max_depth, min_split] = (votes - y[check, None, None]).cumsum(axis=2)
+    errors = [
+        misses[max_depth, min_split][:, leaves.index(min_leaf), n_trees - 1] / n_trees
+        for max_depth, min_leaf, min_split, n_trees in grid
+    ]
+    return {"size": len(check), "mse": np.square(errors).mean(axis=1)}
 
 
 def _fit(x, y, n_train: int, setting: dict, *start, seed: int, keep_trees: bool) -> dict:

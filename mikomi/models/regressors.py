@@ -11,7 +11,7 @@ Their size depends on the months and the vocabulary, not on the rows, and the fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import combinations_with_replacement
 
@@ -44,20 +44,15 @@ def fit_observations(
     ``indicators`` are columns that name a row's one-hot regressors. Regressors are standardised per
     series, so that a missing value, which takes the series' mean, has no effect.
     """
-    has_amount = F.col("n_obs") > 0
-    scatter = F.when(F.col("n_obs") > F.size("cells"), F.struct("ds", "scatter"))
-    packed = (
-        _condensed_months(prepared, key, [AMOUNT, *numeric], indicators)
-        .groupBy(key)
-        .agg(
-            *trend_season.coverage(),
-            F.max("peak").alias("peak"),
-            F.sort_array(F.flatten(F.collect_list(F.when(has_amount, F.col("cells"))))).alias("cells"),
-            F.collect_list(scatter).alias("scatters"),
-        )
+    months = _condensed_months(prepared, key, [AMOUNT, *numeric], indicators)
+    packed = months.groupBy(key).agg(
+        *trend_season.coverage(),
+        F.max("peak").alias("peak"),
+        F.sort_array(F.flatten(F.collect_list("cells"))).alias("cells"),
+        F.collect_list(F.when(F.col("n_obs") > 1, F.struct("ds", "scatter"))).alias("scatters"),
     )
     return map_series(
-        packed,
+        spread(packed, key),
         partial(_fit, numeric=list(numeric), settings=settings),
         arguments=["n_months", "cells", "scatters", "peak"],
         returns=f"{trend_season.FIT_SCHEMA}, regressors {_REGRESSORS}",
@@ -102,40 +97,56 @@ def _condensed_months(
     """Per series and month: ``n_obs``, ``y``, ``peak``, its ``cells`` and its ``scatter`` triangle."""
     places = range(len(values))
     pairs = list(combinations_with_replacement(places, 2))
-    pattern = F.expr("concat(" + ", ".join(f"if(v{i} IS NULL, '0', '1')" for i in places) + ")")
-    cells = (
+    pattern = " + ".join(f"if(v{i} IS NULL, {2**i}, 0)" for i in places)
+    sums = (
         prepared.where(F.col(key).isNotNull())
-        .selectExpr(key, "ds", *indicators, *(f"double(`{v}`) AS v{i}" for i, v in enumerate(values)))
-        .groupBy(key, "ds", *indicators, pattern)
+        .withColumns({f"v{i}": F.col(value).cast("double") for i, value in enumerate(values)})
+        .groupBy(key, "ds", *indicators, F.expr(pattern))
         .agg(
             F.count("v0").alias("n"),
             F.max(F.abs("v0")).alias("peak"),
-            *(F.expr(f"sum(v{i}) AS s{i}") for i in places),
-            *(F.expr(f"sum(v{i} * v{j}) AS p{i}_{j}") for i, j in pairs),
+            _array(f"sum(v{i})" for i in places).alias("sums"),
+            _array(f"sum(v{i} * v{j})" for i, j in pairs).alias("products"),
         )
     )
-    names = F.array(*(F.coalesce(column, F.lit("")) for column in indicators)).cast("array<string>")
-    means = F.expr("array(" + ", ".join(f"try_divide(s{i}, n)" for i in places) + ")")
+
+    def centered(product: Column, pair: Column) -> Column:
+        explained = F.get("sums", pair[0]) * F.get("sums", pair[1]) / F.col("n")
+        return F.coalesce(product - explained, F.lit(0.0))
+
+    def added(total: Column, part: Column) -> Column:
+        return F.zip_with(total, part, lambda a, b: a + b)
+
+    names = _array(f"coalesce(`{column}`, '')" for column in indicators).cast("array<string>")
+    means = F.transform("sums", lambda total: total / F.col("n"))
     cell = F.struct("ds", names.alias("indicators"), "n", means.alias("means"))
-    scatter = ", ".join(f"sum(p{i}_{j} - try_divide(s{i} * s{j}, n))" for i, j in pairs)
+    scatter = F.zip_with("products", _array(f"array{pair}" for pair in pairs), centered)
+    cells = sums.withColumns(
+        {"cell": F.when(F.col("n") > 0, cell), "scatter": F.when(F.col("n") > 1, scatter)}
+    )
+    zeros = F.array_repeat(F.lit(0.0), len(pairs))
     return (
-        spread(cells, key)
+        cells.repartition(key)
         .groupBy(key, "ds")
         .agg(
             F.sum("n").alias("n_obs"),
-            F.try_divide(F.sum("s0"), F.sum("n")).alias("y"),
+            F.try_divide(F.sum(F.col("cell.means")[0] * F.col("n")), F.sum("n")).alias("y"),
             F.max("peak").alias("peak"),
-            F.collect_list(F.when(F.col("n") > 0, cell)).alias("cells"),
-            F.expr(f"array({scatter})").alias("scatter"),
+            F.collect_list("cell").alias("cells"),
+            F.aggregate(F.sort_array(F.collect_list("scatter")), zeros, added).alias("scatter"),
         )
     )
 
 
+def _array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def _fit(n_months, cells, scatters, peak, numeric: list[str], settings: TrendSettings) -> dict:
     if n_months < trend_season.MIN_MONTHS:
         return {}
     n = cells["n"].sum()
-    day, lines, indicators = _equivalent_lines(cells, dict(zip(scatters["ds"], scatters["scatter"])))
+    day, lines, indicators = _equivalent_lines(cells, scatters)
     weight, y, x = lines[:, 0], lines[:, 1], lines[:, 2:]
     mean = weight @ x / n
     x = x - np.outer(weight, mean)
@@ -157,16 +168,20 @@ def _equivalent_lines(cells: dict, scatters: dict) -> tuple[np.ndarray, np.ndarr
     filled = np.column_stack([np.ones(len(counts)), np.where(is_known, cells["means"], series_means)])
     names = sorted(set(cells["indicators"].flat) - {""})
     codes = np.searchsorted(np.array(["", *names], object), cells["indicators"]) - 1
-    days, starts = np.unique(cells["ds"], return_index=True)
-    blocks = []
-    for day, month in zip(days, map(slice, starts, [*starts[1:], None])):
-        one_hot = (codes[month, :, None] == np.arange(len(names))).any(axis=1)
-        block = np.sqrt(counts[month, None]) * np.hstack([filled[month], one_hot])
-        if day in scatters:
-            root = _scatter_root(scatters[day], block[:, 1 : filled.shape[1]])
-            block = np.vstack([block, np.pad(root, [(0, 0), (1, len(names))])])
+
+    def lines_of(chosen: np.ndarray) -> np.ndarray:
+        one_hot = (codes[chosen, :, None] == np.arange(len(names))).any(axis=1)
+        return np.sqrt(counts[chosen, None]) * np.hstack([filled[chosen], one_hot])
+
+    is_alone = ~np.isin(cells["ds"], scatters["ds"])
+    days, blocks = [cells["ds"][is_alone]], [lines_of(is_alone)]
+    for month in np.argsort(scatters["ds"]):
+        block = lines_of(cells["ds"] == scatters["ds"][month])
+        root = _scatter_root(scatters["scatter"][month], block[:, 1 : filled.shape[1]])
+        block = np.vstack([block, np.pad(root, [(0, 0), (1, len(names))])])
         blocks.append(np.linalg.qr(block, mode="r") if len(block) > block.shape[1] else block)
-    return days.repeat([len(block) for block in blocks]), np.vstack(blocks), names
+        days.append(scatters["ds"][month].repeat(len(blocks[-1])))
+    return np.concatenate(days), np.vstack(blocks), names
 
 
 def _scatter_root(triangle: np.ndarray, cell_lines: np.ndarray) -> np.ndarray:

@@ -12,17 +12,17 @@ from typing import NamedTuple
 import numpy as np
 
 # Standardised feature values closer than this are one value: no split runs between them.
-MIN_FEATURE_GAP = 1e-7
+_MIN_GAP = 1e-7
 # Splits whose gains agree to this relative precision are equally good.
 _TIE_PRECISION = 1e-9
 _LEFT, _RIGHT, _DONE = 0, 1, 2
 
 
 class Setting(NamedTuple):
-    """A forest's hyperparameters. The sizes count distinct rows; ``max_depth`` None is unlimited."""
+    """A forest's hyperparameters. Sizes count distinct rows; ``max_depth`` None is unlimited."""
 
     max_depth: int | None = None
-    min_leaf: int = 1
+    min_leaf: int | tuple[int, ...] = 1
     min_split: int = 2
     n_trees: int = 100
 
@@ -46,14 +46,14 @@ class Forest(NamedTuple):
     def descend(self, nodes: np.ndarray, x: np.ndarray) -> np.ndarray:
         """Move ``nodes``, of shape (rows, trees), one level down for the rows ``x``."""
         inputs = x.take(self.feature.take(nodes) + x.shape[1] * np.arange(len(x))[:, None])
-        return self.child.take(nodes) + (inputs.astype(np.float32) > self.threshold.take(nodes))
+        return self.child.take(nodes) + (inputs > self.threshold.take(nodes))
 
     def paths(self, x: np.ndarray) -> np.ndarray:
         """The nodes that the rows ``x`` pass, of shape (depth, rows, trees)."""
         levels = [np.tile(np.arange(self.n_trees), (len(x), 1))]
-        while not np.array_equal(deeper := self.descend(levels[-1], x), levels[-1]):
+        while ((deeper := self.descend(levels[-1], x)) != levels[-1]).any():
             levels.append(deeper)
-        return np.stack(levels)
+        return np.array(levels)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The mean of the trees' predictions for each row of ``x``."""
@@ -71,26 +71,36 @@ def grow_forest(
 ) -> Forest:
     """Grow trees on bootstrap samples, trying every feature and threshold at every node.
 
-    A tree depends only on ``seed`` and its number, so a smaller forest is the start of a larger one.
-    With ``only_for``, nodes that none of those rows reaches are left unsplit.
+    A tree depends only on ``seed`` and its number, so a small forest is the start of a larger one.
+    Several ``min_leaf`` values give one run of ``n_trees`` trees each. With ``only_for``, nodes
+    that none of those rows reaches are left unsplit.
     """
-    bags = _Bags(x, y, setting.n_trees, seed)
-    forest = _leaves(setting.n_trees, capacity=2 * bags.order.shape[1])
-    nodes, size, members = np.arange(setting.n_trees), bags.size, bags.order[0]
+    bags = _Bags(x, y, setting, seed)
+    n_nodes, capacity = len(bags.size), 2 * bags.size.sum()
+    forest = Forest(
+        n_trees=n_nodes,
+        feature=np.zeros(capacity, np.int16),
+        threshold=np.full(capacity, np.inf),
+        child=np.arange(capacity, dtype=np.int32),
+        value=np.zeros(capacity),
+        size=np.zeros(capacity, np.int32),
+        gain=np.zeros(capacity),
+    )
+    nodes, size, members = np.arange(n_nodes), bags.size, bags.order[0]
     visited = None if only_for is None else np.tile(nodes, (len(only_for), 1))
-    n_nodes = setting.n_trees
     for depth in count():
-        weight, mean, spread = bags.measure(members, size)
-        forest.value[nodes], forest.size[nodes] = mean.clip(y.min(), y.max()), size
-        is_open = (size >= max(setting.min_split, 2 * setting.min_leaf)) & (spread > 0)
+        tree, weight, mean, spread = bags.measure(members, size)
+        forest.value[nodes], forest.size[nodes] = mean, size
+        is_open = (size >= np.maximum(setting.min_split, 2 * bags.min_leaf[tree])) & (spread > 0)
         if visited is not None:
             is_open &= np.bincount(visited.ravel(), minlength=n_nodes)[nodes] > 0
         if depth == setting.max_depth or not is_open.any():
             break
         bags.regroup(finished=members.compress((~is_open).repeat(size)))
-        nodes, size, weight, spread = (a.compress(is_open) for a in (nodes, size, weight, spread))
-        split, feature, threshold, n_left, score = bags.split(size, weight, setting.min_leaf)
-        parents, children = nodes[split], n_nodes + 2 * np.arange(len(split))
+        opened = np.flatnonzero(is_open)
+        found, feature, threshold, n_left, score = bags.split(tree[opened], size[opened], weight[opened])
+        split, children = opened[found], n_nodes + 2 * np.arange(len(found))
+        parents = nodes[split]
         forest.feature[parents], forest.threshold[parents] = feature, threshold
         forest.child[parents], forest.gain[parents] = children, score * (weight * spread**2)[split]
         nodes = np.concatenate([children, children + 1])
@@ -99,19 +109,7 @@ def grow_forest(
         n_nodes += len(nodes)
         if visited is not None:
             visited = forest.descend(visited, only_for)
-    return Forest(setting.n_trees, *(column[:n_nodes] for column in forest[1:]))
-
-
-def _leaves(n_trees: int, capacity: int) -> Forest:
-    return Forest(
-        n_trees,
-        feature=np.zeros(capacity, np.int16),
-        threshold=np.full(capacity, np.inf),
-        child=np.arange(capacity, dtype=np.int32),
-        value=np.zeros(capacity),
-        size=np.zeros(capacity, np.int32),
-        gain=np.zeros(capacity),
-    )
+    return Forest(forest.n_trees, *(column[:n_nodes] for column in forest[1:]))
 
 
 class _Bags:
@@ -121,31 +119,31 @@ class _Bags:
     node, sorted within a node by that feature. Splitting keeps this order, so nothing is re-sorted.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, n_trees: int, seed: int):
-        is_varying = np.ptp(x, axis=0) > MIN_FEATURE_GAP
+    def __init__(self, x: np.ndarray, y: np.ndarray, setting: Setting, seed: int):
+        self.n_rows, self.min_leaf = len(y), np.repeat(setting.min_leaf, setting.n_trees)
+        n_trees, runs = len(self.min_leaf), (np.size(setting.min_leaf), 1)
+        is_varying = np.ptp(x, axis=0) > _MIN_GAP
         self.features = np.flatnonzero(is_varying | ~is_varying.any())
-        columns = x.T[self.features].astype(np.float32)
-        self.has_ties = (np.diff(np.sort(columns)) <= MIN_FEATURE_GAP).any(axis=1)
+        columns = x.T[self.features]
+        self.tied_lines = np.flatnonzero((np.diff(np.sort(columns)) <= _MIN_GAP).any(axis=1))
         self.values, self.target = np.tile(columns, n_trees), np.tile(y, n_trees)
 
         first_entry = len(y) * np.arange(n_trees)[:, None]
-        draws = first_entry + np.random.default_rng(seed).integers(len(y), size=(n_trees, len(y)))
-        self.weight = np.bincount(draws.ravel(), minlength=draws.size).astype(float)
+        draws = np.random.default_rng(seed).integers(len(y), size=(setting.n_trees, len(y)))
+        counts = np.bincount((np.tile(draws, runs) + first_entry).ravel(), None, len(self.target))
+        # Weight and weighted residual share one complex number, so one running sum yields both.
+        self.weight, self.moment = counts.astype(float), counts.astype(complex)
         # Among equally good splits, each tree prefers the features in a random order of its own.
-        preference = np.random.default_rng(seed + 1).random((n_trees, x.shape[1]))
-        self.preference = preference.T[self.features]
+        preference = np.random.default_rng(seed + 1).random((setting.n_trees, x.shape[1])).argsort()
+        self.preference = np.tile(preference[:, self.features], runs)
 
-        is_drawn = self.weight > 0
         entries = (np.argsort(columns, kind="stable")[:, None, :] + first_entry).ravel()
-        self.order = entries.compress(is_drawn.take(entries)).reshape(len(columns), -1)
-        self.size = is_drawn.reshape(draws.shape).sum(axis=1)
-        self.side = np.full(draws.size, _LEFT, np.int8)
-        self.n_rows = len(y)
-        # Weight and weighted residual share one complex number, so one running sum yields both.
-        self.moment = self.weight.astype(complex)
+        self.order = entries.compress((counts > 0).take(entries)).reshape(len(columns), -1)
+        self.size = np.count_nonzero(counts.reshape(n_trees, -1), axis=1)
+        self.side = np.full(len(counts), _LEFT, np.int8)
 
     def measure(self, members: np.ndarray, size: np.ndarray):
-        """Each node's weight, mean and summed absolute residual; residuals are kept in that unit."""
+        """Each node's tree, weight, mean and summed absolute residual, the residuals' new unit."""
         start = size.cumsum() - size
         weights, targets = self.weight.take(members), self.target.take(members)
         first = targets[start]
@@ -155,36 +153,38 @@ class _Bags:
         residuals = weights * (targets - mean.repeat(size))
         spread = np.add.reduceat(np.abs(residuals), start)
         self.moment.imag[members] = residuals / np.where(spread > 0, spread, 1).repeat(size)
-        return weight, first + mean, spread
+        return members[start] // self.n_rows, weight, first + mean, spread
 
-    def split(self, size: np.ndarray, weight: np.ndarray, min_leaf: int):
+    def split(self, tree: np.ndarray, size: np.ndarray, weight: np.ndarray):
         """Find each open node's best split and note on which side each of its entries falls.
 
         Returns the nodes that can be split, and their feature, threshold, left size and score.
         """
-        node = np.arange(len(size)).repeat(size)
-        n_left = np.arange(1, len(node) + 1) - (size.cumsum() - size).take(node)
-        allowed = (n_left >= min_leaf) & (size.take(node) - n_left >= min_leaf)
+        n_lines, width = self.order.shape
+        node, start = np.arange(len(size)).repeat(size), size.cumsum() - size
+        n_left = np.arange(1, width + 1) - start.take(node)
+        allowed = np.minimum(n_left, size.take(node) - n_left) >= self.min_leaf[tree].take(node)
         scores = self._scores(node, weight, allowed)
 
-        best = np.maximum.reduceat(scores.max(axis=0), size.cumsum() - size)
+        best = np.maximum.reduceat(scores.max(axis=0), start)
         needed = np.where(best > _TIE_PRECISION**2, best * (1 - _TIE_PRECISION), np.inf)
-        line, place = np.divmod(np.flatnonzero(scores >= needed.take(node)), len(node))
-        tree = self.order[0].take(place) // self.n_rows
-        preference, favourite = self.preference[line, tree], np.zeros(len(size))
-        np.maximum.at(favourite, node[place], preference)
-        preferred = np.flatnonzero(preference == favourite[node[place]])
-        split, first = np.unique(node[place[preferred]], return_index=True)
-        line, place = line[preferred[first]], place[preferred[first]]
-
-        below, above = (self.values[line, self.order[line, at]] for at in (place, place + 1))
-        node_line, node_left = np.zeros((2, len(size)), int)
-        node_line[split], node_left[split] = line, n_left[place]
-        chosen_order = self.order.take(node_line.take(node) * len(node) + np.arange(len(node)))
-        cut = node_left.take(node)
-        self.side[chosen_order] = np.where(cut > 0, n_left > cut, _DONE)
-        threshold = (below.astype(float) + above) / 2
-        return split, self.features[line], threshold, n_left[place], best[split]
+        cuts = np.flatnonzero(scores >= needed.take(node))
+        line = cuts // width
+        owner = node.take(cuts - line * width)
+        favourite = np.full(len(size), -1)
+        preference = self.preference.take(tree.take(owner) * n_lines + line)
+        np.maximum.at(favourite, owner, preference * scores.size + cuts)
+        found = np.flatnonzero(favourite >= 0)
+        line, place = np.divmod(favourite % scores.size, width)
+
+        entries = self.order.take((line * width).take(node) + np.arange(width))
+        goes_right = np.arange(width) > place.take(node)
+        self.side[entries] = np.where(favourite.take(node) >= 0, goes_right, np.int8(_DONE))
+        line, place = line[found], place[found]
+        below, above = (self.values[line, entries[at]] for at in (place, place + 1))
+        # The margin sends a value exactly between the two to the left, whatever its rounding.
+        threshold = (below + above) / 2 + _MIN_GAP / 4
+        return found, self.features[line], threshold, n_left[place], best[found]
 
     def regroup(self, finished: np.ndarray) -> None:
         """Make the last splits' children the open nodes, without the ``finished`` entries."""
@@ -209,7 +209,7 @@ class _Bags:
         balance *= np.where(allowed, weight.take(node), np.inf) - balance
         scores = np.square(running.imag)
         scores /= balance
-        for line in np.flatnonzero(self.has_ties):
+        for line in self.tied_lines:
             values = self.values[line].take(self.order[line])
-            scores[line, :-1] *= values[1:] - values[:-1] > MIN_FEATURE_GAP
+            scores[line, :-1] *= values[1:] - values[:-1] > _MIN_GAP
         return scores

@@ -11,6 +11,7 @@ the deltas, which keeps most trend changes at exactly 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +26,19 @@ _MAX_STEPS = 500
 
 
 class TrendSettings(NamedTuple):
-    """The model's shape and priors. Changepoints lie evenly in the first part of the months."""
+    """The model's shape and priors. Changepoints lie evenly in the first part of the months.
+
+    With ``trend_first``, the trend is fitted before the regressors come in and then held fixed.
+    Otherwise a regressor that grows with time, such as a shop's age, can take over the trend's
+    part, which is then lost when predictions hold the regressor at its mean.
+    """
 
     harmonics: int = 10
     changepoint_scale: float = 0.05
     season_scale: float = 10.0
     max_changepoints: int = 25
     changepoint_range: float = 0.8
+    trend_first: bool = True
 
 
 class Equations(NamedTuple):
@@ -53,15 +60,13 @@ class Equations(NamedTuple):
 def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
     """The parameters that minimise ``objective``, the negative log posterior."""
     problem = _Problem(equations, settings)
-    theta = problem.start()
+    if settings.trend_first and equations.x.size:
+        plain = _Problem(equations._replace(x=equations.x[:, :0]), settings)
+        theta, converged = plain.descend(plain.start(), plain.improve)
+        theta, _ = problem.descend(np.pad(theta, (0, equations.x.shape[1])), problem.improve_betas)
+    else:
+        theta, converged = problem.descend(problem.start(), problem.improve)
     objective, variance = problem.evaluate(theta)
-    converged = problem.is_constant
-    for _ in range(_MAX_STEPS):
-        if converged:
-            break
-        theta, previous = problem.improve(theta, objective, variance), objective
-        objective, variance = problem.evaluate(theta)
-        converged = not previous - objective >= _TOLERANCE
     line, betas = np.split(theta, [problem.n_trend])
     return {
         "y_scale": problem.y_scale,
@@ -73,7 +78,7 @@ def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
         "effects": betas[2 * settings.harmonics :],
         "sigma": max(np.sqrt(variance), MIN_SIGMA),
         "objective": objective,
-        "converged": bool(converged),
+        "converged": converged,
     }
 
 
@@ -122,29 +127,44 @@ class _Problem:
         noise = error / variance + self.n * np.log(variance) + variance / _SIGMA_SCALE**2
         return (noise + self.ridge @ theta**2) / 2 + self.lasso @ np.abs(theta), variance
 
-    def improve(self, theta: np.ndarray, objective: float, variance: float) -> np.ndarray:
-        """One proximal Gauss-Newton step, halved until it helps, with the betas then solved exactly."""
+    def descend(self, theta: np.ndarray, step: Callable) -> tuple[np.ndarray, bool]:
+        """Repeat ``step`` until the objective stops falling; also tells whether it did stop."""
+        if self.is_constant:
+            return theta, True
+        objective, variance = self.evaluate(theta)
+        for _ in range(_MAX_STEPS):
+            theta, previous = step(theta, variance), objective
+            objective, variance = self.evaluate(theta)
+            if previous - objective < _TOLERANCE:
+                return theta, True
+        return theta, False
+
+    def improve(self, theta: np.ndarray, variance: float) -> np.ndarray:
+        """One proximal Gauss-Newton step, halved until it helps."""
         trend, factor = self._parts(theta)
         slopes = np.hstack([self.ramps * factor[:, None], self.terms * trend[:, None]])
         curvature = slopes.T @ slopes / variance
         curvature += np.diag(1e-12 * curvature.diagonal() + 1e-12)
         pull = slopes.T @ (self.y - trend * factor) / variance + curvature @ theta
         target = _solve_lasso(curvature + np.diag(self.ridge), pull, self.lasso, theta)
-        for share in 0.5 ** np.arange(30):
-            line = (theta + share * (target - theta))[: self.n_trend]
-            candidate = np.concatenate([line, self._best_betas(self.ramps @ line, variance)])
+        objective, _ = self.evaluate(theta)
+        for halvings in range(30):
+            candidate = self.improve_betas(theta + (target - theta) / 2**halvings, variance)
             if self.evaluate(candidate)[0] <= objective:
                 return candidate
         return theta
 
-    def _parts(self, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.ramps @ theta[: self.n_trend], self.weight + self.terms @ theta[self.n_trend :]
-
-    def _best_betas(self, trend: np.ndarray, variance: float) -> np.ndarray:
+    def improve_betas(self, theta: np.ndarray, variance: float) -> np.ndarray:
+        """``theta`` with the best betas for its trend, which is a ridge regression."""
+        trend, _ = self._parts(theta)
         slopes = self.terms * trend[:, None]
         normal = slopes.T @ slopes
         normal += np.diag(variance * self.ridge[self.n_trend :] + 1e-15 * normal.diagonal())
-        return np.linalg.solve(normal, slopes.T @ (self.y - trend * self.weight))
+        betas = np.linalg.solve(normal, slopes.T @ (self.y - trend * self.weight))
+        return np.concatenate([theta[: self.n_trend], betas])
+
+    def _parts(self, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.ramps @ theta[: self.n_trend], self.weight + self.terms @ theta[self.n_trend :]
 
 
 def _solve_lasso(curvature, pull, lasso, start) -> np.ndarray:

@@ -75,13 +75,11 @@ def coverage() -> list[Column]:
 
 def fit_months(months: DataFrame, key: str, settings: TrendSettings = STANDARD) -> DataFrame:
     """The model table for :func:`observed_months`. Too short series get null parameters."""
-    packed = (
-        spread(months, key)
-        .groupBy(key)
-        .agg(*coverage(), F.sum("scatter").alias("scatter"), F.max("peak").alias("peak"))
+    packed = months.groupBy(key).agg(
+        *coverage(), F.sum("scatter").alias("scatter"), F.max("peak").alias("peak")
     )
     return map_series(
-        packed,
+        spread(packed, key),
         partial(_fit, settings=settings),
         arguments=["history", "scatter", "peak"],
         returns=FIT_SCHEMA,

@@ -90,10 +90,12 @@ def baseline_accuracy(series: DataFrame, key: str, n_lags: int = N_LAGS) -> Data
         "lag_mean": lag_mean_path(lag_names(n_lags), 1)[0],
         "last_year": F.first("y").over(year_ago),
     }
+    # Unlike unpivot, exploding a map keeps the rows partitioned by key.
+    by_name = F.map_from_arrays(F.lit(list(predictions)), F.array(*predictions))
     return (
         with_lags(series, key, n_lags)
         .withColumns(predictions)
-        .unpivot([key, "y"], list(predictions), "baseline", "yhat")
+        .select(key, "y", F.explode(by_name).alias("baseline", "yhat"))
         .where(F.col("yhat").isNotNull())
         .groupBy(key, "baseline")
         .agg(

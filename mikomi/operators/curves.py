@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mikomi.functions.months import month_number, months_apart
-from mikomi.functions.numbers import zero_below
+from mikomi.functions.aggregates import in_order
+from mikomi.functions.months import month_number
+from mikomi.functions.numbers import array_mean, zero_below
 
 # Coefficients below this share of a series' largest amount are floating-point noise.
 _NOISE_SHARE = 1e-7
@@ -54,38 +55,43 @@ def harmonic_fit(series: DataFrame, key: str) -> DataFrame:
     The slope is per month since the series' first, and the wave's phase is 0 in January. The error
     is summed from the residuals themselves, so a perfect fit is not lost to cancellation.
     """
-    whole = Window.partitionBy(key)
     angle = (F.month("ds") - 1) * (2 * math.pi / 12)
-    terms = {"slope": "t", "sin_coef": "sine", "cos_coef": "cosine"}
+    terms = {"slope": "month", "sin_coef": "sine", "cos_coef": "cosine"}
     points = series.withColumns(
-        {
-            "t": months_apart(F.min("ds").over(whole), "ds"),
-            "sine": F.sin(angle),
-            "cosine": F.cos(angle),
-            "calendar_months": F.size(F.collect_set(F.month("ds")).over(whole)),
-        }
-    ).where(F.col("calendar_months") == 12)
-
-    def covariances(column: str) -> list[Column]:
-        return [F.covar_pop(*sorted([column, term])).over(whole) for term in terms.values()]
-
-    solution = _solve_3x3([covariances(term) for term in terms.values()], covariances("y"))
-    explained = sum(F.col(coefficient) * F.col(term) for coefficient, term in terms.items())
+        {"month": month_number("ds"), "sine": F.sin(angle), "cosine": F.cos(angle)}
+    )
+    columns = [*terms.values(), "y"]
+    moments = points.groupBy(key).agg(
+        in_order(*columns).alias("points"),
+        *(F.covar_pop(*sorted([a, b])).alias(f"{a}_{b}") for a in columns for b in terms.values()),
+    )
+    *matrix, right = ([F.col(f"{a}_{b}") for b in terms.values()] for a in columns)
+    first_month = F.col("points")[0]["month"]
+
+    def unexplained(point: Column) -> Column:
+        wave = F.col("sin_coef") * point["sine"] + F.col("cos_coef") * point["cosine"]
+        return point["y"] - F.col("slope") * (point["month"] - first_month) - wave
+
+    calendar_months = F.array_distinct(F.transform("points.month", lambda month: month % 12))
+    squared_residuals = F.transform("rests", lambda rest: (rest - F.col("intercept")) ** 2)
     fits = (
-        points.withColumns(dict(zip(terms, solution)))
-        .groupBy(key, *terms)
-        .agg(
-            F.count("*").cast("int").alias("n_months"),
-            F.avg(F.col("y") - explained).alias("intercept"),
-            F.stddev_pop(F.col("y") - explained).alias("rmse"),
-            (_NOISE_SHARE * F.max(F.abs("y"))).alias("noise"),
+        moments.where(F.size(calendar_months) == 12)
+        .withColumns(dict(zip(terms, _solve_3x3(matrix, right))))
+        .withColumn("rests", F.transform("points", unexplained))
+        .withColumn("intercept", array_mean("rests"))
+        .withColumns(
+            {
+                "amplitude": F.hypot("sin_coef", "cos_coef"),
+                "rmse": F.sqrt(array_mean(squared_residuals)),
+                "peak": F.greatest(F.array_max("points.y"), -F.array_min("points.y")),
+            }
         )
-        .withColumn("amplitude", F.hypot("sin_coef", "cos_coef"))
     )
-    figures = ("intercept", *terms, "amplitude", "rmse")
-    return fits.select(
-        key, "n_months", *(zero_below(F.col(name), F.col("noise")).alias(name) for name in figures)
+    figures = (
+        zero_below(F.col(name), _NOISE_SHARE * F.col("peak")).alias(name)
+        for name in ("intercept", *terms, "amplitude", "rmse")
     )
+    return fits.select(key, F.size("points").alias("n_months"), *figures)
 
 
 def _solve_3x3(matrix: Sequence[Sequence[Column]], right: Sequence[Column]) -> list[Column]:

@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mikomi.functions.aggregates import correlation, pair_count
+from mikomi.functions.aggregates import correlation
 from mikomi.operators.ranking import uniform_sample
 from mikomi.schema import AMOUNT, CATEGORY, CATEGORY_FEATURES
 
@@ -21,18 +21,14 @@ UNSPLIT_FEATURES = ("rating_cnt",)
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_pairs`` and ``correlation`` for each ordered pair of ``columns``, from one scan."""
-    triangle = (
-        F.struct(
-            F.array_distinct(F.lit([[first, second], [second, first]])).alias("orders"),
-            pair_count(first, second).alias("n_pairs"),
-            correlation(first, second).alias("correlation"),
-        )
-        for first, second in combinations_with_replacement(columns, 2)
-    )
-    cells = rows.agg(F.array(*triangle).alias("cells")).select(F.inline("cells"))
-    return cells.withColumn("order", F.explode("orders")).select(
-        F.col("order")[0].alias("column_a"),
-        F.col("order")[1].alias("column_b"),
+    # A row without values counts for no pair, but gives even an empty table its full matrix.
+    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
+    padded = rows.select(*columns).unionByName(blank, allowMissingColumns=True)
+    triangle = _correlations(padded, [], list(combinations_with_replacement(columns, 2)))
+    orders = F.array_distinct(F.array("pair", F.reverse("pair")))
+    return triangle.withColumn("pair", F.explode(orders)).select(
+        F.col("pair")[0].alias("column_a"),
+        F.col("pair")[1].alias("column_b"),
         "n_pairs",
         "correlation",
     )
@@ -50,22 +46,12 @@ def amount_correlations(matrix: DataFrame) -> DataFrame:
 
 def correlation_importance(rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """Rank each key's features by their absolute correlation with the amount, to six decimals."""
-    figures = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            pair_count(feature, AMOUNT).alias("n_pairs"),
-            F.abs(correlation(feature, AMOUNT)).alias("importance"),
-        )
-        for feature in features
+    pairs = [(feature, AMOUNT) for feature in features]
+    figures = _correlations(rows.where(F.col(key).isNotNull()), [key], pairs).select(
+        key, F.col("pair")[0].alias("feature"), "n_pairs", F.abs("correlation").alias("importance")
     )
     order = Window.partitionBy(key).orderBy(F.round("importance", 6).desc_nulls_last(), "feature")
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.array(*figures).alias("figures"))
-        .select(key, F.inline("figures"))
-        .withColumn("rank", F.row_number().over(order))
-    )
+    return figures.withColumn("rank", F.row_number().over(order))
 
 
 def flag_effects(rows: DataFrame, key: str, flags: Mapping[str, Column]) -> DataFrame:
@@ -111,3 +97,19 @@ def scatter_sample(rows: DataFrame, size: int = 500) -> DataFrame:
     counts = candidates.groupBy(CATEGORY).agg(F.count("*").alias("n_candidates"))
     sample = uniform_sample(candidates, CATEGORY, size)
     return sample.join(counts, CATEGORY).select(CATEGORY, "n_candidates", *details)
+
+
+def _correlations(
+    rows: DataFrame, groups: Sequence[str], pairs: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """Per group and ``pair`` of column names: ``n_pairs`` and ``correlation``.
+
+    Stacking the pairs keeps the aggregate narrow enough for whole-stage code generation.
+    """
+    points = (f"({place}, double(`{x}`), double(`{y}`))" for place, (x, y) in enumerate(pairs))
+    return (
+        rows.select(*groups, F.expr(f"inline(array({', '.join(points)})) AS (place, x, y)"))
+        .groupBy(*groups, "place")
+        .agg(F.regr_count("x", "y").alias("n_pairs"), correlation("x", "y").alias("correlation"))
+        .withColumn("pair", F.get(F.lit([list(pair) for pair in pairs]), "place"))
+    )

@@ -21,7 +21,7 @@ from mikomi.plans.layout import (
     publish_performance,
 )
 from mikomi.schema import SHOP
-from mikomi.session import materialize, run_together
+from mikomi.session import materialize, on_all_cores, run_together
 from mikomi.sources.output import Output
 
 
@@ -113,7 +113,8 @@ def forecast_with_pooled_forest(
             test_predictions array<double>, mae double, forecasts array<double>"""
         return output.write("pooled_results", output.spark.createDataFrame([], schema))
 
-    model = pooled_forest.train(table.where("is_train"), design, setting)
+    training = on_all_cores(table.where("is_train")).sortWithinPartitions(SHOP, "ds")
+    model = pooled_forest.train(training, design, setting)
     joined = pooled_forest.forecast(model, table, SHOP, design, horizon).join(
         pooled_forest.holdout_results(model, table, SHOP, design), SHOP
     )

@@ -9,8 +9,7 @@ from mikomi.operators import screening
 from mikomi.operators.lookup import Lookup
 from mikomi.schema import CATEGORY_ROWS
 from mikomi.session import cached, run_together
-from mikomi.sources.csv_records import record_chunks
-from mikomi.sources.deliveries import read_deliveries
+from mikomi.sources.deliveries import read_chunks
 from mikomi.sources.output import Output
 
 
@@ -20,7 +19,7 @@ def load_shops(source: str, output: Output) -> DataFrame:
     One bad record should not hold up a wholesaler's delivery, so it is set aside on its own. The
     job publishes ``shop_rows``, ``shop_refused_files`` and ``shop_quarantine``.
     """
-    chunks = record_chunks(read_deliveries(output.spark, source))
+    chunks = read_chunks(output.spark, source)
     with cached(screening.screen_shop_records(chunks)) as screened:
         rows = output.write("shop_rows", screening.good_shop_rows(screened))
         refused = screening.refused_shop_files(screened)
@@ -41,7 +40,7 @@ def load_categories(source: str, output: Output) -> DataFrame:
     These files are machine-made, so any fault discredits the whole file. The job publishes
     ``category_rows`` and ``category_refused_files``, the latter with each file's first problem.
     """
-    chunks = record_chunks(read_deliveries(output.spark, source))
+    chunks = read_chunks(output.spark, source)
     with cached(screening.screen_category_records(chunks)) as screened:
         verdicts = screening.file_verdicts(screened)
         is_clean = F.col("problem").isNull()

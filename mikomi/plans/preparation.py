@@ -11,7 +11,7 @@ from mikomi.functions.numbers import zero_below
 from mikomi.operators import features, training
 from mikomi.operators.series import monthly_series
 from mikomi.operators.training import LagDesign
-from mikomi.session import materialize, run_together
+from mikomi.session import materialize, on_all_cores, run_together
 from mikomi.sources.output import Output
 
 MAX_DENSE_INDICATORS = 5000
@@ -32,7 +32,7 @@ def publish_prepared(
     prepared = features.prepare_features(rows)
     indicators = features.used_indicators(prepared).take(max_dense_indicators + 1)
     if len(indicators) <= max_dense_indicators:
-        output.write("prepared", features.expand_indicators(prepared, sorted(indicators)))
+        output.write("prepared", features.expand_indicators(on_all_cores(prepared), sorted(indicators)))
     else:
         log.warning("More than %d indicators: writing them in sparse form.", max_dense_indicators)
         output.write("prepared", prepared)

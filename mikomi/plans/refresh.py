@@ -58,7 +58,7 @@ def merge_reports(reports: DataFrame, output: Output) -> DataFrame:
 
     Reports without a shop or an amount are kept in ``reports_set_aside``.
     """
-    output.write("reports_set_aside", reports.where(~rules.is_applicable()))
+    _set_aside(reports, output)
     table = series_table(output)
     stored = table.read()
     changes = table.upsert(rules.report_changes(stored, rules.winning_reports(reports)))
@@ -105,6 +105,26 @@ def refresh_forecasts(reports: DataFrame, output: Output) -> DataFrame:
     )
 
 
+def refresh_all(reports: DataFrame, output: Output) -> DataFrame:
+    """Apply ``reports`` to the series and both tables derived from it, building those if absent.
+
+    Returns what :func:`refresh_forecasts` does.
+    """
+    stored, lags = series_table(output).read(), lag_table(output)
+    if not lags.exists():
+        store_lags(stored.select(*SHOP_MONTH, "y"), output)
+    if not forecast_table(output).exists():
+        store_forecasts(output)
+    _set_aside(reports, output)
+    current = materialize(rules.report_changes(stored, rules.winning_reports(reports)))
+    lags.upsert(rules.lag_changes(lags.read(), current))
+    return refresh_forecasts(reports, output)
+
+
+def _set_aside(reports: DataFrame, output: Output) -> None:
+    output.write("reports_set_aside", reports.where(~rules.is_applicable()))
+
+
 def _forecasts(series: DataFrame) -> DataFrame:
     models = trend_season.with_model(trend_season.fit_totals(series, SHOP, trend_season.SMOOTH))
     forecasts = F.transform(trend_season.forecasts_ahead(HORIZON, month_start_ahead), rounded)

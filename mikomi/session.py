@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mikomi.errors import MikomiError
 
@@ -26,6 +27,19 @@ def build_session(app_name: str = "mikomi", settings: dict[str, str] | None = No
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the session does not state itself, for the length of a block."""
+    unset = settings.keys() - spark.conf.getAll.keys()
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -64,13 +78,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash ``frame`` over all cores ahead of a step that costs much more CPU than its bytes suggest.
+    """Deal ``frame`` to all cores, ahead of a step that costs much more than its bytes suggest.
 
-    The explicit count stops adaptive execution from merging the partitions by size.
+    Adaptive execution merges partitions by size unless their count is stated. The keys are hashed
+    anew because Spark drops a repartitioning by keys that the rows are already partitioned by.
     """
     spark = frame.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    count = max(configured, spark.sparkContext.defaultParallelism)
+    return frame.repartition(count, F.xxhash64(*keys))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """``scan`` as it is or, if it has too few splits to keep the cores busy, dealt out to them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -89,8 +89,9 @@ class Output:
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
         """A table published as CSV. ``schema`` names its columns by position."""
-        reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True)
-        return reader.csv(self.current(name))
+        # With a null marker that never occurs, a quoted empty string is read as such.
+        options = _CSV_OPTIONS | {"multiLine": True, "nullValue": "\0"}
+        return self.spark.read.schema(schema).options(**options).csv(self.current(name))
 
     def write_csv_per_key(self, name: str, frame: DataFrame, key: str, order: str) -> None:
         """Publish one CSV file per value of ``key``, holding the other columns sorted by ``order``.

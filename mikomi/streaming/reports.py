@@ -17,7 +17,7 @@ from mikomi.operators.reports import (
 )
 from mikomi.operators.series import N_LAGS, latest_months
 from mikomi.schema import SHOP, WHOLESALER
-from mikomi.session import cached
+from mikomi.session import materialize
 from mikomi.sources.output import KeyedTable, Output
 from mikomi.streaming.runner import keep_table, on_updates
 
@@ -71,10 +71,9 @@ def keep_next_month_forecast(
     if not table.exists():
         table.replace(initial)
 
-    def publish(batch: DataFrame) -> None:
-        with cached(batch) as winners:
-            remembered = table.read().select(SHOP, F.inline("latest"))
-            table.upsert(_next_month_forecasts(changed_series(remembered, winners)))
+    def publish(winners: DataFrame) -> None:
+        remembered = table.read().select(SHOP, F.inline("latest"))
+        table.upsert(_next_month_forecasts(changed_series(remembered, materialize(winners))))
 
     on_updates(winning_reports(reports), publish, output, table.name, every)
     return table.read().drop("latest")

@@ -15,13 +15,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from mikomi.errors import MissingInput
-from mikomi.session import scratch_folder
+from mikomi.session import default_settings, scratch_folder
 from mikomi.sources import folders
 from mikomi.sources.output import KeyedTable, Output
 from mikomi.sources.tables import nan_as_null
 
 REPLAY_BATCHES = 3
 
+# State that is never evicted outgrows the heap, so it lives in RocksDB unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_table(
     spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
@@ -45,10 +53,14 @@ def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
 
 
 def run(writer: DataStreamWriter, output: Output, name: str, every: str | None) -> None:
-    """Process what has arrived and return or, with an interval such as '5 minutes', go on for good."""
+    """Process what has arrived and return or, given an interval like '5 minutes', keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     resumable = writer.option("checkpointLocation", f"{output.root}/_streams/{name}")
-    query = resumable.trigger(**trigger).start()
+    # By default Spark would start a task for every file of a batch just to look up its size.
+    cores = str(output.spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with default_settings(output.spark, _STATE_ON_DISK | listing):
+        query = resumable.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
