@@ -19,7 +19,7 @@ def varies(value: Column) -> Column:
 
 
 def correlation(first: str, second: str) -> Column:
-    """Pearson correlation over the rows that have both columns; null if either is constant there."""
+    """Pearson correlation over the rows with both columns; null if either is constant there."""
     x = F.when(F.col(second).isNotNull(), F.col(first))
     y = F.when(F.col(first).isNotNull(), F.col(second))
     coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

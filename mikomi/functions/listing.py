@@ -23,7 +23,7 @@ FLAG_SOURCES = {
 def listing_flags() -> dict[str, Column]:
     """The boolean flags by name; missing text turns a flag off.
 
-    ``reservable`` is on for 予約不可 as well, since 不可 contains 可. See :func:`strictly_reservable`.
+    ``reservable`` is on for 予約不可 too, as 不可 contains 可; see :func:`strictly_reservable`.
     """
     return {
         "has_dinner": _flag_text("has_dinner").startswith(OPEN),

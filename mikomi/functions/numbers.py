@@ -41,5 +41,5 @@ def array_mean(values: Column | str) -> Column:
 
 
 def numbered_columns(values: Column | str, prefix: str, count: int) -> list[Column]:
-    """The first ``count`` elements as columns ``prefix_1``, ``prefix_2``, ...; null past the end."""
+    """The first ``count`` elements as columns ``prefix_1`` onwards; null past the end."""
     return [F.get(values, index).alias(f"{prefix}_{index + 1}") for index in range(count)]

@@ -13,6 +13,7 @@ from mikomi.functions.accuracy import array_accuracy
 from mikomi.functions.months import booked_month, month_start_ahead, months_apart
 from mikomi.functions.numbers import array_mean
 from mikomi.models import forest, trend_season
+from mikomi.models.packed import join_series
 from mikomi.models.trend_fit import TrendSettings
 from mikomi.operators.lookup import Lookup
 from mikomi.operators.series import HORIZON, last_booked_month, monthly_totals
@@ -49,11 +50,11 @@ def compare_families(series: DataFrame, key: str, design: LagDesign) -> DataFram
         "trend_season": trend_season.yhat,
         "last_value": lambda _: F.element_at("y", F.col("n_train")),
     }
-    wide = forests.drop("last_ds").join(trends, key).select(
+    wide = join_series(forests.drop("last_ds"), trends, key).select(
         key,
         "n_test",
         forest.tested("y").alias("actuals"),
-        *(F.transform(forest.tested("ds"), predict).alias(name) for name, predict in predictors.items()),
+        *(F.transform(forest.tested("ds"), rule).alias(name) for name, rule in predictors.items()),
     )
     return (
         wide.unpivot([key, "n_test", "actuals"], list(predictors), "model", "predictions")
@@ -74,17 +75,20 @@ def trend_holdout(
     models = trend_season.fit_totals(long_enough, key, settings, seen=F.col("age") > held_out)
     seen = F.filter("history", lambda month: month["n_obs"] > 0)
     unseen = F.filter("history", lambda month: month["n_obs"] == 0)
-    dated = models.withColumns({"n_train": F.col("n_months"), "train_mean": array_mean(seen["y"])}).select(
-        key, "n_train", "train_mean", *trend_season.PARAMETERS, F.inline(unseen)
+    training = {"n_train": F.col("n_months"), "train_mean": array_mean(seen["y"])}
+    dated = models.withColumns(training).select(
+        key, *training, *trend_season.PARAMETERS, F.inline(unseen)
     )
     covered = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
     return trend_season.with_predictions(dated).select(
-        key, "ds", "n_train", "y", "train_mean", "yhat", "yhat_lower", "yhat_upper", covered.alias("covered")
+        key, "ds", "n_train", "y", "train_mean", *trend_season.BOUNDED, covered.alias("covered")
     )
 
 
-def compare_with_bottom_up(rows: DataFrame, horizon: int = HORIZON, min_months: int = 24) -> DataFrame:
-    """Set each cuisine's own forecast against the sum of its open shops' forecasts, per shop and month.
+def compare_with_bottom_up(
+    rows: DataFrame, horizon: int = HORIZON, min_months: int = 24
+) -> DataFrame:
+    """Per shop and month, its cuisine's own forecast against the sum over the open shops.
 
     A shop is open if it has a cuisine in the table's last month, and counts from ``min_months`` on.
     """
@@ -96,11 +100,13 @@ def compare_with_bottom_up(rows: DataFrame, horizon: int = HORIZON, min_months:
     )
     shop_series = monthly_totals(rows, SHOP).join(open_shops, SHOP, "left_semi")
     shop_fits = trend_season.fit_totals(shop_series, SHOP, trend_season.SMOOTH).drop("history")
-    shop_models = materialize(shop_fits.where(F.col("n_months") >= min_months).join(open_shops, SHOP))
+    counted = shop_fits.where(F.col("n_months") >= min_months)
+    shop_models = materialize(join_series(counted, open_shops, SHOP))
     shops = trend_season.forecast(shop_models, horizon, month_start_ahead).select(
         SHOP, "ds", CUISINE, F.col("yhat").alias("shop_yhat")
     )
-    cuisine_models = trend_season.with_model(trend_season.fit_totals(monthly_totals(rows, CUISINE), CUISINE))
+    cuisine_fits = trend_season.fit_totals(monthly_totals(rows, CUISINE), CUISINE)
+    cuisine_models = trend_season.with_model(cuisine_fits)
     cuisines = trend_season.forecast(cuisine_models, horizon, month_start_ahead).select(
         CUISINE, "ds", F.col("yhat").alias("category_yhat")
     )
@@ -111,7 +117,8 @@ def compare_with_bottom_up(rows: DataFrame, horizon: int = HORIZON, min_months:
         .withColumn("gap", F.col("category_yhat") - F.col("bottom_up"))
     )
     compared = Lookup(sums, [CUISINE, "ds"], "n_shops").attach_to(shops)
-    return compared.select(SHOP, "ds", CUISINE, "n_shops", "shop_yhat", "bottom_up", "category_yhat", "gap")
+    figures = ("n_shops", "shop_yhat", "bottom_up", "category_yhat", "gap")
+    return compared.select(SHOP, "ds", CUISINE, *figures)
 
 
 def _has_lowest_mae(key: str, tie_breaker: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mikomi.functions.aggregates import in_order
 from mikomi.functions.months import month_start_ahead
 from mikomi.functions.numbers import array_mean
-from mikomi.models.packed import map_series
+from mikomi.models.packed import join_series, map_series
 from mikomi.models.trees import Forest, Setting, grow_forest
 from mikomi.operators.training import LagDesign, scaler, standardized
 from mikomi.session import materialize, spread
@@ -38,6 +38,7 @@ GRID = tuple(Setting(*values) for values in product(*map(GRID_VALUES.get, Settin
 # What has to be stored of a fitted forest to forecast with it later.
 MODEL_COLUMNS = ("features", "n_lags", "center", "scale", "trees", "origin_ds", "origin")
 
+_RECURSION_INPUTS = ("origin", "center", "scale", "n_lags")
 _TREES = """struct<n_trees: int, feature: array<smallint>, threshold: array<double>,
     child: array<int>, value: array<double>>"""
 
@@ -82,7 +83,7 @@ def score_grid(
 
     ``is_best`` marks each series' lowest ``mean_mse``, ties going to the earlier setting.
     """
-    folds = sets.select(key, "x", "y", "fold", F.explode(F.array_distinct("fold")).alias("held_out"))
+    folds = sets.withColumn("held_out", F.explode(F.array_distinct("fold")))
     errors = map_series(
         spread(folds, key, "held_out"),
         partial(_fold_errors, grid=grid, seed=seed),
@@ -114,7 +115,7 @@ def with_best_setting(
     """Give each training set the ``setting`` that cross-validates best on it."""
     sets = materialize(sets)
     best = score_grid(sets, key, grid, seed).where("is_best")
-    return sets.join(best.select(key, F.struct(*Setting._fields).alias("setting")), key)
+    return join_series(sets, best.select(key, F.struct(*Setting._fields).alias("setting")), key)
 
 
 def with_setting(sets: DataFrame, setting: Setting = UNTUNED) -> DataFrame:
@@ -127,13 +128,13 @@ def fit_forests(
 ) -> DataFrame:
     """Grow each training set's forest under its ``setting``.
 
-    Adds ``test_predictions`` from the test months' real inputs, ``horizon`` recursive ``forecasts``,
-    each feature's ``importance`` and, on request, the ``trees``.
+    Adds ``test_predictions`` from the test months' real inputs, ``horizon`` recursive
+    ``forecasts``, each feature's ``importance`` and, on request, the ``trees``.
     """
     fitted = map_series(
         spread(sets, key).withColumn("horizon", F.lit(horizon)),
         partial(_fit, seed=seed, keep_trees=keep_trees),
-        arguments=["x", "y", "n_train", "setting", "origin", "center", "scale", "n_lags", "horizon"],
+        arguments=["x", "y", "n_train", "setting", *_RECURSION_INPUTS, "horizon"],
         returns=f"""test_predictions array<double>, forecasts array<double>,
             importance array<double>, trees {_TREES}""",
         keep=[column for column in sets.columns if column not in ("x", "fold")],
@@ -146,7 +147,7 @@ def forecast_stored(models: DataFrame, key: str, horizon: int) -> DataFrame:
     return map_series(
         models,
         lambda trees, *start: {"forecasts": _recurse(Forest(**trees), *start, horizon)},
-        arguments=["trees", "origin", "center", "scale", "n_lags"],
+        arguments=["trees", *_RECURSION_INPUTS],
         returns="forecasts array<double>",
         keep=[key, "origin_ds"],
     )
@@ -158,7 +159,7 @@ def tested(column: str) -> Column:
 
 
 def holdout_pairs(fitted: DataFrame, key: str) -> DataFrame:
-    """Actual ``y`` against predicted ``yhat`` per test month, with the series' range of those ``y``."""
+    """Actual ``y`` against predicted ``yhat`` per test month, with the range of those ``y``."""
     pairs = F.arrays_zip(tested("ds"), tested("y"), "test_predictions")
     return fitted.select(
         key,

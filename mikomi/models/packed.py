@@ -1,4 +1,4 @@
-"""The hand-over to Python for fitting: Arrow batches of series, each packed into one row."""
+"""Series packed into one row each, and their hand-over to Python in Arrow batches."""
 
 from __future__ import annotations
 
@@ -43,12 +43,21 @@ def map_series(
                 rows = zip(*part.select(arguments).columns)
                 results = [function(*map(_from_scalar, row)) for row in rows]
                 new = pa.RecordBatch.from_pylist(results, added_in_arrow)
-                yield pa.record_batch(part.select(keep).columns + new.columns, keep + new.schema.names)
+                columns = part.select(keep).columns + new.columns
+                yield pa.record_batch(columns, keep + new.schema.names)
 
     kept = [needed.schema[column] for column in keep]
     return needed.mapInArrow(run, T.StructType(kept + added.fields))
 
 
+def join_series(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join two tables of one row per series by a shuffle.
+
+    Spark sizes an array column as if it had one element, and would broadcast far too much.
+    """
+    return left.join(right.hint("merge"), key)
+
+
 def _from_scalar(value: pa.Scalar):
     if isinstance(value, pa.ListScalar):
         return _from_array(value.values)

@@ -61,9 +61,10 @@ def fit_observations(
 
 
 def observation_accuracy(fitted: DataFrame, prepared: DataFrame, key: str) -> DataFrame:
-    """Per series, the accuracy of its ``fitted`` monthly values over all its single observations."""
+    """Per series, the accuracy of its ``fitted`` monthly values over its single observations."""
     months = fitted.select(key, F.inline(F.arrays_zip("history", "fitted")))
-    predictions = Lookup(months.select(key, "history.ds", "history.n_obs", "fitted"), [key, "ds"], "n_obs")
+    months = months.select(key, "history.ds", "history.n_obs", "fitted")
+    predictions = Lookup(months, [key, "ds"], "n_obs")
     pairs = predictions.attach_to(prepared.select(key, "ds", AMOUNT).dropna())
     return pairs.groupBy(key).agg(*accuracy(F.col(AMOUNT), F.col("fitted")))
 
@@ -71,8 +72,8 @@ def observation_accuracy(fitted: DataFrame, prepared: DataFrame, key: str) -> Da
 def regressor_effects(models: DataFrame, key: str) -> DataFrame:
     """One row per series and regressor that varies in it, ranked by the size of its effect.
 
-    ``effect_per_std`` and ``effect_per_unit`` are the shares of the trend that one more deviation or
-    unit adds; ``yen_per_std`` is the former at the trend of the last observed month.
+    ``effect_per_std`` and ``effect_per_unit`` are the shares of the trend that one more deviation
+    or unit adds; ``yen_per_std`` is the former at the trend of the last observed month.
     """
     level = trend_season.trend(F.col("last_ds")).alias("level")
     effect = F.col("effect_per_std")
@@ -94,7 +95,7 @@ def regressor_effects(models: DataFrame, key: str) -> DataFrame:
 def _condensed_months(
     prepared: DataFrame, key: str, values: Sequence[str], indicators: Sequence[str]
 ) -> DataFrame:
-    """Per series and month: ``n_obs``, ``y``, ``peak``, its ``cells`` and its ``scatter`` triangle."""
+    """Per series and month: ``n_obs``, ``y``, ``peak``, ``cells`` and the ``scatter`` triangle."""
     places = range(len(values))
     pairs = list(combinations_with_replacement(places, 2))
     pattern = " + ".join(f"if(v{i} IS NULL, {2**i}, 0)" for i in places)
@@ -165,7 +166,7 @@ def _equivalent_lines(cells: dict, scatters: dict) -> tuple[np.ndarray, np.ndarr
     """
     counts, is_known = cells["n"], ~np.isnan(cells["means"])
     series_means = counts @ np.where(is_known, cells["means"], 0) / np.maximum(counts @ is_known, 1)
-    filled = np.column_stack([np.ones(len(counts)), np.where(is_known, cells["means"], series_means)])
+    filled = np.insert(np.where(is_known, cells["means"], series_means), 0, 1.0, axis=1)
     names = sorted(set(cells["indicators"].flat) - {""})
     codes = np.searchsorted(np.array(["", *names], object), cells["indicators"]) - 1
 

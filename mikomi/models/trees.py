@@ -98,7 +98,8 @@ def grow_forest(
             break
         bags.regroup(finished=members.compress((~is_open).repeat(size)))
         opened = np.flatnonzero(is_open)
-        found, feature, threshold, n_left, score = bags.split(tree[opened], size[opened], weight[opened])
+        splits = bags.split(tree[opened], size[opened], weight[opened])
+        found, feature, threshold, n_left, score = splits
         split, children = opened[found], n_nodes + 2 * np.arange(len(found))
         parents = nodes[split]
         forest.feature[parents], forest.threshold[parents] = feature, threshold

@@ -5,8 +5,8 @@ With t running from 0 to 1 over the observed days, the model of y / y_scale is
     (m + k·t + Σ delta_j · max(0, t − changepoint_j)) × (1 + Σ beta_i · term_i)
 
 plus normal noise of deviation sigma. The terms are yearly sines and cosines, then any regressors.
-The fit is the posterior mode under normal priors on m, k, sigma and the betas and a Laplace prior on
-the deltas, which keeps most trend changes at exactly 0.
+The fit is the posterior mode under normal priors on m, k, sigma and the betas and a Laplace prior
+on the deltas, which keeps most trend changes at exactly 0.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
 
 
 class _Problem:
-    """The objective as a function of theta = (m, k, deltas, betas), with sigma always at its best."""
+    """The objective as a function of theta = (m, k, deltas, betas), with sigma at its best."""
 
     def __init__(self, equations: Equations, settings: TrendSettings):
         day = equations.day.astype(float)
@@ -100,14 +100,16 @@ class _Problem:
         self.terms = np.hstack([waves * equations.weight[:, None], equations.x])
 
         self.y_scale = equations.peak or 1.0
-        self.y, self.weight, self.n = equations.y / self.y_scale, equations.weight, float(equations.n)
+        self.y = equations.y / self.y_scale
+        self.weight, self.n = equations.weight, float(equations.n)
         self.scatter = equations.scatter / self.y_scale / self.y_scale
         self.n_trend, sizes = 2 + count, [2, count, self.terms.shape[1]]
         self.ridge = np.repeat([_LINE_SCALE**-2, 0, settings.season_scale**-2], sizes)
         self.lasso = np.repeat([0, 1 / settings.changepoint_scale, 0], sizes)
 
         self.sign = np.sign(self.y @ self.weight)
-        self.is_constant = np.sum((self.y - self.sign * self.weight) ** 2) + self.scatter < 1e-24 * self.n
+        flat_error = np.sum((self.y - self.sign * self.weight) ** 2) + self.scatter
+        self.is_constant = flat_error < 1e-24 * self.n
 
     def start(self) -> np.ndarray:
         """The best straight line; for a constant series exactly that constant."""
@@ -168,7 +170,7 @@ class _Problem:
 
 
 def _solve_lasso(curvature, pull, lasso, start) -> np.ndarray:
-    """Minimise x·curvature·x / 2 − pull·x + lasso·|x| by changing the set of nonzero x one at a time."""
+    """Minimise x·curvature·x / 2 − pull·x + lasso·|x|, freeing or zeroing one x at a time."""
     x, signs = start.copy(), np.sign(start) * (lasso > 0)
     for _ in range(4 * len(x)):
         free = np.flatnonzero((lasso == 0) | (signs != 0))

@@ -32,17 +32,30 @@ STANDARD = TrendSettings()
 SMOOTH = TrendSettings(harmonics=5)
 
 # The columns of a model table that predictions need.
-PARAMETERS = ("first_ds", "last_ds", "y_scale", "changepoints", "m", "k", "deltas", "betas", "sigma")
-FIT_SCHEMA = """y_scale double, changepoints array<double>, m double, k double, deltas array<double>,
+PARAMETERS = (
+    "first_ds",
+    "last_ds",
+    "y_scale",
+    "changepoints",
+    "m",
+    "k",
+    "deltas",
+    "betas",
+    "sigma",
+)
+FIT_SCHEMA = """
+    y_scale double, changepoints array<double>, m double, k double, deltas array<double>,
     betas array<double>, sigma double, objective double, converged boolean"""
 COVERAGE = ("n_obs", "n_months", "first_ds", "last_ds", "latest_ds", "history")
+# A prediction and the ends of its interval.
+BOUNDED = ("yhat", "yhat_lower", "yhat_upper")
 
 # Dates a forecast step, given the series' latest month.
 Dating = Callable[[str, Column], Column]
 
 
 def observed_months(rows: DataFrame, key: str, ds: Column) -> DataFrame:
-    """Condense rows that are separate observations: their count, mean, scatter and peak per month."""
+    """Condense rows that are separate observations to count, mean, scatter and peak per month."""
     return (
         rows.where(F.col(key).isNotNull() & ds.isNotNull())
         .groupBy(key, ds.alias("ds"))
@@ -115,8 +128,12 @@ def too_short(fits: DataFrame, key: str) -> DataFrame:
 def trend(ds: Column) -> Column:
     """A model's trend on the day ``ds``, in yen."""
     t = _time(ds)
-    bends = F.zip_with("deltas", "changepoints", lambda delta, at: delta * F.greatest(t - at, F.lit(0.0)))
-    return F.col("y_scale") * (F.col("m") + F.col("k") * t + array_sum(bends))
+
+    def bend(delta: Column, changepoint: Column) -> Column:
+        return F.when((delta != 0) & (t > changepoint), delta * (t - changepoint)).otherwise(0.0)
+
+    bends = array_sum(F.zip_with("deltas", "changepoints", bend))
+    return F.col("y_scale") * (F.col("m") + F.col("k") * t + bends)
 
 
 def yearly(ds: Column) -> Column:
@@ -136,7 +153,7 @@ def yhat(ds: Column) -> Column:
 
 
 def forecasts_ahead(horizon: int, dating: Dating = month_end_ahead) -> Column:
-    """A model's predictions for the ``horizon`` steps after its series' latest month, as an array."""
+    """An array of a model's predictions for ``horizon`` steps after its series' latest month."""
     return F.transform(F.transform(steps(horizon), lambda step: dating("latest_ds", step)), yhat)
 
 
@@ -176,7 +193,7 @@ def forecast(models: DataFrame, horizon: int, dating: Dating = month_end_ahead)
 
 def interval_forecast(models: DataFrame, key: str, horizon: int) -> DataFrame:
     """The month-end forecasts as they are published: value and bounds in whole yen."""
-    values = (rounded(name).alias(name) for name in ("yhat", "yhat_lower", "yhat_upper"))
+    values = (rounded(name).alias(name) for name in BOUNDED)
     return forecast(models, horizon).select(key, "step", "ds", *values)
 
 
@@ -192,7 +209,7 @@ def components(models: DataFrame, key: str, horizon: int) -> DataFrame:
         lambda step: point(month_end_ahead("latest_ds", step), True, F.lit(None).cast("double")),
     )
     dated = models.select(key, *PARAMETERS, F.inline(F.concat(past, future)))
-    values = ("trend", "trend_lower", "trend_upper", "yearly", "yhat", "yhat_lower", "yhat_upper")
+    values = ("trend", "trend_lower", "trend_upper", "yearly", *BOUNDED)
     return with_predictions(dated).select(key, "ds", "is_future", "y", *values)
 
 
@@ -207,5 +224,6 @@ def _fit(history: dict, scatter: float, peak: float, settings: TrendSettings) ->
     counts = history["n_obs"][seen]
     weight, no_regressors = np.sqrt(counts), np.empty((len(seen), 0))
     y = weight * history["y"][seen]
-    equations = Equations(history["ds"][seen], weight, y, no_regressors, counts.sum(), scatter, peak)
+    days, n = history["ds"][seen], counts.sum()
+    equations = Equations(days, weight, y, no_regressors, n, scatter, peak)
     return fit_trend(equations, settings)

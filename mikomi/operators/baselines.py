@@ -22,8 +22,8 @@ from mikomi.operators.series import (
 def lag_mean_path(lags: Sequence[str], horizon: int) -> Column:
     """An array of ``horizon`` forecasts, each the mean of the lags and then the nearest lag itself.
 
-    The recursion is linear, so each step is a fixed weighted sum of the starting ``lags``. Weighting
-    their distances from the nearest lag keeps a constant series exactly constant.
+    The recursion is linear, so each step is a fixed weighted sum of the starting ``lags``.
+    Weighting their distances from the nearest lag keeps a constant series exactly constant.
     """
     count = len(lags)
     window = [[float(row == column) for column in range(count)] for row in range(count)]
@@ -39,7 +39,7 @@ def lag_mean_path(lags: Sequence[str], horizon: int) -> Column:
 def recursive_baseline(
     series: DataFrame, key: str, n_lags: int = N_LAGS, horizon: int = HORIZON
 ) -> DataFrame:
-    """Forecast ``horizon`` months by :func:`lag_mean_path` for series of ``n_lags`` or more months."""
+    """Forecast by :func:`lag_mean_path`, for each series of ``n_lags`` or more months."""
     lags = [f"latest[{place}].y" for place in range(n_lags)]
     paths = (
         latest_months(series, key, n_lags)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mikomi.operators import quantiles
-from mikomi.operators.quantiles import QUARTILES, stacked
+from mikomi.operators.quantiles import QUARTILES
+from mikomi.operators.reshaping import stacked, with_blank_row
 
 # The features that the exploration shows as box plots.
 BOX_FEATURES = ("avg_monthly_population", "rating_score", "num_seats")
@@ -24,7 +25,7 @@ def numeric_columns(schema: T.StructType) -> list[str]:
 
 def exact_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, range and exact quartiles of its values."""
-    values = stacked(rows, [], columns, "column_name")
+    values = stacked(rows, [], columns, "column_name").dropna()
     quartiles = quantiles.exact_quantiles(values, ["column_name"]).drop("n")
     return _moments(rows, columns).join(quartiles, "column_name", "left").select(*_SUMMARY_COLUMNS)
 
@@ -36,19 +37,21 @@ def approximate_summary(
     return _moments(rows, columns, rank_error).select(*_SUMMARY_COLUMNS)
 
 
-def box_statistics(rows: DataFrame, group: str, features: Sequence[str] = BOX_FEATURES) -> DataFrame:
+def box_statistics(
+    rows: DataFrame, group: str, features: Sequence[str] = BOX_FEATURES
+) -> DataFrame:
     """Exact box-plot figures per non-null group and ``feature``."""
     keys = [group, "feature"]
-    values = stacked(rows.dropna(subset=[group]), [group], features, "feature")
+    values = stacked(rows, [group], features, "feature").dropna()
     return quantiles.box_figures(values, quantiles.exact_quantiles(values, keys), keys)
 
 
 def box_outliers(
     rows: DataFrame, group: str, details: Sequence[str], features: Sequence[str] = BOX_FEATURES
 ) -> DataFrame:
-    """One row, with its ``details``, per input row and feature that lies beyond the exact fences."""
+    """One row, with its ``details``, per input row and feature beyond the exact fences."""
     keys = [group, "feature"]
-    values = stacked(rows.dropna(subset=[group]), [group, *details], features, "feature")
+    values = stacked(rows, [group, *details], features, "feature").dropna(subset=[group, "value"])
     found = quantiles.outliers(values, quantiles.exact_quantiles(values, keys), keys)
     return found.select(*keys, *details, "side", F.col("value").alias("feature_value"), "fence")
 
@@ -65,18 +68,17 @@ def approximate_box_statistics(
 
 
 def _moments(rows: DataFrame, columns: Sequence[str], rank_error: float | None = None) -> DataFrame:
-    summaries = []
-    for column in columns:
-        value = F.col(column).cast("double")
-        summaries.append(
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.count(value).alias("n"),
-                F.avg(value).alias("mean"),
-                F.stddev_samp(value).alias("std"),
-                F.min(value).alias("min_value"),
-                F.max(value).alias("max_value"),
-                *(quantiles.approximate_quartiles(value, rank_error) if rank_error else ()),
-            )
+    value = F.col("value")
+    sketched = quantiles.approximate_quartiles(value, rank_error) if rank_error else []
+    return (
+        stacked(with_blank_row(rows.select(*columns)), [], columns, "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.count(value).alias("n"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            *sketched,
         )
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    )

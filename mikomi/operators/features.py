@@ -144,7 +144,7 @@ def encode_with_state(rows: DataFrame, age_fill: Column, places: DataFrame) -> D
 
 
 def clip_values(rows: DataFrame) -> DataFrame:
-    """Limit columns to their ``VALID_RANGES``, count the changes and add the amount in whole yen."""
+    """Limit columns to their ``VALID_RANGES``, count the changes and add whole-yen amounts."""
     limited = {column: clipped(F.col(column), *bounds) for column, bounds in VALID_RANGES.items()}
     changed = ((~value.eqNullSafe(F.col(column))).cast("int") for column, value in limited.items())
     return rows.withColumns(

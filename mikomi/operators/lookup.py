@@ -18,18 +18,18 @@ class Lookup:
     """A table of flat columns with one row per key, computed once and measured.
 
     Its column ``rows`` tells how many fact rows have each key. A table within the broadcast budget
-    is broadcast whole. Of a larger one only the hot keys are broadcast, so that their rows are never
-    shuffled. A key is hot if its share of the fact rows exceeds its share of the budget. The shares
-    of rows add up to at most 1, so the hot keys fit the budget; the others are too rare to skew the
-    shuffle join that serves them.
+    is broadcast whole. Of a larger one only the hot keys are broadcast, so that their rows are
+    never shuffled. A key is hot if its share of the fact rows exceeds its share of the budget. The
+    shares of rows add up to at most 1, so the hot keys fit the budget; the others are too rare to
+    skew the shuffle join that serves them.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], rows: str):
         self.table = materialize(table)
         self.keys = list(keys)
         self._rows = F.col(rows)
-        measured = self.table.agg(F.sum(self._row_bytes()), F.sum(rows), F.max(rows)).first()
-        self.total_bytes, self.total_rows, self.largest_key_rows = (n or 0 for n in measured)
+        measured = self.table.agg(F.sum(self._row_bytes()), F.sum(rows)).first()
+        self.total_bytes, self.total_rows = (total or 0 for total in measured)
 
     def attach_to(self, facts: DataFrame) -> DataFrame:
         """The ``facts`` whose key is in the table, with its columns added. Null matches null."""

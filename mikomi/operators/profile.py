@@ -82,7 +82,7 @@ def trend_lines(totals: DataFrame) -> DataFrame:
 
 
 def topic_means(totals: DataFrame, topics: Mapping[str, str]) -> DataFrame:
-    """Per ``topic`` and non-null ``label`` of its column: ``n`` amounts and their mean ``figure``."""
+    """Per ``topic`` and non-null ``label`` in it: ``n`` amounts and their mean as ``figure``."""
     labels = (F.col(column).cast("string").alias(topic) for topic, column in topics.items())
     return (
         totals.select("n_amounts", "total", *labels)

@@ -83,7 +83,7 @@ def series_quality(rows: DataFrame, key: str) -> DataFrame:
 
 
 def opening_date_audit(rows: DataFrame) -> DataFrame:
-    """Each distinct opening date text: whether it parses, who uses it, and rows booked before it."""
+    """Each distinct opening date text: whether it parses, who uses it, rows booked before it."""
     too_early = F.last_day(booked_month()) < opened_on()
     usage = (
         rows.where(F.col("opening_date").isNotNull())

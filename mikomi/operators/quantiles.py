@@ -6,6 +6,7 @@ All operators take a long table of group ``keys`` and a non-null double ``value`
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,18 +17,12 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 MAX_VALUES_TO_SORT = 4_000_000
 
-# Histogram cells per doubling of the value, coarse then fine. Doubles span about 2^12 doublings with
-# 2^52 values each, so no histogram and no final sort has more than a few million rows per cell.
+# Histogram cells per doubling of the value, coarse then fine. Doubles span about 2^12 doublings
+# with 2^52 values each, so no histogram and no final sort has more than a few million rows per
+# cell.
 _CELLS_PER_DOUBLING = (2.0**8, 2.0**30)
 
 
-def stacked(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """One row per non-null value of ``columns``: ``keep``, the column's ``name`` and its ``value``."""
-    doubles = frame.select(*keep, *(F.col(c).cast("double").alias(c) for c in columns))
-    long = doubles.unpivot(list(keep), list(columns), name, "value")
-    return long.where(F.col("value").isNotNull())
-
-
 def exact_quantiles(
     values: DataFrame,
     keys: Sequence[str],
@@ -37,27 +32,31 @@ def exact_quantiles(
     """Each group's count ``n`` and its quantiles, interpolated linearly at position p·(n−1).
 
     Spark's ``percentile`` gathers a group's distinct values in one task. This counts the values in
-    a histogram instead and keeps only those in the cells where the wanted positions fall. If such a
-    cell is still too full to sort, a finer histogram narrows it again. That takes two or three
-    scans, and only counts and the few remaining values are shuffled.
+    a histogram instead and looks further only into the cells where the wanted positions fall. A
+    cell of equal values is settled; one that is too full to sort gets a finer histogram. That takes
+    two or three scans, and only counts and the few remaining values are shuffled.
     """
-    probabilities = list(quantiles.values())
+    probabilities, is_mixed = list(quantiles.values()), F.col("least") < F.col("greatest")
     candidates = values.select(*keys, "value", F.lit(0).cast("bigint").alias("before"))
+    settled = []
     for resolution in _CELLS_PER_DOUBLING:
         binned = candidates.withColumn("cell", _histogram_cell(F.col("value"), resolution))
         wanted = Lookup(_wanted_cells(binned, keys, probabilities), [*keys, "cell"], "rows")
-        candidates = wanted.attach_to(binned.select(*keys, "value", "cell"))
-        if wanted.largest_key_rows <= max_values_to_sort:
+        settled.append(wanted.table.where(~is_mixed).drop("cell"))
+        candidates = wanted.attach_to(binned.select(*keys, "value", "cell")).where(is_mixed)
+        if wanted.table.where(is_mixed & (F.col("rows") > max_values_to_sort)).isEmpty():
             break
-    found = _wanted_cells(candidates.withColumn("cell", F.col("value")), keys, probabilities)
+    by_value = candidates.withColumn("cell", F.col("value"))
+    settled.append(_wanted_cells(by_value, keys, probabilities).drop("cell"))
 
     def quantile(probability: float) -> Column:
         position = probability * (F.col("n") - 1)
-        low = F.max(F.when(_holds(F.floor(position)), F.col("cell")))
-        high = F.max(F.when(_holds(F.ceil(position)), F.col("cell")))
+        low = F.max(F.when(_holds(F.floor(position)), F.col("least")))
+        high = F.max(F.when(_holds(F.ceil(position)), F.col("least")))
         return low + (high - low) * (position - F.floor(position))
 
-    return found.groupBy(*keys, "n").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    groups = reduce(DataFrame.unionByName, settled).groupBy(*keys, "n")
+    return groups.agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
 
 
 def approximate_quartiles(value: Column, rank_error: float) -> list[Column]:
@@ -94,7 +93,7 @@ def box_figures(values: DataFrame, quartiles: DataFrame, keys: Sequence[str]) ->
 
 
 def outliers(values: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``values`` beyond their group's fences, with the ``side`` and ``fence`` passed."""
+    """The rows beyond their group's fences, with the ``side`` and the ``fence`` they passed."""
     is_low = F.col("value") < F.col("fence_low")
     is_high = F.col("value") > F.col("fence_high")
     return (
@@ -118,7 +117,9 @@ def _wanted_cells(binned: DataFrame, keys: Sequence[str], probabilities: list[fl
     """The cells that hold a wanted position, with their ``rows`` and the rows ``before`` them."""
     parent = [column for column in (*keys, "before", "n") if column in binned.columns]
     siblings = Window.partitionBy(*parent)
-    cells = binned.groupBy(*parent, "cell").agg(F.count("*").alias("rows"))
+    cells = binned.groupBy(*parent, "cell").agg(
+        F.count("*").alias("rows"), F.min("value").alias("least"), F.max("value").alias("greatest")
+    )
     if "n" not in parent:
         cells = cells.withColumn("n", F.sum("rows").over(siblings))
     earlier = F.sum("rows").over(siblings.orderBy("cell")) - F.col("rows")

@@ -59,14 +59,19 @@ def uniform_sample(frame: DataFrame, group: str, size: int, seed: int = 42) -> D
     next one follows after an exponential time of rate k.
     """
     columns = frame.columns
-    copies = (
+
+    def wait_for_next(times: Column, copy: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("_digest", copy), 11) + 1) / float(2**53)
+        wait = -F.log(uniform) / (F.col("_copies") - copy + 1)
+        return F.array_append(times, F.element_at(times, -1) + wait)
+
+    drawable = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
+    start = F.lit([0.0]).cast("array<double>")
+    arrivals = F.slice(F.aggregate(drawable, start, wait_for_next), 2, size)
+    timed = (
         frame.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+        .withColumn("_digest", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)))
+        .select(*columns, F.explode(arrivals).alias("_arrival"))
     )
-    digest = F.xxhash64(F.to_json(F.struct(*columns)), "_copy", F.lit(seed))
-    uniform = (F.shiftrightunsigned(digest, 11) + 1) / float(2**53)
-    wait = -F.log(uniform) / (F.col("_copies") - F.col("_copy") + 1)
-    arrival = F.sum(wait).over(Window.partitionBy(*columns).orderBy("_copy"))
-    timed = copies.withColumn("_arrival", arrival)
     return top_rows(timed, [group], ["_arrival"], size).select(*columns)

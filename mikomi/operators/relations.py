@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from mikomi.functions.aggregates import correlation
 from mikomi.operators.ranking import uniform_sample
+from mikomi.operators.reshaping import with_blank_row
 from mikomi.schema import AMOUNT, CATEGORY, CATEGORY_FEATURES
 
 # Size of a scatter chart's grid cell along each feature, and along the amount.
-CELL_WIDTHS = {"avg_monthly_population": 5000, "rating_score": 0.25, "num_seats": 10, "rating_cnt": 10}
+CELL_WIDTHS = {
+    "avg_monthly_population": 5000,
+    "rating_score": 0.25,
+    "num_seats": 10,
+    "rating_cnt": 10,
+}
 CELL_HEIGHT = 100_000
 # Features whose chart shows all rows as one series rather than one series per category.
 UNSPLIT_FEATURES = ("rating_cnt",)
@@ -21,10 +27,8 @@ UNSPLIT_FEATURES = ("rating_cnt",)
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_pairs`` and ``correlation`` for each ordered pair of ``columns``, from one scan."""
-    # A row without values counts for no pair, but gives even an empty table its full matrix.
-    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
-    padded = rows.select(*columns).unionByName(blank, allowMissingColumns=True)
-    triangle = _correlations(padded, [], list(combinations_with_replacement(columns, 2)))
+    pairs = list(combinations_with_replacement(columns, 2))
+    triangle = _correlations(with_blank_row(rows.select(*columns)), [], pairs)
     orders = F.array_distinct(F.array("pair", F.reverse("pair")))
     return triangle.withColumn("pair", F.explode(orders)).select(
         F.col("pair")[0].alias("column_a"),
@@ -55,21 +59,21 @@ def correlation_importance(rows: DataFrame, key: str, features: Sequence[str]) -
 
 
 def flag_effects(rows: DataFrame, key: str, flags: Mapping[str, Column]) -> DataFrame:
-    """Per key and ``flag``: count and mean of the amounts with the flag on and off, and their ratio."""
+    """Per key and ``flag``: count and mean of the amounts with it on and off, and their ratio."""
     combinations = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key, *(flag.alias(name) for name, flag in flags.items()))
         .agg(F.count(AMOUNT).alias("n"), F.sum(AMOUNT).alias("total"))
     )
     states = {"on": F.col("is_on"), "off": ~F.col("is_on")}
-    counts = {state: F.sum(F.when(holds, F.col("n")).otherwise(0)) for state, holds in states.items()}
+    counts = {s: F.sum(F.when(holds, F.col("n")).otherwise(0)) for s, holds in states.items()}
     totals = {state: F.sum(F.when(holds, F.col("total"))) for state, holds in states.items()}
     return (
         combinations.unpivot([key, "n", "total"], list(flags), "flag", "is_on")
         .groupBy(key, "flag")
         .agg(
             *(counts[state].alias(f"n_{state}") for state in states),
-            *(F.try_divide(totals[state], counts[state]).alias(f"mean_{state}") for state in states),
+            *(F.try_divide(totals[s], counts[s]).alias(f"mean_{s}") for s in states),
         )
         .withColumn("ratio", F.try_divide("mean_on", "mean_off"))
     )

@@ -87,7 +87,9 @@ def lag_changes(lag_table: DataFrame, winners: DataFrame, n_lags: int = N_LAGS)
     after = with_lags(changed_series(lag_table, winners), SHOP, n_lags)
     any_moved = F.array_contains(F.zip_with("old", F.array(*values), _moved), True)
     action = F.when(F.col("old").isNull(), "inserted").when(any_moved, "updated")
-    compared = after.join(before, SHOP_MONTH, "left").select(*SHOP_MONTH, action.alias("action"), *values)
+    compared = after.join(before, SHOP_MONTH, "left").select(
+        *SHOP_MONTH, action.alias("action"), *values
+    )
     return compared.where(F.col("action").isNotNull())
 
 

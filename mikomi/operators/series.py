@@ -84,7 +84,7 @@ def fill_calendar(series: DataFrame, key: str) -> DataFrame:
 
 
 def latest_months(series: DataFrame, key: str, count: int) -> DataFrame:
-    """One row per key with ``latest``: up to ``count`` structs of ``ds`` and ``y``, newest first."""
+    """Per key, ``latest``: up to ``count`` structs of ``ds`` and ``y``, newest first."""
     latest = F.slice(F.reverse(in_order("ds", "y")), 1, count)
     return series.groupBy(key).agg(latest.alias("latest"))
 

@@ -67,6 +67,7 @@ def explore(rows: DataFrame, output: Output) -> DataFrame:
 
 def publish_cross_table(profiles: DataFrame, output: Output) -> None:
     """Write ``month_by_category`` as CSV: a row per calendar month and a column per category."""
-    lines = profile.profile_sheets(profiles).repartition("sheet").sortWithinPartitions("sheet", "line_no")
+    sheets = profile.profile_sheets(profiles)
+    lines = sheets.repartition("sheet").sortWithinPartitions("sheet", "line_no")
     with output.new_version("month_by_category") as path:
         lines.select("sheet", "line").write.partitionBy("sheet").text(path)

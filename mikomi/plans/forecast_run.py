@@ -130,7 +130,8 @@ def _trial_results(rows: DataFrame, chosen: dict[str, list[str]], results: DataF
             keys = rows.sparkSession.range(1).select(listed.alias("place", "series_key"))
         else:
             keys = rows.select(key).dropna().distinct().withColumn("place", F.lit(None).cast("int"))
-        return keys.select(F.lit(mode).alias("mode"), "series_key", (F.col("place") + 1).alias("appearance"))
+        appearance = (F.col("place") + 1).alias("appearance")
+        return keys.select(F.lit(mode).alias("mode"), "series_key", appearance)
 
     status = F.when(F.col("forecasts").isNotNull(), "ok").otherwise("too_short")
     return (

@@ -42,7 +42,8 @@ def forecast_with_forests(
     series = materialize(monthly_series(rows, key, design.features))
     sets = forest.training_sets(training_rows(series, key, design), key, design)
     tuned = forest.with_best_setting(sets, key, grid)
-    models = output.write(f"{prefix}_models", forest.fit_forests(tuned, key, horizon, keep_trees=True))
+    fitted = forest.fit_forests(tuned, key, horizon, keep_trees=True)
+    models = output.write(f"{prefix}_models", fitted)
     results = models.select(
         key,
         "last_ds",
@@ -124,7 +125,8 @@ def forecast_with_pooled_forest(
         F.lit(design.inputs).alias("features"),
         F.lit(model.featureImportances.toArray().tolist()).alias("importance"),
     )
-    importance = forest.ranked_importance(shares).drop("rank").withColumnsRenamed(IMPORTANCE_HEADERS)
+    importance = forest.ranked_importance(shares).drop("rank").toDF(*IMPORTANCE_HEADERS.values())
+    origins = results.withColumnRenamed("last_ds", "origin_ds")
 
     def save_model() -> None:
         with output.new_version("pooled_model") as path:
@@ -135,7 +137,7 @@ def forecast_with_pooled_forest(
         [
             save_model,
             lambda: output.write("pooled_levels", results.select(SHOP, "level")),
-            lambda: _publish_forecasts(output, "pooled", BY_SHOP, results.withColumnRenamed("last_ds", "origin_ds")),
+            lambda: _publish_forecasts(output, "pooled", BY_SHOP, origins),
             lambda: output.write_csv("pooled_feature_importance", importance),
         ],
     )

@@ -86,7 +86,9 @@ def _row_counts(stage: str, output: Output) -> DataFrame:
     def count(name: str) -> DataFrame:
         table = output.read_csv(name, "first string") if name in _CSV_OUTPUTS else output.read(name)
         return table.agg(
-            F.lit(name).alias("output_name"), F.lit(stage).alias("stage"), F.count("*").alias("n_rows")
+            F.lit(name).alias("output_name"),
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("n_rows"),
         )
 
     return reduce(DataFrame.unionByName, map(count, EXPECTED_OUTPUTS[stage]))

@@ -13,7 +13,12 @@ from mikomi.sources.output import Output
 
 # Japanese headers of the published CSV files: date, forecast, its lower and upper bound; feature,
 # importance, and importance as absolute correlation.
-FORECAST_HEADERS = {"ds": "日付", "yhat": "予測売上", "yhat_lower": "予測下限", "yhat_upper": "予測上限"}
+FORECAST_HEADERS = {
+    "ds": "日付",
+    "yhat": "予測売上",
+    "yhat_lower": "予測下限",
+    "yhat_upper": "予測上限",
+}
 IMPORTANCE_HEADERS = {"feature": "特徴量", "importance": "重要度"}
 CORRELATION_HEADERS = {"feature": "特徴量", "importance": "重要度（相関係数絶対値）"}
 
@@ -33,7 +38,7 @@ class Grain:
     def publish(
         self, output: Output, table: str, frame: DataFrame, order: str, headers: dict[str, str]
     ) -> None:
-        """Write each series' rows as CSV, sorted by ``order``, with just the columns in ``headers``."""
+        """Write each series' rows as CSV, sorted by ``order``, with the columns in ``headers``."""
         shown = [column for column in headers if column in frame.columns]
         rows = frame.select(self.key, order, *shown).withColumnsRenamed(headers)
         if self.file_per_series:

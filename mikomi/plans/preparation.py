@@ -32,7 +32,8 @@ def publish_prepared(
     prepared = features.prepare_features(rows)
     indicators = features.used_indicators(prepared).take(max_dense_indicators + 1)
     if len(indicators) <= max_dense_indicators:
-        output.write("prepared", features.expand_indicators(on_all_cores(prepared), sorted(indicators)))
+        dense = features.expand_indicators(on_all_cores(prepared), sorted(indicators))
+        output.write("prepared", dense)
     else:
         log.warning("More than %d indicators: writing them in sparse form.", max_dense_indicators)
         output.write("prepared", prepared)
@@ -74,4 +75,5 @@ def standardize_features(rows: DataFrame, key: str, output: Output, design: LagD
     exact = training.standardized(F.array(*design.inputs))
     values = F.transform(exact, lambda value: zero_below(value, _STANDARDIZED_NOISE))
     columns = (F.col("values")[place].alias(name) for place, name in enumerate(design.inputs))
-    return table.join(stored, key).withColumn("values", values).select(key, "ds", "is_train", *columns)
+    scaled = table.join(stored, key).withColumn("values", values)
+    return scaled.select(key, "ds", "is_train", *columns)

@@ -11,6 +11,7 @@ from mikomi.functions.accuracy import MEASURES, array_accuracy
 from mikomi.functions.months import month_start_ahead
 from mikomi.functions.numbers import rounded
 from mikomi.models import regressors, trend_season
+from mikomi.models.packed import join_series
 from mikomi.operators.features import NUMERIC_REGRESSORS, indicator_columns
 from mikomi.operators.series import HORIZON, by_month, monthly_totals
 from mikomi.plans.layout import BY_CUISINE, BY_SHOP, FORECAST_HEADERS, Grain, publish_performance
@@ -26,7 +27,8 @@ def fit_cuisines(rows: DataFrame) -> DataFrame:
 
 def fit_shops(prepared: DataFrame) -> DataFrame:
     """The model table of the shops' prepared rows, with all numeric and one-hot regressors."""
-    return regressors.fit_observations(prepared, SHOP, NUMERIC_REGRESSORS, indicator_columns(prepared))
+    indicators = indicator_columns(prepared)
+    return regressors.fit_observations(prepared, SHOP, NUMERIC_REGRESSORS, indicators)
 
 
 def forecast_cuisines(rows: DataFrame, output: Output, horizon: int = HORIZON) -> DataFrame:
@@ -35,11 +37,10 @@ def forecast_cuisines(rows: DataFrame, output: Output, horizon: int = HORIZON) -
     Publishes, with the prefix ``cat_``: ``models``, ``performance``, ``forecast`` (with bounds),
     ``components`` and ``skipped``.
     """
-    fits = materialize(fit_cuisines(rows))
+    fits = materialize(_with_fitted(fit_cuisines(rows), horizon))
     models = trend_season.with_model(fits)
-    results = _with_fitted(models, horizon).select(
-        CUISINE, "n_months", "last_ds", "fitted", *array_accuracy("history.y", "fitted"), "forecasts"
-    )
+    accuracy = array_accuracy("history.y", "fitted")
+    results = models.select(CUISINE, "n_months", "last_ds", "fitted", *accuracy, "forecasts")
     components = trend_season.components(models, CUISINE, horizon)
     writes = _writes(output, BY_CUISINE, fits, results, horizon)
     run_together(output.spark, [*writes, lambda: output.write_csv("cat_components", components)])
@@ -52,9 +53,9 @@ def forecast_shops(prepared: DataFrame, output: Output, horizon: int = HORIZON)
     Publishes, with the prefix ``shop_``: ``models``, ``performance``, ``forecast`` (with bounds)
     and ``skipped``.
     """
-    fits = materialize(fit_shops(prepared))
-    fitted = _with_fitted(trend_season.with_model(fits), horizon)
-    scored = fitted.join(regressors.observation_accuracy(fitted, prepared, SHOP), SHOP)
+    fits = materialize(_with_fitted(fit_shops(prepared), horizon))
+    models = trend_season.with_model(fits)
+    scored = join_series(models, regressors.observation_accuracy(models, prepared, SHOP), SHOP)
     last_ds = F.col("latest_ds").alias("last_ds")
     results = materialize(
         scored.select(SHOP, "n_obs", "n_months", last_ds, "fitted", *MEASURES, "forecasts")
@@ -71,10 +72,13 @@ def publish_cuisine_forecasts(rows: DataFrame, output: Output, horizon: int = HO
     written = output.read_csv_per_key(
         "cat_forecast", "`日付` date, `予測売上` bigint, `予測下限` bigint, `予測上限` bigint"
     ).toDF(CUISINE, *FORECAST_HEADERS)
-    return written.select(CUISINE, F.row_number().over(by_month(CUISINE)).alias("step"), *FORECAST_HEADERS)
+    step = F.row_number().over(by_month(CUISINE)).alias("step")
+    return written.select(CUISINE, step, *FORECAST_HEADERS)
 
 
-def publish_shop_forecasts(prepared: DataFrame, output: Output, horizon: int = HORIZON) -> DataFrame:
+def publish_shop_forecasts(
+    prepared: DataFrame, output: Output, horizon: int = HORIZON
+) -> DataFrame:
     """Write and return ``shop_intervals``: all shops' forecasts with bounds, as one Parquet table.
 
     The files are sorted by shop, so that their statistics let a reader skip to the one it wants.
@@ -90,17 +94,18 @@ def score_saved_models(series: DataFrame, key: str, output: Output, horizon: int
     ``yhat`` comes from the loaded parameters alone, ``yhat_unsaved`` from the model before saving.
     """
     fits = trend_season.fit_totals(series, key, trend_season.SMOOTH)
-    models = materialize(trend_season.with_model(fits).select(key, "latest_ds", *trend_season.PARAMETERS))
+    parameters = trend_season.with_model(fits).select(key, "latest_ds", *trend_season.PARAMETERS)
+    models = materialize(parameters)
     stored = output.write("saved_models", models)
     expected = trend_season.forecasts_ahead(horizon, month_start_ahead)
-    both = stored.join(models.select(key, expected.alias("unsaved")), key)
+    both = join_series(stored, models.select(key, expected.alias("unsaved")), key)
     unsaved = F.element_at("unsaved", F.col("step")).alias("yhat_unsaved")
     scored = trend_season.forecast(both, horizon, month_start_ahead)
     return scored.select(key, "step", "ds", "trend", "yearly", "yhat", unsaved)
 
 
 def _with_fitted(models: DataFrame, horizon: int) -> DataFrame:
-    """Narrow ``history`` to the observed months and add their ``fitted`` values and ``forecasts``."""
+    """Narrow ``history`` to the observed months; add their ``fitted`` values and ``forecasts``."""
     observed = models.withColumn("history", F.filter("history", lambda month: month["n_obs"] > 0))
     return observed.withColumns(
         {
@@ -116,7 +121,7 @@ def _writes(
     prefix, models = grain.name, trend_season.with_model(fits)
     forecasts = trend_season.interval_forecast(models, grain.key, horizon)
     return [
-        lambda: output.write(f"{prefix}_models", models.drop("history")),
+        lambda: output.write(f"{prefix}_models", models.drop("history", "fitted", "forecasts")),
         lambda: publish_performance(output, prefix, results, horizon),
         lambda: grain.publish(output, f"{prefix}_forecast", forecasts, "step", FORECAST_HEADERS),
         lambda: output.write_csv(f"{prefix}_skipped", trend_season.too_short(fits, grain.key)),

@@ -1,7 +1,7 @@
 """Ready-made queries with the standard settings, each a function of ``(spark, data_dir)``.
 
-``data_dir`` holds the stored tables (see :mod:`mikomi.sources.tables`). A query that publishes files
-does so in a fresh folder below ``spark.checkpoint.dir``; call its job in :mod:`mikomi.plans` or
-:mod:`mikomi.streaming` to choose the place. Where SQL can state a query's result, the module
+``data_dir`` holds the stored tables (see :mod:`mikomi.sources.tables`). A query that publishes
+files does so in a fresh folder below ``spark.checkpoint.dir``; call its job in :mod:`mikomi.plans`
+or :mod:`mikomi.streaming` to choose the place. Where SQL can state a query's result, the module
 ``<area>_sql`` beside it does so for DuckDB, and the tests compare the two.
 """

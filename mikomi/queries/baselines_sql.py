@@ -43,14 +43,15 @@ pairs AS (
 )
 SELECT sakaya_dealer_cd, baseline, count(*)::INTEGER AS n_scored,
        (count(*) FILTER (y = 0))::INTEGER AS n_zero_actual, {_ERRORS},
-       CASE WHEN min(y) < max(y) THEN 1 - rmse ** 2 / var_pop(y) ELSE (mae < 1e-6)::DOUBLE END AS r2,
+       if(min(y) < max(y), 1 - rmse ** 2 / var_pop(y), (mae < 1e-6)::DOUBLE) AS r2,
        {_MAPE}
 FROM pairs WHERE yhat IS NOT NULL GROUP BY sakaya_dealer_cd, baseline
 """
 
 _FORECAST_MONTHS = ", ".join(
     f"""round_even(coalesce(
-        arg_max(y, ds) FILTER (month(ds) = month(last_month + INTERVAL {step} MONTH)), arg_max(y, ds)
+        arg_max(y, ds) FILTER (month(ds) = month(last_month + INTERVAL {step} MONTH)),
+        arg_max(y, ds)
     ), 0)::BIGINT AS forecast_month_{step}"""
     for step in range(1, 13)
 )

@@ -77,7 +77,8 @@ FROM outlets WHERE category IS NOT NULL AND target_amount IS NOT NULL GROUP BY c
 SEASONAL_STRENGTH = f"""
 WITH {OUTLETS},
 months AS (
-    SELECT category, sales_month, stddev_samp(target_amount) / nullif(avg(target_amount), 0) AS ratio
+    SELECT category, sales_month,
+           stddev_samp(target_amount) / nullif(avg(target_amount), 0) AS ratio
     FROM outlets WHERE category IS NOT NULL GROUP BY ALL
 )
 SELECT category, count(ratio)::INTEGER AS n_months, avg(ratio) AS strength,
@@ -107,7 +108,8 @@ totals AS (
     WHERE cuisine_cat_1 IS NOT NULL AND sakaya_dealer_cd IS NOT NULL AND target_amount IS NOT NULL
     GROUP BY cuisine_cat_1, sakaya_dealer_cd
 )
-SELECT cuisine_cat_1, side, (row_number() OVER w)::INTEGER AS rank, sakaya_dealer_cd, total, n_months
+SELECT cuisine_cat_1, side, (row_number() OVER w)::INTEGER AS rank, sakaya_dealer_cd, total,
+       n_months
 FROM totals
 WINDOW w AS (
     PARTITION BY cuisine_cat_1, side ORDER BY if(side = 'top', -total, total), sakaya_dealer_cd
@@ -180,7 +182,8 @@ flagged AS (
            if(contains(reservation_possibility_info, '不可'), 0, reservable) AS reservable_strict
     FROM shops WHERE cuisine_cat_1 IS NOT NULL
 )
-SELECT cuisine_cat_1, flag, count(y) FILTER (state = 1) AS n_on, count(y) FILTER (state = 0) AS n_off,
+SELECT cuisine_cat_1, flag,
+       count(y) FILTER (state = 1) AS n_on, count(y) FILTER (state = 0) AS n_off,
        avg(y) FILTER (state = 1) AS mean_on, avg(y) FILTER (state = 0) AS mean_off,
        mean_on / nullif(mean_off, 0) AS ratio
 FROM flagged UNPIVOT (state FOR flag IN (COLUMNS(* EXCLUDE (cuisine_cat_1, y))))
@@ -192,8 +195,8 @@ WITH {OUTLETS},
 points AS (
     SELECT unnest(['avg_monthly_population', 'rating_score', 'num_seats', 'rating_cnt']) AS feature,
            unnest([category, category, category, 'all']) AS series,
-           unnest([avg_monthly_population / 5000, rating_score * 4, num_seats / 10, rating_cnt / 10])
-               AS x,
+           unnest([avg_monthly_population, rating_score, num_seats, rating_cnt])
+               / unnest([5000, 0.25, 10, 10])::DOUBLE AS x,
            target_amount / 100000 AS y
     FROM outlets
 )

@@ -49,7 +49,8 @@ paired AS (
            if(avg_monthly_population IS NULL, NULL, target_amount) AS y
     FROM outlets
 )
-SELECT category, count(*) AS n_rows, max(sales_date) AS last_date, count(target_amount) AS n_amounts,
+SELECT category, count(*) AS n_rows, max(sales_date) AS last_date,
+       count(target_amount) AS n_amounts,
        avg(target_amount) AS mean_amount, stddev_samp(target_amount) AS std_amount,
        min(target_amount) AS min_amount, max(target_amount) AS max_amount,
        {CORRELATION} AS population_correlation

@@ -29,7 +29,7 @@ def build_session(app_name: str = "mikomi", settings: dict[str, str] | None = No
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session does not state itself, for the length of a block."""
+    """For the length of a block, apply those ``settings`` that the session does not state."""
     unset = settings.keys() - spark.conf.getAll.keys()
     for name in unset:
         spark.conf.set(name, settings[name])

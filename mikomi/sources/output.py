@@ -1,8 +1,9 @@
 """Publishing named tables to an output folder.
 
 Every write goes to a new numbered folder, ``<root>/<table>/v000001`` and so on, and counts only
-once it holds a ``_SUCCESS`` marker. Readers take the newest such version. A rerun therefore replaces
-a table in one step, a crash leaves the previous version in place, and nothing is ever deleted.
+once it holds a ``_SUCCESS`` marker. Readers take the newest such version. A rerun therefore
+replaces a table in one step, a crash leaves the previous version in place, and nothing is ever
+deleted.
 """
 
 from __future__ import annotations

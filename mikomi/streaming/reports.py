@@ -36,13 +36,14 @@ def keep_latest_reports(reports: DataFrame, output: Output, every: str | None =
             F.min(precedence()).alias("first"),
             F.count("*").alias("n_reports"),
         )
-        .select(*SHOP_MONTH, "last.report_id", "last.y", F.col("first.y").alias("first_y"), "n_reports")
+        .withColumn("first_y", F.col("first.y"))
+        .select(*SHOP_MONTH, "last.report_id", "last.y", "first_y", "n_reports")
     )
     return keep_table(latest, SHOP_MONTH, output, "latest_reports", every)
 
 
 def keep_report_arrivals(reports: DataFrame, output: Output, every: str | None = None) -> DataFrame:
-    """Keep ``report_arrivals`` current: each wholesaler's reports per day, and how late they are."""
+    """Keep ``report_arrivals`` current: each wholesaler's reports per day and their delay."""
     day = F.col("received_on")
     arrivals = (
         reports.where(F.col(WHOLESALER).isNotNull())
@@ -90,7 +91,8 @@ def keep_forecast_accuracy(
     """
     if not output.has("standing_forecasts"):
         a_year_on = F.add_months("ds", 12).alias("ds")
-        output.write("standing_forecasts", history.select(SHOP, a_year_on, F.col("y").alias("yhat")))
+        forecasts = history.select(SHOP, a_year_on, F.col("y").alias("yhat"))
+        output.write("standing_forecasts", forecasts)
     standing = output.read("standing_forecasts")
     scored = KeyedTable(
         output, "scored_reports", SHOP_MONTH, f"{SHOP} string, ds date, y double, yhat double"

@@ -16,7 +16,9 @@ TOTALS_INPUT = (CUISINE, "sales_year", "sales_month", AMOUNT)
 PROFILE_INPUT = (CATEGORY, "sales_date", "avg_monthly_population", AMOUNT)
 
 
-def keep_monthly_totals(shop_rows: DataFrame, output: Output, every: str | None = None) -> DataFrame:
+def keep_monthly_totals(
+    shop_rows: DataFrame, output: Output, every: str | None = None
+) -> DataFrame:
     """Keep ``monthly_totals`` current: each cuisine's rows, amounts and total ``y`` per month."""
     totals = (
         shop_rows.where(F.col(CUISINE).isNotNull())
@@ -33,7 +35,7 @@ def keep_monthly_totals(shop_rows: DataFrame, output: Output, every: str | None
 def keep_category_profile(
     category_rows: DataFrame, output: Output, every: str | None = None
 ) -> DataFrame:
-    """Keep ``category_profile`` current. Its state is a handful of mergeable moments per category."""
+    """Keep ``category_profile`` current. Its state is a few mergeable moments per category."""
     profile = (
         category_rows.where(F.col(CATEGORY).isNotNull())
         .groupBy(CATEGORY)

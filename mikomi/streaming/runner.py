@@ -22,7 +22,7 @@ from mikomi.sources.tables import nan_as_null
 
 REPLAY_BATCHES = 3
 
-# State that is never evicted outgrows the heap, so it lives in RocksDB unless the session says otherwise.
+# State that is never evicted outgrows the heap, so by default it lives in RocksDB.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,7 +74,7 @@ def on_updates(
     name: str,
     every: str | None,
 ) -> None:
-    """:func:`run` a streaming aggregate, calling ``apply`` with the groups that each batch touches."""
+    """:func:`run` a streaming aggregate, calling ``apply`` with each batch's changed groups."""
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
     run(writer, output, name, every)
 
@@ -82,7 +82,7 @@ def on_updates(
 def keep_table(
     aggregate: DataFrame, keys: Sequence[str], output: Output, name: str, every: str | None
 ) -> DataFrame:
-    """Upsert a streaming aggregate into the table ``name`` after each batch, and return the table."""
+    """Upsert a streaming aggregate into the table ``name`` after each batch; return the table."""
     table = KeyedTable(output, name, keys, aggregate.schema)
     on_updates(aggregate, table.upsert, output, name, every)
     return table.read()

@@ -92,13 +92,15 @@ def shop_rows():
     rows += [shop_row("zeros", m, 0.0, cuisine_cat_1="nothing") for m in range(20)]
     rows += [shop_row("refunds", m, -noisy(m), cuisine_cat_1="negative") for m in range(20)]
     rows += [shop_row("no amounts", m, [None, NAN][m % 2], cuisine_cat_1="void") for m in range(18)]
-    rows += [shop_row("spike", m, 1e13 if m == 9 else noisy(m), cuisine_cat_1="x") for m in range(24)]
+    spike = [1e13 if m == 9 else noisy(m) for m in range(24)]
+    rows += [shop_row("spike", m, amount, cuisine_cat_1="x") for m, amount in enumerate(spike)]
     rows += [shop_row("fades", m, noisy(m) if 2 < m < 20 else None) for m in range(24)]
     rows += [shop_row("one month", 47, 2.5, cuisine_cat_1="new", city="Shin")]
     rows += [shop_row("two months", m, 3.5 * m, cuisine_cat_1="newish") for m in (46, 47)]
     rows += [shop_row(None, m, noisy(m)) for m in range(5)]
     rows += [shop_row("unlisted", m, noisy(m), cuisine_cat_1=None, city=None) for m in range(48)]
-    rows += [shop_row("no party", m, noisy(m), max_num_people_for_reservation=NAN) for m in range(30)]
+    no_party = {"max_num_people_for_reservation": NAN}
+    rows += [shop_row("no party", m, noisy(m), **no_party) for m in range(30)]
     rows += [shop_row("signed zero", 0, 1.0, latitude=zero) for zero in (0.0, -0.0, NAN, None)]
     for name in ODD_NAMES:
         rows += [shop_row(name, m, noisy(m), cuisine_cat_1=name, city=name) for m in range(30, 48)]
@@ -117,7 +119,9 @@ def shop_rows():
                 "lunch_info": rng.choice(["営業", None]),
                 "home_page_url": rng.choice(["https://shop.example/", " ", "", None]),
                 "phone_num": rng.choice(["000-0000", "000－0000", "0000000", None]),
-                "reservation_possibility_info": rng.choice(["予約可", "予約不可", "完全予約制", None]),
+                "reservation_possibility_info": rng.choice(
+                    ["予約可", "予約不可", "完全予約制", None]
+                ),
             }
             rows.append(shop_row("chain", month, noisy(month, 4e4 + 900 * seats), **outlet))
     rows += rng.sample([row for row in rows if row["sakaya_dealer_cd"] in ("chain", "gaps")], 25)
@@ -217,7 +221,7 @@ def reports():
 def tables():
     """The rows of every table, by name."""
     shops, categories = shop_rows(), category_rows()
-    written = [{name: "NaN" if value is NAN else value for name, value in row.items()} for row in shops]
+    written = [{name: "NaN" if v is NAN else v for name, v in row.items()} for row in shops]
 
     def archive(texts):
         return [{"file_id": number, "csv_text": text} for number, text in enumerate(texts, start=1)]

@@ -69,7 +69,7 @@ def test_tuned_forests_equal_a_plain_loop_over_the_series(spark, data_dir, query
         assert wide_forecasts(row) == pytest.approx(np.trunc(recurse(predict, test.iloc[-1])))
         assert within_range(train, row["test_predictions"])
         assert_accuracy(row, test.y, row["test_predictions"])
-    assert most(beats_mean(*expected[name], row["test_predictions"]) for name, row in results.items())
+    assert most(beats_mean(*expected[name], results[name]["test_predictions"]) for name in results)
 
 
 def test_grid_search_scores_every_setting_and_marks_the_best(spark, data_dir):
@@ -111,7 +111,7 @@ def test_importance_is_a_ranked_share(spark, sample_dir):
     for name, (train, _) in splits(sample_dir, CUISINE).items():
         ranked = results[name]
         shares = dict(zip(ranked.feature, ranked.importance))
-        assert list(ranked.feature) == sorted(INPUTS, key=lambda feature: (-shares[feature], feature))
+        assert list(ranked.feature) == sorted(INPUTS, key=lambda name: (-shares[name], name))
         assert list(ranked["rank"]) == list(range(1, 12))
         assert ranked.importance.min() >= 0 and ranked.importance.sum() == pytest.approx(1)
         assert not any(shares[feature] for feature in INPUTS if np.ptp(train[feature]) < 1e-9)
@@ -198,7 +198,8 @@ def test_no_family_sees_the_test_months(spark, tmp_path):
         amounts = [awkward_data.seasonal(m) * (late_factor if m >= 30 else 1) for m in range(36)]
         rows = [awkward_data.shop_row("a", month, y) for month, y in enumerate(amounts)]
         data_dir = awkward_data.write_tables(tmp_path, {"shop_months": rows})
-        return records(forests.model_family_comparison(spark, data_dir).select("model", "predictions"))
+        compared = forests.model_family_comparison(spark, data_dir)
+        return records(compared.select("model", "predictions"))
 
     assert_same_rows(predictions(1), predictions(50), tolerance=0)
 
@@ -267,8 +268,10 @@ def test_pooled_forest_forecasts_from_its_saved_model(spark, data_dir, output):
 
 
 def test_pooled_grid_search_beats_predicting_the_level(spark, sample_dir):
-    scores = pandas(forests.pooled_forest_grid_search(spark, sample_dir), "max_depth", "min_leaf", "fold")
-    levelled = [train.y / (train.y.abs().mean() or 1) for train, _ in splits(sample_dir, SHOP).values()]
+    searched = forests.pooled_forest_grid_search(spark, sample_dir)
+    scores = pandas(searched, "max_depth", "min_leaf", "fold")
+    amounts = [train.y for train, _ in splits(sample_dir, SHOP).values()]
+    levelled = [y / (y.abs().mean() or 1) for y in amounts]
     folds = list(map(np.concatenate, zip(*(np.array_split(y.to_numpy(), 5) for y in levelled))))
     assert list(zip(scores.max_depth, scores.min_leaf, scores.fold)) == list(
         product((5, 10), (1, 4), range(5))

@@ -35,7 +35,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def assert_quartiles_within(row, values, error):
     for name, p in QUARTILES.items():
-        assert (values < row[name]).mean() <= p + error and (values <= row[name]).mean() >= p - error
+        assert (values < row[name]).mean() <= p + error
+        assert (values <= row[name]).mean() >= p - error
 
 
 @pytest.mark.parametrize("budget", [10**9, 2000, 1])
@@ -52,7 +53,7 @@ def test_lookup_joins_alike_under_any_broadcast_budget(spark, budget):
 
 @pytest.mark.parametrize("within", [None, "group"])
 def test_rows_are_numbered_across_partitions(spark, within):
-    rows = spark.range(5000).select((F.col("id") % 7 % 3).alias("group"), F.xxhash64("id").alias("x"))
+    rows = spark.range(5000).selectExpr("id % 7 % 3 AS `group`", "xxhash64(id) AS x")
     with configured(spark, MANY_PARTITIONS):
         numbered = pandas(number_rows(rows, [F.desc("x")], within=within), "x")
     expected = (numbered.groupby(within) if within else numbered).x.rank(ascending=False)
@@ -82,7 +83,7 @@ def test_exact_quantiles_equal_those_of_sorted_values(spark, max_values_to_sort)
 
 def test_samples_are_even_and_ignore_row_order(spark):
     # Half of the rows are copies of a single row.
-    rows = spark.range(20000).select(F.lit("a").alias("group"), F.greatest("id", F.lit(10000)).alias("x"))
+    rows = spark.range(20000).selectExpr("'a' AS `group`", "greatest(id, 10000) AS x")
     sample = pandas(uniform_sample(rows, "group", 500), "x")
     assert len(sample) == 500 and sample.x[sample.x > 10000].is_unique
     assert (sample.x == 10000).mean() == pytest.approx(0.5, abs=0.07)
@@ -91,7 +92,8 @@ def test_samples_are_even_and_ignore_row_order(spark):
 
 def test_scatter_sample_represents_each_category(spark, data_dir):
     samples = groups(exploration.feature_scatter_sample(spark, data_dir), CATEGORY)
-    candidates = dict(list(table(data_dir, "category_months").dropna(subset=AMOUNT).groupby(CATEGORY)))
+    with_amount = table(data_dir, "category_months").dropna(subset=AMOUNT)
+    candidates = dict(list(with_amount.groupby(CATEGORY)))
     assert samples.keys() == candidates.keys()
     for name, rows in candidates.items():
         sample = samples[name]
@@ -101,7 +103,9 @@ def test_scatter_sample_represents_each_category(spark, data_dir):
         assert drawn <= offered
         for column in (AMOUNT, "sales_date"):
             points = np.sort(rows[column])
-            shares = [np.sort(f[column]).searchsorted(points, "right") / len(f) for f in (sample, rows)]
+            shares = [
+                np.sort(f[column]).searchsorted(points, "right") / len(f) for f in (sample, rows)
+            ]
             assert np.abs(shares[0] - shares[1]).max() <= 0.12
 
 
@@ -116,7 +120,8 @@ def test_approximate_summary_keeps_its_error_bound(spark, data_dir):
 
 
 def test_approximate_boxes_keep_their_error_bound(spark, data_dir):
-    boxes = {(r[CITY], r[CUISINE]): r for r in records(exploration.approx_box_statistics(spark, data_dir))}
+    found = records(exploration.approx_box_statistics(spark, data_dir))
+    boxes = {(row[CITY], row[CUISINE]): row for row in found}
     expected = dict(list(table(data_dir).dropna(subset=AMOUNT).groupby([CITY, CUISINE])[AMOUNT]))
     assert boxes.keys() == expected.keys()
     for key, values in expected.items():
@@ -204,7 +209,8 @@ def test_cross_table_holds_the_profiles_turned_over(spark, awkward_dir, output):
     ((header, *lines),) = csv_files(output, "month_by_category")
     assert [line[0] for line in lines] == [str(month) for month in range(1, 13)]
     written = [
-        {CATEGORY: name} | {f"month_{line[0]}": float(line[i]) if line[i] else None for line in lines}
+        {CATEGORY: name}
+        | {f"month_{line[0]}": float(line[i]) if line[i] else None for line in lines}
         for i, name in enumerate(header[1:], start=1)
     ]
     assert_same_rows(written, profiles, tolerance=0)

@@ -67,13 +67,17 @@ def test_trial_models_the_first_three_series_in_the_files(spark, tmp_path):
 
     files = {
         20: rows("a", "A", range(20)) + rows("z", "Z", range(1, 20)) + rows("b", "B", [0]),
-        3: rows(None, None, [0]) + rows("z", "Z", [0]) + rows("y", "Y", [0, 1]) + rows("x", "Z", [0]),
+        3: rows(None, None, [0])
+        + rows("z", "Z", [0])
+        + rows("y", "Y", [0, 1])
+        + rows("x", "Z", [0]),
     }
     archive = [
         {"file_id": number, "csv_text": awkward_data.csv_text(content, SHOP_ROWS.names)}
         for number, content in files.items()
     ]
-    result = runs.forecast_trial_run(spark, awkward_data.write_tables(tmp_path, {"shop_files": archive}))
+    data_dir = awkward_data.write_tables(tmp_path, {"shop_files": archive})
+    result = runs.forecast_trial_run(spark, data_dir)
     chosen = {"rf_cat": "ZYA", "cat": "ZYA", "rf_shop": "zyx", "shop": "abxyz"}
     modelled = {"rf_cat": "ZA", "cat": "ZYA", "rf_shop": "z", "shop": "ayz"}
     expected = [
@@ -103,7 +107,9 @@ def test_a_resumed_run_publishes_everything_once(spark, awkward_dir, loaded_dir,
         n_series = sum(row["mode"] == mode for row in single_results)
         counts[f"{mode}_performance", "forecast"] = n_series
         counts[f"{mode}_forecast", "forecast"] = 12 * n_series
-    expected = [{"output_name": name, "stage": stage, "n_rows": n} for (name, stage), n in counts.items()]
+    expected = [
+        {"output_name": name, "stage": stage, "n_rows": n} for (name, stage), n in counts.items()
+    ]
     assert_same_rows(runs.full_run_with_restart(spark, awkward_dir), expected)
 
 

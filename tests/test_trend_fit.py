@@ -14,7 +14,8 @@ def month_days(count):
 
 def fit(days, y, trend_settings=TrendSettings()):
     y = np.asarray(y, float)
-    equations = Equations(days, np.ones(len(y)), y, np.empty((len(y), 0)), len(y), 0, np.abs(y).max())
+    n = len(y)
+    equations = Equations(days, np.ones(n), y, np.empty((n, 0)), n, 0, np.abs(y).max())
     return fit_trend(equations, trend_settings) | {"first_ds": days[0], "last_ds": days[-1]}
 
 

@@ -178,7 +178,8 @@ def test_regressor_effects_find_what_moves_the_amount(spark, awkward_dir):
     effects = groups(trends.shop_regressor_effects(spark, awkward_dir), SHOP, "rank")
     strongest = effects["chain"].iloc[0]
     assert strongest.regressor == "num_seats"
-    assert strongest.effect_per_unit == pytest.approx(900 / (4e4 + 900 * strongest["mean"]), rel=0.1)
+    per_seat = 900 / (4e4 + 900 * strongest["mean"])
+    assert strongest.effect_per_unit == pytest.approx(per_seat, rel=0.1)
     assert set(effects["steady"].regressor) == {"avg_monthly_population", "rating_cnt", "age_years"}
     assert not effects["constant"].effect_per_std.any()
 
