@@ -61,7 +61,7 @@ def training_sets(
         F.count_if(~F.col("is_train")).cast("int").alias("n_test"),
         F.max(origin_ds).alias("origin_ds"),
         F.max_by(F.array(*design.next_inputs), origin_ds).alias("origin"),
-        *scaler(design.inputs),
+        *scaler(design.inputs, damp_constants=True),
         in_order("ds", "y", "fold", F.array(*design.inputs).alias("inputs")).alias("months"),
     )
     return packed.withColumns(

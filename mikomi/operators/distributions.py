@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mikomi.operators import quantiles
 from mikomi.operators.quantiles import QUARTILES
@@ -18,11 +17,6 @@ BOX_FEATURES = ("avg_monthly_population", "rating_score", "num_seats")
 _SUMMARY_COLUMNS = ("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
-def numeric_columns(schema: T.StructType) -> list[str]:
-    """Names of the numeric fields."""
-    return [field.name for field in schema if isinstance(field.dataType, T.NumericType)]
-
-
 def exact_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, range and exact quartiles of its values."""
     values = stacked(rows, [], columns, "column_name").dropna()

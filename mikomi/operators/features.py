@@ -13,6 +13,7 @@ from mikomi.functions.months import booked_month
 from mikomi.functions.numbers import clipped, rounded, truncated
 from mikomi.operators.lookup import Lookup
 from mikomi.operators.ranking import number_rows
+from mikomi.operators.series import with_month_columns
 from mikomi.schema import AMOUNT, CITY, CUISINE, SHOP, SHOP_FEATURES, header_name, require_columns
 
 # The one-hot encoded columns, with the stem of the columns derived from them.
@@ -39,6 +40,7 @@ def prepare_features(rows: DataFrame) -> DataFrame:
     and ``cuisine_indicator`` name the column that is 1. They are null for a missing value and for
     the baseline, the first value by code point.
     """
+    rows = with_month_columns(rows)
     needed = ["sales_year", "sales_month", "opening_date", *FLAG_SOURCES.values(), *SHOP_FEATURES]
     require_columns(rows, [SHOP, AMOUNT, *ENCODED, *needed])
     learned = rows.agg(median_age(), *(F.min(column).alias(column) for column in ENCODED)).first()

@@ -35,13 +35,26 @@ def by_month(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("ds")
 
 
+def with_month_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``sales_year`` and ``sales_month``, taken from ``sales_date`` if need be.
+
+    A ``sales_date`` that is not a date fails the job: its amount would vanish from the series.
+    """
+    if {"sales_year", "sales_month"} <= set(rows.columns) or "sales_date" not in rows.columns:
+        return rows
+    complaint = F.format_string("sales_date is not a date: %s", "sales_date")
+    day = F.coalesce(F.col("sales_date").try_cast("date"), F.raise_error(complaint))
+    return rows.withColumns({"sales_year": F.year(day), "sales_month": F.month(day)})
+
+
 def monthly_series(rows: DataFrame, key: str, features: Sequence[str] = ()) -> DataFrame:
     """Per non-null key and month with rows: ``n_rows``, the total ``y`` and each feature's mean.
 
     A month whose amounts are all missing has ``y`` 0.
     """
     return (
-        rows.where(F.col(key).isNotNull())
+        with_month_columns(rows)
+        .where(F.col(key).isNotNull())
         .groupBy(key, booked_month().alias("ds"))
         .agg(
             F.count("*").alias("n_rows"),

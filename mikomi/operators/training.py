@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mikomi.operators.series import N_LAGS, by_month, lag_names, with_lags
-from mikomi.schema import SHOP_FEATURES
+from mikomi.schema import SHOP_FEATURES, numeric_columns
 
 # A deviation of at most this share of the mean is floating-point noise on a constant.
 _CONSTANT_DEVIATION = 1e-9
@@ -35,6 +35,11 @@ class LagDesign:
         if not 2 <= self.n_folds <= int(self.min_months * self.train_share) < self.min_months:
             raise ValueError("the shortest series must fill every fold and leave a test month")
 
+    def restricted_to(self, rows: DataFrame) -> LagDesign:
+        """This design with only those features that ``rows`` has as numeric columns."""
+        numeric = numeric_columns(rows.schema)
+        return replace(self, features=tuple(name for name in self.features if name in numeric))
+
     @property
     def lags(self) -> list[str]:
         """Names of the lag columns, nearest first."""
@@ -102,17 +107,19 @@ def training_rows(series: DataFrame, key: str, design: LagDesign) -> DataFrame:
     )
 
 
-def scaler(columns: Sequence[str]) -> list[Column]:
+def scaler(columns: Sequence[str], damp_constants: bool = False) -> list[Column]:
     """Aggregates over a series' rows: the arrays ``center`` and ``scale`` of ``columns``.
 
-    They are the mean and population deviation of its training months. A constant has scale 1.
+    They are the mean and population deviation of its training months. A constant has scale 1 or,
+    with ``damp_constants``, its own size, so that a large one's rounding noise stays negligible.
     """
     training = [f"if(is_train, `{column}`, NULL)" for column in columns]
     center = F.array(*(F.expr(f"avg({value})") for value in training))
     deviations = F.array(*(F.expr(f"stddev_pop({value})") for value in training))
 
     def divisor(mean: Column, deviation: Column) -> Column:
-        return F.when(deviation > _CONSTANT_DEVIATION * F.abs(mean), deviation).otherwise(1.0)
+        fallback = F.greatest(F.abs(mean), F.lit(1.0)) if damp_constants else 1.0
+        return F.when(deviation > _CONSTANT_DEVIATION * F.abs(mean), deviation).otherwise(fallback)
 
     return [center.alias("center"), F.zip_with(center, deviations, divisor).alias("scale")]
 

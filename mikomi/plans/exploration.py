@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mikomi.operators import distributions, profile, relations
-from mikomi.schema import AMOUNT, CATEGORY, CATEGORY_FEATURES, CATEGORY_ROWS, STATION
+from mikomi.schema import (
+    AMOUNT,
+    CATEGORY,
+    CATEGORY_FEATURES,
+    CATEGORY_ROWS,
+    STATION,
+    numeric_columns,
+)
 from mikomi.session import materialize, run_together
 from mikomi.sources.output import Output
 
-# The columns by which a reader can recognise an outlier's row.
-OUTLIER_DETAILS = ("sales_date", STATION)
-
 
 def explore(rows: DataFrame, output: Output) -> DataFrame:
     """Publish the chart tables of ``rows`` and return ``exploration``, the ranked figures.
@@ -42,7 +46,7 @@ def explore(rows: DataFrame, output: Output) -> DataFrame:
     def topic(name: str) -> DataFrame:
         return ranked.where(F.col("topic") == name).drop("topic")
 
-    numeric = distributions.numeric_columns(CATEGORY_ROWS)
+    numeric = numeric_columns(CATEGORY_ROWS)
     tables: dict[str, Callable[[], DataFrame]] = {
         "box_statistics": lambda: distributions.box_statistics(rows, CATEGORY),
         "numeric_summary": lambda: distributions.exact_summary(rows, numeric),

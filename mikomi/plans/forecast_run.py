@@ -99,7 +99,7 @@ def publish_correlation_importance(rows: DataFrame, output: Output) -> DataFrame
 
 def _run_mode(mode: str, rows: DataFrame, output: Output, options: RunOptions) -> DataFrame:
     if mode == "cat":
-        results = trend_jobs.forecast_cuisines(rows, output, options.horizon)
+        results = trend_jobs.forecast_totals(rows, BY_CUISINE, output, options.horizon)
         evaluation, n_scored, predictions = "in_sample", "n_months", "fitted"
     elif mode == "shop":
         results = trend_jobs.forecast_shops(prepare_features(rows), output, options.horizon)

@@ -36,9 +36,10 @@ def forecast_with_forests(
     """Tune, test and run a forest for every series, and return one result row for each.
 
     Publishes, with the prefix ``rf_<grain>_``: ``models`` (trees and scalers), ``performance``,
-    ``forecast``, ``feature_importance`` and ``skipped``.
+    ``forecast``, ``feature_importance``, ``timeline`` (for charts) and ``skipped``. Features that
+    ``rows`` lacks, or does not hold as numbers, are left out.
     """
-    key, prefix = grain.key, f"rf_{grain.name}"
+    key, prefix, design = grain.key, f"rf_{grain.name}", design.restricted_to(rows)
     series = materialize(monthly_series(rows, key, design.features))
     sets = forest.training_sets(training_rows(series, key, design), key, design)
     tuned = forest.with_best_setting(sets, key, grid)
@@ -61,6 +62,7 @@ def forecast_with_forests(
             lambda: publish_performance(output, prefix, results, horizon),
             lambda: _publish_forecasts(output, prefix, grain, models),
             lambda: publish_importance(output, grain, importance),
+            lambda: output.write(f"{prefix}_timeline", forest.timeline(models, key)),
             lambda: output.write_csv(f"{prefix}_skipped", skipped_series(series, key, design)),
         ],
     )

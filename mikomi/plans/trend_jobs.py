@@ -31,19 +31,24 @@ def fit_shops(prepared: DataFrame) -> DataFrame:
     return regressors.fit_observations(prepared, SHOP, NUMERIC_REGRESSORS, indicators)
 
 
-def forecast_cuisines(rows: DataFrame, output: Output, horizon: int = HORIZON) -> DataFrame:
-    """Fit every cuisine and return one row for each, with in-sample accuracy and forecasts.
+def forecast_totals(
+    rows: DataFrame, grain: Grain, output: Output, horizon: int = HORIZON
+) -> DataFrame:
+    """Fit every series' monthly totals; return its in-sample accuracy and forecasts in one row.
 
-    Publishes, with the prefix ``cat_``: ``models``, ``performance``, ``forecast`` (with bounds),
-    ``components`` and ``skipped``.
+    Publishes, with the prefix ``<grain>_``: ``models``, ``performance``, ``forecast`` (with
+    bounds), ``components`` and ``skipped``.
     """
-    fits = materialize(_with_fitted(fit_cuisines(rows), horizon))
+    key = grain.key
+    fits = trend_season.fit_totals(monthly_totals(rows, key), key)
+    fits = materialize(_with_fitted(fits, horizon))
     models = trend_season.with_model(fits)
     accuracy = array_accuracy("history.y", "fitted")
-    results = models.select(CUISINE, "n_months", "last_ds", "fitted", *accuracy, "forecasts")
-    components = trend_season.components(models, CUISINE, horizon)
-    writes = _writes(output, BY_CUISINE, fits, results, horizon)
-    run_together(output.spark, [*writes, lambda: output.write_csv("cat_components", components)])
+    results = models.select(key, "n_months", "last_ds", "fitted", *accuracy, "forecasts")
+    components = trend_season.components(models, key, horizon)
+    writes = _writes(output, grain, fits, results, horizon)
+    writes.append(lambda: output.write_csv(f"{grain.name}_components", components))
+    run_together(output.spark, writes)
     return results
 
 

@@ -8,7 +8,16 @@ from mikomi.functions.listing import listing_flags, strictly_reservable
 from mikomi.operators import distributions, profile, relations
 from mikomi.plans import exploration
 from mikomi.plans.forecast_run import publish_correlation_importance
-from mikomi.schema import AMOUNT, CATEGORY, CATEGORY_FEATURES, CITY, CUISINE, SHOP_FEATURES
+from mikomi.schema import (
+    AMOUNT,
+    CATEGORY,
+    CATEGORY_FEATURES,
+    CITY,
+    CUISINE,
+    SHOP_FEATURES,
+    STATION,
+    numeric_columns,
+)
 from mikomi.session import materialize
 from mikomi.sources import tables
 from mikomi.sources.output import Output
@@ -62,7 +71,7 @@ def top_and_bottom_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, mean, deviation, range and quartiles of the category table's numbers."""
     rows = tables.category_months(spark, data_dir)
-    return distributions.exact_summary(rows, distributions.numeric_columns(rows.schema))
+    return distributions.exact_summary(rows, numeric_columns(rows.schema))
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +82,7 @@ def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose foot traffic, rating or seats lie beyond their category's fences."""
     rows = tables.category_months(spark, data_dir)
-    return distributions.box_outliers(rows, CATEGORY, exploration.OUTLIER_DETAILS)
+    return distributions.box_outliers(rows, CATEGORY, details=["sales_date", STATION])
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mikomi.operators import screening
 from mikomi.plans import loading
@@ -24,6 +25,21 @@ def load_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_categories(inbox, Output.scratch(spark, "load-categories"))
 
 
+def quarantined_shop_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bad record of an accepted shop file with its place and problem, for its sender."""
+    screened = screening.screen_shop_records(record_chunks(tables.shop_files(spark, data_dir)))
+    return screening.quarantined_shop_records(screened)
+
+
+def validate_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each category file would be loaded, and if not, the first problem in it."""
+    deliveries = tables.category_files(spark, data_dir)
+    verdicts = screening.file_verdicts(screening.screen_category_records(record_chunks(deliveries)))
+    status = F.when(F.col("problem").isNull(), "accepted").otherwise("refused").alias("status")
+    files = deliveries.join(verdicts, "file_id", "left")
+    return files.select("file_id", status, "record_no", "problem", "detail")
+
+
 def validate_shop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop file's header faults, bad records by reason, and the earlier file it repeats."""
     deliveries = tables.shop_files(spark, data_dir)

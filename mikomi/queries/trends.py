@@ -9,7 +9,7 @@ from mikomi.models import comparison, regressors, trend_season
 from mikomi.operators.features import prepare_features
 from mikomi.operators.series import HORIZON, monthly_totals
 from mikomi.plans import trend_jobs
-from mikomi.plans.layout import wide
+from mikomi.plans.layout import BY_CUISINE, wide
 from mikomi.schema import CATEGORY, CUISINE, SHOP
 from mikomi.sources import tables
 from mikomi.sources.output import Output
@@ -18,7 +18,7 @@ from mikomi.sources.output import Output
 def category_trend_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model per cuisine: its fitted values, in-sample accuracy and twelve-month forecast."""
     rows, output = tables.shop_months(spark, data_dir), Output.scratch(spark, "cuisine-trends")
-    return wide(trend_jobs.forecast_cuisines(rows, output), HORIZON)
+    return wide(trend_jobs.forecast_totals(rows, BY_CUISINE, output), HORIZON)
 
 
 def shop_trend_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,12 @@ def category_forecast_components(spark: SparkSession, data_dir: str) -> DataFram
     return trend_season.components(trend_season.with_model(fits), CUISINE, HORIZON)
 
 
+def shop_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's fitted and future values, split into trend and yearly season."""
+    fits = trend_jobs.fit_shops(prepare_features(tables.shop_months(spark, data_dir)))
+    return trend_season.components(trend_season.with_model(fits), SHOP, HORIZON)
+
+
 def category_trend_season_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's stored model parameters, which suffice to predict without the history."""
     fits = trend_jobs.fit_cuisines(tables.shop_months(spark, data_dir))

@@ -48,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise MikomiError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="mikomi-")
     if context.getCheckpointDir() is None:
@@ -77,16 +77,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of partitions for steps that adaptive execution cannot size.
+
+    A cluster gets at least ``spark.sql.shuffle.partitions``, as it may grow while the job runs.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if _is_local(spark) else max(cores, configured)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal ``frame`` to all cores, ahead of a step that costs much more than its bytes suggest.
 
     Adaptive execution merges partitions by size unless their count is stated. The keys are hashed
     anew because Spark drops a repartitioning by keys that the rows are already partitioned by.
     """
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = max(configured, spark.sparkContext.defaultParallelism)
-    return frame.repartition(count, F.xxhash64(*keys))
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -101,3 +108,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(in_session(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

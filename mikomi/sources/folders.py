@@ -25,6 +25,11 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def names_may_be_unicode(spark: SparkSession) -> bool:
+    """Whether the JVM can name files beyond ASCII; in the plain C locale it cannot."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

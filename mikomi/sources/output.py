@@ -100,7 +100,7 @@ class Output:
         The files lie in folders ``series=<label>``. Labels are safe on any file system, so the
         table ``<name>_index`` maps them to the exact keys. Use it for coarse keys with few rows.
         """
-        labelled = frame.withColumn("series", _folder_label(F.col(key)))
+        labelled = frame.withColumn("series", _folder_label(self.spark, F.col(key)))
         arranged = labelled.repartition("series").sortWithinPartitions("series", order)
         files = arranged.drop(key, order).write.partitionBy("series").options(**_CSV_OPTIONS)
         index = labelled.select("series", key).distinct()
@@ -183,7 +183,8 @@ class KeyedTable:
         return live
 
 
-def _folder_label(key: Column) -> Column:
+def _folder_label(spark: SparkSession, key: Column) -> Column:
     """A readable name with a digest, so that keys differing in case or punctuation stay apart."""
-    readable = F.substring(F.regexp_replace(key, r"[^\p{L}\p{N}]+", "_"), 1, 40)
+    unsafe = r"[^\p{L}\p{N}]+" if folders.names_may_be_unicode(spark) else "[^A-Za-z0-9]+"
+    readable = F.substring(F.regexp_replace(key, unsafe, "_"), 1, 40)
     return F.concat(readable, F.lit("_"), F.substring(F.sha2(key, 256), 1, 20))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from mikomi.errors import MissingInput
-from mikomi.session import default_settings, scratch_folder
+from mikomi.session import default_settings, scratch_folder, task_count
 from mikomi.sources import folders
 from mikomi.sources.output import KeyedTable, Output
 from mikomi.sources.tables import nan_as_null
@@ -29,6 +29,11 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The number of state partitions, and of the tasks that look up a batch's files.
+_PARALLELISM_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
 
 
 def watch_table(
@@ -56,10 +61,8 @@ def run(writer: DataStreamWriter, output: Output, name: str, every: str | None)
     """Process what has arrived and return or, given an interval like '5 minutes', keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     resumable = writer.option("checkpointLocation", f"{output.root}/_streams/{name}")
-    # By default Spark would start a task for every file of a batch just to look up its size.
-    cores = str(output.spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with default_settings(output.spark, _STATE_ON_DISK | listing):
+    parallelism = dict.fromkeys(_PARALLELISM_SETTINGS, str(task_count(output.spark)))
+    with default_settings(output.spark, _STATE_ON_DISK | parallelism):
         query = resumable.trigger(**trigger).start()
     try:
         query.awaitTermination()

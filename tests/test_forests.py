@@ -10,7 +10,7 @@ from mikomi.models import forest
 from mikomi.models.trees import Setting, grow_forest
 from mikomi.operators.training import STANDARD_DESIGN
 from mikomi.plans import forest_jobs
-from mikomi.plans.layout import BY_CUISINE, BY_SHOP
+from mikomi.plans.layout import BY_CUISINE, BY_SHOP, Grain
 from mikomi.queries import forests
 from mikomi.schema import CUISINE, SHOP, SHOP_FEATURES
 from mikomi.sources import tables
@@ -23,6 +23,7 @@ from tests.brute_force import (
     most,
     series,
     splits,
+    table,
     wide_forecasts,
 )
 from tests.support import assert_same_rows, by_key, configured, csv_files, groups, pandas, records
@@ -132,6 +133,24 @@ def test_timeline_holds_actual_test_and_future_points(spark, data_dir):
         assert within_range(train, [*kinds["test"].yhat, *kinds["future"].yhat])
 
 
+def test_cuisine_holdout_pairs_are_the_timelines_test_points(spark, awkward_dir):
+    pairs = forests.category_forest_holdout_pairs(spark, awkward_dir).drop("line_min", "line_max")
+    timeline = forests.category_forest_timeline(spark, awkward_dir)
+    assert_same_rows(pairs, timeline.where("kind = 'test'").drop("kind"))
+
+
+def test_forests_run_on_any_table_with_dates_amounts_and_some_features(spark, awkward_dir, output):
+    rows = tables.category_months(spark, awkward_dir).drop("sales_year", "sales_month")
+    rows = rows.withColumn("num_seats", rows.num_seats.cast("string"))
+    grain = Grain("category", "outlets", file_per_series=False)
+    forest_jobs.forecast_with_forests(rows, grain, output, STANDARD_DESIGN, grid=[Setting()])
+    model = by_key(output.read("rf_outlets_models"), "category")["Grill"]
+    grill = table(awkward_dir, "category_months").query("category == 'Grill'")
+    n_usable = len(grill.groupby("ds")[INPUTS[6:9]].mean()[6:].dropna())
+    assert model["features"] == INPUTS[:9]
+    assert (model["n_train"], model["n_train"] + model["n_test"]) == (n_usable * 4 // 5, n_usable)
+
+
 def test_holdout_pairs_come_from_the_untuned_forest(spark, data_dir):
     results = groups(forests.shop_forest_holdout_pairs(spark, data_dir), SHOP, "ds")
     assert results.keys() == splits(data_dir, SHOP).keys()

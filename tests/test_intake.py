@@ -12,7 +12,7 @@ from mikomi.functions.listing import FLAG_SOURCES
 from mikomi.operators.screening import screen_shop_records
 from mikomi.plans import loading
 from mikomi.queries import intake
-from mikomi.schema import DELIVERIES, SHOP_FEATURES, SHOP_ROWS, header_name
+from mikomi.schema import CATEGORY_ROWS, DELIVERIES, SHOP_FEATURES, SHOP_ROWS, header_name
 from mikomi.sources.csv_records import field_values, record_chunks
 from mikomi.sources.deliveries import read_chunks
 from tests import brute_force
@@ -52,6 +52,32 @@ def test_validation_counts_each_record_under_its_first_problem(spark, data_dir):
     assert_same_rows(intake.validate_shop_files(spark, data_dir), expected)
 
 
+def test_quarantine_holds_exactly_the_bad_records(spark, data_dir):
+    expected = {}
+    for file_id, text in brute_force.archive(data_dir, "shop_files").items():
+        header, body = brute_force.split_csv(text)
+        if not brute_force.missing_names(header, SHOP_ROWS):
+            for number, fields in enumerate(body, start=1):
+                if problem := brute_force.shop_problem(header, fields):
+                    expected[file_id, number] = problem, [fields]
+    found = {
+        (row.file_id, row.record_no): (row.problem, brute_force.split_csv(f"x\n{row.record}")[1])
+        for row in intake.quarantined_shop_records(spark, data_dir).collect()
+    }
+    assert found == expected
+
+
+def test_category_validation_agrees_with_loading(spark, data_dir):
+    texts = brute_force.archive(data_dir, "category_files")
+    verdicts = by_key(intake.validate_category_files(spark, data_dir), "file_id")
+    assert verdicts.keys() == texts.keys()
+    for file_id, text in texts.items():
+        header, body = brute_force.split_csv(text)
+        is_loaded = len(brute_force.loaded_category_rows({file_id: text})) == len(body)
+        is_accepted = is_loaded and not brute_force.missing_names(header, CATEGORY_ROWS)
+        assert verdicts[file_id]["status"] == ("accepted" if is_accepted else "refused")
+
+
 def test_column_types_are_inferred_from_all_values(spark, data_dir):
     features = {column.upper() for column in (*FLAG_SOURCES.values(), *SHOP_FEATURES)}
     expected = []

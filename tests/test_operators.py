@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mikomi.errors import MissingColumns
@@ -12,6 +13,7 @@ from mikomi.operators.features import prepare_features
 from mikomi.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
 from mikomi.operators.quantiles import QUARTILES, exact_quantiles
 from mikomi.operators.ranking import number_rows, uniform_sample
+from mikomi.operators.series import monthly_totals
 from mikomi.operators.training import LagDesign
 from mikomi.plans.exploration import explore, publish_cross_table
 from mikomi.plans.preparation import publish_prepared
@@ -197,6 +199,17 @@ def test_preparation_names_missing_columns(spark, awkward_dir):
         prepare_features(tables.shop_months(spark, awkward_dir).drop("opening_date", "city"))
 
 
+def test_dates_stand_in_for_year_and_month_but_must_be_real(spark):
+    def totals(*dates):
+        schema = f"{SHOP} string, sales_date string, {AMOUNT} double"
+        rows = spark.createDataFrame([("a", day, 1.0) for day in dates], schema)
+        return [(str(row.ds), row.y) for row in monthly_totals(rows, SHOP).collect()]
+
+    assert totals("2024-02-01", "2024-02-29") == [("2024-02-01", 2.0)]
+    with pytest.raises(PySparkException, match="sales_date is not a date: 2023-02-29"):
+        totals("2023-02-29")
+
+
 @pytest.mark.parametrize("changes", [{"n_lags": 0}, {"min_months": 5}, {"train_share": 1.0}])
 def test_impossible_designs_are_rejected(changes):
     with pytest.raises(ValueError):

@@ -6,6 +6,7 @@ from mikomi.models import trend_season
 from mikomi.models.trend_fit import Equations, fit_trend
 from mikomi.operators.features import NUMERIC_REGRESSORS, prepare_features
 from mikomi.plans import trend_jobs
+from mikomi.plans.layout import BY_CUISINE
 from mikomi.queries import trends
 from mikomi.schema import AMOUNT, CATEGORY, CUISINE, SHOP
 from mikomi.sources import tables
@@ -92,6 +93,18 @@ def test_components_multiply_to_the_forecast(spark, data_dir):
         assert_ordered(points, "trend")
 
 
+def test_shop_components_explain_the_shop_forecasts(spark, awkward_dir):
+    results = by_key(trends.shop_trend_season_forecast(spark, awkward_dir), SHOP)
+    components = groups(trends.shop_forecast_components(spark, awkward_dir), SHOP, "ds")
+    assert components.keys() == results.keys()
+    for name, rows in observed_shops(awkward_dir).items():
+        points = components[name]
+        observed, future = points.dropna(), points[points.is_future]
+        assert list(observed.y) == pytest.approx(list(rows.groupby("ds")[AMOUNT].mean()))
+        assert list(observed.trend * (1 + observed.yearly)) == results[name]["fitted"]
+        assert list(future.yhat.round()) == wide_forecasts(results[name])
+
+
 def test_cuisine_intervals_cover_about_four_fifths(spark, sample_dir):
     points = pandas(trends.category_forecast_components(spark, sample_dir), "ds").dropna()
     points = points[points[CUISINE].isin(long_series(sample_dir, CUISINE, 36))]
@@ -119,7 +132,7 @@ def test_forecast_files_come_back_as_written(spark, awkward_dir, output):
 def test_trend_jobs_keep_models_and_report_short_series(spark, awkward_dir, output):
     rows = tables.shop_months(spark, awkward_dir)
     jobs = {
-        "cat": (CUISINE, trend_jobs.forecast_cuisines(rows, output, 3), {"new"}),
+        "cat": (CUISINE, trend_jobs.forecast_totals(rows, BY_CUISINE, output, 3), {"new"}),
         "shop": (
             SHOP,
             trend_jobs.forecast_shops(prepare_features(rows), output, 3),
