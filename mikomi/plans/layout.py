@@ -28,7 +28,7 @@ class Grain:
     """What makes a series: its ``key`` column, and the ``name`` that its outputs start with.
 
     Coarse grains get a file per series. Fine ones would drown the file system, so their series
-    share files and carry the key in a column.
+    share files, which have columns for the key and for each row's place in its series.
     """
 
     key: str
@@ -40,11 +40,11 @@ class Grain:
     ) -> None:
         """Write each series' rows as CSV, sorted by ``order``, with the columns in ``headers``."""
         shown = [column for column in headers if column in frame.columns]
-        rows = frame.select(self.key, order, *shown).withColumnsRenamed(headers)
+        rows = frame.select(self.key, *shown, order).withColumnsRenamed(headers)
         if self.file_per_series:
             output.write_csv_per_key(table, rows, self.key, order)
         else:
-            output.write_csv(table, rows.sortWithinPartitions(self.key, order).drop(order))
+            output.write_csv(table, rows.sortWithinPartitions(self.key, order))
 
 
 BY_CUISINE = Grain(CUISINE, "cat", file_per_series=True)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mikomi.operators import screening
 from mikomi.operators.lookup import Lookup
 from mikomi.schema import CATEGORY_ROWS
 from mikomi.session import cached, run_together
+from mikomi.sources import screening
 from mikomi.sources.deliveries import read_chunks
 from mikomi.sources.output import Output
 

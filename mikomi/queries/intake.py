@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mikomi.operators import screening
 from mikomi.plans import loading
-from mikomi.sources import tables
+from mikomi.sources import screening, tables
 from mikomi.sources.csv_records import record_chunks
 from mikomi.sources.deliveries import unpack_archive
 from mikomi.sources.output import Output

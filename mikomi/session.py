@@ -17,12 +17,15 @@ from mikomi.errors import MikomiError
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
-
 
 def build_session(app_name: str = "mikomi", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and parallelism come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording a call site for every column expression slows down building wide plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
@@ -102,10 +105,12 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions at once, so that none leaves the cluster idle."""
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = 8
+) -> list[Result]:
+    """Submit independent Spark actions, ``limit`` at a time, so that none leaves cores idle."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(in_session(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mikomi.errors import MissingInput
-from mikomi.session import run_together, scratch_folder
+from mikomi.session import run_together, scratch_folder, spread
 from mikomi.sources import folders
 
 _MARKER = "_SUCCESS"
@@ -34,6 +34,13 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With a null marker that never occurs, a quoted empty string is read as such.
+_CSV_READ_OPTIONS = {
+    "nullValue": "\0",
+    "multiLine": True,
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.csv",
+}
 
 
 @dataclass(frozen=True)
@@ -89,30 +96,31 @@ class Output:
             frame.write.options(**_CSV_OPTIONS).csv(path)
 
     def read_csv(self, name: str, schema: str) -> DataFrame:
-        """A table published as CSV. ``schema`` names its columns by position."""
-        # With a null marker that never occurs, a quoted empty string is read as such.
-        options = _CSV_OPTIONS | {"multiLine": True, "nullValue": "\0"}
-        return self.spark.read.schema(schema).options(**options).csv(self.current(name))
+        """All CSV files of a published table. ``schema`` names their columns by position."""
+        reader = self.spark.read.schema(schema).options(**_CSV_OPTIONS, **_CSV_READ_OPTIONS)
+        return reader.csv(self.current(name))
 
     def write_csv_per_key(self, name: str, frame: DataFrame, key: str, order: str) -> None:
         """Publish one CSV file per value of ``key``, holding the other columns sorted by ``order``.
 
-        The files lie in folders ``series=<label>``. Labels are safe on any file system, so the
-        table ``<name>_index`` maps them to the exact keys. Use it for coarse keys with few rows.
+        The files lie in folders ``files/series=<label>``. Labels are safe on any file system, so a
+        Parquet ``index`` beside them holds the exact keys. Use it for coarse keys with few rows.
         """
         labelled = frame.withColumn("series", _folder_label(self.spark, F.col(key)))
-        arranged = labelled.repartition("series").sortWithinPartitions("series", order)
+        arranged = spread(labelled, "series").sortWithinPartitions("series", order)
         files = arranged.drop(key, order).write.partitionBy("series").options(**_CSV_OPTIONS)
-        index = labelled.select("series", key).distinct()
+        index = labelled.select("series", key).distinct().write
         with self.new_version(name) as path:
-            run_together(
-                self.spark, [lambda: files.csv(path), lambda: self.write(f"{name}_index", index)]
-            )
+            writes = [lambda: files.csv(f"{path}/files"), lambda: index.parquet(f"{path}/index")]
+            run_together(self.spark, writes)
 
     def read_csv_per_key(self, name: str, schema: str) -> DataFrame:
         """The files of :meth:`write_csv_per_key` as one table, with the exact key in each row."""
-        rows = self.read_csv(name, f"{schema}, series string")
-        return self.read(f"{name}_index").join(rows, "series").drop("series")
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        index = self.spark.read.parquet(f"{self.current(name)}/index")
+        keys = index.withColumn("series", F.substring_index("series", "_", -1))
+        rows = self.read_csv(name, schema).withColumn("series", F.substring_index(folder, "_", -1))
+        return keys.join(rows, "series").drop("series")
 
     def _started(self, name: str) -> list[tuple[int, str]]:
         table = f"{self.root}/{name}"

@@ -9,12 +9,12 @@ from pyspark.sql import types as T
 
 from mikomi.errors import MissingInput
 from mikomi.functions.listing import FLAG_SOURCES
-from mikomi.operators.screening import screen_shop_records
 from mikomi.plans import loading
 from mikomi.queries import intake
 from mikomi.schema import CATEGORY_ROWS, DELIVERIES, SHOP_FEATURES, SHOP_ROWS, header_name
 from mikomi.sources.csv_records import field_values, record_chunks
 from mikomi.sources.deliveries import read_chunks
+from mikomi.sources.screening import screen_shop_records
 from tests import brute_force
 from tests.awkward_data import arrow, csv_text, shop_row
 from tests.support import assert_same_rows, by_key, configured, records
