@@ -70,6 +70,12 @@ def _forecast(arguments: argparse.Namespace) -> None:
     results.dropna(subset=["forecasts"]).groupBy("mode").count().orderBy("mode").show()
 
 
+def _predict(arguments: argparse.Namespace) -> None:
+    """Forecast another horizon from the models of an earlier run, without fitting again."""
+    outlook = forecast_run.forecast_from_models(_output(arguments), arguments.horizon)
+    print(f"Published {outlook.count()} forecasts.")
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Load, explore and forecast; on the same output again, resume where the run stopped."""
     sources, options = (arguments.shops, arguments.categories), _run_options(arguments)
@@ -146,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--horizon", type=_positive, default=HORIZON, help="months to forecast")
     models.add_argument("--lags", type=_positive, default=N_LAGS, help="lags that the forests get")
     models.add_argument(
-        "--trial", action="store_true", help="model only the first three series, but in mode 'shop'"
+        "--trial", action="store_true", help="limit all modes but 'shop' to the first three series"
     )
     models.add_argument(
         "--analyze-features", action="store_true", help="also rank features by correlation"
@@ -166,6 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (load, add(_explore, publishing), add(_forecast, publishing, models)):
         command.add_argument("--input", required=True, help=_DELIVERIES)
 
+    predict = add(_predict, publishing)
+    predict.add_argument("--horizon", type=_positive, required=True, help="months to forecast")
+
     run = add(_run, publishing, models)
     run.add_argument("--shops", required=True, help=_DELIVERIES)
     run.add_argument("--categories", required=True, help=_DELIVERIES)

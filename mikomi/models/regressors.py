@@ -126,16 +126,13 @@ def _condensed_months(
         {"cell": F.when(F.col("n") > 0, cell), "scatter": F.when(F.col("n") > 1, scatter)}
     )
     zeros = F.array_repeat(F.lit(0.0), len(pairs))
-    return (
-        cells.repartition(key)
-        .groupBy(key, "ds")
-        .agg(
-            F.sum("n").alias("n_obs"),
-            F.try_divide(F.sum(F.col("cell.means")[0] * F.col("n")), F.sum("n")).alias("y"),
-            F.max("peak").alias("peak"),
-            F.collect_list("cell").alias("cells"),
-            F.aggregate(F.sort_array(F.collect_list("scatter")), zeros, added).alias("scatter"),
-        )
+    month_scatter = F.aggregate(F.sort_array(F.collect_list("scatter")), zeros, added)
+    return cells.groupBy(key, "ds").agg(
+        F.sum("n").alias("n_obs"),
+        F.try_divide(F.sum(F.col("sums")[0]), F.sum("n")).alias("y"),
+        F.max("peak").alias("peak"),
+        F.collect_list("cell").alias("cells"),
+        F.when(F.sum("n") > 1, month_scatter).alias("scatter"),
     )
 
 

@@ -48,6 +48,15 @@ def unreported(series: DataFrame) -> DataFrame:
     )
 
 
+def with_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """Left-join a large stored table onto ``winners`` by shop and month.
+
+    An outer join cannot broadcast its outer side. The semi-join ahead of it can, when Spark finds
+    the winners small enough, and then the stored table is only scanned and not shuffled.
+    """
+    return winners.join(stored.join(winners, SHOP_MONTH, "left_semi"), SHOP_MONTH, "left")
+
+
 def report_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners with their ``action`` on the stored series: 'inserted', 'updated' or 'confirmed'.
 
@@ -61,7 +70,7 @@ def report_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
         .otherwise("confirmed")
     )
     return (
-        winners.join(before, SHOP_MONTH, "left")
+        with_stored(winners, before)
         .where(F.col("old_origin").isNull() | (origin >= F.col("old_origin")))
         .select(*winners.columns, action.alias("action"))
     )
@@ -84,7 +93,7 @@ def lag_changes(lag_table: DataFrame, winners: DataFrame, n_lags: int = N_LAGS)
     values = ["y", *lag_names(n_lags)]
     affected = lag_table.join(winners, SHOP, "left_semi")
     before = affected.select(*SHOP_MONTH, F.array(*values).alias("old"))
-    after = with_lags(changed_series(lag_table, winners), SHOP, n_lags)
+    after = with_lags(overlay(affected.select(*SHOP_MONTH, "y"), winners), SHOP, n_lags)
     any_moved = F.array_contains(F.zip_with("old", F.array(*values), _moved), True)
     action = F.when(F.col("old").isNull(), "inserted").when(any_moved, "updated")
     compared = after.join(before, SHOP_MONTH, "left").select(

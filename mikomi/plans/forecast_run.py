@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mikomi.functions.accuracy import MEASURES
-from mikomi.models import forest
+from mikomi.functions.numbers import rounded
+from mikomi.models import forest, trend_season
 from mikomi.models.trees import Setting
 from mikomi.operators.features import prepare_features
 from mikomi.operators.relations import correlation_importance
@@ -83,6 +84,25 @@ def forecast_rows(rows: DataFrame, output: Output, options: RunOptions) -> DataF
     return output.write("trial_results", _trial_results(rows, chosen, results))
 
 
+def forecast_from_models(output: Output, horizon: int) -> DataFrame:
+    """Forecast any horizon from the models that a run left in ``output``, without their history.
+
+    Writes and returns ``outlook``: one row per mode, series and step. Forests give no bounds.
+    """
+    parts = []
+    for mode, grain in MODES.items():
+        models, key = output.read(f"{mode}_models"), grain.key
+        if "trees" in models.columns:
+            dated = forest.dated_forecasts(forest.forecast_stored(models, key, horizon), key)
+            dated = dated.withColumn("yhat", rounded("yhat"))
+        else:
+            dated = trend_season.interval_forecast(models, key, horizon)
+        named = dated.withColumnRenamed(key, "series_key")
+        parts.append(named.select(F.lit(mode).alias("mode"), "*"))
+    combine = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return output.write("outlook", reduce(combine, parts))
+
+
 def first_keys(rows: DataFrame, key: str, count: int) -> list[str]:
     """The first ``count`` distinct keys of loaded rows, by file and then by place in the file."""
     place = F.min(F.struct("file_id", "record_no")).alias("place")

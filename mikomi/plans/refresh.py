@@ -79,8 +79,9 @@ def refresh_forecasts(reports: DataFrame, output: Output) -> DataFrame:
     The series is updated last: after a stop in between, the next run still sees what has changed.
     """
     series, forecasts = series_table(output), forecast_table(output)
-    stored, before = series.read(), forecasts.read()
-    changes = materialize(rules.report_changes(stored, rules.winning_reports(reports)))
+    winners, before = rules.winning_reports(reports), forecasts.read()
+    stored = series.read().join(winners, SHOP, "left_semi")
+    changes = materialize(rules.report_changes(stored, winners))
     effective = changes.where(F.col("action") != "confirmed")
     refitted = forecasts.upsert(_forecasts(rules.changed_series(stored, effective)))
     series.upsert(changes)

@@ -49,10 +49,10 @@ FROM pairs WHERE yhat IS NOT NULL GROUP BY sakaya_dealer_cd, baseline
 """
 
 _FORECAST_MONTHS = ", ".join(
-    f"""round_even(coalesce(
+    f"""try_cast(round_even(coalesce(
         arg_max(y, ds) FILTER (month(ds) = month(last_month + INTERVAL {step} MONTH)),
         arg_max(y, ds)
-    ), 0)::BIGINT AS forecast_month_{step}"""
+    ), 0) AS BIGINT) AS forecast_month_{step}"""
     for step in range(1, 13)
 )
 

@@ -14,6 +14,7 @@ from mikomi.operators.reports import (
     is_applicable,
     precedence,
     winning_reports,
+    with_stored,
 )
 from mikomi.operators.series import N_LAGS, latest_months
 from mikomi.schema import SHOP, WHOLESALER
@@ -100,7 +101,7 @@ def keep_forecast_accuracy(
     table = KeyedTable(output, "forecast_accuracy", ["ds"], _monthly_accuracy(scored.read()).schema)
 
     def publish(winners: DataFrame) -> None:
-        changed = scored.upsert(winners.join(standing, SHOP_MONTH, "left"))
+        changed = scored.upsert(with_stored(materialize(winners), standing))
         # The calendar bounds this list, and as a filter it reaches the Parquet scans.
         months = changed.agg(F.collect_set("ds")).first()[0]
         table.upsert(_monthly_accuracy(scored.read().where(F.col("ds").isin(months))))

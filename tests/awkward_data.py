@@ -154,6 +154,7 @@ def category_rows():
 
 
 def shop_files(rows):
+    """Made-up deliveries, several of them corrupted on purpose."""
     columns, good = SHOP_ROWS.names, shop_row("0001", 0, 1.0)
     faults = [{"sales_year": text} for text in ("1677", "+2019", "02019", "２０１９", "", "2019.0")]
     faults += [{"sales_month": text} for text in ("0", "13", "01", " 1", "NA", "9" * 30)]
@@ -181,6 +182,7 @@ def shop_files(rows):
 
 
 def category_files(rows):
+    """Made-up deliveries, several of them corrupted on purpose."""
     columns, good = CATEGORY_ROWS.names, category_row("Grill", 0, 1.0)
     rows = [{name: "NaN" if value is NAN else value for name, value in row.items()} for row in rows]
     faults = [{"sales_date": text} for text in ("2019-1-1", "2019-02-30", "1677-01-01", "", "NA")]

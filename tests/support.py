@@ -48,7 +48,8 @@ def groups(frame, key, *order):
 
 def csv_files(output, name):
     """The rows of each CSV file of a published table, headers included."""
-    paths = sorted(Path(output.current(name)).rglob("part-*"))
+    parts = Path(output.current(name)).rglob("part-*")
+    paths = sorted(path for path in parts if path.suffix != ".parquet")
     return [list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in paths]
 
 
