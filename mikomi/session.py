@@ -9,9 +9,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from mikomi.errors import MikomiError
 
@@ -70,6 +73,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: compressed, and readable column by column."""
+    return write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` as Parquet to the new folder ``path`` and continue from those files."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few ``rows`` as a table that lives in the JVM, so that reading it starts no Python worker."""
+    columns = T.StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several actions read it. Lost blocks are recomputed."""
@@ -108,10 +129,13 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = 8
 ) -> list[Result]:
-    """Submit independent Spark actions, ``limit`` at a time, so that none leaves cores idle."""
-    in_session = inheritable_thread_target(spark)
+    """Submit independent Spark actions, ``limit`` at a time, so that none leaves cores idle.
+
+    Each action is wrapped on its own and so gets its own copy of the caller's local properties.
+    Spark keeps the id of the running query there, which threads must not share.
+    """
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(in_session(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

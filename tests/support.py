@@ -11,10 +11,10 @@ import pytest
 TABLES = ("shop_months", "category_months", "shop_files", "category_files", "shop_reports")
 
 
-def sql(data_dir, statement):
+def sql(data_dir, statement, tables=TABLES):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
 
