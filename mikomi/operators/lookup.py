@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,40 +16,54 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 
 class Lookup:
-    """A table of flat columns with one row per key, computed once and measured.
+    """A table with one row per key, computed once and measured.
 
     Its column ``rows`` tells how many fact rows have each key. A table within the broadcast budget
     is broadcast whole. Of a larger one only the hot keys are broadcast, so that their rows are
     never shuffled. A key is hot if its share of the fact rows exceeds its share of the budget. The
     shares of rows add up to at most 1, so the hot keys fit the budget; the others are too rare to
-    skew the shuffle join that serves them.
+    skew the shuffle join that serves them. Without ``rows``, a larger table is shuffled whole and
+    any skew is left to adaptive execution.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], rows: str):
+    def __init__(self, table: DataFrame, keys: Sequence[str], rows: str | None = None):
         self.table = materialize(table)
         self.keys = list(keys)
-        self._rows = F.col(rows)
-        measured = self.table.agg(F.sum(self._row_bytes()), F.sum(rows)).first()
+        self._rows = F.col(rows) if rows else F.lit(0)
+        measured = self.table.agg(F.sum(self._row_bytes()), F.sum(self._rows)).first()
         self.total_bytes, self.total_rows = (total or 0 for total in measured)
 
-    def attach_to(self, facts: DataFrame) -> DataFrame:
-        """The ``facts`` whose key is in the table, with its columns added. Null matches null."""
+    def attach_to(self, facts: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """Join ``facts`` with the table on its keys. Null matches null."""
         setting = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
         budget = int(setting or DEFAULT_BROADCAST_BYTES)
         aliases = {key: f"_lookup_{key}" for key in self.keys}
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        whole = self.table.withColumnsRenamed(aliases)
         if self.total_bytes <= budget:
-            joined = facts.join(F.broadcast(self.table.withColumnsRenamed(aliases)), same_key)
+            joined = facts.join(F.broadcast(whole), same_key, how)
+        elif not self.total_rows:
+            joined = facts.join(whole.hint("merge"), same_key, how)
         else:
             is_hot = self._rows * float(budget) > self._row_bytes() * float(self.total_rows)
             hot = F.broadcast(self.table.where(is_hot).withColumnsRenamed(aliases))
-            cold = self.table.where(~is_hot).withColumnsRenamed(aliases)
+            cold = self.table.where(~is_hot).withColumnsRenamed(aliases).hint("merge")
             cold_facts = facts.join(hot, same_key, "left_anti")
-            joined = facts.join(hot, same_key).unionByName(cold_facts.join(cold, same_key))
+            joined = facts.join(hot, same_key).unionByName(cold_facts.join(cold, same_key, how))
         return joined.drop(*aliases.values())
 
     def _row_bytes(self) -> Column:
-        fields = self.table.schema.fields
-        texts = [f.name for f in fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
-        lengths = (F.coalesce(F.octet_length(text), F.lit(0)) for text in texts)
-        return sum(lengths, F.lit(8 * (len(fields) + len(texts) + 1)).cast("bigint"))
+        return _bytes(F.struct("*"), self.table.schema)
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much of a row ``value`` takes: a slot of eight bytes, and what that points to."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType))
+        return slot + F.coalesce(items, slot)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return 2 * slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
