@@ -50,15 +50,17 @@ def map_series(
     return needed.mapInArrow(run, T.StructType(kept + added.fields))
 
 
-def join_series(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def join_series(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join two tables of one row per series by a shuffle.
 
     Spark sizes an array column as if it had one element, and would broadcast far too much.
     """
-    return left.join(right.hint("merge"), key)
+    return left.join(right.hint("merge"), key, how)
 
 
 def _from_scalar(value: pa.Scalar):
+    if not value.is_valid:
+        return None
     if isinstance(value, pa.ListScalar):
         return _from_array(value.values)
     if isinstance(value, pa.StructScalar):

@@ -1,60 +1,76 @@
 """Trend-and-season models with regressors, where every row of a series is an observation.
 
-A chain may book a large share of all rows under one code, so rows never reach the fit. Least
-squares needs only sums and sums of products, which Spark aggregates on the map side:
+A chain may book a large share of all rows under one code, so rows never reach the fit. Least squares
+needs only sums of products, which Spark aggregates on the map side, each on its own:
 
-* per *cell* (month, indicator values and pattern of missing values) the count and the means;
-* per month the scatter, that is the products of deviations from those means.
+* Every month has *reference values*, the largest of each regressor. For a month of one row, as most
+  are, that is all there is to know.
+* In a month of several rows, a row has *terms*: a constant, its deviations from the references, a
+  mark for each missing value, and its indicators. Products of terms that are not 0 are summed.
 
-Their size depends on the months and the vocabulary, not on the rows, and the fit is exact.
+One-hot columns thus stay sparse up to the normal equations, and the fit is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mikomi.functions.accuracy import accuracy
+from mikomi.functions.aggregates import in_order
 from mikomi.models import trend_season
-from mikomi.models.packed import map_series
-from mikomi.models.trend_fit import Equations, TrendSettings, fit_trend
+from mikomi.models.packed import join_series, map_series
+from mikomi.models.trend_fit import Equations, Spread, TrendSettings, fit_trend
 from mikomi.operators.lookup import Lookup
 from mikomi.schema import AMOUNT
-from mikomi.session import spread
+from mikomi.session import materialize, spread
 
 # A regressor whose deviation is below this share of its mean is constant and gets no effect.
 _CONSTANT_DEVIATION = 1e-6
 _REGRESSORS = "array<struct<regressor: string, mean: double, std: double, effect_per_std: double>>"
 
+# Numbers of the terms. The regressors follow the amount, the mark of a missing value has its
+# regressor's number negated, and an indicator has a hash of its name.
+_WITHOUT_AMOUNT, _CONSTANT, _AMOUNT = -1, 0, 1
+
 
 def fit_observations(
     prepared: DataFrame,
     key: str,
     numeric: Sequence[str],
     indicators: Sequence[str],
-    settings: TrendSettings = trend_season.STANDARD,
+    settings: TrendSettings = trend_season.SMOOTH,
 ) -> DataFrame:
-    """The model table for prepared rows, with the array ``regressors`` of those that vary.
+    """The model table for prepared rows, with the array ``regressors``: ``numeric`` ones first.
 
-    ``indicators`` are columns that name a row's one-hot regressors. Regressors are standardised per
-    series, so that a missing value, which takes the series' mean, has no effect.
+    ``indicators`` are columns that name a row's one-hot regressors. A regressor is centred on its
+    mean over all rows of the series, which also replaces missing values. One that is constant over
+    the observations has ``std`` 0 and no effect.
     """
-    months = _condensed_months(prepared, key, [AMOUNT, *numeric], indicators)
+    rows = prepared.where(F.col(key).isNotNull()).select(
+        key,
+        "ds",
+        F.array(*(F.col(name).cast("double") for name in (AMOUNT, *numeric))).alias("values"),
+        F.array(*indicators).cast("array<string>").alias("names"),
+    )
+    months = materialize(_months(rows, key, 1 + len(numeric), len(indicators)))
+    lone_names = (F.when(F.col("n_rows") == 1, F.get("names", i)) for i in range(len(indicators)))
+    lone_terms = F.array(*map(F.xxhash64, lone_names)).cast("array<long>").alias("terms")
+    names = F.array_sort(F.array_distinct(F.flatten(F.collect_list("names"))))
     packed = months.groupBy(key).agg(
         *trend_season.coverage(),
         F.max("peak").alias("peak"),
-        F.sort_array(F.flatten(F.collect_list("cells"))).alias("cells"),
-        F.collect_list(F.when(F.col("n_obs") > 1, F.struct("ds", "scatter"))).alias("scatters"),
+        in_order("ds", "n_rows", "references", lone_terms).alias("months"),
+        F.transform(names, _vocabulary_entry).alias("vocabulary"),
     )
     return map_series(
-        spread(packed, key),
+        spread(join_series(packed, _products(rows, months, key), key, "left"), key),
         partial(_fit, numeric=list(numeric), settings=settings),
-        arguments=["n_months", "cells", "scatters", "peak"],
+        arguments=["history", "peak", "months", "products", "vocabulary"],
         returns=f"{trend_season.FIT_SCHEMA}, regressors {_REGRESSORS}",
         keep=[key, *trend_season.COVERAGE],
     )
@@ -81,6 +97,7 @@ def regressor_effects(models: DataFrame, key: str) -> DataFrame:
     effects = models.select(key, "n_obs", "n_months", level, "regressors")
     return (
         effects.select(key, "n_obs", "n_months", "level", F.inline("regressors"))
+        .where(F.col("std") > 0)
         .withColumns(
             {
                 "effect_per_unit": effect / F.col("std"),
@@ -92,102 +109,145 @@ def regressor_effects(models: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _condensed_months(
-    prepared: DataFrame, key: str, values: Sequence[str], indicators: Sequence[str]
-) -> DataFrame:
-    """Per series and month: ``n_obs``, ``y``, ``peak``, ``cells`` and the ``scatter`` triangle."""
-    places = range(len(values))
-    pairs = list(combinations_with_replacement(places, 2))
-    pattern = " + ".join(f"if(v{i} IS NULL, {2**i}, 0)" for i in places)
-    sums = (
-        prepared.where(F.col(key).isNotNull())
-        .withColumns({f"v{i}": F.col(value).cast("double") for i, value in enumerate(values)})
-        .groupBy(key, "ds", *indicators, F.expr(pattern))
-        .agg(
-            F.count("v0").alias("n"),
-            F.max(F.abs("v0")).alias("peak"),
-            _array(f"sum(v{i})" for i in places).alias("sums"),
-            _array(f"sum(v{i} * v{j})" for i, j in pairs).alias("products"),
-        )
+def _months(rows: DataFrame, key: str, n_values: int, n_names: int) -> DataFrame:
+    amount = F.col("values")[0]
+    names = F.array(*(F.collect_set(F.col("names")[i]) for i in range(n_names)))
+    return rows.groupBy(key, "ds").agg(
+        F.count("*").alias("n_rows"),
+        F.count(amount).alias("n_obs"),
+        F.avg(amount).alias("y"),
+        F.max(F.abs(amount)).alias("peak"),
+        F.array(*(F.max(F.col("values")[i]) for i in range(n_values))).alias("references"),
+        F.flatten(names.cast("array<array<string>>")).alias("names"),
     )
 
-    def centered(product: Column, pair: Column) -> Column:
-        explained = F.get("sums", pair[0]) * F.get("sums", pair[1]) / F.col("n")
-        return F.coalesce(product - explained, F.lit(0.0))
 
-    def added(total: Column, part: Column) -> Column:
-        return F.zip_with(total, part, lambda a, b: a + b)
+def _vocabulary_entry(name: Column) -> Column:
+    return F.struct(name.alias("name"), F.xxhash64(name).alias("term"))
 
-    names = _array(f"coalesce(`{column}`, '')" for column in indicators).cast("array<string>")
-    means = F.transform("sums", lambda total: total / F.col("n"))
-    cell = F.struct("ds", names.alias("indicators"), "n", means.alias("means"))
-    scatter = F.zip_with("products", _array(f"array{pair}" for pair in pairs), centered)
-    cells = sums.withColumns(
-        {"cell": F.when(F.col("n") > 0, cell), "scatter": F.when(F.col("n") > 1, scatter)}
-    )
-    zeros = F.array_repeat(F.lit(0.0), len(pairs))
-    month_scatter = F.aggregate(F.sort_array(F.collect_list("scatter")), zeros, added)
-    return cells.groupBy(key, "ds").agg(
-        F.sum("n").alias("n_obs"),
-        F.try_divide(F.sum(F.col("sums")[0]), F.sum("n")).alias("y"),
-        F.max("peak").alias("peak"),
-        F.collect_list("cell").alias("cells"),
-        F.when(F.sum("n") > 1, month_scatter).alias("scatter"),
-    )
 
+def _terms() -> Column:
+    """A row's terms that are not 0. The first is the constant, or else marks a missing amount."""
 
-def _array(expressions: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(expressions)})")
+    def term(number: Column, value: Column | float) -> Column:
+        return F.struct(number.cast("bigint").alias("term"), F.lit(value).alias("value"))
 
+    def measured(value: Column, place: Column) -> Column:
+        reference, number = F.get("references", place), _AMOUNT + place
+        deviation = F.when(value.isNotNull(), term(number, value - reference))
+        return deviation.when(reference.isNotNull() & (number > _AMOUNT), term(-number, 1.0))
 
-def _fit(n_months, cells, scatters, peak, numeric: list[str], settings: TrendSettings) -> dict:
-    if n_months < trend_season.MIN_MONTHS:
-        return {}
-    n = cells["n"].sum()
-    day, lines, indicators = _equivalent_lines(cells, scatters)
-    weight, y, x = lines[:, 0], lines[:, 1], lines[:, 2:]
-    mean = weight @ x / n
-    x = x - np.outer(weight, mean)
-    std = np.sqrt((x**2).sum(axis=0) / (n - 1))
-    used = np.flatnonzero(std > _CONSTANT_DEVIATION * np.abs(mean))
-    model = fit_trend(Equations(day, weight, y, x[:, used] / std[used], n, 0.0, peak), settings)
-    names = [*numeric, *indicators]
-    effects = [(names[i], mean[i], std[i], effect) for i, effect in zip(used, model["effects"])]
-    return model | {"regressors": effects}
-
-
-def _equivalent_lines(cells: dict, scatters: dict) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Lines (1, y, numeric..., one-hot...) with the same sums of products per month as the rows.
-
-    Returns each line's day, the lines and the names of the one-hot columns.
+    head = F.when(F.col("values")[0].isNull(), _WITHOUT_AMOUNT).otherwise(_CONSTANT)
+    indicators = F.transform(F.array_compact("names"), lambda name: term(F.xxhash64(name), 1.0))
+    terms = F.concat(F.array(term(head, 1.0)), F.transform("values", measured), indicators)
+    return F.filter(terms, lambda entry: entry["value"] != 0)
+
+
+def _products(rows: DataFrame, months: DataFrame, key: str) -> DataFrame:
+    """Per series, ``products``: the arrays ``a``, ``b`` and ``total``, with ``size`` entries per ``ds``.
+
+    Rows without an amount count only towards the means, so just their first term is multiplied.
     """
-    counts, is_known = cells["n"], ~np.isnan(cells["means"])
-    series_means = counts @ np.where(is_known, cells["means"], 0) / np.maximum(counts @ is_known, 1)
-    filled = np.insert(np.where(is_known, cells["means"], series_means), 0, 1.0, axis=1)
-    names = sorted(set(cells["indicators"].flat) - {""})
-    codes = np.searchsorted(np.array(["", *names], object), cells["indicators"]) - 1
-
-    def lines_of(chosen: np.ndarray) -> np.ndarray:
-        one_hot = (codes[chosen, :, None] == np.arange(len(names))).any(axis=1)
-        return np.sqrt(counts[chosen, None]) * np.hstack([filled[chosen], one_hot])
-
-    is_alone = ~np.isin(cells["ds"], scatters["ds"])
-    days, blocks = [cells["ds"][is_alone]], [lines_of(is_alone)]
-    for month in np.argsort(scatters["ds"]):
-        block = lines_of(cells["ds"] == scatters["ds"][month])
-        root = _scatter_root(scatters["scatter"][month], block[:, 1 : filled.shape[1]])
-        block = np.vstack([block, np.pad(root, [(0, 0), (1, len(names))])])
-        blocks.append(np.linalg.qr(block, mode="r") if len(block) > block.shape[1] else block)
-        days.append(scatters["ds"][month].repeat(len(blocks[-1])))
-    return np.concatenate(days), np.vstack(blocks), names
-
-
-def _scatter_root(triangle: np.ndarray, cell_lines: np.ndarray) -> np.ndarray:
-    """Lines whose sums of products are the scatter; what is only rounding noise is left out."""
-    scatter = np.zeros((cell_lines.shape[1],) * 2)
-    scatter[np.triu_indices(len(scatter))] = np.nan_to_num(triangle, posinf=0, neginf=0)
-    size = np.sqrt((cell_lines**2).sum(axis=0) + np.abs(scatter.diagonal()))
-    size[size == 0] = 1
-    variances, directions = np.linalg.eigh(scatter / np.outer(size, size), UPLO="U")
-    real = variances > _CONSTANT_DEVIATION**2
-    return (directions[:, real] * np.sqrt(variances[real])).T * size
+    shared = months.where("n_rows > 1").select(key, "ds", "n_rows", "references")
+    terms = Lookup(shared, [key, "ds"], "n_rows").attach_to(rows).withColumn("terms", _terms())
+    sums = (
+        terms.select(key, "ds", "terms", F.posexplode("terms").alias("place", "a"))
+        .where((F.col("place") == 0) | (F.col("terms")[0]["term"] == _CONSTANT))
+        .withColumn("b", F.explode(F.slice("terms", F.col("place") + 1, F.size("terms"))))
+        .groupBy(key, "ds", F.col("a.term").alias("first"), F.col("b.term").alias("second"))
+        .agg(F.sum(F.col("a.value") * F.col("b.value")).alias("total"))
+        .withColumnsRenamed({"first": "a", "second": "b"})
+    )
+    entries = ("a", "b", "total")
+    monthly = sums.groupBy(key, "ds").agg(*(F.collect_list(name).alias(name) for name in entries))
+    products = F.struct(
+        F.collect_list("ds").alias("ds"),
+        F.collect_list(F.size("total")).alias("size"),
+        *(F.flatten(F.collect_list(name)).alias(name) for name in entries),
+    )
+    return monthly.groupBy(key).agg(products.alias("products"))
+
+
+def _fit(history, peak, months, products, vocabulary, numeric, settings: TrendSettings) -> dict:
+    seen = history["n_obs"] > 0
+    if seen.sum() < trend_season.MIN_MONTHS:
+        return {}
+    sums = _Sums(months, products, vocabulary["term"])
+    mean = sums.fill_with_means()
+    n, weight = history["n_obs"].sum(), np.sqrt(history["n_obs"][seen])
+
+    shift = sums.table(sums.a == _CONSTANT)[seen] / weight[:, None]
+    lines = weight[:, None] * (sums.references[seen] - mean) + shift
+    within = np.maximum(sums.table(sums.a == sums.b)[seen] - shift**2, 0).sum(axis=0)
+    between = ((lines - np.outer(weight, weight @ lines / n)) ** 2).sum(axis=0)
+    std = np.sqrt((between + within) / (n - 1))
+    used = (std > _CONSTANT_DEVIATION * np.abs(mean)) & (np.arange(len(std)) > _AMOUNT)
+
+    variation = None
+    if within[used].any():
+        with_amount = sums.table(sums.a == _AMOUNT)[seen] - shift[:, [_AMOUNT]] * shift
+        standardized = (table[:, used] / std[used] for table in (with_amount, shift))
+        variation = Spread(*standardized, *sums.entries_among(used, seen, std))
+    y, x = weight * history["y"][seen], lines[:, used] / std[used]
+    equations = Equations(history["ds"][seen], weight, y, x, n, within[_AMOUNT], peak, variation)
+    model = fit_trend(equations, settings)
+
+    effects = np.zeros(len(std))
+    effects[used] = model["effects"]
+    figures = np.column_stack([mean, std * used, effects])[_AMOUNT + 1 :].tolist()
+    names = [*numeric, *vocabulary["name"]]
+    return model | {"regressors": [(name, *values) for name, values in zip(names, figures)]}
+
+
+class _Sums:
+    """A series' references and sums of products, by column: constant, amount, numbers, indicators."""
+
+    def __init__(self, months: dict, products: dict | None, indicators: np.ndarray):
+        one_hot = (months["terms"][:, :, None] == indicators).any(axis=1)
+        self.references = np.column_stack([np.zeros(len(one_hot)), months["references"], one_hot])
+        products = products or dict.fromkeys(("ds", "size", "a", "b", "total"), np.empty(0, int))
+        month = np.searchsorted(months["ds"].astype(int), products["ds"].astype(int))
+        entries = (month.repeat(products["size"]), products["a"], products["b"], products["total"])
+        # A fixed order makes rounding independent of how the rows were partitioned.
+        order = np.lexsort(entries[:3])
+        self.month, a, b, self.total = (values[order] for values in entries)
+
+        n_numbers, by_term = self.references.shape[1] - len(indicators), np.argsort(indicators)
+
+        def locate(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            column, is_number = np.abs(terms), (-n_numbers < terms) & (terms < n_numbers)
+            found = by_term[np.searchsorted(indicators[by_term], terms[~is_number])]
+            column[~is_number] = n_numbers + found
+            return column, is_number & (terms < 0)
+
+        (self.a, self._a_marks), (self.b, self._b_marks) = locate(a), locate(b)
+
+    def table(self, chosen: np.ndarray) -> np.ndarray:
+        """The totals of the ``chosen`` entries by month and second column."""
+        cells = self.month[chosen] * self.references.shape[1] + self.b[chosen]
+        totals = np.bincount(cells, self.total[chosen], self.references.size)
+        return totals.reshape(self.references.shape)
+
+    def fill_with_means(self) -> np.ndarray:
+        """Return the means over all rows, put them for missing values, and keep only observations."""
+        lacks_amount = (self.a == _AMOUNT) & self._a_marks
+        is_sum, is_void = lacks_amount | (self.a == _CONSTANT), np.isnan(self.references)
+        n_rows = np.maximum(self.table(is_sum & (self.a == self.b)).sum(axis=1, keepdims=True), 1)
+        known = np.where(is_void, 0, n_rows - self.table(is_sum & self._b_marks))
+        totals = known * np.nan_to_num(self.references) + self.table(is_sum & ~self._b_marks)
+        mean = totals.sum(axis=0) / np.maximum(known.sum(axis=0), 1)
+
+        self.references = np.where(is_void, mean, self.references)
+        self.total = np.where(lacks_amount, 0.0, self.total)
+        for column, marks in ((self.a, self._a_marks), (self.b, self._b_marks)):
+            self.total[marks] *= (mean - self.references)[self.month[marks], column[marks]]
+        return mean
+
+    def entries_among(self, used: np.ndarray, seen: np.ndarray, std: np.ndarray) -> tuple:
+        """Both triangles of the standardised products, renumbered to ``seen`` months and ``used``."""
+        upper = np.flatnonzero(used[self.a] & used[self.b])
+        lower = upper[self.a[upper] != self.b[upper]]
+        both = np.concatenate([upper, lower])
+        a, b = np.append(self.a[upper], self.b[lower]), np.append(self.b[upper], self.a[lower])
+        equation, column = np.cumsum(seen) - 1, np.cumsum(used) - 1
+        return equation[self.month[both]], column[a], column[b], self.total[both] / std[a] / std[b]

@@ -23,14 +23,22 @@ _LINE_SCALE, _SIGMA_SCALE = 5.0, 0.5
 # The fit has converged once a step lowers the objective by less than this.
 _TOLERANCE = 1e-5
 _MAX_STEPS = 500
+# A cautious fit needs this many dates per harmonic, and its prior on the noise counts as this many
+# observations.
+_DATES_PER_HARMONIC = 7
+_NOISE_PRIOR_WEIGHT = 4
 
 
 class TrendSettings(NamedTuple):
     """The model's shape and priors. Changepoints lie evenly in the first part of the months.
 
-    With ``trend_first``, the trend is fitted before the regressors come in and then held fixed.
-    Otherwise a regressor that grows with time, such as a shop's age, can take over the trend's
-    part, which is then lost when predictions hold the regressor at its mean.
+    Trend and regressors are fitted together, unless ``trend_first`` asks for the trend to be fitted
+    alone and then held fixed. That understates the effects. In return, a regressor that grows with
+    time, such as a shop's age, cannot take over growth that is lost when it is held at its mean.
+
+    ``cautious`` is for short and noisy series. The season gets no more harmonics than the series can
+    support, and a prior keeps the fit from explaining the noise away. ``sigma`` becomes the error to
+    expect of a new observation, and ``slope_error`` widens the intervals further into the future.
     """
 
     harmonics: int = 10
@@ -38,7 +46,36 @@ class TrendSettings(NamedTuple):
     season_scale: float = 10.0
     max_changepoints: int = 25
     changepoint_range: float = 0.8
-    trend_first: bool = True
+    trend_first: bool = False
+    cautious: bool = False
+
+
+class Spread(NamedTuple):
+    """How the regressors vary among the observations that each equation stands for.
+
+    ``xy[i]`` holds the sums of products of their deviations with those of y. Their sums of products
+    with each other are sparse: the entries (equation, a, b, total), less the outer product of
+    ``shift[i]`` with itself.
+    """
+
+    xy: np.ndarray
+    shift: np.ndarray
+    equation: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    total: np.ndarray
+
+    def times(self, effects: np.ndarray) -> np.ndarray:
+        """Each equation's matrix of products, multiplied by ``effects``."""
+        cells = self.equation * len(effects) + self.a
+        sparse = np.bincount(cells, self.total * effects[self.b], self.xy.size)
+        return sparse.reshape(self.xy.shape) - self.shift * (self.shift @ effects)[:, None]
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of the equations' matrices of products."""
+        width = self.xy.shape[1]
+        sparse = np.bincount(self.a * width + self.b, self.total * weights[self.equation], width**2)
+        return sparse.reshape(width, width) - (self.shift.T * weights) @ self.shift
 
 
 class Equations(NamedTuple):
@@ -46,6 +83,7 @@ class Equations(NamedTuple):
 
     Equation i reads y[i] ≈ trend(day[i]) × (weight[i] × (1 + season(day[i])) + x[i]·effects).
     ``scatter`` is squared error left outside the equations; ``peak`` the largest size observed.
+    With a ``spread``, the effects can explain part of that scatter.
     """
 
     day: np.ndarray
@@ -55,18 +93,26 @@ class Equations(NamedTuple):
     n: int
     scatter: float
     peak: float
+    spread: Spread | None = None
 
 
 def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
     """The parameters that minimise ``objective``, the negative log posterior."""
+    if settings.cautious:
+        supported = (len(np.unique(equations.day)) - 3) // _DATES_PER_HARMONIC
+        settings = settings._replace(harmonics=max(0, min(settings.harmonics, supported)))
     problem = _Problem(equations, settings)
     if settings.trend_first and equations.x.size:
-        plain = _Problem(equations._replace(x=equations.x[:, :0]), settings)
+        plain = _Problem(equations._replace(x=equations.x[:, :0], spread=None), settings)
         theta, converged = plain.descend(plain.start(), plain.improve)
-        theta, _ = problem.descend(np.pad(theta, (0, equations.x.shape[1])), problem.improve_betas)
+        padded = np.pad(theta, (0, equations.x.shape[1]))
+        theta, effects_converged = problem.descend(padded, problem.improve_betas)
+        converged = converged and effects_converged
     else:
         theta, converged = problem.descend(problem.start(), problem.improve)
     objective, variance = problem.evaluate(theta)
+    if settings.cautious:
+        variance = problem.prediction_variance(theta)
     line, betas = np.split(theta, [problem.n_trend])
     return {
         "y_scale": problem.y_scale,
@@ -77,6 +123,8 @@ def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
         "betas": betas[: 2 * settings.harmonics],
         "effects": betas[2 * settings.harmonics :],
         "sigma": max(np.sqrt(variance), MIN_SIGMA),
+        "slope_error": problem.slope_error(variance) if settings.cautious else 0.0,
+        "fit_rmse": problem.y_scale * np.sqrt(problem.error(theta) / problem.n),
         "objective": objective,
         "converged": converged,
     }
@@ -96,7 +144,7 @@ class _Problem:
         self.ramps = np.column_stack([t**0, t, np.maximum(t[:, None] - self.changepoints, 0)])
 
         angles = np.outer(day, np.arange(1, settings.harmonics + 1)) * (2 * np.pi / DAYS_PER_YEAR)
-        waves = np.stack([np.sin(angles), np.cos(angles)], axis=2).reshape(len(day), -1)
+        waves = np.dstack([np.sin(angles), np.cos(angles)]).reshape(len(day), 2 * angles.shape[1])
         self.terms = np.hstack([waves * equations.weight[:, None], equations.x])
 
         self.y_scale = equations.peak or 1.0
@@ -107,9 +155,16 @@ class _Problem:
         self.ridge = np.repeat([_LINE_SCALE**-2, 0, settings.season_scale**-2], sizes)
         self.lasso = np.repeat([0, 1 / settings.changepoint_scale, 0], sizes)
 
+        self.effects = slice(self.n_trend + waves.shape[1], None)
+        self.spread = equations.spread
+        if self.spread:
+            self.spread = self.spread._replace(xy=self.spread.xy / self.y_scale)
+
         self.sign = np.sign(self.y @ self.weight)
         flat_error = np.sum((self.y - self.sign * self.weight) ** 2) + self.scatter
         self.is_constant = flat_error < 1e-24 * self.n
+        self.prior_n = _NOISE_PRIOR_WEIGHT if settings.cautious else 0
+        self.prior_error = self.prior_n and self.prior_n * self._rigid_variance()
 
     def start(self) -> np.ndarray:
         """The best straight line; for a constant series exactly that constant."""
@@ -120,15 +175,40 @@ class _Problem:
             theta[:2] = np.linalg.lstsq(self.ramps[:, :2] * self.weight[:, None], self.y)[0]
         return theta
 
+    def error(self, theta: np.ndarray) -> float:
+        """The sum of the observations' squared errors."""
+        trend, factor = self._parts(theta)
+        scatter, effects = self.scatter, theta[self.effects]
+        if self.spread:
+            explained = 2 * trend @ self.spread.xy - trend**2 @ self.spread.times(effects)
+            scatter = max(scatter - explained @ effects, 0)
+        return np.sum((self.y - trend * factor) ** 2) + scatter
+
     def evaluate(self, theta: np.ndarray) -> tuple[float, float]:
         """The objective and the sigma² that minimises it, the root of a quadratic."""
-        trend, factor = self._parts(theta)
-        error = np.sum((self.y - trend * factor) ** 2) + self.scatter
-        best = 2 * error / (self.n + np.sqrt(self.n**2 + 4 * error / _SIGMA_SCALE**2))
+        error, n = self.error(theta) + self.prior_error, self.n + self.prior_n
+        best = 2 * error / (n + np.sqrt(n**2 + 4 * error / _SIGMA_SCALE**2))
         variance = max(best, MIN_SIGMA**2)
-        noise = error / variance + self.n * np.log(variance) + variance / _SIGMA_SCALE**2
+        noise = error / variance + n * np.log(variance) + variance / _SIGMA_SCALE**2
         return (noise + self.ridge @ theta**2) / 2 + self.lasso @ np.abs(theta), variance
 
+    def prediction_variance(self, theta: np.ndarray) -> float:
+        """The squared error to expect of a new observation, predicted without its regressors.
+
+        Every fitted parameter both hides some noise from the residuals and adds as much to a
+        prediction. This is Akaike's final prediction error.
+        """
+        at_means = theta.copy()
+        at_means[self.effects] = 0
+        used = min(np.count_nonzero(at_means), self.n)
+        noise = (self.error(at_means) + self.prior_error) / (self.n - used + self.prior_n)
+        return noise * (1 + used / self.n)
+
+    def slope_error(self, variance: float) -> float:
+        """The standard error of a straight trend's slope, which a short season makes hard to see."""
+        columns = self._rigid_columns()
+        return np.sqrt(variance * np.linalg.pinv(columns.T @ columns, hermitian=True)[1, 1])
+
     def descend(self, theta: np.ndarray, step: Callable) -> tuple[np.ndarray, bool]:
         """Repeat ``step`` until the objective stops falling; also tells whether it did stop."""
         if self.is_constant:
@@ -145,10 +225,15 @@ class _Problem:
         """One proximal Gauss-Newton step, halved until it helps."""
         trend, factor = self._parts(theta)
         slopes = np.hstack([self.ramps * factor[:, None], self.terms * trend[:, None]])
-        curvature = slopes.T @ slopes / variance
-        curvature += np.diag(1e-12 * curvature.diagonal() + 1e-12)
-        pull = slopes.T @ (self.y - trend * factor) / variance + curvature @ theta
-        target = _solve_lasso(curvature + np.diag(self.ridge), pull, self.lasso, theta)
+        curvature, force = slopes.T @ slopes, slopes.T @ (self.y - trend * factor)
+        if self.spread:
+            self._add_spread(theta, curvature, force)
+        curvature /= variance
+        diagonal = np.diag_indices(len(theta))
+        curvature[diagonal] += 1e-12 * curvature.diagonal() + 1e-12
+        pull = force / variance + curvature @ theta
+        curvature[diagonal] += self.ridge
+        target = self._solve(curvature, pull, theta)
         objective, _ = self.evaluate(theta)
         for halvings in range(30):
             candidate = self.improve_betas(theta + (target - theta) / 2**halvings, variance)
@@ -160,10 +245,50 @@ class _Problem:
         """``theta`` with the best betas for its trend, which is a ridge regression."""
         trend, _ = self._parts(theta)
         slopes = self.terms * trend[:, None]
-        normal = slopes.T @ slopes
-        normal += np.diag(variance * self.ridge[self.n_trend :] + 1e-15 * normal.diagonal())
-        betas = np.linalg.solve(normal, slopes.T @ (self.y - trend * self.weight))
-        return np.concatenate([theta[: self.n_trend], betas])
+        normal, pull = slopes.T @ slopes, slopes.T @ (self.y - trend * self.weight)
+        if self.spread:
+            effects = slice(self.effects.start - self.n_trend, None)
+            normal[effects, effects] += self.spread.weighted(trend**2)
+            pull[effects] += trend @ self.spread.xy
+        damping = variance * self.ridge[self.n_trend :] + 1e-15 * normal.diagonal()
+        normal[np.diag_indices(len(normal))] += damping
+        return np.concatenate([theta[: self.n_trend], np.linalg.solve(normal, pull)])
+
+    def _solve(self, curvature: np.ndarray, pull: np.ndarray, theta: np.ndarray) -> np.ndarray:
+        """``theta`` with a step's best trend. The betas, however many, are eliminated just once."""
+        line, betas = slice(self.n_trend), slice(self.n_trend, None)
+        reduced = np.linalg.solve(curvature[betas, betas], curvature[betas, line]).T
+        own_curvature = curvature[line, line] - reduced @ curvature[betas, line]
+        own_pull = pull[line] - reduced @ pull[betas]
+        trend = _solve_lasso(own_curvature, own_pull, self.lasso[line], theta[line])
+        return np.concatenate([trend, theta[betas]])
+
+    def _add_spread(self, theta: np.ndarray, curvature: np.ndarray, force: np.ndarray) -> None:
+        """Add the Gauss-Newton terms of the errors within equations, dy − trend × dx·effects."""
+        (trend, _), line, effects = self._parts(theta), slice(self.n_trend), self.effects
+        moved = self.spread.times(theta[effects])
+        unexplained = self.spread.xy - trend[:, None] * moved
+        mixed = (self.ramps.T * trend) @ moved
+        curvature[line, line] += (self.ramps.T * (moved @ theta[effects])) @ self.ramps
+        curvature[line, effects] += mixed
+        curvature[effects, line] += mixed.T
+        curvature[effects, effects] += self.spread.weighted(trend**2)
+        force[line] += self.ramps.T @ (unexplained @ theta[effects])
+        force[effects] += trend @ unexplained
+
+    def _rigid_columns(self) -> np.ndarray:
+        waves = self.terms[:, : self.effects.start - self.n_trend]
+        return np.hstack([self.ramps[:, :2] * self.weight[:, None], waves])
+
+    def _rigid_variance(self) -> float:
+        """The noise around a straight line plus as many harmonics as cross-validate best."""
+        columns, fits = self._rigid_columns(), []
+        for width in (1, *range(2, columns.shape[1] + 1, 2)):
+            if free := self.n - width:
+                fitted = columns[:, :width] @ np.linalg.lstsq(columns[:, :width], self.y)[0]
+                variance = (np.sum((self.y - fitted) ** 2) + self.scatter) / free
+                fits.append((variance / free, variance))
+        return min(fits)[1]
 
     def _parts(self, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.ramps @ theta[: self.n_trend], self.weight + self.terms @ theta[self.n_trend :]

@@ -28,8 +28,8 @@ MIN_MONTHS = 2
 INTERVAL_WIDTH = 0.8
 
 STANDARD = TrendSettings()
-# Twelve dates a year pin down five harmonics. More of them fit the noise of a single shop's totals.
-SMOOTH = TrendSettings(harmonics=5)
+# Twelve dates a year pin down five harmonics. More of them only fit the noise of a single shop.
+SMOOTH = TrendSettings(harmonics=5, cautious=True)
 
 # The columns of a model table that predictions need.
 PARAMETERS = (
@@ -42,10 +42,12 @@ PARAMETERS = (
     "deltas",
     "betas",
     "sigma",
+    "slope_error",
 )
 FIT_SCHEMA = """
     y_scale double, changepoints array<double>, m double, k double, deltas array<double>,
-    betas array<double>, sigma double, objective double, converged boolean"""
+    betas array<double>, sigma double, slope_error double, fit_rmse double, objective double,
+    converged boolean"""
 COVERAGE = ("n_obs", "n_months", "first_ds", "last_ds", "latest_ds", "history")
 # A prediction and the ends of its interval.
 BOUNDED = ("yhat", "yhat_lower", "yhat_upper")
@@ -125,6 +127,11 @@ def too_short(fits: DataFrame, key: str) -> DataFrame:
     return short.select(key, "n_months", F.lit("too_short").alias("status"))
 
 
+def unconverged(fits: DataFrame, key: str) -> DataFrame:
+    """The series whose fit was still improving when its steps ran out. They keep that model."""
+    return fits.where(~F.col("converged")).select(key, "n_months", "objective")
+
+
 def trend(ds: Column) -> Column:
     """A model's trend on the day ``ds``, in yen."""
     t = _time(ds)
@@ -162,13 +169,14 @@ def with_predictions(dated: DataFrame, width: float = INTERVAL_WIDTH) -> DataFra
 
     Beyond the history, the trend is expected to bend as often and as much as it did within it: c
     times per unit of t, by Laplace steps of the deltas' mean size b. At a distance d this gives it
-    the variance 2·c·b²·d³/3. The bounds are those of a normal distribution with that variance, plus
-    the noise for ``yhat``.
+    the variance 2·c·b²·d³/3, and an error s of its slope adds s²·d·(1 + d). The bounds are those of
+    a normal distribution with that variance, plus the noise for ``yhat``.
     """
     ds, z = F.col("ds"), NormalDist().inv_cdf((1 + width) / 2)
     beyond = F.greatest(_time(ds) - 1, F.lit(0.0))
     bend = F.coalesce(array_mean(F.transform("deltas", lambda delta: F.abs(delta))), F.lit(0.0))
-    drift = bend * F.sqrt(2 * F.size("deltas") * beyond**3 / 3)
+    tilt = F.col("slope_error") * F.sqrt(beyond * (1 + beyond))
+    drift = F.hypot(bend * F.sqrt(2 * F.size("deltas") * beyond**3 / 3), tilt)
     parts = dated.withColumns({"trend": trend(ds), "yearly": yearly(ds), "_drift": drift})
     factor, unit = 1 + F.col("yearly"), z * F.col("y_scale")
     trend_margin = unit * F.col("_drift")
@@ -198,19 +206,22 @@ def interval_forecast(models: DataFrame, key: str, horizon: int) -> DataFrame:
 
 
 def components(models: DataFrame, key: str, horizon: int) -> DataFrame:
-    """Trend, season and prediction for each month of the history and ``horizon`` month ends."""
+    """Trend, season and prediction for each date of the history and ``horizon`` month ends after."""
+    values = ("trend", "trend_lower", "trend_upper", "yearly", *BOUNDED)
+    return timeline(models, key, horizon).select(key, "ds", "is_future", "y", *values)
 
-    def point(ds: Column, is_future: bool, y: Column) -> Column:
-        return F.struct(ds.alias("ds"), F.lit(is_future).alias("is_future"), y.alias("y"))
 
-    past = F.transform("history", lambda month: point(month["ds"], False, month["y"]))
-    future = F.transform(
-        steps(horizon),
-        lambda step: point(month_end_ahead("latest_ds", step), True, F.lit(None).cast("double")),
-    )
-    dated = models.select(key, *PARAMETERS, F.inline(F.concat(past, future)))
-    values = ("trend", "trend_lower", "trend_upper", "yearly", *BOUNDED)
-    return with_predictions(dated).select(key, "ds", "is_future", "y", *values)
+def timeline(models: DataFrame, key: str, horizon: int) -> DataFrame:
+    """:func:`with_predictions` for those dates, with ``is_future``, ``n_obs`` and their mean ``y``."""
+
+    def ahead(step: Column) -> Column:
+        ds = month_end_ahead(F.trunc(F.date_add("latest_ds", 1), "month"), step).alias("ds")
+        nothing = (F.lit(0).cast("bigint").alias("n_obs"), F.lit(None).cast("double").alias("y"))
+        return F.struct(ds, *nothing)
+
+    points = F.concat("history", F.transform(steps(horizon), ahead))
+    dated = models.select(key, "latest_ds", *PARAMETERS, F.inline(points))
+    return with_predictions(dated).withColumn("is_future", F.col("ds") > F.col("latest_ds"))
 
 
 def _time(ds: Column) -> Column:

@@ -14,7 +14,16 @@ from mikomi.functions.numbers import clipped, rounded, truncated
 from mikomi.operators.lookup import Lookup
 from mikomi.operators.ranking import number_rows
 from mikomi.operators.series import with_month_columns
-from mikomi.schema import AMOUNT, CITY, CUISINE, SHOP, SHOP_FEATURES, header_name, require_columns
+from mikomi.schema import (
+    AMOUNT,
+    CITY,
+    CUISINE,
+    SHOP,
+    SHOP_FEATURES,
+    header_name,
+    numeric_columns,
+    require_columns,
+)
 
 # The one-hot encoded columns, with the stem of the columns derived from them.
 ENCODED = {CITY: "city", CUISINE: "cuisine"}
@@ -33,12 +42,12 @@ def median_age() -> Column:
     return F.median(shop_age()).alias("median_age")
 
 
-def prepare_features(rows: DataFrame) -> DataFrame:
+def prepare_features(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One prepared row per raw row: shop, ``ds``, amount, ``NUMERIC_REGRESSORS`` and indicators.
 
     Unknown ages take the median over all rows. One-hot encoding is kept sparse: ``city_indicator``
     and ``cuisine_indicator`` name the column that is 1. They are null for a missing value and for
-    the baseline, the first value by code point.
+    the baseline, the first value by code point. The columns ``carried`` are copied as they are.
     """
     rows = with_month_columns(rows)
     needed = ["sales_year", "sales_month", "opening_date", *FLAG_SOURCES.values(), *SHOP_FEATURES]
@@ -53,7 +62,7 @@ def prepare_features(rows: DataFrame) -> DataFrame:
         SHOP,
         booked_month().alias("ds"),
         AMOUNT,
-        *_COPIED_FEATURES,
+        *dict.fromkeys([*_COPIED_FEATURES, *carried]),
         max_party().alias("max_party"),
         F.coalesce(shop_age(), F.lit(learned["median_age"])).alias("age_years"),
         *(flag.cast("int").alias(name) for name, flag in listing_flags().items()),
@@ -61,6 +70,28 @@ def prepare_features(rows: DataFrame) -> DataFrame:
     )
 
 
+def prepare_regressors(rows: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """:func:`prepare_features` with just the regressors ``names`` in their order, or with all.
+
+    A name may be a numeric column of ``rows``, a prepared feature, or an ``ENCODED`` column, which
+    stands for its indicators. Other names are ignored, and so is the amount itself.
+    """
+    if names is None:
+        return prepare_features(rows)
+    wanted = [ENCODED[n] + INDICATOR_SUFFIX if n in ENCODED else n for n in names if n != AMOUNT]
+    raw = [name for name in wanted if name in numeric_columns(rows.schema)]
+    derived = {*NUMERIC_REGRESSORS, *(stem + INDICATOR_SUFFIX for stem in ENCODED.values())}
+    derived = derived.intersection(wanted).difference(raw, _COPIED_FEATURES)
+    table = prepare_features(rows, raw) if derived else with_month_columns(rows)
+    chosen = dict.fromkeys(name for name in wanted if name in raw or name in derived)
+    return table.select(SHOP, "ds" if derived else booked_month().alias("ds"), AMOUNT, *chosen)
+
+
+def numeric_regressors(prepared: DataFrame) -> list[str]:
+    """The columns of a prepared table that hold numeric regressors."""
+    return [column for column in numeric_columns(prepared.schema) if column != AMOUNT]
+
+
 def indicator_columns(prepared: DataFrame) -> list[str]:
     """The columns of a prepared table that hold sparse one-hot encodings."""
     return [column for column in prepared.columns if column.endswith(INDICATOR_SUFFIX)]

@@ -12,10 +12,11 @@ from mikomi.functions.months import month_start_ahead
 from mikomi.functions.numbers import rounded
 from mikomi.models import regressors, trend_season
 from mikomi.models.packed import join_series
-from mikomi.operators.features import NUMERIC_REGRESSORS, indicator_columns
+from mikomi.models.trend_fit import TrendSettings
+from mikomi.operators.features import indicator_columns, numeric_regressors
 from mikomi.operators.series import HORIZON, by_month, monthly_totals
 from mikomi.plans.layout import BY_CUISINE, BY_SHOP, FORECAST_HEADERS, Grain, publish_performance
-from mikomi.schema import CUISINE, SHOP
+from mikomi.schema import CATEGORY, CUISINE, SHOP
 from mikomi.session import materialize, run_together
 from mikomi.sources.output import Output
 
@@ -25,10 +26,18 @@ def fit_cuisines(rows: DataFrame) -> DataFrame:
     return trend_season.fit_totals(monthly_totals(rows, CUISINE), CUISINE)
 
 
-def fit_shops(prepared: DataFrame) -> DataFrame:
-    """The model table of the shops' prepared rows, with all numeric and one-hot regressors."""
-    indicators = indicator_columns(prepared)
-    return regressors.fit_observations(prepared, SHOP, NUMERIC_REGRESSORS, indicators)
+def fit_shops(prepared: DataFrame, settings: TrendSettings = trend_season.SMOOTH) -> DataFrame:
+    """The model table of the shops' prepared rows, with all the regressors that these hold."""
+    numeric, indicators = numeric_regressors(prepared), indicator_columns(prepared)
+    return regressors.fit_observations(prepared, SHOP, numeric, indicators, settings)
+
+
+def forecast_outlets(rows: DataFrame, horizon: int = 6) -> DataFrame:
+    """What one outlet of each category takes, on each date of ``rows`` and the month ends after."""
+    dates = trend_season.observed_months(rows, CATEGORY, F.col("sales_date"))
+    models = trend_season.with_model(trend_season.fit_months(dates, CATEGORY))
+    points = trend_season.timeline(models, CATEGORY, horizon)
+    return points.select(CATEGORY, "ds", "is_future", "n_obs", "y", *trend_season.BOUNDED)
 
 
 def forecast_totals(
@@ -37,7 +46,7 @@ def forecast_totals(
     """Fit every series' monthly totals; return its in-sample accuracy and forecasts in one row.
 
     Publishes, with the prefix ``<grain>_``: ``models``, ``performance``, ``forecast`` (with
-    bounds), ``components`` and ``skipped``.
+    bounds), ``components``, ``skipped`` and ``unconverged``.
     """
     key = grain.key
     fits = trend_season.fit_totals(monthly_totals(rows, key), key)
@@ -52,13 +61,18 @@ def forecast_totals(
     return results
 
 
-def forecast_shops(prepared: DataFrame, output: Output, horizon: int = HORIZON) -> DataFrame:
+def forecast_shops(
+    prepared: DataFrame,
+    output: Output,
+    horizon: int = HORIZON,
+    settings: TrendSettings = trend_season.SMOOTH,
+) -> DataFrame:
     """Fit every shop and return one row for each, with in-sample accuracy and forecasts.
 
-    Publishes, with the prefix ``shop_``: ``models``, ``performance``, ``forecast`` (with bounds)
-    and ``skipped``.
+    Publishes, with the prefix ``shop_``: ``models``, ``performance``, ``forecast`` (with bounds),
+    ``skipped`` and ``unconverged``.
     """
-    fits = materialize(_with_fitted(fit_shops(prepared), horizon))
+    fits = materialize(_with_fitted(fit_shops(prepared, settings), horizon))
     models = trend_season.with_model(fits)
     scored = join_series(models, regressors.observation_accuracy(models, prepared, SHOP), SHOP)
     last_ds = F.col("latest_ds").alias("last_ds")
@@ -69,6 +83,35 @@ def forecast_shops(prepared: DataFrame, output: Output, horizon: int = HORIZON)
     return results
 
 
+def explain_shops(prepared: DataFrame, output: Output, horizon: int = HORIZON) -> DataFrame:
+    """Publish what :func:`forecast_shops` does, but return each shop's model in its parts.
+
+    An observation is predicted as trend × (1 + yearly + Σ effect × (value − mean)), and ``rmse``
+    scores that. ``trend`` and ``yearly`` list the observed months.
+    """
+    fits = materialize(_with_fitted(fit_shops(prepared), horizon))
+    effects = F.zip_with("regressors.effect_per_std", "regressors.std", F.try_divide)
+    parts = {
+        "trend": F.transform("history.ds", trend_season.trend),
+        "yearly": F.transform("history.ds", trend_season.yearly),
+    }
+    models = trend_season.with_model(fits).withColumns(parts)
+    results = models.select(
+        SHOP,
+        "n_obs",
+        "n_months",
+        F.col("latest_ds").alias("last_ds"),
+        F.col("regressors.regressor").alias("regressors"),
+        F.col("regressors.mean").alias("means"),
+        F.transform(effects, lambda effect: F.coalesce(effect, F.lit(0.0))).alias("effects"),
+        *parts,
+        F.col("fit_rmse").alias("rmse"),
+        "forecasts",
+    )
+    run_together(output.spark, _writes(output, BY_SHOP, fits, results, horizon))
+    return results
+
+
 def publish_cuisine_forecasts(rows: DataFrame, output: Output, horizon: int = HORIZON) -> DataFrame:
     """Write just ``cat_forecast``, one CSV file per cuisine, and return what the files hold."""
     models = materialize(trend_season.with_model(fit_cuisines(rows)))
@@ -86,10 +129,11 @@ def publish_shop_forecasts(
 ) -> DataFrame:
     """Write and return ``shop_intervals``: all shops' forecasts with bounds, as one Parquet table.
 
-    The files are sorted by shop, so that their statistics let a reader skip to the one it wants.
+    Each file holds its own range of shops, so its statistics let a reader of one shop skip the rest.
     """
     models = trend_season.with_model(fit_shops(prepared))
-    forecasts = trend_season.interval_forecast(models, SHOP, horizon)
+    parameters = materialize(models.select(SHOP, "latest_ds", *trend_season.PARAMETERS))
+    forecasts = trend_season.interval_forecast(parameters.repartitionByRange(SHOP), SHOP, horizon)
     return output.write("shop_intervals", forecasts.sortWithinPartitions(SHOP, "step"))
 
 
@@ -125,9 +169,11 @@ def _writes(
 ) -> list[Callable[[], object]]:
     prefix, models = grain.name, trend_season.with_model(fits)
     forecasts = trend_season.interval_forecast(models, grain.key, horizon)
+    unconverged = trend_season.unconverged(fits, grain.key)
     return [
         lambda: output.write(f"{prefix}_models", models.drop("history", "fitted", "forecasts")),
         lambda: publish_performance(output, prefix, results, horizon),
         lambda: grain.publish(output, f"{prefix}_forecast", forecasts, "step", FORECAST_HEADERS),
         lambda: output.write_csv(f"{prefix}_skipped", trend_season.too_short(fits, grain.key)),
+        lambda: output.write_csv(f"{prefix}_unconverged", unconverged),
     ]

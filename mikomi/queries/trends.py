@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mikomi.models import comparison, regressors, trend_season
-from mikomi.operators.features import prepare_features
+from mikomi.operators.features import prepare_features, prepare_regressors
 from mikomi.operators.series import HORIZON, monthly_totals
 from mikomi.plans import trend_jobs
 from mikomi.plans.layout import BY_CUISINE, wide
-from mikomi.schema import CATEGORY, CUISINE, SHOP
+from mikomi.plans.loading import load_categories
+from mikomi.schema import CUISINE, SHOP
 from mikomi.sources import tables
+from mikomi.sources.deliveries import unpack_archive
 from mikomi.sources.output import Output
 
+# What describes a shop's site. A column that the table lacks is ignored.
+SITE_REGRESSORS = ("avg_monthly_population", "rating_score", "num_seats", "floor_area")
+
 
 def category_trend_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model per cuisine: its fitted values, in-sample accuracy and twelve-month forecast."""
@@ -27,13 +32,22 @@ def shop_trend_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide(trend_jobs.forecast_shops(prepared, Output.scratch(spark, "shop-trends")), HORIZON)
 
 
+def shop_chosen_regressor_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model per shop with just a few regressors: their effects, its parts and its forecast."""
+    prepared = prepare_regressors(tables.shop_months(spark, data_dir), SITE_REGRESSORS)
+    return trend_jobs.explain_shops(prepared, Output.scratch(spark, "chosen-regressors"))
+
+
 def category_short_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one outlet of each category takes: fitted months and six month ends, with intervals."""
-    rows = tables.category_months(spark, data_dir)
-    months = trend_season.observed_months(rows, CATEGORY, F.col("sales_date"))
-    models = trend_season.with_model(trend_season.fit_months(months, CATEGORY))
-    points = trend_season.components(models, CATEGORY, horizon=6)
-    return points.select(CATEGORY, "ds", "is_future", "yhat", "yhat_lower", "yhat_upper")
+    return trend_jobs.forecast_outlets(tables.category_months(spark, data_dir)).drop("n_obs", "y")
+
+
+def category_files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the category files, then give that forecast straight from the table the load wrote."""
+    output = Output.scratch(spark, "category-forecast")
+    load_categories(unpack_archive(tables.category_files(spark, data_dir)), output)
+    return trend_jobs.forecast_outlets(tables.category_months(spark, output.root))
 
 
 def category_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +78,8 @@ def category_trend_season_parameters(spark: SparkSession, data_dir: str) -> Data
     """Each cuisine's stored model parameters, which suffice to predict without the history."""
     fits = trend_jobs.fit_cuisines(tables.shop_months(spark, data_dir))
     table = trend_season.with_model(fits).select(CUISINE, *trend_season.PARAMETERS, "objective")
-    return Output.scratch(spark, "cuisine-parameters").write("cat_parameters", table)
+    stored = Output.scratch(spark, "cuisine-parameters").write("cat_parameters", table)
+    return stored.drop("slope_error")
 
 
 def shop_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The stored input tables. A data folder holds one ``<name>.parquet`` per table."""
+"""The stored input tables.
+
+A data folder holds one ``<name>.parquet`` per table. The output folder of a load serves as well:
+its loaded rows then stand for ``shop_months`` and ``category_months``.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,10 @@ from pyspark.sql import types as T
 from mikomi.errors import MissingInput
 from mikomi.schema import CATEGORY_ROWS, DELIVERIES, SHOP_REPORTS, SHOP_ROWS, require_columns
 from mikomi.sources import folders
+from mikomi.sources.output import Output
+
+_LOADED_AS = {"shop_months": "shop_rows", "category_months": "category_rows"}
+_PROVENANCE = ("file_id", "path", "record_no")
 
 
 def nan_as_null(frame: DataFrame) -> DataFrame:
@@ -36,14 +44,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """:func:`table_path` or, if only a load has left the table in the folder, its newest version."""
+    path, loaded = table_path(data_dir, name), Output(spark, data_dir)
+    if name in _LOADED_AS and not folders.exists(spark, path) and loaded.has(_LOADED_AS[name]):
+        return loaded.current(_LOADED_AS[name])
+    return path
+
+
 def shop_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked amounts per shop and month, with the shops' listings."""
-    return read_table(spark, table_path(data_dir, "shop_months"), SHOP_ROWS)
+    path = locate(spark, data_dir, "shop_months")
+    return read_table(spark, path, SHOP_ROWS).drop(*_PROVENANCE)
 
 
 def category_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly amounts of unnamed outlets by broad category."""
-    return read_table(spark, table_path(data_dir, "category_months"), CATEGORY_ROWS)
+    path = locate(spark, data_dir, "category_months")
+    return read_table(spark, path, CATEGORY_ROWS).drop(*_PROVENANCE)
 
 
 def shop_reports(spark: SparkSession, data_dir: str) -> DataFrame:

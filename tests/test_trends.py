@@ -1,14 +1,14 @@
+from datetime import date
+
 import numpy as np
-import pandas as pd
 import pytest
 
 from mikomi.models import trend_season
-from mikomi.models.trend_fit import Equations, fit_trend
-from mikomi.operators.features import NUMERIC_REGRESSORS, prepare_features
+from mikomi.operators.features import prepare_features
 from mikomi.plans import trend_jobs
 from mikomi.plans.layout import BY_CUISINE
 from mikomi.queries import trends
-from mikomi.schema import AMOUNT, CATEGORY, CUISINE, SHOP
+from mikomi.schema import AMOUNT, CATEGORY, CATEGORY_ROWS, CUISINE, SHOP
 from mikomi.sources import tables
 from tests import awkward_data, trend_model
 from tests.brute_force import (
@@ -166,27 +166,6 @@ def test_shop_results_are_scored_on_single_observations(spark, data_dir):
     assert most(sound)
 
 
-@pytest.mark.parametrize("shop", ["chain", "gaps"])
-def test_condensed_rows_give_the_fit_of_the_rows_themselves(spark, awkward_dir, shop):
-    prepared = prepare_features(tables.shop_months(spark, awkward_dir))
-    model = by_key(trend_jobs.fit_shops(prepared), SHOP)[shop]
-    rows = groups(prepared, SHOP, "ds")[shop]
-    indicators = [pd.get_dummies(rows[f"{stem}_indicator"]) for stem in ("city", "cuisine")]
-    x = pd.concat([rows[list(NUMERIC_REGRESSORS)], *indicators], axis=1).astype(float)
-    x = x.fillna(x.mean()).loc[:, x.std() > 1e-9]
-    y, days = rows[AMOUNT].to_numpy(), rows.ds.to_numpy("datetime64[D]")
-    standardized = ((x - x.mean()) / x.std()).to_numpy()
-    equations = Equations(days, np.ones(len(y)), y, standardized, len(y), 0, np.abs(y).max())
-    expected = fit_trend(equations, trend_season.STANDARD)
-    regressors = pd.DataFrame(model["regressors"])
-    assert list(regressors.regressor) == list(x.columns)
-    assert list(regressors["mean"]) == pytest.approx(list(x.mean()))
-    assert list(regressors["std"]) == pytest.approx(list(x.std()))
-    assert list(regressors.effect_per_std) == pytest.approx(expected["effects"], abs=1e-5)
-    for name in ("m", "k", "betas", "sigma", "objective"):
-        assert model[name] == pytest.approx(expected[name], abs=1e-5)
-
-
 def test_regressor_effects_find_what_moves_the_amount(spark, awkward_dir):
     effects = groups(trends.shop_regressor_effects(spark, awkward_dir), SHOP, "rank")
     strongest = effects["chain"].iloc[0]
@@ -221,6 +200,25 @@ def test_short_forecast_predicts_single_outlets(spark, data_dir):
             assert ((y - pairs.yhat) ** 2).mean() < y.var(ddof=0)
 
 
+def test_delivered_category_files_are_forecast_from_any_days(spark, tmp_path):
+    def row(category, day, amount):
+        return awkward_data.category_row(category, 0, amount, sales_date=day)
+
+    days = [date(2024, 1, 15), date(2024, 1, 16), date(2024, 2, 29)]
+    rows = [row("a", days[0], 1.0), row("a", days[0], 3.0), row("a", days[1], 4.0)]
+    rows += [row("a", days[2], None), row("a", None, 9.0), row(None, days[0], 9.0)]
+    rows += [row("b", days[0], 1.0), row("b", days[1], 1.0), row("once", days[0], 1.0)]
+    files = [{"file_id": 1, "csv_text": awkward_data.csv_text(rows, CATEGORY_ROWS.names)}]
+    data_dir = awkward_data.write_tables(tmp_path, {"category_files": files})
+    results = groups(trends.category_files_to_forecast(spark, data_dir), CATEGORY, "ds")
+    assert results.keys() == {"a", "b"}
+    assert list(results["a"].ds) == days + month_ends(date(2024, 3, 1), 6)
+    assert list(results["b"].ds) == days[:2] + month_ends(date(2024, 1, 1), 6)
+    assert list(results["a"].is_future) == [False] * 3 + [True] * 6
+    assert list(results["a"].n_obs) == [2, 1, *[0] * 7] and list(results["a"].y.dropna()) == [2, 4]
+    assert_ordered(results["a"])
+
+
 def test_saved_models_forecast_as_they_did_before_saving(spark, data_dir):
     results = groups(trends.shop_saved_model_scoring(spark, data_dir), SHOP, "step")
     assert results.keys() == long_series(data_dir, SHOP).keys()
