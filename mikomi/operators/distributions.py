@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mikomi.operators import quantiles
 from mikomi.operators.quantiles import QUARTILES
 from mikomi.operators.reshaping import stacked, with_blank_row
+from mikomi.session import materialize
 
 # The features that the exploration shows as box plots.
 BOX_FEATURES = ("avg_monthly_population", "rating_score", "num_seats")
@@ -40,6 +41,26 @@ def box_statistics(
     return quantiles.box_figures(values, quantiles.exact_quantiles(values, keys), keys)
 
 
+def summary_and_boxes(
+    rows: DataFrame, columns: Sequence[str], group: str, features: Sequence[str] = BOX_FEATURES
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`exact_summary` and :func:`box_statistics`, from the scans that one of them takes."""
+    keys = [group, "feature"]
+    # Boxes leave out the null group, so that can stand for all rows.
+    cells = [f"(string(NULL), '{name}', double(`{name}`))" for name in columns] + [
+        f"(`{group}`, '{name}', nvl2(`{group}`, double(`{name}`), NULL))" for name in features
+    ]
+    entries = ", ".join(f"CAST({cell} AS struct<g: string, f: string, v: double>)" for cell in cells)
+    values = rows.selectExpr(f"inline(array({entries}))").toDF(*keys, "value").dropna(subset="value")
+    quartiles = quantiles.exact_quantiles(values, keys)
+    figures = materialize(quantiles.box_figures(values, quartiles, keys, *_shape()))
+
+    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    overall = names.join(figures.where(F.isnull(group)), F.expr("column_name = feature"), "left")
+    boxes = figures.where(F.isnotnull(group)).drop("mean", "std", "min_value", "max_value")
+    return overall.fillna({"n": 0}).select(*_SUMMARY_COLUMNS), boxes
+
+
 def box_outliers(
     rows: DataFrame, group: str, details: Sequence[str], features: Sequence[str] = BOX_FEATURES
 ) -> DataFrame:
@@ -67,12 +88,10 @@ def _moments(rows: DataFrame, columns: Sequence[str], rank_error: float | None =
     return (
         stacked(with_blank_row(rows.select(*columns)), [], columns, "column_name")
         .groupBy("column_name")
-        .agg(
-            F.count(value).alias("n"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("std"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            *sketched,
-        )
+        .agg(F.count(value).alias("n"), *_shape(), *sketched)
     )
+
+
+def _shape() -> list[Column]:
+    measures = {"mean": F.avg, "std": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    return [measure("value").alias(name) for name, measure in measures.items()]

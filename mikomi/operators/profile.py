@@ -5,35 +5,44 @@ Most of them roll up :func:`calendar_totals`, so a report that wants them all sc
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mikomi.functions.aggregates import total
+from mikomi.functions.aggregates import in_order, total
 from mikomi.functions.months import booked_month
 from mikomi.operators.ranking import number_rows, top_rows
 from mikomi.schema import AMOUNT, CATEGORY, SHOP, STATION
+from mikomi.session import materialize
 
 CALENDAR_MONTHS = range(1, 13)
+CALENDAR = (CATEGORY, "sales_year", "sales_month", "sales_date")
 # Topics by which :func:`calendar_totals` can be averaged, with their columns.
 CALENDAR_TOPICS = {"category": CATEGORY, "month": "sales_month", "year": "sales_year"}
 
 
 def amount_totals(rows: DataFrame, *groups: str) -> DataFrame:
-    """Per group: ``n_rows``, ``n_amounts`` and the amounts' ``total``, minimum and maximum."""
-    return rows.groupBy(*groups).agg(
-        F.count("*").alias("n_rows"),
-        F.count(AMOUNT).alias("n_amounts"),
-        total(AMOUNT).alias("total"),
-        F.min(AMOUNT).alias("min_amount"),
-        F.max(AMOUNT).alias("max_amount"),
-    )
+    """Per group: ``n_rows``, ``n_amounts`` and the amounts' ``total``, ``variance`` and range."""
+    return rows.groupBy(*groups).agg(*_amount_aggregates())
+
+
+def shared_totals(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """:func:`amount_totals` for each of several groupings, all from one scan."""
+    columns = list(dict.fromkeys(column for groups in groupings.values() for column in groups))
+    sets = rows.groupingSets(list(map(list, groupings.values())), *columns)
+    totals = materialize(sets.agg(F.grouping_id().alias("left_out"), *_amount_aggregates()))
+
+    def only(groups: Sequence[str]) -> DataFrame:
+        others = {column: 2**bit for bit, column in enumerate(columns[::-1]) if column not in groups}
+        return totals.where(F.col("left_out") == sum(others.values())).drop("left_out", *others)
+
+    return {name: only(groups) for name, groups in groupings.items()}
 
 
 def calendar_totals(rows: DataFrame) -> DataFrame:
     """:func:`amount_totals` per category and month, nulls included."""
-    return amount_totals(rows, CATEGORY, "sales_year", "sales_month", "sales_date")
+    return amount_totals(rows, *CALENDAR)
 
 
 def mean_amount() -> Column:
@@ -121,31 +130,31 @@ def seasonal_profiles(totals: DataFrame) -> DataFrame:
     )
 
 
-def profile_sheets(profiles: DataFrame, columns_per_sheet: int = 1000) -> DataFrame:
+def cross_table_lines(profiles: DataFrame) -> DataFrame:
     """:func:`seasonal_profiles` turned over, as CSV lines: a row per month, a column per category.
 
     Categories may be empty or differ only in case, so they cannot be Spark column names, and the
-    lines are built as text. ``line_no`` 0 is the header. More categories than fit a ``sheet``
-    continue on the next.
+    lines are built as text. ``line_no`` 0 is the header.
     """
     name = F.concat(F.lit('"'), F.replace(F.col(CATEGORY), F.lit('"'), F.lit('""')), F.lit('"'))
     means = (F.expr(f"coalesce(string(month_{month}), '')") for month in CALENDAR_MONTHS)
-    cells = number_rows(profiles, [CATEGORY], "place").select(
-        F.ceil(F.col("place") / columns_per_sheet).alias("sheet"),
-        "place",
-        F.posexplode(F.array(name, *means)).alias("line_no", "cell"),
-    )
+    cells = profiles.select(CATEGORY, F.posexplode(F.array(name, *means)).alias("line_no", "cell"))
     lead = F.when(F.col("line_no") == 0, "MONTH").otherwise(F.col("line_no").cast("string"))
-    in_place = F.sort_array(F.collect_list(F.struct("place", "cell")))["cell"]
-    return cells.groupBy("sheet", "line_no").agg(F.concat_ws(",", lead, in_place).alias("line"))
+    line = F.concat_ws(",", lead, in_order(CATEGORY, "cell")["cell"])
+    return cells.groupBy("line_no").agg(line.alias("line"))
 
 
-def seasonal_strength(rows: DataFrame) -> DataFrame:
+def seasonal_strength(totals: DataFrame) -> DataFrame:
     """Rank categories by the amount's coefficient of variation, averaged over calendar months."""
+    month, n = Window.partitionBy(CATEGORY, "sales_month"), F.col("n_amounts")
+    offset = F.try_divide("total", n) - F.try_divide(F.sum("total").over(month), F.sum(n).over(month))
+    is_constant = F.min("min_amount") == F.max("max_amount")
+    variance = F.try_divide(F.when(is_constant, 0.0).otherwise(F.sum("scatter")), F.sum(n) - 1)
     strengths = (
-        rows.dropna(subset=[CATEGORY, "sales_month"])
+        totals.dropna(subset=[CATEGORY, "sales_month"])
+        .withColumn("scatter", n * (F.col("variance") + offset**2))
         .groupBy(CATEGORY, "sales_month")
-        .agg(F.try_divide(F.stddev_samp(AMOUNT), F.avg(AMOUNT)).alias("variation"))
+        .agg(F.try_divide(F.sqrt(variance), mean_amount()).alias("variation"))
         .groupBy(CATEGORY)
         .agg(
             F.count("variation").cast("int").alias("n_months"), F.avg("variation").alias("strength")
@@ -210,3 +219,14 @@ def distinct_shops(rows: DataFrame, group: str) -> DataFrame:
             F.theta_sketch_estimate(F.theta_union_agg("shops")).alias("n_shops"),
         )
     )
+
+
+def _amount_aggregates() -> list[Column]:
+    return [
+        F.count("*").alias("n_rows"),
+        F.count(AMOUNT).alias("n_amounts"),
+        total(AMOUNT).alias("total"),
+        F.var_pop(AMOUNT).alias("variance"),
+        F.min(AMOUNT).alias("min_amount"),
+        F.max(AMOUNT).alias("max_amount"),
+    ]

@@ -74,8 +74,10 @@ def with_fences(values: DataFrame, quartiles: DataFrame, keys: Sequence[str]) ->
     return Lookup(fences, keys, "n").attach_to(values)
 
 
-def box_figures(values: DataFrame, quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers and the number of outliers per group.
+def box_figures(
+    values: DataFrame, quartiles: DataFrame, keys: Sequence[str], *further: Column
+) -> DataFrame:
+    """Quartiles, whiskers, the number of outliers and any ``further`` aggregates per group.
 
     A whisker ends at the outermost value within the fences, but never inside the box.
     """
@@ -88,6 +90,7 @@ def box_figures(values: DataFrame, quartiles: DataFrame, keys: Sequence[str]) ->
             F.least(F.min(inlier), "q1").alias("whisker_low"),
             F.greatest(F.max(inlier), "q3").alias("whisker_high"),
             F.count_if(~within).alias("n_outliers"),
+            *further,
         )
     )
 

@@ -7,8 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mikomi.operators.lookup import Lookup
 from mikomi.session import materialize
 
+SEED = 42
+MAX_ROWS_TO_SORT = 1_000_000
+
+# Leading bits of a row's digest that make its bucket, and its bucket within a very full one.
+_COARSE_BITS, _FINE_BITS = 14, 28
+
 
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str = "rank", within: str | None = None
@@ -50,28 +57,81 @@ def top_rows(
     return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def uniform_sample(frame: DataFrame, group: str, size: int, seed: int = 42) -> DataFrame:
-    """Draw ``size`` rows of each group without replacement, or all of a smaller group.
+def sample_bucket(columns: Sequence[str], seed: int = SEED) -> Column:
+    """The ``bucket`` by which :func:`uniform_sample` counts rows that have these ``columns``."""
+    return F.shiftright(_digest(columns, seed), 64 - _COARSE_BITS).alias("bucket")
+
+
+def uniform_sample(
+    frame: DataFrame,
+    group: str,
+    size: int,
+    seed: int = SEED,
+    counts: DataFrame | None = None,
+    max_rows_to_sort: int = MAX_ROWS_TO_SORT,
+) -> DataFrame:
+    """Draw ``size`` rows of each group without replacement, or all; ``n_candidates`` counts its rows.
 
-    Every row gets a random waiting time, derived from its values, and the earliest are taken; the
-    sample thus does not depend on row order. Copies of a row wait independently. As only ``size``
-    of them can be drawn, just their earliest times are generated: with k copies still waiting, the
-    next one follows after an exponential time of rate k.
+    Random positions are drawn in the order of the rows' digests, so the sample does not depend on
+    row order, and every copy of a row has its own chance. Counts per bucket of digests tell where
+    the positions fall, and only the rows of those buckets are shuffled. A caller that has ``counts``
+    already (``n_rows`` per group and :func:`sample_bucket`) saves one of the two scans.
     """
-    columns = frame.columns
-
-    def wait_for_next(times: Column, copy: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("_digest", copy), 11) + 1) / float(2**53)
-        wait = -F.log(uniform) / (F.col("_copies") - copy + 1)
-        return F.array_append(times, F.element_at(times, -1) + wait)
-
-    drawable = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
-    start = F.lit([0.0]).cast("array<double>")
-    arrivals = F.slice(F.aggregate(drawable, start, wait_for_next), 2, size)
-    timed = (
-        frame.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_digest", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)))
-        .select(*columns, F.explode(arrivals).alias("_arrival"))
+    details, digest = [c for c in frame.columns if c != group], _digest(frame.columns, seed)
+    rows = frame.select(
+        "*",
+        sample_bucket(frame.columns, seed),
+        F.shiftright(digest, 64 - _FINE_BITS).alias("fine_bucket"),
+        digest.alias("digest"),
+    )
+    n_rows = F.count("*").alias("n_rows")
+    if counts is None:
+        counts = materialize(rows.groupBy(group, "bucket").agg(n_rows))
+    sizes = counts.groupBy(group).agg(F.sum("n_rows").alias("n_candidates"))
+    draws = sizes.withColumn("position", F.explode(_distinct_positions(group, size, seed)))
+    draws, found = materialize(_locate(draws, counts, [group], ["bucket"])), [group, "bucket"]
+
+    is_crowded = not draws.where(F.col("n_rows") > max_rows_to_sort).isEmpty()
+    for finer in [["fine_bucket"]] * is_crowded + [["digest", *details]]:
+        wanted = Lookup(draws.select(*found, "n_rows").distinct(), found, "n_rows")
+        cells = wanted.attach_to(rows).groupBy(*found, *finer).agg(n_rows)
+        draws, found = materialize(_locate(draws, cells, found, finer)), found + finer
+    return draws.select(group, "n_candidates", *details)
+
+
+def _digest(columns: Sequence[str], seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
+def _distinct_positions(group: str, size: int, seed: int) -> Column:
+    """Up to ``size`` different numbers below ``n_candidates``, by Floyd's algorithm."""
+
+    def draw(drawn: Column, highest: Column) -> Column:
+        position = F.pmod(F.xxhash64(F.lit(seed), group, highest), highest + 1)
+        is_taken = F.array_contains(drawn, position)
+        return F.array_append(drawn, F.when(is_taken, highest).otherwise(position))
+
+    count = F.col("n_candidates")
+    limits = F.sequence(F.greatest(count - size, F.lit(0)), count - 1)
+    return F.aggregate(limits, F.array().cast("array<bigint>"), draw)
+
+
+def _locate(draws: DataFrame, cells: DataFrame, parent: list[str], order: list[str]) -> DataFrame:
+    """For each draw, the cell that holds its ``position`` in the parent, and its position in that."""
+    start = F.sum("n_rows").over(Window.partitionBy(*parent).orderBy(*order)) - F.col("n_rows")
+    marks = cells.withColumn("position", start).select(
+        *parent, "position", F.struct("position", *order, "n_rows").alias("cell")
+    )
+    along = Window.partitionBy(*parent).orderBy("position", F.isnull("cell"))
+    return (
+        draws.select(*parent, "n_candidates", "position")
+        .unionByName(marks, allowMissingColumns=True)
+        .withColumn("cell", F.last("cell", ignorenulls=True).over(along))
+        .where(F.isnotnull("n_candidates"))
+        .select(
+            *parent,
+            "n_candidates",
+            (F.col("position") - F.col("cell.position")).alias("position"),
+            *(F.col("cell")[name].alias(name) for name in (*order, "n_rows")),
+        )
     )
-    return top_rows(timed, [group], ["_arrival"], size).select(*columns)

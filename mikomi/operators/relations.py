@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mikomi.functions.aggregates import correlation
-from mikomi.operators.ranking import uniform_sample
+from mikomi.operators.ranking import sample_bucket, uniform_sample
 from mikomi.operators.reshaping import with_blank_row
 from mikomi.schema import AMOUNT, CATEGORY, CATEGORY_FEATURES
 
@@ -24,6 +25,15 @@ CELL_HEIGHT = 100_000
 # Features whose chart shows all rows as one series rather than one series per category.
 UNSPLIT_FEATURES = ("rating_cnt",)
 
+# The columns of :func:`with_scatter_cells` by which rows are counted, per chart and for the sample.
+GRIDS = {
+    feature: (*([] if feature in UNSPLIT_FEATURES else [CATEGORY]), f"{feature}_cell", "y_cell")
+    for feature in CELL_WIDTHS
+}
+SAMPLE_BUCKETS = (CATEGORY, "bucket")
+
+_SAMPLED = (CATEGORY, "sales_date", *CATEGORY_FEATURES, AMOUNT)
+
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_pairs`` and ``correlation`` for each ordered pair of ``columns``, from one scan."""
@@ -79,28 +89,36 @@ def flag_effects(rows: DataFrame, key: str, flags: Mapping[str, Column]) -> Data
     )
 
 
-def scatter_density(rows: DataFrame) -> DataFrame:
-    """The number of feature-against-amount points in each grid cell, per feature and series."""
-    points = (
-        F.struct(
+def with_scatter_cells(rows: DataFrame) -> DataFrame:
+    """Add each row's grid cells and, if it may be sampled, its ``bucket``."""
+    cells = {f"{name}_cell": F.floor(F.col(name) / width) for name, width in CELL_WIDTHS.items()}
+    bucket = F.when(F.isnotnull(AMOUNT), sample_bucket(_SAMPLED))
+    return rows.withColumns(cells | {"y_cell": F.floor(F.col(AMOUNT) / CELL_HEIGHT), "bucket": bucket})
+
+
+def scatter_density(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """The feature-against-amount points per grid cell and series, from ``n_rows`` by ``GRIDS``."""
+
+    def chart(feature: str) -> DataFrame:
+        return counts[feature].select(
             F.lit(feature).alias("feature"),
             (F.lit("all") if feature in UNSPLIT_FEATURES else F.col(CATEGORY)).alias("series"),
-            F.floor(F.col(feature) / width).alias("x_cell"),
+            F.col(f"{feature}_cell").alias("x_cell"),
+            "y_cell",
+            F.col("n_rows").alias("n_points"),
         )
-        for feature, width in CELL_WIDTHS.items()
-    )
-    y_cell = F.floor(F.col(AMOUNT) / CELL_HEIGHT).alias("y_cell")
-    cells = rows.select(F.inline(F.array(*points)), y_cell).dropna()
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n_points"))
-
-
-def scatter_sample(rows: DataFrame, size: int = 500) -> DataFrame:
-    """A repeatable sample of each category's rows with an amount, and their ``n_candidates``."""
-    details = ["sales_date", *CATEGORY_FEATURES, AMOUNT]
-    candidates = rows.dropna(subset=[CATEGORY, AMOUNT]).select(CATEGORY, *details)
-    counts = candidates.groupBy(CATEGORY).agg(F.count("*").alias("n_candidates"))
-    sample = uniform_sample(candidates, CATEGORY, size)
-    return sample.join(counts, CATEGORY).select(CATEGORY, "n_candidates", *details)
+
+    return reduce(DataFrame.unionByName, map(chart, GRIDS)).dropna()
+
+
+def scatter_sample(rows: DataFrame, size: int = 500, counts: DataFrame | None = None) -> DataFrame:
+    """A repeatable sample of each category's rows with an amount, and their ``n_candidates``.
+
+    ``counts`` may give ``n_rows`` by ``SAMPLE_BUCKETS``, if they are known already.
+    """
+    candidates = rows.dropna(subset=[CATEGORY, AMOUNT]).select(*_SAMPLED)
+    known = None if counts is None else counts.dropna(subset=list(SAMPLE_BUCKETS))
+    return uniform_sample(candidates, CATEGORY, size, counts=known)
 
 
 def _correlations(

@@ -20,25 +20,43 @@ from mikomi.schema import (
 from mikomi.session import materialize, run_together
 from mikomi.sources.output import Output
 
+_GROUPINGS = {
+    "calendar": profile.CALENDAR,
+    "station": (STATION,),
+    "sample": relations.SAMPLE_BUCKETS,
+    **relations.GRIDS,
+}
+
 
 def explore(rows: DataFrame, output: Output) -> DataFrame:
     """Publish the chart tables of ``rows`` and return ``exploration``, the ranked figures.
 
     Those are the mean amounts by category, month, year and station, and each feature's correlation
     with the amount. ``exploration`` is written last, so it vouches for all the other tables.
+
+    The rows are scanned six times: for all counts and totals, for the sampled rows, for the
+    correlations, twice for all quartiles, and once more for whiskers and moments.
     """
     rows = rows.select(CATEGORY_ROWS.names)
+
+    def count_and_sample() -> dict[str, DataFrame]:
+        counts = profile.shared_totals(relations.with_scatter_cells(rows), _GROUPINGS)
+        output.write("scatter_sample", relations.scatter_sample(rows, counts=counts["sample"]))
+        return counts
+
     correlations = relations.correlation_matrix(rows, [AMOUNT, *CATEGORY_FEATURES])
-    totals, matrix = run_together(
+    counted, matrix, (summary, boxes) = run_together(
         output.spark,
         [
-            lambda: materialize(profile.calendar_totals(rows)),
+            count_and_sample,
             lambda: output.write("correlation_matrix", correlations),
+            lambda: distributions.summary_and_boxes(rows, numeric_columns(CATEGORY_ROWS), CATEGORY),
         ],
     )
+    totals = counted["calendar"]
     figures = [
         profile.topic_means(totals, profile.CALENDAR_TOPICS),
-        profile.topic_means(profile.amount_totals(rows, STATION), {"station": STATION}),
+        profile.topic_means(counted["station"], {"station": STATION}),
         relations.amount_correlations(matrix),
     ]
     ranked = materialize(profile.rank_figures(reduce(DataFrame.unionByName, figures)))
@@ -46,13 +64,11 @@ def explore(rows: DataFrame, output: Output) -> DataFrame:
     def topic(name: str) -> DataFrame:
         return ranked.where(F.col("topic") == name).drop("topic")
 
-    numeric = numeric_columns(CATEGORY_ROWS)
     tables: dict[str, Callable[[], DataFrame]] = {
-        "box_statistics": lambda: distributions.box_statistics(rows, CATEGORY),
-        "numeric_summary": lambda: distributions.exact_summary(rows, numeric),
-        "seasonal_strength": lambda: profile.seasonal_strength(rows),
-        "scatter_sample": lambda: relations.scatter_sample(rows),
-        "scatter_density": lambda: relations.scatter_density(rows),
+        "box_statistics": lambda: boxes,
+        "numeric_summary": lambda: summary,
+        "seasonal_strength": lambda: profile.seasonal_strength(totals),
+        "scatter_density": lambda: relations.scatter_density(counted),
         "overview": lambda: profile.overview(totals, len(rows.columns)),
         "category_counts": lambda: profile.category_counts(totals).dropna(subset=[CATEGORY]),
         "trend_lines": lambda: profile.trend_lines(totals),
@@ -71,7 +87,6 @@ def explore(rows: DataFrame, output: Output) -> DataFrame:
 
 def publish_cross_table(profiles: DataFrame, output: Output) -> None:
     """Write ``month_by_category`` as CSV: a row per calendar month and a column per category."""
-    sheets = profile.profile_sheets(profiles)
-    lines = sheets.repartition("sheet").sortWithinPartitions("sheet", "line_no")
+    lines = profile.cross_table_lines(profiles).repartition(1).sortWithinPartitions("line_no")
     with output.new_version("month_by_category") as path:
-        lines.select("sheet", "line").write.partitionBy("sheet").text(path)
+        lines.select("line").write.text(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,32 +9,24 @@ from mikomi.functions.numbers import zero_below
 from mikomi.operators import features, training
 from mikomi.operators.series import monthly_series
 from mikomi.operators.training import LagDesign
-from mikomi.session import materialize, on_all_cores, run_together
+from mikomi.session import materialize, run_together
 from mikomi.sources.output import Output
 
-MAX_DENSE_INDICATORS = 5000
 # Standardised values smaller than this are published as 0.
 _STANDARDIZED_NOISE = 1e-6
 
-log = logging.getLogger(__name__)
-
 
-def publish_prepared(
-    rows: DataFrame, output: Output, max_dense_indicators: int = MAX_DENSE_INDICATORS
-) -> DataFrame:
+def publish_prepared(rows: DataFrame, output: Output, sparse: bool = False) -> DataFrame:
     """Prepare shop rows, write them as ``prepared`` and return them with sparse indicators.
 
-    The written table has one 0/1 column per indicator. If there are more than
-    ``max_dense_indicators``, it keeps the sparse form, which holds the same information.
+    The written table has one 0/1 column per indicator, however many there are. With ``sparse`` it
+    keeps the returned form instead, which holds the same information in two columns.
     """
-    prepared = features.prepare_features(rows)
-    indicators = features.used_indicators(prepared).take(max_dense_indicators + 1)
-    if len(indicators) <= max_dense_indicators:
-        dense = features.expand_indicators(on_all_cores(prepared), sorted(indicators))
-        output.write("prepared", dense)
-    else:
-        log.warning("More than %d indicators: writing them in sparse form.", max_dense_indicators)
-        output.write("prepared", prepared)
+    prepared = written = features.prepare_features(rows)
+    if not sparse:
+        indicators = sorted(features.used_indicators(prepared).collect())
+        written = features.expand_indicators(prepared, indicators)
+    output.write("prepared", written)
     return prepared
 
 

@@ -55,7 +55,8 @@ def month_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories ranked by how much their amounts vary within calendar months."""
-    return profile.seasonal_strength(tables.category_months(spark, data_dir))
+    rows = tables.category_months(spark, data_dir)
+    return profile.seasonal_strength(profile.amount_totals(rows, CATEGORY, "sales_month"))
 
 
 def top_stations_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,8 @@ def listing_flag_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feature-against-amount points counted on a grid, for scatter charts of any size."""
-    return relations.scatter_density(tables.category_months(spark, data_dir))
+    points = relations.with_scatter_cells(tables.category_months(spark, data_dir))
+    return relations.scatter_density(profile.shared_totals(points, relations.GRIDS))
 
 
 def feature_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

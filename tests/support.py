@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -78,6 +79,28 @@ def configured(spark, settings):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def rows_scanned(spark, folder):
+    """Gives a list that, after the block, has the rows of each of its scans of Parquet in ``folder``."""
+    history, scans = spark._jsparkSession.sharedState().statusStore(), []
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_java(history.executionsList())}
+
+    earlier = executions()
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield scans
+    for execution in executions() - earlier:
+        metrics = history.executionMetrics(execution).mkString(";")
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", metrics))
+        for node in as_java(history.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and folder in node.desc():
+                (rows,) = (m for m in as_java(node.metrics()) if m.name() == "number of output rows")
+                scans.append(int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from mikomi.plans.preparation import publish_prepared
 from mikomi.queries import baselines, exploration
 from mikomi.schema import AMOUNT, CATEGORY, CITY, CUISINE, SHOP, SHOP_FEATURES
 from mikomi.sources import tables
+from tests.awkward_data import category_row, shop_row, write_tables
 from tests.brute_force import series, table
 from tests.support import (
     assert_same_rows,
@@ -30,6 +32,7 @@ from tests.support import (
     pandas,
     plan_of,
     records,
+    rows_scanned,
 )
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -51,6 +54,15 @@ def test_lookup_joins_alike_under_any_broadcast_budget(spark, budget):
         joined = Lookup(facts.groupBy("key").count(), ["key"], "count").attach_to(facts)
         assert ("SortMergeJoin" in plan_of(joined)) == (budget < 10**9)
         assert_same_rows(joined, [row | {"count": sizes[row["key"]]} for row in records(facts)])
+        some = facts.groupBy("key").count().where("count <> 6")
+        for rows in ("count", None):
+            outer = Lookup(some, ["key"], rows).attach_to(facts, "left").fillna({"count": 6})
+            assert_same_rows(outer, joined)
+
+
+def test_lookup_measures_what_arrays_hold(spark):
+    nested = spark.range(10).selectExpr("id", "array_repeat(struct(repeat('x', 100)), 50) AS items")
+    assert 50_000 < Lookup(nested, ["id"]).total_bytes < 70_000
 
 
 @pytest.mark.parametrize("within", [None, "group"])
@@ -90,6 +102,7 @@ def test_samples_are_even_and_ignore_row_order(spark):
     assert len(sample) == 500 and sample.x[sample.x > 10000].is_unique
     assert (sample.x == 10000).mean() == pytest.approx(0.5, abs=0.07)
     assert sample.equals(pandas(uniform_sample(rows.orderBy(F.desc("x")), "group", 500), "x"))
+    assert sample.equals(pandas(uniform_sample(rows, "group", 500, max_rows_to_sort=1), "x"))
 
 
 def test_scatter_sample_represents_each_category(spark, data_dir):
@@ -189,8 +202,15 @@ def test_prepared_table_has_a_column_per_indicator(spark, awkward_dir, output):
     assert {name.removeprefix("2_"): count for name, count in ones.items()} == dict(expected)
 
 
-def test_too_many_indicators_are_written_sparse(spark, awkward_dir, output):
-    prepared = publish_prepared(tables.shop_months(spark, awkward_dir), output, 3)
+def test_thousands_of_indicators_are_still_written_as_columns(spark, output, tmp_path):
+    rows = [shop_row("a", 0, float(number), city=f"{number:04d}") for number in range(5_002)]
+    publish_prepared(tables.shop_months(spark, write_tables(tmp_path, {"shop_months": rows})), output)
+    dense = pq.read_table(output.current("prepared")).to_pandas().sort_values(AMOUNT)
+    assert np.array_equal(dense.filter(like="CITY_"), np.eye(5_002, dtype=np.int8)[:, 1:])
+
+
+def test_the_sparse_form_is_written_on_request(spark, awkward_dir, output):
+    prepared = publish_prepared(tables.shop_months(spark, awkward_dir), output, sparse=True)
     assert_same_rows(output.read("prepared"), prepared)
 
 
@@ -227,7 +247,22 @@ def test_cross_table_holds_the_profiles_turned_over(spark, awkward_dir, output):
         for i, name in enumerate(header[1:], start=1)
     ]
     assert_same_rows(written, profiles, tolerance=0)
-    assert profile.profile_sheets(profiles, columns_per_sheet=3).count() == 13 * 3
+
+
+def test_any_number_of_categories_share_one_cross_table(spark, output, tmp_path):
+    rows = [category_row(f"{number:04d}", 2, float(number)) for number in range(1_001)]
+    data_dir = write_tables(tmp_path, {"category_months": rows})
+    publish_cross_table(exploration.month_category_pivot(spark, data_dir), output)
+    ((header, *lines),) = csv_files(output, "month_by_category")
+    assert header == ["MONTH", *(row[CATEGORY] for row in rows)] and len(lines) == 12
+    assert list(map(float, lines[2])) == [3, *range(1_001)]
+
+
+def test_exploration_scans_its_rows_at_most_six_times(spark, tiny_dir, output):
+    rows = tables.category_months(spark, tiny_dir)
+    with rows_scanned(spark, "category_months") as scans:
+        explore(rows, output)
+    assert 0 < sum(scans) <= 6 * rows.count()
 
 
 def test_exploration_publishes_every_chart_table(spark, tiny_dir, output):
