@@ -35,6 +35,9 @@ GRID_VALUES = {
 }
 GRID = tuple(Setting(*values) for values in product(*map(GRID_VALUES.get, Setting._fields)))
 
+# Tuning so many series takes a core a few minutes.
+_SERIES_PER_TASK = 2_000
+
 # What has to be stored of a fitted forest to forecast with it later.
 MODEL_COLUMNS = ("features", "n_lags", "center", "scale", "trees", "origin_ds", "origin")
 
@@ -77,7 +80,7 @@ def training_sets(
 
 
 def score_grid(
-    sets: DataFrame, key: str, grid: Sequence[Setting] = GRID, seed: int = SEED
+    sets: DataFrame, key: str, grid: Sequence[Setting] = GRID, seed: int = SEED, min_tasks: int = 1
 ) -> DataFrame:
     """Cross-validate every setting for every series; ``setting_id`` counts along ``grid`` from 1.
 
@@ -85,7 +88,7 @@ def score_grid(
     """
     folds = sets.withColumn("held_out", F.explode(F.array_distinct("fold")))
     errors = map_series(
-        spread(folds, key, "held_out"),
+        spread(folds, key, "held_out", min_tasks=min_tasks),
         partial(_fold_errors, grid=grid, seed=seed),
         arguments=["x", "y", "fold", "held_out"],
         returns="size int, mse array<double>",
@@ -114,7 +117,7 @@ def with_best_setting(
 ) -> DataFrame:
     """Give each training set the ``setting`` that cross-validates best on it."""
     sets = materialize(sets)
-    best = score_grid(sets, key, grid, seed).where("is_best")
+    best = score_grid(sets, key, grid, seed, sets.count() // _SERIES_PER_TASK).where("is_best")
     return join_series(sets, best.select(key, F.struct(*Setting._fields).alias("setting")), key)
 
 

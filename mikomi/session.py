@@ -111,19 +111,13 @@ def task_count(spark: SparkSession) -> int:
     return cores if _is_local(spark) else max(cores, configured)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
     """Deal ``frame`` to all cores, ahead of a step that costs much more than its bytes suggest.
 
     Adaptive execution merges partitions by size unless their count is stated. The keys are hashed
     anew because Spark drops a repartitioning by keys that the rows are already partitioned by.
     """
-    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(*keys))
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """``scan`` as it is or, if it has too few splits to keep the cores busy, dealt out to them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return frame.repartition(max(min_tasks, task_count(frame.sparkSession)), F.xxhash64(*keys))
 
 
 def run_together(

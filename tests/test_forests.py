@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from mikomi.models import forest
+from mikomi.models.pooled_forest import PooledSetting
 from mikomi.models.trees import Setting, grow_forest
 from mikomi.operators.training import STANDARD_DESIGN
 from mikomi.plans import forest_jobs
@@ -285,6 +286,28 @@ def test_pooled_forest_forecasts_from_its_saved_model(spark, data_dir, output):
     assert results[name]["test_predictions"] == pytest.approx(predict(test[INPUTS]))
     assert results[name]["forecasts"] == pytest.approx(recurse(predict, test.iloc[-1]))
 
+    written = output.read_csv("pooled_forecast", f"{SHOP} string, ds date, yhat bigint, step int")
+    published = {name: list(steps.yhat) for name, steps in groups(written, SHOP, "step").items()}
+    assert published == {name: list(np.rint(row["forecasts"])) for name, row in results.items()}
+    shares = output.read_csv("pooled_feature_importance", "feature string, share double").collect()
+    assert dict(shares) == dict(zip(INPUTS, model.featureImportances.toArray()))
+
+
+def test_the_pooled_forest_is_the_same_on_any_cluster(spark, sample_dir, output, monkeypatch):
+    def forecasts(cores, partitions):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = tables.shop_months(spark, sample_dir).repartition(partitions, SHOP)
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with configured(spark, settings):
+            small = PooledSetting(max_depth=5, n_trees=5)
+            found = forest_jobs.forecast_with_pooled_forest(rows, output, STANDARD_DESIGN, 2, small)
+            return records(found)
+
+    assert_same_rows(forecasts(2, 19), forecasts(64, 1))
+
 
 def test_pooled_grid_search_beats_predicting_the_level(spark, sample_dir):
     searched = forests.pooled_forest_grid_search(spark, sample_dir)
