@@ -16,11 +16,10 @@ from mikomi.plans import exploration, forecast_run, full_run, loading, refresh
 from mikomi.queries.catalog import all_queries
 from mikomi.schema import CATEGORY_ROWS, SHOP, SHOP_REPORTS, SHOP_ROWS
 from mikomi.session import build_session
-from mikomi.sources.deliveries import watch_deliveries
 from mikomi.sources.output import Output
 from mikomi.sources.tables import read_table
 from mikomi.streaming import ingest, reports, rows
-from mikomi.streaming.runner import watch_table
+from mikomi.streaming.runner import FILES_PER_BATCH, watch_table
 
 # Streaming jobs on Parquet files, with the schema that they read.
 _STREAMS = {
@@ -71,7 +70,7 @@ def _forecast(arguments: argparse.Namespace) -> None:
 
 
 def _predict(arguments: argparse.Namespace) -> None:
-    """Forecast another horizon from the models of an earlier run, without fitting again."""
+    """Forecast another horizon from whichever models earlier runs left, without fitting again."""
     outlook = forecast_run.forecast_from_models(_output(arguments), arguments.horizon)
     print(f"Published {outlook.count()} forecasts.")
 
@@ -103,7 +102,7 @@ def _watch(arguments: argparse.Namespace) -> None:
         stream = watch_table(spark, folder, SHOP_REPORTS, batch)
         _STREAMS_WITH_HISTORY[job](stream, _history(spark, arguments), output, every)
     else:
-        ingest.ingest_shop_files(watch_deliveries(spark, folder, batch), output, every)
+        ingest.ingest_shop_files(folder, output, every, batch)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -133,7 +132,13 @@ def _history(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _run_options(arguments: argparse.Namespace) -> forecast_run.RunOptions:
     return forecast_run.RunOptions(
-        arguments.horizon, arguments.lags, arguments.trial, arguments.analyze_features
+        horizon=arguments.horizon,
+        n_lags=arguments.lags,
+        trial=arguments.trial,
+        analyze_features=arguments.analyze_features,
+        modes=arguments.modes,
+        features=arguments.features,
+        trend_first=arguments.trend_first,
     )
 
 
@@ -157,6 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument(
         "--analyze-features", action="store_true", help="also rank features by correlation"
     )
+    modes = list(forecast_run.MODES)
+    models.add_argument("--modes", nargs="+", choices=modes, default=modes, help="what to run")
+    models.add_argument(
+        "--features", nargs="*", metavar="NAME", help="the forests' inputs and the shops' regressors"
+    )
+    models.add_argument(
+        "--trend-first", action="store_true", help="fit shops' trends before their regressors"
+    )
 
     parser = argparse.ArgumentParser(prog="mikomi", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -178,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, publishing, models)
     run.add_argument("--shops", required=True, help=_DELIVERIES)
     run.add_argument("--categories", required=True, help=_DELIVERIES)
-    run.add_argument("--stop-after", choices=list(full_run.EXPECTED_OUTPUTS))
+    run.add_argument("--stop-after", choices=full_run.STAGES)
 
     update = add(_refresh, publishing, history)
     update.add_argument("--reports", required=True, help="Parquet table of shop reports")
@@ -187,11 +200,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("job", choices=["shop-files", *_STREAMS, *_STREAMS_WITH_HISTORY])
     watch.add_argument("--input", required=True, help="folder in which the files arrive")
     watch.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
-    watch.add_argument("--files-per-batch", type=_positive)
+    watch.add_argument("--files-per-batch", type=_positive, default=FILES_PER_BATCH)
 
     query = add(_query)
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder with the stored tables")
+    query.add_argument("--data", required=True, help="folder of stored tables, or a load's output")
     query.add_argument("--output", help="folder in which to publish the result")
 
     add(_list)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mikomi.operators.series import N_LAGS, by_month, lag_names, with_lags
-from mikomi.schema import SHOP_FEATURES, numeric_columns
+from mikomi.schema import AMOUNT, SHOP_FEATURES, numeric_columns
 
 # A deviation of at most this share of the mean is floating-point noise on a constant.
 _CONSTANT_DEVIATION = 1e-9
@@ -36,9 +36,13 @@ class LagDesign:
             raise ValueError("the shortest series must fill every fold and leave a test month")
 
     def restricted_to(self, rows: DataFrame) -> LagDesign:
-        """This design with only those features that ``rows`` has as numeric columns."""
-        numeric = numeric_columns(rows.schema)
-        return replace(self, features=tuple(name for name in self.features if name in numeric))
+        """This design with only those features that ``rows`` has as numeric columns.
+
+        The amount is none, as a month's mean amount would give its total away.
+        """
+        numeric = set(numeric_columns(rows.schema)) - {AMOUNT}
+        usable = dict.fromkeys(name for name in self.features if name in numeric)
+        return replace(self, features=tuple(usable))
 
     @property
     def lags(self) -> list[str]:

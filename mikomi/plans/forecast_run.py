@@ -19,11 +19,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mikomi.errors import MikomiError, MissingInput
 from mikomi.functions.accuracy import MEASURES
 from mikomi.functions.numbers import rounded
 from mikomi.models import forest, trend_season
 from mikomi.models.trees import Setting
-from mikomi.operators.features import prepare_features
+from mikomi.operators.features import prepare_regressors
 from mikomi.operators.relations import correlation_importance
 from mikomi.operators.series import HORIZON, N_LAGS
 from mikomi.operators.training import LagDesign
@@ -32,6 +33,7 @@ from mikomi.plans.layout import BY_CUISINE, BY_SHOP, CORRELATION_HEADERS
 from mikomi.plans.loading import load_shops
 from mikomi.schema import CUISINE, SHOP, SHOP_FEATURES
 from mikomi.session import materialize, run_together
+from mikomi.sources.deliveries import delivery_order
 from mikomi.sources.output import Output
 
 MODES = {"rf_cat": BY_CUISINE, "rf_shop": BY_SHOP, "cat": BY_CUISINE, "shop": BY_SHOP}
@@ -46,6 +48,10 @@ class RunOptions:
 
     ``trial`` limits the ``TRIAL_MODES`` to the first series in the files, for a quick look at a new
     delivery. ``analyze_features`` also ranks each cuisine's features by correlation.
+
+    ``features`` replaces the standard inputs of the forests, which ignore names that are not
+    numeric columns, and the regressors of mode 'shop' (see ``prepare_regressors``). For
+    ``trend_first``, see :class:`~mikomi.models.trend_fit.TrendSettings`.
     """
 
     horizon: int = HORIZON
@@ -53,6 +59,13 @@ class RunOptions:
     trial: bool = False
     analyze_features: bool = False
     grid: Sequence[Setting] = forest.GRID
+    modes: Sequence[str] = tuple(MODES)
+    features: Sequence[str] | None = None
+    trend_first: bool = False
+
+    def __post_init__(self):
+        if not self.modes or not set(self.modes) <= set(MODES):
+            raise MikomiError(f"Choose one or more of the modes {', '.join(MODES)}.")
 
 
 def forecast_deliveries(source: str, output: Output, options: RunOptions) -> DataFrame:
@@ -61,37 +74,40 @@ def forecast_deliveries(source: str, output: Output, options: RunOptions) -> Dat
 
 
 def forecast_rows(rows: DataFrame, output: Output, options: RunOptions) -> DataFrame:
-    """Run all four modes side by side on loaded shop rows; each publishes under its own prefix.
+    """Run the chosen modes side by side on loaded shop rows; each publishes under its own prefix.
 
-    Returns ``results``, one row per mode and modelled series. A trial returns ``trial_results``
-    instead, one row per mode and chosen series, whether it could be modelled or not.
+    Returns ``results``, one row per mode and modelled series. What earlier runs published for other
+    modes stays, there as elsewhere. A trial returns ``trial_results`` instead, one row per mode and
+    chosen series, whether it could be modelled or not.
     """
-    chosen: dict[str, list[str]] = {}
-    if options.trial:
-        first = {key: first_keys(rows, key, TRIAL_SERIES) for key in (CUISINE, SHOP)}
-        chosen = {mode: first[MODES[mode].key] for mode in TRIAL_MODES}
-    inputs = {
-        mode: rows.where(F.col(grain.key).isin(chosen[mode])) if mode in chosen else rows
-        for mode, grain in MODES.items()
-    }
-    runs = (partial(_run_mode, mode, inputs[mode], output, options) for mode in MODES)
-    combined = reduce(DataFrame.unionByName, run_together(output.spark, runs))
+    modes = [mode for mode in MODES if mode in options.modes]
+    limited = {mode: MODES[mode].key for mode in modes if options.trial and mode in TRIAL_MODES}
+    first = {key: first_keys(rows, key, TRIAL_SERIES) for key in set(limited.values())}
+    chosen = {mode: first[key] for mode, key in limited.items()}
+
+    def rows_for(mode: str) -> DataFrame:
+        return rows.where(F.col(limited[mode]).isin(chosen[mode])) if mode in limited else rows
+
+    runs = (partial(_run_mode, mode, rows_for(mode), output, options) for mode in modes)
+    parts = run_together(output.spark, runs)
     if options.analyze_features:
-        publish_correlation_importance(inputs["cat"], output)
-    results = output.write("results", combined)
+        publish_correlation_importance(rows_for("cat"), output)
+    if output.has("results"):
+        parts.append(output.read("results").where(~F.col("mode").isin(modes)))
+    results = output.write("results", reduce(DataFrame.unionByName, parts))
     if not options.trial:
         return results
-    return output.write("trial_results", _trial_results(rows, chosen, results))
+    return output.write("trial_results", _trial_results(rows, modes, chosen, results))
 
 
 def forecast_from_models(output: Output, horizon: int) -> DataFrame:
     """Forecast any horizon from the models that a run left in ``output``, without their history.
 
-    Writes and returns ``outlook``: one row per mode, series and step. Forests give no bounds.
+    Writes and returns ``outlook``: one row per stored mode, series and step. Forests give no bounds.
     """
     parts = []
-    for mode, grain in MODES.items():
-        models, key = output.read(f"{mode}_models"), grain.key
+    for mode in stored_modes(output):
+        models, key = output.read(f"{mode}_models"), MODES[mode].key
         if "trees" in models.columns:
             dated = forest.dated_forecasts(forest.forecast_stored(models, key, horizon), key)
             dated = dated.withColumn("yhat", rounded("yhat"))
@@ -103,9 +119,30 @@ def forecast_from_models(output: Output, horizon: int) -> DataFrame:
     return output.write("outlook", reduce(combine, parts))
 
 
+def stored_modes(output: Output) -> list[str]:
+    """The modes whose models lie in ``output``; there must be one at least."""
+    if modes := [mode for mode in MODES if output.has(f"{mode}_models")]:
+        return modes
+    raise MissingInput(f"{output.root}/<mode>_models", "Run `mikomi forecast` first.")
+
+
+def model_inputs(output: Output) -> DataFrame:
+    """Per stored ``mode`` and ``series_key``, the names of the ``features`` that its model takes."""
+
+    def inputs(mode: str) -> DataFrame:
+        names = {"cat": F.array().cast("array<string>"), "shop": F.col("regressors.regressor")}
+        return output.read(f"{mode}_models").select(
+            F.lit(mode).alias("mode"),
+            F.col(MODES[mode].key).alias("series_key"),
+            names.get(mode, F.col("features")).alias("features"),
+        )
+
+    return reduce(DataFrame.unionByName, map(inputs, stored_modes(output)))
+
+
 def first_keys(rows: DataFrame, key: str, count: int) -> list[str]:
     """The first ``count`` distinct keys of loaded rows, by file and then by place in the file."""
-    place = F.min(F.struct("file_id", "record_no")).alias("place")
+    place = F.min(delivery_order()).alias("place")
     appearances = rows.where(F.col(key).isNotNull()).groupBy(key).agg(place)
     return [row[key] for row in appearances.orderBy("place").take(count)]
 
@@ -122,10 +159,13 @@ def _run_mode(mode: str, rows: DataFrame, output: Output, options: RunOptions) -
         results = trend_jobs.forecast_totals(rows, BY_CUISINE, output, options.horizon)
         evaluation, n_scored, predictions = "in_sample", "n_months", "fitted"
     elif mode == "shop":
-        results = trend_jobs.forecast_shops(prepare_features(rows), output, options.horizon)
+        prepared = prepare_regressors(rows, options.features)
+        settings = trend_season.SMOOTH._replace(trend_first=options.trend_first)
+        results = trend_jobs.forecast_shops(prepared, output, options.horizon, settings)
         evaluation, n_scored, predictions = "in_sample", "n_obs", "fitted"
     else:
-        design = LagDesign(n_lags=options.n_lags)
+        features = SHOP_FEATURES if options.features is None else tuple(options.features)
+        design = LagDesign(features, options.n_lags)
         results = forest_jobs.forecast_with_forests(
             rows, MODES[mode], output, design, options.horizon, options.grid
         )
@@ -142,7 +182,9 @@ def _run_mode(mode: str, rows: DataFrame, output: Output, options: RunOptions) -
     )
 
 
-def _trial_results(rows: DataFrame, chosen: dict[str, list[str]], results: DataFrame) -> DataFrame:
+def _trial_results(
+    rows: DataFrame, modes: Sequence[str], chosen: dict[str, list[str]], results: DataFrame
+) -> DataFrame:
     def wanted(mode: str) -> DataFrame:
         key = F.col(MODES[mode].key).alias("series_key")
         if mode in chosen:
@@ -155,7 +197,7 @@ def _trial_results(rows: DataFrame, chosen: dict[str, list[str]], results: DataF
 
     status = F.when(F.col("forecasts").isNotNull(), "ok").otherwise("too_short")
     return (
-        reduce(DataFrame.unionByName, map(wanted, MODES))
+        reduce(DataFrame.unionByName, map(wanted, modes))
         .join(results, ["mode", "series_key"], "left")
         .select("mode", "series_key", "appearance", status.alias("status"), "forecasts")
     )

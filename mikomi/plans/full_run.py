@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,15 +14,10 @@ from mikomi.errors import StageFailed
 from mikomi.plans import exploration, forecast_run, loading
 from mikomi.plans.forecast_run import MODES, RunOptions
 from mikomi.session import run_together
+from mikomi.sources.deliveries import listing_digest
 from mikomi.sources.output import Output
 
-_CSV_OUTPUTS = tuple(f"{mode}_{kind}" for kind in ("performance", "forecast") for mode in MODES)
-# The stages in their order, with the outputs that each must leave behind.
-EXPECTED_OUTPUTS = {
-    "load": ("shop_rows", "category_rows"),
-    "explore": ("exploration",),
-    "forecast": _CSV_OUTPUTS,
-}
+STAGES = ("load", "explore", "forecast")
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +31,9 @@ def run_all(
 ) -> DataFrame:
     """Run the stages that are not complete yet, and return every finished output's row count.
 
-    A stage ends by reading its outputs back and listing them in ``<stage>_manifest``. On a restart
-    it is skipped if that manifest and the outputs are there, unless an earlier stage had to run
-    again. A failure raises :class:`~mikomi.errors.StageFailed`, and no later stage starts.
+    A stage ends by listing its outputs in ``<stage>_manifest``, together with what they are based
+    on: the source files, the options and the stage before. On a restart it is skipped only if all
+    that is unchanged. A failure raises :class:`~mikomi.errors.StageFailed`, and no later stage starts.
     """
     loads = [
         lambda: loading.load_shops(shop_source, output),
@@ -47,48 +44,70 @@ def run_all(
         "explore": lambda: exploration.explore(output.read("category_rows"), output),
         "forecast": lambda: forecast_run.forecast_rows(output.read("shop_rows"), output, options),
     }
-    manifests, based_on = [], ""
-    for stage in EXPECTED_OUTPUTS:
-        manifest = f"{stage}_manifest"
-        if _is_complete(stage, output, based_on):
-            log.info("Stage '%s' is complete and is skipped.", stage)
-            manifests.append(output.read(manifest))
-        else:
-            log.info("Stage '%s' starts.", stage)
-            try:
+    sources = (shop_source, category_source)
+    inputs = {
+        "load": lambda: [(source, listing_digest(output.spark, source)) for source in sources],
+        "explore": lambda: None,
+        "forecast": lambda: asdict(options),
+    }
+    manifests, previous = [], None
+    for stage in STAGES:
+        manifest, expected = f"{stage}_manifest", expected_outputs(stage, options)
+        try:
+            based_on = json.dumps({"after": previous, "inputs": inputs[stage]()})
+            is_complete = _is_complete(manifest, expected, output, based_on)
+            log.info("Stage '%s' %s.", stage, "is complete and is skipped" if is_complete else "starts")
+            if not is_complete:
                 work[stage]()
-            except Exception as error:
-                raise StageFailed(stage, str(error)) from error
-            if missing := missing_outputs(stage, output):
-                raise StageFailed(stage, f"it did not write {', '.join(missing)}")
-            counts = _row_counts(stage, output).withColumn("based_on", F.lit(based_on))
-            manifests.append(output.write(manifest, counts))
+        except Exception as error:
+            raise StageFailed(stage, str(error)) from error
+        if missing := missing_outputs(stage, output, options):
+            raise StageFailed(stage, f"it did not write {', '.join(missing)}")
+        if not is_complete:
+            counts = _row_counts(stage, expected, output)
+            output.write(manifest, counts.withColumn("based_on", F.lit(based_on)))
+        manifests.append(output.read(manifest))
         if stage == stop_after:
             break
-        based_on = output.current(manifest).removeprefix(output.root)
-    return reduce(DataFrame.unionByName, manifests).drop("based_on")
+        previous = _version(manifest, output)
+    return reduce(DataFrame.unionByName, manifests).drop("version", "based_on")
+
+
+def expected_outputs(stage: str, options: RunOptions) -> list[str]:
+    """The outputs that the stage must leave behind."""
+    modes = [mode for mode in MODES if mode in options.modes]
+    return {
+        "load": ["shop_rows", "category_rows"],
+        "explore": ["exploration"],
+        "forecast": [f"{mode}_{kind}" for kind in ("performance", "forecast") for mode in modes],
+    }[stage]
 
 
-def missing_outputs(stage: str, output: Output) -> list[str]:
+def missing_outputs(stage: str, output: Output, options: RunOptions = RunOptions()) -> list[str]:
     """The stage's expected outputs that are absent or only half written."""
-    return [name for name in EXPECTED_OUTPUTS[stage] if not output.has(name)]
+    return [name for name in expected_outputs(stage, options) if not output.has(name)]
+
+
+def _version(name: str, output: Output) -> str:
+    return output.current(name).removeprefix(output.root)
 
 
-def _is_complete(stage: str, output: Output, based_on: str) -> bool:
-    """``based_on`` names the previous stage's current manifest, so stale results do not count."""
-    manifest = f"{stage}_manifest"
-    if not output.has(manifest) or missing_outputs(stage, output):
+def _is_complete(manifest: str, expected: list[str], output: Output, based_on: str) -> bool:
+    """Whether the manifest has the same basis and vouches for just the outputs that are current."""
+    if not all(map(output.has, [manifest, *expected])):
         return False
-    return output.read(manifest).first()["based_on"] == based_on
+    listed = output.read(manifest).select("version", "based_on").collect()
+    return set(map(tuple, listed)) == {(_version(name, output), based_on) for name in expected}
 
 
-def _row_counts(stage: str, output: Output) -> DataFrame:
+def _row_counts(stage: str, names: list[str], output: Output) -> DataFrame:
     def count(name: str) -> DataFrame:
-        table = output.read_csv(name, "first string") if name in _CSV_OUTPUTS else output.read(name)
+        table = output.read_csv(name, "first string") if stage == "forecast" else output.read(name)
         return table.agg(
             F.lit(name).alias("output_name"),
             F.lit(stage).alias("stage"),
             F.count("*").alias("n_rows"),
+            F.lit(_version(name, output)).alias("version"),
         )
 
-    return reduce(DataFrame.unionByName, map(count, EXPECTED_OUTPUTS[stage]))
+    return reduce(DataFrame.unionByName, map(count, names))

@@ -47,4 +47,4 @@ def load_categories(source: str, output: Output) -> DataFrame:
         output.write("category_refused_files", verdicts.where(~is_clean).drop("n_records"))
         clean = verdicts.where(is_clean).select("file_id", "n_records")
         rows = Lookup(clean, ["file_id"], "n_records").attach_to(screened)
-        return output.write("category_rows", rows.select("file_id", *CATEGORY_ROWS.names))
+        return output.write("category_rows", rows.select("file_id", "path", *CATEGORY_ROWS.names))

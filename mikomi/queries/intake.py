@@ -15,19 +15,19 @@ from mikomi.sources.output import Output
 def load_shop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all shop files as typed rows; the rest is refused or quarantined."""
     inbox = unpack_archive(tables.shop_files(spark, data_dir))
-    return loading.load_shops(inbox, Output.scratch(spark, "load-shops")).drop("record_no")
+    return loading.load_shops(inbox, Output.scratch(spark, "load-shops")).drop("path", "record_no")
 
 
 def load_category_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all faultless category files as typed rows, ready for exploration."""
     inbox = unpack_archive(tables.category_files(spark, data_dir))
-    return loading.load_categories(inbox, Output.scratch(spark, "load-categories"))
+    return loading.load_categories(inbox, Output.scratch(spark, "load-categories")).drop("path")
 
 
 def quarantined_shop_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad record of an accepted shop file with its place and problem, for its sender."""
     screened = screening.screen_shop_records(record_chunks(tables.shop_files(spark, data_dir)))
-    return screening.quarantined_shop_records(screened)
+    return screening.quarantined_shop_records(screened).drop("path")
 
 
 def validate_category_files(spark: SparkSession, data_dir: str) -> DataFrame:

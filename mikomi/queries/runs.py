@@ -4,11 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mikomi.plans.forecast_run import RunOptions, forecast_deliveries
+from mikomi.functions.accuracy import MEASURES
+from mikomi.functions.aggregates import in_order
+from mikomi.operators.series import HORIZON
+from mikomi.plans.forecast_run import (
+    RunOptions,
+    forecast_deliveries,
+    forecast_from_models,
+    forecast_rows,
+    model_inputs,
+)
 from mikomi.plans.full_run import run_all
 from mikomi.sources.output import Output
 from mikomi.sources.tables import table_path
 
+# A caller's own list. Forests ignore what is not a numeric column, here the last two.
+CHOSEN_FEATURES = ("avg_monthly_population", "rating_score", "num_seats", "dinner_info", "floor_area")
+
 
 def forecast_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both model families for every cuisine and shop in the shop files, in one result table."""
@@ -22,6 +34,19 @@ def forecast_trial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_deliveries(table_path(data_dir, "shop_files"), output, RunOptions(trial=True))
 
 
+def forecast_chosen_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two modes run one after the other with chosen features, then predicted from their models."""
+    output, series = Output.scratch(spark, "chosen-modes"), ["mode", "series_key"]
+    forecast_deliveries(table_path(data_dir, "shop_files"), output, RunOptions(modes=["cat"]))
+    options = RunOptions(modes=["rf_shop"], features=CHOSEN_FEATURES)
+    results = forecast_rows(output.read("shop_rows"), output, options)
+    outlook = forecast_from_models(output, HORIZON).groupBy(series)
+    reloaded = outlook.agg(in_order("step", "yhat")["yhat"].alias("reloaded_forecasts"))
+    figures = ("n_scored", "last_ds", "predictions", *MEASURES, "forecasts", "reloaded_forecasts")
+    joined = results.hint("merge").join(model_inputs(output), series).join(reloaded, series)
+    return joined.select(*series, "features", *figures)
+
+
 def full_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full run, paused after the exploration and resumed; gives each output's row count."""
     sources = table_path(data_dir, "shop_files"), table_path(data_dir, "category_files")

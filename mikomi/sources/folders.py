@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The names that Spark's file sources leave out.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -11,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     system, location = _locate(spark, path)
@@ -25,6 +43,45 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def literal(path: str) -> str:
+    """The pattern that matches just ``path``. Spark's readers take every path as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def count_listed(scan: DataFrame) -> int:
+    """How many files Spark has listed for ``scan``, empty ones too."""
+    return len(scan._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each of those files, taken from Spark's listing without leaving the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def hidden_entries(spark: SparkSession, path: str, listed: int) -> Iterator[str]:
+    """Paths of what Spark hides at ``path``, given that it has ``listed`` so many files there.
+
+    The search goes down level by level, and only until all files are accounted for.
+    """
+    system, location = _locate(spark, path)
+
+    def matching(pattern: str):
+        return system.globStatus(_locate(spark, pattern)[1]) or []
+
+    unexplained, level = system.getContentSummary(location).getFileCount() - listed, literal(path)
+    if unexplained > 0 and is_file(spark, path):
+        yield system.makeQualified(location).toString()
+    while unexplained > 0 and matching(level):
+        for status in matching(f"{level}/{{[._]*,[!._]*._COPYING_}}"):
+            if _HIDDEN.fullmatch(status.getPath().getName()):
+                unexplained -= system.getContentSummary(status.getPath()).getFileCount()
+                yield status.getPath().toString()
+        level += "/{[!._]*,_*=*}"
+
+
 def names_may_be_unicode(spark: SparkSession) -> bool:
     """Whether the JVM can name files beyond ASCII; in the plain C locale it cannot."""
     return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"

@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from mikomi.session import run_together, scratch_folder, spread
 from mikomi.sources import folders
 
 _MARKER = "_SUCCESS"
-_CHANGES = "-changes"
-_VERSION = re.compile(rf"v([0-9]+)({_CHANGES})?")
+_CHANGES, _MERGED_CHANGES = "-changes", "-merged-changes"
+_VERSION = re.compile(rf"v([0-9]+)({_CHANGES}|{_MERGED_CHANGES})?")
 
 # Standard CSV in UTF-8: inner quotes are doubled and spaces are kept.
 _CSV_OPTIONS = {
@@ -90,6 +90,12 @@ class Output:
         """A table published with :meth:`write`."""
         return self.spark.read.parquet(self.current(name))
 
+    def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
+        """All tables published as ``<name>/<part>``, as one."""
+        parts = folders.children(self.spark, f"{self.root}/{name}")
+        newest = (next(self.versions(f"{name}/{part}"), None) for part in parts)
+        return self.spark.read.schema(schema).parquet(*filter(None, newest))
+
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Publish ``frame`` as CSV files with a header."""
         with self.new_version(name) as path:
@@ -133,8 +139,12 @@ class KeyedTable:
     """A published Parquet table with one row per key, which takes upserts.
 
     An upsert writes only the changed rows, as a version of their own, and readers lay them over the
-    last full version. Repeating an upsert changes nothing. After ``max_changes`` upserts the table
-    is written in full again, which keeps reads cheap.
+    last full version. Repeating an upsert changes nothing. To keep reads cheap, ``max_changes``
+    versions are merged into one. The rest of the table is written again only when they have grown
+    to a quarter of its size.
+
+    The files of a ``sorted`` table each hold their own range of keys, so that a filter on the first
+    key reads only those it needs.
     """
 
     output: Output
@@ -142,6 +152,7 @@ class KeyedTable:
     keys: Sequence[str]
     schema: T.StructType | str
     max_changes: int = 16
+    sorted: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been published yet."""
@@ -149,7 +160,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as read back."""
-        return self.output.write(self.name, rows)
+        return self.output.write(self.name, self._arranged(rows))
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace one row per key, and return ``changes`` as read back.
@@ -157,37 +168,56 @@ class KeyedTable:
         They may have further columns, such as a reason, which do not become part of the table.
         """
         with self.output.new_version(self.name, _CHANGES if self.exists() else "") as path:
-            changes.write.parquet(path)
-        if len(self._live_versions()) > self.max_changes:
-            self.replace(self.read())
+            self._arranged(changes).write.parquet(path)
+        self._compact()
         return self.output.spark.read.schema(changes.schema).parquet(path)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
-        reader = self.output.spark.read.schema(self.schema)
-        versions = [reader.parquet(path) for path in self._live_versions()]
-        if not versions:
-            return self.output.spark.createDataFrame([], self.schema)
-        *changes, full = versions
+        if not (versions := self._live_versions()):
+            return self.output.spark.read.schema(self.schema).parquet()
+        *changes, full = map(self._open, versions)
         if not changes:
             return full
+        changed_keys = reduce(DataFrame.unionByName, changes).select(*self.keys)
+        untouched = full.join(changed_keys, list(self.keys), "left_anti")
+        return self._newest(changes).unionByName(untouched)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.keys) if self.sorted else rows
+
+    def _open(self, version: str) -> DataFrame:
+        return self.output.spark.read.schema(self.schema).parquet(version)
+
+    def _newest(self, changes: list[DataFrame]) -> DataFrame:
         aged = (frame.withColumn("_age", F.lit(age)) for age, frame in enumerate(changes))
-        newest = (
+        return (
             reduce(DataFrame.unionByName, aged)
             .withColumn("_newest", F.min("_age").over(Window.partitionBy(*self.keys)))
             .where(F.col("_age") == F.col("_newest"))
-            .select(full.columns)
+            .drop("_age", "_newest")
         )
-        changed_keys = reduce(DataFrame.unionByName, changes).select(*self.keys)
-        return newest.unionByName(full.join(changed_keys, list(self.keys), "left_anti"))
+
+    def _compact(self) -> None:
+        *changes, full = self._live_versions()
+        if len(changes) < self.max_changes:
+            return
+        size = partial(folders.size, self.output.spark)
+        if 4 * sum(map(size, changes)) >= size(full):
+            self.replace(self.read())
+            return
+        merged = self._arranged(self._newest(list(map(self._open, changes))))
+        with self.output.new_version(self.name, _MERGED_CHANGES) as path:
+            merged.write.parquet(path)
 
     def _live_versions(self) -> list[str]:
-        """The changes since the last full version, newest first, and then that version."""
+        """The changes that no later version holds, newest first, and then the last full version."""
         live = []
         for path in self.output.versions(self.name):
-            live.append(path)
             if not path.endswith(_CHANGES):
-                break
+                return [*live, path]
+            if not live or not live[-1].endswith(_MERGED_CHANGES):
+                live.append(path)
         return live
 
 

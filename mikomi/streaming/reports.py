@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mikomi.functions.accuracy import accuracy
@@ -25,6 +25,9 @@ from mikomi.streaming.runner import keep_table, on_updates
 # A report is late if its month lies at least this many months before the month of receipt.
 LATE_MONTHS = 2
 
+# Stored forecasts are clustered by a hash of the shop into this many buckets.
+_SHOP_BUCKETS = 2**14
+
 
 def keep_latest_reports(reports: DataFrame, output: Output, every: str | None = None) -> DataFrame:
     """Keep ``latest_reports`` current: per shop and month the winning and the first amount."""
@@ -67,18 +70,21 @@ def keep_next_month_forecast(
 
     The table starts from the monthly totals ``history`` and remembers each shop's latest months.
     Reports never remove a month, so an older one cannot matter again and a batch needs no history.
+    Of the table it reads only the buckets that its shops lie in.
     """
     initial = _next_month_forecasts(history)
-    table = KeyedTable(output, "next_month_forecast", [SHOP], initial.schema)
+    table = KeyedTable(output, "next_month_forecast", ["bucket", SHOP], initial.schema, sorted=True)
     if not table.exists():
         table.replace(initial)
 
     def publish(winners: DataFrame) -> None:
-        remembered = table.read().select(SHOP, F.inline("latest"))
-        table.upsert(_next_month_forecasts(changed_series(remembered, materialize(winners))))
+        winners = materialize(winners)
+        nearby = table.read().where(_occurs_in(winners.select(_bucket()), "bucket"))
+        remembered = nearby.select(SHOP, F.inline("latest"))
+        table.upsert(_next_month_forecasts(changed_series(remembered, winners)))
 
     on_updates(winning_reports(reports), publish, output, table.name, every)
-    return table.read().drop("latest")
+    return table.read().drop("latest", "bucket")
 
 
 def keep_forecast_accuracy(
@@ -88,28 +94,39 @@ def keep_forecast_accuracy(
 
     ``scored_reports`` holds each shop's actual next to its standing forecast. A correction replaces
     that row, and its month is scored afresh: subtracting a wild first figure's error from running
-    sums would leave its rounding error behind.
+    sums would leave its rounding error behind. A batch reads only its own months of either table.
     """
     if not output.has("standing_forecasts"):
         a_year_on = F.add_months("ds", 12).alias("ds")
         forecasts = history.select(SHOP, a_year_on, F.col("y").alias("yhat"))
-        output.write("standing_forecasts", forecasts)
+        output.write("standing_forecasts", forecasts.orderBy("ds", SHOP))
     standing = output.read("standing_forecasts")
-    scored = KeyedTable(
-        output, "scored_reports", SHOP_MONTH, f"{SHOP} string, ds date, y double, yhat double"
-    )
+    columns = f"{SHOP} string, ds date, y double, yhat double"
+    scored = KeyedTable(output, "scored_reports", ["ds", SHOP], columns, sorted=True)
     table = KeyedTable(output, "forecast_accuracy", ["ds"], _monthly_accuracy(scored.read()).schema)
 
     def publish(winners: DataFrame) -> None:
-        changed = scored.upsert(with_stored(materialize(winners), standing))
-        # The calendar bounds this list, and as a filter it reaches the Parquet scans.
-        months = changed.agg(F.collect_set("ds")).first()[0]
-        table.upsert(_monthly_accuracy(scored.read().where(F.col("ds").isin(months))))
+        winners = materialize(winners)
+        is_affected = _occurs_in(winners, "ds")
+        scored.upsert(with_stored(winners, standing.where(is_affected)))
+        table.upsert(_monthly_accuracy(scored.read().where(is_affected)))
 
     on_updates(winning_reports(reports), publish, output, table.name, every)
     return table.read()
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash(SHOP), F.lit(_SHOP_BUCKETS)).alias("bucket")
+
+
+def _occurs_in(batch: DataFrame, column: str) -> Column:
+    """A filter for the values of a ``column`` that has few, spelt out so as to reach the scans."""
+    kind = batch.schema[column].dataType.simpleString()
+    values = batch.agg(F.collect_set(column)).first()[0]
+    literals = ", ".join(f"{kind}('{value}')" for value in values)
+    return F.expr(f"{column} IN ({literals or 'NULL'})")
+
+
 def _next_month_forecasts(series: DataFrame) -> DataFrame:
     return latest_months(series, SHOP, N_LAGS).select(
         SHOP,
@@ -117,6 +134,7 @@ def _next_month_forecasts(series: DataFrame) -> DataFrame:
         *numbered_columns("latest.y", "lag", N_LAGS),
         F.when(F.size("latest") == N_LAGS, array_mean("latest.y")).alias("yhat"),
         "latest",
+        _bucket(),
     )
 
 

@@ -18,9 +18,10 @@ from mikomi.errors import MissingInput
 from mikomi.session import default_settings, scratch_folder, task_count
 from mikomi.sources import folders
 from mikomi.sources.output import KeyedTable, Output
-from mikomi.sources.tables import nan_as_null
+from mikomi.sources.tables import nan_as_null, read_table
 
-REPLAY_BATCHES = 3
+FILES_PER_BATCH = 2_000
+MIN_REPLAY_BATCHES = 3
 
 # State that is never evicted outgrows the heap, so by default it lives in RocksDB.
 _STATE_ON_DISK = {
@@ -37,24 +38,35 @@ _PARALLELISM_SETTINGS = (
 
 
 def watch_table(
-    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``, as a stream."""
     if not folders.exists(spark, folder):
         raise MissingInput(folder, "Name the folder in which the Parquet files arrive.")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_as_null(reader.parquet(folder))
-
-
-def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job."""
-    spark = table.sparkSession
-    inbox = scratch_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(inbox)
-    n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
-    return watch_table(spark, inbox, table.schema, math.ceil(n_files / n_batches))
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return nan_as_null(spark.readStream.schema(schema).options(**options).parquet(folder))
+
+
+def replay(
+    spark: SparkSession, path: str, schema: T.StructType, min_batches: int = MIN_REPLAY_BATCHES
+) -> DataFrame:
+    """The columns ``schema`` of the table at ``path`` as a stream, to backfill a streaming job.
+
+    A folder is streamed from where it lies. As a stream cannot divide a file, a table that is just
+    one file is first cut into ``min_batches``.
+    """
+    table = read_table(spark, path, schema).select(schema.names)
+    if folders.is_file(spark, path):
+        path, rows_per_file = scratch_folder(spark, "replay"), math.ceil(table.count() / min_batches)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    n_files = folders.count_listed(spark.read.schema(schema).parquet(path))
+    reader = spark.readStream.option("maxFilesPerTrigger", backfill_batch(n_files, min_batches))
+    return nan_as_null(reader.schema(schema).parquet(path))
+
+
+def backfill_batch(n_files: int, min_batches: int = MIN_REPLAY_BATCHES) -> int:
+    """Files per batch of a backfill: at most ``FILES_PER_BATCH``, and fewer if there are few."""
+    return max(1, min(FILES_PER_BATCH, math.ceil(n_files / min_batches)))
 
 
 def run(writer: DataStreamWriter, output: Output, name: str, every: str | None) -> None:

@@ -1,3 +1,4 @@
+import gzip
 import re
 from collections import Counter
 
@@ -10,11 +11,13 @@ from pyspark.sql import types as T
 from mikomi.errors import MissingInput
 from mikomi.functions.listing import FLAG_SOURCES
 from mikomi.plans import loading
+from mikomi.plans.forecast_run import first_keys
 from mikomi.queries import intake
-from mikomi.schema import CATEGORY_ROWS, DELIVERIES, SHOP_FEATURES, SHOP_ROWS, header_name
+from mikomi.schema import CATEGORY_ROWS, DELIVERIES, SHOP, SHOP_FEATURES, SHOP_ROWS, header_name
 from mikomi.sources.csv_records import field_values, record_chunks
 from mikomi.sources.deliveries import read_chunks
 from mikomi.sources.screening import screen_shop_records
+from mikomi.streaming.ingest import ingest_shop_files
 from tests import brute_force
 from tests.awkward_data import arrow, csv_text, shop_row
 from tests.support import assert_same_rows, by_key, configured, records
@@ -129,6 +132,48 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, awkward_dir, tm
         assert_same_rows(screen_shop_records(in_blocks), whole, tolerance=0)
 
 
+def delivery(shop):
+    return csv_text([shop_row(shop, 0, 1.0)], SHOP_ROWS.names).encode()
+
+
+@pytest.mark.parametrize("limit", [1, 10**6])
+def test_a_file_gets_one_verdict_whatever_its_size(spark, tmp_path, limit):
+    (tmp_path / "plain.csv").write_bytes(delivery("a"))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(delivery("b")))
+    (tmp_path / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+    screened = screen_shop_records(read_chunks(spark, str(tmp_path), limit)).collect()
+    assert sorted((row.path.rsplit("/")[-1], row[SHOP], row.problem) for row in screened) == [
+        ("nothing.csv.gz", None, "missing_columns"),
+        ("packed.csv.gz", "b", None),
+        ("plain.csv", "a", None),
+    ]
+
+
+def test_every_file_of_a_folder_is_loaded_or_refused_by_path(output, tmp_path):
+    inbox = tmp_path / "in[box]"
+    loaded = ["a b+c%20.csv", "b*{1}.csv", "late/c.csv", "z.csv"]
+    refused = dict.fromkeys(["_b.csv", "late/.d.csv"], "hidden_name")
+    for name in (*loaded, *refused, "_old/e.csv"):
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(delivery(name))
+    for name in ("late/em pty.csv", "_SUCCESS"):
+        (inbox / name).touch()
+    refused |= {"_old": "hidden_name", "late/em pty.csv": "missing_columns"}
+
+    def by_name(table, column):
+        return sorted((row.path.removeprefix(f"file:{inbox}/"), row[column]) for row in table.collect())
+
+    rows = loading.load_shops(str(inbox), output)
+    assert by_name(rows, SHOP) == list(zip(loaded, loaded))
+    assert by_name(output.read("shop_refused_files"), "problem") == sorted(refused.items())
+    assert first_keys(rows, SHOP, 3) == loaded[:3]
+    streamed = ingest_shop_files(str(inbox), output)
+    assert by_name(streamed, "problem") == sorted((refused | dict.fromkeys(loaded)).items())
+    loading.load_categories(str(inbox), output)
+    all_refused = dict.fromkeys(loaded, "missing_columns") | refused
+    assert by_name(output.read("category_refused_files"), "problem") == sorted(all_refused.items())
+
+
 def test_faulty_shop_deliveries_are_listed_with_their_reason(awkward_dir, output):
     loading.load_shops(f"{awkward_dir}/shop_files.parquet", output)
     refused = by_key(output.read("shop_refused_files"), "file_id")

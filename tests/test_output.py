@@ -50,6 +50,17 @@ def test_upserts_behave_like_a_dict_through_compactions(spark, output):
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_small_changes_are_merged_without_writing_the_table_again(spark, output):
+    table = KeyedTable(output, "values", ["id"], "id bigint, turn int", max_changes=2)
+    table.replace(spark.range(100_000).withColumn("turn", F.lit(0)))
+    for turn in range(1, 6):
+        table.upsert(spark.range(turn, turn + 2, numPartitions=1).withColumn("turn", F.lit(turn)))
+    assert dict(table.read().where("turn > 0").collect()) == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    assert table.read().count() == 100_000
+    read_from = sorted({Path(file).parent.name for file in table.read().inputFiles()})
+    assert len(read_from) == 2 and read_from[0] == "v000001"
+
+
 def test_stored_tables_are_checked(spark, tiny_dir):
     with pytest.raises(MissingInput, match="mikomi load"):
         read_table(spark, f"{tiny_dir}/nothing.parquet", SHOP_ROWS)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -126,6 +127,37 @@ def test_a_restart_redoes_only_what_is_incomplete_and_what_follows(output, sourc
     assert versions() == [1, 1, 2]
 
 
+def test_a_restart_notices_new_options_and_new_files(output, sources, tmp_path):
+    def deliver(shop):
+        rows = [awkward_data.shop_row(shop, month, 5.0) for month in range(3)]
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        text = awkward_data.csv_text(rows, SHOP_ROWS.names)
+        (tmp_path / "inbox" / f"{shop}.csv").write_bytes(text.encode())
+
+    def run(horizon):
+        options = replace(QUICK, horizon=horizon, modes=["shop"])
+        counts = full_run.run_all(str(tmp_path / "inbox"), sources[1], output, options)
+        n_forecasts = by_key(counts, "output_name")["shop_forecast"]["n_rows"]
+        return n_forecasts, len(list(output.versions("shop_rows")))
+
+    deliver("a")
+    assert [run(2), run(24)] == [(2, 1), (24, 1)]
+    deliver("b")
+    assert run(24) == (48, 2)
+
+
+def test_modes_run_one_by_one_and_predict_from_their_models(spark, awkward_dir, single_results):
+    results = records(runs.forecast_chosen_modes(spark, awkward_dir))
+    inputs = [*(f"lag_{n}" for n in range(1, 7)), *runs.CHOSEN_FEATURES[:3]]
+    for row in results:
+        assert row.pop("features") == {"cat": [], "rf_shop": inputs}[row["mode"]]
+        assert row.pop("reloaded_forecasts") == pytest.approx(row["forecasts"], abs=1)
+    expected = [{name: row[name] for name in results[0]} for row in single_results]
+    cuisines = ([row for row in rows if row["mode"] == "cat"] for rows in (results, expected))
+    assert_same_rows(*cuisines, tolerance=1e-7)
+    assert ("rf_shop", "no party") in {(row["mode"], row["series_key"]) for row in results}
+
+
 def test_a_failed_stage_is_named_and_stops_the_run(output, sources, tmp_path):
     with pytest.raises(StageFailed, match="Stage 'load' failed: Nothing found"):
         full_run.run_all(sources[0], str(tmp_path / "nowhere"), output, QUICK)

@@ -10,14 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from mikomi.operators.series import monthly_totals
 from mikomi.queries import updates, updates_sql
-from mikomi.schema import AMOUNT, SHOP
-from mikomi.sources import tables
-from mikomi.sources.deliveries import watch_deliveries
+from mikomi.schema import AMOUNT, SHOP, SHOP_REPORTS, SHOP_ROWS
+from mikomi.sources import deliveries, tables
 from mikomi.sources.output import KeyedTable
 from mikomi.streaming import ingest, reports, rows
-from mikomi.streaming.runner import replay, watch_table
+from mikomi.streaming.runner import FILES_PER_BATCH, backfill_batch, replay, watch_table
 from tests import awkward_data, brute_force
-from tests.support import assert_same_rows, sql
+from tests.support import assert_same_rows, configured, rows_scanned, sql
 
 JOBS = [
     (rows.keep_monthly_totals, "shop_months", updates_sql.STREAM_CATEGORY_MONTHLY_TOTALS),
@@ -85,7 +84,7 @@ def test_each_file_is_ingested_once(spark, awkward_dir, output, tmp_path):
     def deliver_and_run(numbers):
         for number in numbers:
             (inbox / f"{number}.csv").write_bytes(texts[number].encode())
-        return ingest.ingest_shop_files(watch_deliveries(spark, str(inbox)), output)
+        return ingest.ingest_shop_files(str(inbox), output)
 
     deliver_and_run(list(texts)[:5])
     # Without its commit record the batch looks as if the job had died right after writing it.
@@ -94,10 +93,54 @@ def test_each_file_is_ingested_once(spark, awkward_dir, output, tmp_path):
     records = deliver_and_run(list(texts)[5:])
     assert_same_rows(ingest.monthly_intake(records), expected_intake(texts))
     problems = records.where("outcome = 'quarantined'").groupBy("problem").count()
-    expected = {"missing_columns": 3, "bad_width": 4, "bad_month": 10, "bad_number": 12}
+    expected = {"missing_columns": 5, "bad_width": 4, "bad_month": 10, "bad_number": 12}
     assert dict(problems.collect()) == expected
 
 
 def test_a_replay_comes_in_several_batches(spark, tiny_dir, output):
-    rows.keep_monthly_totals(replay(tables.shop_months(spark, tiny_dir), n_batches=4), output)
+    stream = replay(spark, f"{tiny_dir}/shop_months.parquet", SHOP_ROWS, min_batches=4)
+    rows.keep_monthly_totals(stream, output)
     assert len(list(output.versions("monthly_totals"))) == 4
+
+
+def test_a_folder_is_replayed_in_place_and_in_bounded_batches(spark, tiny_dir, output, tmp_path):
+    folder = str(tmp_path / "by-year")
+    tables.shop_months(spark, tiny_dir).write.partitionBy("sales_year").parquet(folder)
+    stream = replay(spark, folder, SHOP_ROWS)
+    assert folder in stream._jdf.queryExecution().analyzed().toString()
+    totals = rows.keep_monthly_totals(stream, output)
+    assert_same_rows(totals, sql(tiny_dir, updates_sql.STREAM_CATEGORY_MONTHLY_TOTALS))
+    assert backfill_batch(10**9) == FILES_PER_BATCH
+
+
+def test_the_watcher_reads_large_files_in_blocks(awkward_dir, output, tmp_path, monkeypatch):
+    texts, inbox = brute_force.archive(awkward_dir, "shop_files"), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, text in texts.items():
+        (inbox / f"{number}.csv").write_bytes(text.encode())
+    monkeypatch.setattr(deliveries, "MAX_WHOLE_FILE_BYTES", 100)
+    with configured(output.spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        records = ingest.ingest_shop_files(str(inbox), output)
+    assert_same_rows(ingest.monthly_intake(records), expected_intake(texts))
+
+
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        (reports.keep_next_month_forecast, "next_month_forecast"),
+        (reports.keep_forecast_accuracy, "standing_forecasts"),
+    ],
+)
+def test_a_small_batch_reads_little_of_the_stored_table(spark, output, tmp_path, job, stored):
+    history = spark.range(48 * 2_000).selectExpr(
+        f"string(id DIV 48) AS {SHOP}", "add_months('2019-01-01', id % 48) AS ds", "1D AS y"
+    )
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    report = awkward_data.arrow([awkward_data.report(1, 1, "7", 48, 2.0)], SHOP_REPORTS)
+    pq.write_table(report, inbox / "report.parquet")
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_files), rows_scanned(spark, f"/{stored}/") as scans:
+        job(watch_table(spark, str(inbox), SHOP_REPORTS), history, output)
+    first_version = spark.read.parquet(list(output.versions(stored))[-1])
+    assert 0 < sum(scans) < first_version.count() / 4
