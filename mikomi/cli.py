@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     modes = list(forecast_run.MODES)
     models.add_argument("--modes", nargs="+", choices=modes, default=modes, help="what to run")
     models.add_argument(
-        "--features", nargs="*", metavar="NAME", help="the forests' inputs and the shops' regressors"
+        "--features", nargs="*", metavar="NAME", help="forests' inputs and shops' regressors"
     )
     models.add_argument(
         "--trend-first", action="store_true", help="fit shops' trends before their regressors"

@@ -1,7 +1,7 @@
 """Trend-and-season models with regressors, where every row of a series is an observation.
 
-A chain may book a large share of all rows under one code, so rows never reach the fit. Least squares
-needs only sums of products, which Spark aggregates on the map side, each on its own:
+A chain may book a large share of all rows under one code, so rows never reach the fit. Least
+squares needs only sums of products, which Spark aggregates on the map side, each on its own:
 
 * Every month has *reference values*, the largest of each regressor. For a month of one row, as most
   are, that is all there is to know.
@@ -144,7 +144,7 @@ def _terms() -> Column:
 
 
 def _products(rows: DataFrame, months: DataFrame, key: str) -> DataFrame:
-    """Per series, ``products``: the arrays ``a``, ``b`` and ``total``, with ``size`` entries per ``ds``.
+    """Per series, ``products``: arrays ``a``, ``b`` and ``total``, ``size`` entries per ``ds``.
 
     Rows without an amount count only towards the means, so just their first term is multiplied.
     """
@@ -200,7 +200,7 @@ def _fit(history, peak, months, products, vocabulary, numeric, settings: TrendSe
 
 
 class _Sums:
-    """A series' references and sums of products, by column: constant, amount, numbers, indicators."""
+    """References and sums of products, by column: constant, amount, numbers, indicators."""
 
     def __init__(self, months: dict, products: dict | None, indicators: np.ndarray):
         one_hot = (months["terms"][:, :, None] == indicators).any(axis=1)
@@ -229,7 +229,7 @@ class _Sums:
         return totals.reshape(self.references.shape)
 
     def fill_with_means(self) -> np.ndarray:
-        """Return the means over all rows, put them for missing values, and keep only observations."""
+        """Return the means over all rows, fill missing values with them, and keep observations."""
         lacks_amount = (self.a == _AMOUNT) & self._a_marks
         is_sum, is_void = lacks_amount | (self.a == _CONSTANT), np.isnan(self.references)
         n_rows = np.maximum(self.table(is_sum & (self.a == self.b)).sum(axis=1, keepdims=True), 1)
@@ -244,7 +244,7 @@ class _Sums:
         return mean
 
     def entries_among(self, used: np.ndarray, seen: np.ndarray, std: np.ndarray) -> tuple:
-        """Both triangles of the standardised products, renumbered to ``seen`` months and ``used``."""
+        """Both triangles of the standardised products, numbered within ``seen`` and ``used``."""
         upper = np.flatnonzero(used[self.a] & used[self.b])
         lower = upper[self.a[upper] != self.b[upper]]
         both = np.concatenate([upper, lower])

@@ -36,9 +36,10 @@ class TrendSettings(NamedTuple):
     alone and then held fixed. That understates the effects. In return, a regressor that grows with
     time, such as a shop's age, cannot take over growth that is lost when it is held at its mean.
 
-    ``cautious`` is for short and noisy series. The season gets no more harmonics than the series can
-    support, and a prior keeps the fit from explaining the noise away. ``sigma`` becomes the error to
-    expect of a new observation, and ``slope_error`` widens the intervals further into the future.
+    ``cautious`` is for short and noisy series. The season gets no more harmonics than the series
+    can support, and a prior keeps the fit from explaining the noise away. ``sigma`` becomes the
+    error to expect of a new observation, and ``slope_error`` widens the intervals further into the
+    future.
     """
 
     harmonics: int = 10
@@ -205,7 +206,7 @@ class _Problem:
         return noise * (1 + used / self.n)
 
     def slope_error(self, variance: float) -> float:
-        """The standard error of a straight trend's slope, which a short season makes hard to see."""
+        """The standard error of a straight trend's slope, fitted beside the season."""
         columns = self._rigid_columns()
         return np.sqrt(variance * np.linalg.pinv(columns.T @ columns, hermitian=True)[1, 1])
 

@@ -206,13 +206,13 @@ def interval_forecast(models: DataFrame, key: str, horizon: int) -> DataFrame:
 
 
 def components(models: DataFrame, key: str, horizon: int) -> DataFrame:
-    """Trend, season and prediction for each date of the history and ``horizon`` month ends after."""
+    """Trend, season and prediction for the history's dates and ``horizon`` month ends after."""
     values = ("trend", "trend_lower", "trend_upper", "yearly", *BOUNDED)
     return timeline(models, key, horizon).select(key, "ds", "is_future", "y", *values)
 
 
 def timeline(models: DataFrame, key: str, horizon: int) -> DataFrame:
-    """:func:`with_predictions` for those dates, with ``is_future``, ``n_obs`` and their mean ``y``."""
+    """:func:`with_predictions` for those dates, and ``is_future``, ``n_obs`` and ``y``."""
 
     def ahead(step: Column) -> Column:
         ds = month_end_ahead(F.trunc(F.date_add("latest_ds", 1), "month"), step).alias("ds")

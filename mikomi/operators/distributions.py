@@ -50,8 +50,8 @@ def summary_and_boxes(
     cells = [f"(string(NULL), '{name}', double(`{name}`))" for name in columns] + [
         f"(`{group}`, '{name}', nvl2(`{group}`, double(`{name}`), NULL))" for name in features
     ]
-    entries = ", ".join(f"CAST({cell} AS struct<g: string, f: string, v: double>)" for cell in cells)
-    values = rows.selectExpr(f"inline(array({entries}))").toDF(*keys, "value").dropna(subset="value")
+    entries = F.array(*(F.expr(c).cast("struct<g: string, f: string, v: double>") for c in cells))
+    values = rows.select(F.inline(entries)).toDF(*keys, "value").dropna(subset="value")
     quartiles = quantiles.exact_quantiles(values, keys)
     figures = materialize(quantiles.box_figures(values, quartiles, keys, *_shape()))
 

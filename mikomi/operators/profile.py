@@ -34,7 +34,7 @@ def shared_totals(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> di
     totals = materialize(sets.agg(F.grouping_id().alias("left_out"), *_amount_aggregates()))
 
     def only(groups: Sequence[str]) -> DataFrame:
-        others = {column: 2**bit for bit, column in enumerate(columns[::-1]) if column not in groups}
+        others = {name: 2**bit for bit, name in enumerate(columns[::-1]) if name not in groups}
         return totals.where(F.col("left_out") == sum(others.values())).drop("left_out", *others)
 
     return {name: only(groups) for name, groups in groupings.items()}
@@ -147,7 +147,8 @@ def cross_table_lines(profiles: DataFrame) -> DataFrame:
 def seasonal_strength(totals: DataFrame) -> DataFrame:
     """Rank categories by the amount's coefficient of variation, averaged over calendar months."""
     month, n = Window.partitionBy(CATEGORY, "sales_month"), F.col("n_amounts")
-    offset = F.try_divide("total", n) - F.try_divide(F.sum("total").over(month), F.sum(n).over(month))
+    month_mean = F.try_divide(F.sum("total").over(month), F.sum(n).over(month))
+    offset = F.try_divide("total", n) - month_mean
     is_constant = F.min("min_amount") == F.max("max_amount")
     variance = F.try_divide(F.when(is_constant, 0.0).otherwise(F.sum("scatter")), F.sum(n) - 1)
     strengths = (

@@ -70,12 +70,12 @@ def uniform_sample(
     counts: DataFrame | None = None,
     max_rows_to_sort: int = MAX_ROWS_TO_SORT,
 ) -> DataFrame:
-    """Draw ``size`` rows of each group without replacement, or all; ``n_candidates`` counts its rows.
+    """Draw ``size`` rows of each group of ``n_candidates`` without replacement, or all.
 
     Random positions are drawn in the order of the rows' digests, so the sample does not depend on
     row order, and every copy of a row has its own chance. Counts per bucket of digests tell where
-    the positions fall, and only the rows of those buckets are shuffled. A caller that has ``counts``
-    already (``n_rows`` per group and :func:`sample_bucket`) saves one of the two scans.
+    the positions fall, and only the rows of those buckets are shuffled. A caller that has
+    ``counts`` already (``n_rows`` per group and :func:`sample_bucket`) saves one of the two scans.
     """
     details, digest = [c for c in frame.columns if c != group], _digest(frame.columns, seed)
     rows = frame.select(
@@ -117,7 +117,7 @@ def _distinct_positions(group: str, size: int, seed: int) -> Column:
 
 
 def _locate(draws: DataFrame, cells: DataFrame, parent: list[str], order: list[str]) -> DataFrame:
-    """For each draw, the cell that holds its ``position`` in the parent, and its position in that."""
+    """Find the cell that holds each draw's ``position``, and the position within that cell."""
     start = F.sum("n_rows").over(Window.partitionBy(*parent).orderBy(*order)) - F.col("n_rows")
     marks = cells.withColumn("position", start).select(
         *parent, "position", F.struct("position", *order, "n_rows").alias("cell")

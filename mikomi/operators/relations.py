@@ -92,8 +92,9 @@ def flag_effects(rows: DataFrame, key: str, flags: Mapping[str, Column]) -> Data
 def with_scatter_cells(rows: DataFrame) -> DataFrame:
     """Add each row's grid cells and, if it may be sampled, its ``bucket``."""
     cells = {f"{name}_cell": F.floor(F.col(name) / width) for name, width in CELL_WIDTHS.items()}
-    bucket = F.when(F.isnotnull(AMOUNT), sample_bucket(_SAMPLED))
-    return rows.withColumns(cells | {"y_cell": F.floor(F.col(AMOUNT) / CELL_HEIGHT), "bucket": bucket})
+    cells["y_cell"] = F.floor(F.col(AMOUNT) / CELL_HEIGHT)
+    cells["bucket"] = F.when(F.isnotnull(AMOUNT), sample_bucket(_SAMPLED))
+    return rows.withColumns(cells)
 
 
 def scatter_density(counts: Mapping[str, DataFrame]) -> DataFrame:

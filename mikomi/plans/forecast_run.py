@@ -31,7 +31,7 @@ from mikomi.operators.training import LagDesign
 from mikomi.plans import forest_jobs, trend_jobs
 from mikomi.plans.layout import BY_CUISINE, BY_SHOP, CORRELATION_HEADERS
 from mikomi.plans.loading import load_shops
-from mikomi.schema import CUISINE, SHOP, SHOP_FEATURES
+from mikomi.schema import CUISINE, SHOP_FEATURES
 from mikomi.session import materialize, run_together
 from mikomi.sources.deliveries import delivery_order
 from mikomi.sources.output import Output
@@ -103,7 +103,8 @@ def forecast_rows(rows: DataFrame, output: Output, options: RunOptions) -> DataF
 def forecast_from_models(output: Output, horizon: int) -> DataFrame:
     """Forecast any horizon from the models that a run left in ``output``, without their history.
 
-    Writes and returns ``outlook``: one row per stored mode, series and step. Forests give no bounds.
+    Writes and returns ``outlook``: one row per stored mode, series and step. Forests give no
+    bounds.
     """
     parts = []
     for mode in stored_modes(output):

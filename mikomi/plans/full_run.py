@@ -33,7 +33,8 @@ def run_all(
 
     A stage ends by listing its outputs in ``<stage>_manifest``, together with what they are based
     on: the source files, the options and the stage before. On a restart it is skipped only if all
-    that is unchanged. A failure raises :class:`~mikomi.errors.StageFailed`, and no later stage starts.
+    that is unchanged. A failure raises :class:`~mikomi.errors.StageFailed`, and no later stage
+    starts.
     """
     loads = [
         lambda: loading.load_shops(shop_source, output),
@@ -56,7 +57,7 @@ def run_all(
         try:
             based_on = json.dumps({"after": previous, "inputs": inputs[stage]()})
             is_complete = _is_complete(manifest, expected, output, based_on)
-            log.info("Stage '%s' %s.", stage, "is complete and is skipped" if is_complete else "starts")
+            log.info("Stage '%s' %s.", stage, "is complete already" if is_complete else "starts")
             if not is_complete:
                 work[stage]()
         except Exception as error:

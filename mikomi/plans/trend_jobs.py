@@ -129,7 +129,8 @@ def publish_shop_forecasts(
 ) -> DataFrame:
     """Write and return ``shop_intervals``: all shops' forecasts with bounds, as one Parquet table.
 
-    Each file holds its own range of shops, so its statistics let a reader of one shop skip the rest.
+    Each file holds its own range of shops, so its statistics let a reader of one shop skip the
+    rest.
     """
     models = trend_season.with_model(fit_shops(prepared))
     parameters = materialize(models.select(SHOP, "latest_ds", *trend_season.PARAMETERS))

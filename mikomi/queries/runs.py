@@ -19,7 +19,13 @@ from mikomi.sources.output import Output
 from mikomi.sources.tables import table_path
 
 # A caller's own list. Forests ignore what is not a numeric column, here the last two.
-CHOSEN_FEATURES = ("avg_monthly_population", "rating_score", "num_seats", "dinner_info", "floor_area")
+CHOSEN_FEATURES = (
+    "avg_monthly_population",
+    "rating_score",
+    "num_seats",
+    "dinner_info",
+    "floor_area",
+)
 
 
 def forecast_all_modes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mikomi.models import comparison, regressors, trend_season
 from mikomi.operators.features import prepare_features, prepare_regressors

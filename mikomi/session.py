@@ -85,7 +85,7 @@ def write_and_read(frame: DataFrame, path: str) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few ``rows`` as a table that lives in the JVM, so that reading it starts no Python worker."""
+    """A few ``rows`` as a table in the JVM, so that reading it starts no Python worker."""
     columns = T.StructType.fromDDL(schema)
     records = [dict(zip(columns.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -45,7 +45,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    """:func:`table_path` or, if only a load has left the table in the folder, its newest version."""
+    """:func:`table_path` or, if only a load has left the table there, its newest version."""
     path, loaded = table_path(data_dir, name), Output(spark, data_dir)
     if name in _LOADED_AS and not folders.exists(spark, path) and loaded.has(_LOADED_AS[name]):
         return loaded.current(_LOADED_AS[name])

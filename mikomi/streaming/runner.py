@@ -57,7 +57,8 @@ def replay(
     """
     table = read_table(spark, path, schema).select(schema.names)
     if folders.is_file(spark, path):
-        path, rows_per_file = scratch_folder(spark, "replay"), math.ceil(table.count() / min_batches)
+        path = scratch_folder(spark, "replay")
+        rows_per_file = math.ceil(table.count() / min_batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     n_files = folders.count_listed(spark.read.schema(schema).parquet(path))
     reader = spark.readStream.option("maxFilesPerTrigger", backfill_batch(n_files, min_batches))

@@ -81,7 +81,7 @@ def configured(spark, settings):
 
 @contextmanager
 def rows_scanned(spark, folder):
-    """Gives a list that, after the block, has the rows of each of its scans of Parquet in ``folder``."""
+    """Gives a list that, after the block, has the rows of each of its scans of ``folder``."""
     history, scans = spark._jsparkSession.sharedState().statusStore(), []
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -97,7 +97,7 @@ def rows_scanned(spark, folder):
         values = dict(re.findall(r"(\d+) -> ([\d,]+)", metrics))
         for node in as_java(history.planGraph(execution).allNodes()):
             if node.name().startswith("Scan parquet") and folder in node.desc():
-                (rows,) = (m for m in as_java(node.metrics()) if m.name() == "number of output rows")
+                rows = {m.name(): m for m in as_java(node.metrics())}["number of output rows"]
                 scans.append(int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))
 
 

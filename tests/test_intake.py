@@ -161,7 +161,7 @@ def test_every_file_of_a_folder_is_loaded_or_refused_by_path(output, tmp_path):
     refused |= {"_old": "hidden_name", "late/em pty.csv": "missing_columns"}
 
     def by_name(table, column):
-        return sorted((row.path.removeprefix(f"file:{inbox}/"), row[column]) for row in table.collect())
+        return sorted((r.path.removeprefix(f"file:{inbox}/"), r[column]) for r in table.collect())
 
     rows = loading.load_shops(str(inbox), output)
     assert by_name(rows, SHOP) == list(zip(loaded, loaded))

@@ -204,7 +204,8 @@ def test_prepared_table_has_a_column_per_indicator(spark, awkward_dir, output):
 
 def test_thousands_of_indicators_are_still_written_as_columns(spark, output, tmp_path):
     rows = [shop_row("a", 0, float(number), city=f"{number:04d}") for number in range(5_002)]
-    publish_prepared(tables.shop_months(spark, write_tables(tmp_path, {"shop_months": rows})), output)
+    data_dir = write_tables(tmp_path, {"shop_months": rows})
+    publish_prepared(tables.shop_months(spark, data_dir), output)
     dense = pq.read_table(output.current("prepared")).to_pandas().sort_values(AMOUNT)
     assert np.array_equal(dense.filter(like="CITY_"), np.eye(5_002, dtype=np.int8)[:, 1:])
 

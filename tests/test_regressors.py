@@ -31,7 +31,7 @@ def rmse(errors):
 
 @pytest.mark.parametrize("trend_first", [False, True])
 def test_sums_of_products_give_the_fit_of_the_rows_themselves(spark, tmp_path, trend_first):
-    some_unbooked = [row | {AMOUNT: None} if i % 9 == 0 else row for i, row in enumerate(shop_rows())]
+    some_unbooked = [row if i % 9 else row | {AMOUNT: None} for i, row in enumerate(shop_rows())]
     prepared = prepare_features(stored(spark, tmp_path, some_unbooked))
     settings = trend_season.SMOOTH._replace(trend_first=trend_first)
     models = by_key(trend_jobs.fit_shops(prepared, settings), SHOP)
@@ -57,7 +57,7 @@ def test_sums_of_products_give_the_fit_of_the_rows_themselves(spark, tmp_path, t
 def test_a_step_in_seats_is_credited_to_the_seats(spark, tmp_path):
     noise, seats = np.random.default_rng(0).normal(1, 0.03, 60), np.repeat([20.0, 40.0], 30)
     amounts = [seasonal(m) * (1 + 0.02 * (seats[m] - 30)) * noise[m] for m in range(60)]
-    stored(spark, tmp_path, [shop_row("a", m, y, num_seats=seats[m]) for m, y in enumerate(amounts)])
+    stored(spark, tmp_path, [shop_row("a", m, amounts[m], num_seats=seats[m]) for m in range(60)])
     effects = by_key(trends.shop_regressor_effects(spark, str(tmp_path)), "regressor")
     assert effects["num_seats"]["effect_per_unit"] == pytest.approx(0.02, rel=0.2)
 
@@ -107,7 +107,8 @@ def test_features_that_are_not_chosen_may_be_absent(spark, awkward_dir):
     rows = tables.shop_months(spark, awkward_dir)
     narrow = prepare_regressors(rows.drop("city", "num_seats"), ["num_seats", "latitude", "rn"])
     assert narrow.columns == [SHOP, "ds", AMOUNT, "latitude"]
-    assert prepare_regressors(rows, ["city", "max_party"]).columns[3:] == ["city_indicator", "max_party"]
+    derived = prepare_regressors(rows, ["city", "max_party"])
+    assert derived.columns[3:] == ["city_indicator", "max_party"]
 
 
 def test_a_chain_in_hundreds_of_cities_gets_each_citys_effect(spark):
