@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Generic, TypeVar
 
 import pyarrow as pa
@@ -18,7 +18,11 @@ import mikomi
 Value = TypeVar("Value")
 
 # Python objects take several times the room of Arrow data, so few rows are converted at a time.
-ROWS_PER_SLICE = 256
+SLICE_ROWS = 256
+SLICE_BYTES = 2 * 2**20
+
+# The JVM and Python each hold several copies of a batch, which by default may have 64 MiB.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Tasks carry their code with them, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(mikomi)
@@ -43,19 +47,25 @@ class Shared(Generic[Value]):
 
 def batch_function(function: Callable[..., Iterable], returns: str) -> Callable[..., Column]:
     """A column function. ``function`` gets a list per argument and gives a value for each row."""
+    _limit_batches(SparkSession.active())
     kind = T.DataType.fromDDL(returns)
     in_arrow = to_arrow_type(kind)
 
     def apply(*columns):
         results = [pa.array([], in_arrow)]
-        for start in range(0, len(columns[0]), ROWS_PER_SLICE):
-            values = (column.slice(start, ROWS_PER_SLICE).to_pylist() for column in columns)
+        for values in _slices(columns):
             results.append(pa.array(list(function(*values)), in_arrow))
         return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, kind)
 
 
+def map_batches(frame: DataFrame, function: Callable, returns: str) -> DataFrame:
+    """``mapInArrow`` with small batches."""
+    _limit_batches(frame.sparkSession)
+    return frame.mapInArrow(function, returns)
+
+
 def map_tuples(
     frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str
 ) -> DataFrame:
@@ -63,17 +73,38 @@ def map_tuples(
     schema = T.StructType.fromDDL(returns)
     in_arrow = to_arrow_schema(schema)
 
+    def pack(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*rows))), schema=in_arrow)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(tuples(batches)))
-        while rows := list(islice(results, 4 * ROWS_PER_SLICE)):
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=in_arrow)
+        rows, size = [], 0
+        for row in function(tuples(batches)):
+            rows.append(row)
+            size += sum(map(sys.getsizeof, row))
+            if size >= SLICE_BYTES:
+                yield pack(rows)
+                rows, size = [], 0
+        if rows:
+            yield pack(rows)
 
-    return frame.mapInArrow(run, schema)
+    return map_batches(frame, run, returns)
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of ``batches``."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_PER_SLICE):
-            columns = batch.slice(start, ROWS_PER_SLICE).columns
-            yield from zip(*(column.to_pylist() for column in columns))
+        for values in _slices(batch.columns):
+            yield from zip(*values)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size, unless it states one. Lazy results need this to last."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def _slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
+    count, size = len(columns[0]), sum(column.nbytes for column in columns)
+    step = max(1, min(SLICE_ROWS, count * SLICE_BYTES // max(size, 1)))
+    for start in range(0, count, step):
+        yield [column.slice(start, step).to_pylist() for column in columns]
