@@ -26,8 +26,9 @@ from mikomi.llm.license_templates import DEFAULT_TEMPLATES, Template
 from mikomi.operators.lookup import Lookup
 from mikomi.session import local_table
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, lower-case ASCII letters and everything beyond ASCII. Written as the complement of the
+# separators, the same class takes Java several times as long.
+WORD = "[0-9a-z\x80-\U0010ffff]+"
 
 _POSTING = """word string, offset int, rarer array<int>, label string, is_base boolean,
     terms array<struct<word: string, weight: double, is_key: boolean>>"""
