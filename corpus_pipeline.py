@@ -36,10 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: doc_id, source, its token ids, their number and a digest of their decoding."""
-    tokenizer = queries.standard_tokenizer()
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
+    encoded = bpe.encode_documents(docs, queries.standard_tokenizer(), decode=True)
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    return decoded.select("doc_id", "source", "ids", "n_tokens", digest)
+    return encoded.select("doc_id", "source", "ids", "n_tokens", digest)
 
 
 STAGES = [

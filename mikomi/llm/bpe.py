@@ -15,7 +15,7 @@ import heapq
 import json
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -167,22 +167,32 @@ class _Memory(dict):
         return encoded
 
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """``docs`` with the columns ``ids`` and ``n_tokens``, which replace any of those names.
 
     The ids are an array of integers or, if ``packed``, little-endian 32-bit integers in one binary
-    value. A null text has no tokens. Bytes that are not UTF-8 count as U+FFFD.
+    value. A null text has no tokens. Bytes that are not UTF-8 count as U+FFFD. ``decode`` also does
+    what :func:`decode_documents` would, without sending the ids to Python a second time.
     """
     shared = Shared(docs.sparkSession, tokenizer)
-
-    def encode(texts: list[str]):
-        encoded = map(shared.value.encode, texts)
-        return encoded if packed else (np.frombuffer(ids, "<i4") for ids in encoded)
-
-    ids = batch_function(encode, "binary" if packed else "array<int>")
-    count = F.octet_length("ids") / 4 if packed else F.size("ids")
-    encoded = docs.withColumn("ids", ids(F.make_valid_utf8(whole_text())))
-    return encoded.withColumn("n_tokens", count.cast("bigint"))
+    added = {"ids": "binary" if packed else "array<int>", "n_tokens": "long"}
+    if decode:
+        added["decoded"] = "string"
+
+    def encode(texts: list[str]) -> Iterator[dict]:
+        for ids in map(shared.value.encode, texts):
+            yield {
+                "ids": ids if packed else np.frombuffer(ids, "<i4"),
+                "n_tokens": len(ids) // 4,
+                "decoded": shared.value.decode(ids) if decode else None,
+            }
+
+    returns = ", ".join(f"{name} {kind}" for name, kind in added.items())
+    # Marked so, the encoding is not copied into each later expression that uses the ids.
+    result = batch_function(encode, returns).asNondeterministic()(F.make_valid_utf8(whole_text()))
+    return docs.withColumn("ids", result).withColumns({name: F.col("ids")[name] for name in added})
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

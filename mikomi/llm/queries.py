@@ -113,9 +113,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-    tokenizer = standard_tokenizer()
-    encoded = bpe.encode_documents(read_documents(spark, data_dir), tokenizer, packed=True)
-    return bpe.decode_documents(encoded, tokenizer).select(
+    docs = read_documents(spark, data_dir)
+    return bpe.encode_documents(docs, standard_tokenizer(), packed=True, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
