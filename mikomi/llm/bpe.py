@@ -2,8 +2,9 @@
 
 A word is merged in a contiguous rank array: its parts, and beside them the rank of the merge that
 would remove each boundary. The lowest rank is found by a scan, its boundary is deleted, and the two
-ranks next to it are refreshed. The rare word too long for repeated scans takes the same merges from
-a heap. Each worker remembers the words it has seen lately, so most are never merged again.
+ranks next to it are refreshed. All words with equally many parts take this step together, as the
+rows of one array. The rare word too long for repeated scans takes the same merges from a heap. Each
+worker remembers frequent *chunks*, the stretches between white space, and does not merge them again.
 
 The file's normalizer and word splitter are run by the ``tokenizers`` package, since they depend on
 its Unicode tables. Its merging and decoding are not used.
@@ -17,10 +18,11 @@ import re
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +31,14 @@ from mikomi.errors import MikomiError
 from mikomi.llm.batches import Shared, batch_function
 from mikomi.llm.documents import whole_text
 
-_NO_MERGE = 2**31
-_SHORT_WORD_PARTS = 128
-_REMEMBERED_CHUNKS = 400_000
+_NO_MERGE, _NO_PART = 2**31 - 1, -1
+_SHORT_WORD_PARTS = 96
+_REMEMBERED_CHUNKS = 250_000
 _REMEMBERED_LENGTH = 32
 
+# Byte-level words are spelt with characters below this one.
+_ALPHABET_END = 512
+
 # Unicode white space. Words never span the place where it begins, so texts can be cut there.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
@@ -44,31 +49,30 @@ class Tokenizer:
 
     def __init__(self, description: dict):
         _require_supported(description)
-        model = description["model"]
-        self._ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        self._encoder = _ChunkEncoder(description)
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         self._decodes_bytes = description["decoder"] is not None
-        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self._ranks = {(self._ids[a], self._ids[b]): rank for rank, (a, b) in enumerate(merges)}
-        self._merged = [self._ids[a + b] for a, b in merges]
-        steps = {name: description[name] for name in ("normalizer", "pre_tokenizer")}
-        self._preparation = json.dumps(steps | {"model": model | {"vocab": {}, "merges": []}})
+        self._known = {token: struct.pack("<I", number) for token, number in self._added.items()}
 
     @classmethod
     def from_file(cls, path: str) -> Tokenizer:
         """Read a file on the submitting machine; the executors get it from there."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers. Added tokens in it get their own."""
-        encoded = []
-        for position, part in enumerate(self._added_pattern.split(text)):
-            if position % 2:
-                encoded.append(struct.pack("<I", self._added[part]))
-            else:
-                encoded += map(self._remembered.__getitem__, _CHUNK.findall(part))
-        return b"".join(encoded)
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers. Added tokens in it get their own."""
+        known, chunks = self._known, list(map(self._chunks, texts))
+        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(chunks))))
+        known.update(zip(new, self._encoder.encode(new)))
+        encoded = [b"".join(map(known.__getitem__, text)) for text in chunks]
+        # Frequent chunks turn up early, so the later half is the one to forget.
+        if len(known) > _REMEMBERED_CHUNKS:
+            while len(known) > max(_REMEMBERED_CHUNKS // 2, len(self._added)):
+                known.popitem()
+        for chunk in new:
+            if len(chunk) > _REMEMBERED_LENGTH:
+                known.pop(chunk, None)
+        return encoded
 
     def decode(self, ids: Sequence[int | None] | bytes | None) -> str:
         """The text of ``ids``, or the tokens joined by spaces if the file names no decoder.
@@ -80,91 +84,140 @@ class Tokenizer:
         tokens = filter(None, map(self._tokens.get, ids or ()))
         return (b"" if self._decodes_bytes else b" ").join(tokens).decode(errors="replace")
 
-    def merge(self, parts: list[int]) -> list[int]:
-        """Apply all merges to the ids ``parts`` of one word: lowest rank first, then leftmost."""
-        if len(parts) > _SHORT_WORD_PARTS:
-            return self._merge_long(parts)
-        rank_of = self._ranks.get
-        ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(parts)]
-        while ranks and (rank := min(ranks)) != _NO_MERGE:
-            at = ranks.index(rank)
-            parts[at] = self._merged[rank]
-            del parts[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), _NO_MERGE)
-        return parts
+    def _chunks(self, text: str) -> list[str]:
+        chunks = []
+        for position, part in enumerate(self._added_pattern.split(text)):
+            chunks += [part] if position % 2 else _CHUNK.findall(part)
+        return chunks
+
+    @cached_property
+    def _added_pattern(self) -> re.Pattern:
+        longest_first = sorted(self._added, key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    @cached_property
+    def _tokens(self) -> dict[int, bytes]:
+        # Such vocabularies spell a visible Latin-1 byte as itself and number the rest from 256.
+        hidden = [b for b in range(256) if b == ord(" ") or not chr(b).isprintable()]
+        unhide = dict(enumerate(hidden, 256))
+
+        def as_bytes(token: str) -> bytes:
+            return token.translate(unhide).encode("latin-1")
+
+        spell = as_bytes if self._decodes_bytes else str.encode
+        learnt = {number: spell(token) for token, number in self._encoder.ids.items()}
+        return learnt | {number: token.encode() for token, number in self._added.items()}
+
+
+class _ChunkEncoder:
+    """Normalises chunks of text, splits them into words and merges those."""
+
+    def __init__(self, description: dict):
+        model = description["model"]
+        self.ids = model["vocab"]
+        self._inner_ids, self._final_ids = (
+            np.array([self.ids.get(chr(c) + end, _NO_PART) for c in range(_ALPHABET_END)], "<i4")
+            for end in ("", model.get("end_of_word_suffix") or "")
+        )
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        self._ranks = {self.ids[a] << 32 | self.ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self._merged = np.array([self.ids[a + b] for a, b in merges], "<i4")
+        steps = {name: description[name] for name in ("normalizer", "pre_tokenizer")}
+        self._preparation = json.dumps(steps | {"model": model | {"vocab": {}, "merges": []}})
+
+    def encode(self, chunks: Sequence[str]) -> list[bytes]:
+        """The packed ids of each chunk."""
+        normalize, split = self._preparers
+        words, first_words = [], [0]
+        for found in map(split, map(normalize, chunks)):
+            words += [word for word, _ in found]
+            first_words.append(len(words))
+        bounds = np.cumsum([0, *map(len, words)])
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        parts = self._inner_ids[letters]
+        parts[bounds[1:] - 1] = self._final_ids[letters[bounds[1:] - 1]]
+        parts, bounds = _close_gaps(parts, bounds)
+        ids, bounds = _close_gaps(self._merge(parts, bounds[:-1], np.diff(bounds)), bounds)
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise((4 * bounds[first_words]).tolist())]
+
+    def _merge(self, parts: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Apply all merges to each word, lowest rank first, then leftmost. Words leave gaps."""
+        merged = np.full_like(parts, _NO_PART)
+        is_long = sizes > _SHORT_WORD_PARTS
+        for start, size in zip(starts[is_long], sizes[is_long]):
+            word = self._merge_long(parts[start : start + size].tolist())
+            merged[start : start + len(word)] = word
+
+        # A row is a word between two blanks; ranks[:, i] is the boundary after words[:, i].
+        widest = sizes[~is_long].max(initial=0)
+        words, ranks = np.empty((0, widest + 2), "<i4"), np.empty((0, widest + 1), "<i4")
+        origins = starts[:0]
+        for size in range(widest, 0, -1):
+            joining = starts[sizes == size]
+            fresh = np.full((len(joining), size + 2), _NO_PART, "<i4")
+            fresh[:, 1:-1] = parts[joining[:, None] + np.arange(size)]
+            origins, words = np.append(origins, joining), np.vstack([words, fresh])
+            ranks = np.vstack([ranks, self._rank_of(fresh[:, :-1], fresh[:, 1:])])
+            at = ranks.argmin(axis=1)
+            is_done = ranks[np.arange(len(at)), at] == _NO_MERGE
+            merged[origins[is_done, None] + np.arange(size)] = words[is_done, 1:-1]
+            origins = origins[~is_done]
+            words, ranks = self._delete_boundaries(words[~is_done], ranks[~is_done], at[~is_done])
+        return merged
+
+    def _delete_boundaries(self, words: np.ndarray, ranks: np.ndarray, at: np.ndarray) -> tuple:
+        """Join the parts on either side of each row's boundary ``at``, and rank the two beside it."""
+        count, width = ranks.shape
+        rows = np.arange(count)
+        words[rows, at + 1] = self._merged[ranks[rows, at]]
+        words = words[np.arange(width + 1) != at[:, None]].reshape(count, width)
+        ranks = ranks[np.arange(width) != at[:, None]].reshape(count, width - 1)
+        for beside in (at - 1, at):
+            ranks[rows, beside] = self._rank_of(words[rows, beside], words[rows, beside + 1])
+        return words, ranks
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, ranks = self._rank_table
+        wanted = left.astype(np.int64) << 32 | right
+        return ranks[pairs.get_indexer(wanted.ravel())].reshape(wanted.shape)
 
     def _merge_long(self, word: list[int]) -> list[int]:
-        """Merge in a linked list. Absorbed parts and both ends are ``None``, which never merges."""
-        parts = [None, *word, None]
+        """Merge in a linked list. Absorbed parts and both ends are blanks, which never merge."""
+        parts = [_NO_PART, *word, _NO_PART]
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
 
         def boundary(at: int) -> tuple[int, int]:
-            return self._ranks.get((parts[at], parts[after[at]]), _NO_MERGE), at
+            return self._ranks.get(parts[at] << 32 | parts[after[at]], _NO_MERGE), at
 
         queue = sorted(map(boundary, range(len(word))))
         while (lowest := heapq.heappop(queue))[0] != _NO_MERGE:
             rank, at = lowest
             if boundary(at) == lowest:
-                parts[at], parts[after[at]] = self._merged[rank], None
+                parts[at], parts[after[at]] = int(self._merged[rank]), _NO_PART
                 after[at] = after[after[at]]
                 before[after[at]] = at
                 heapq.heappush(queue, boundary(before[at]))
                 heapq.heappush(queue, boundary(at))
-        return [part for part in parts if part is not None]
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        normalizer, splitter = self._preparers
-        normalized = normalizer.normalize_str(chunk) if normalizer else chunk
-        ids = []
-        for word, _ in splitter.pre_tokenize_str(normalized):
-            symbols = map(self._ids.get, (*word[:-1], word[-1] + self._word_end))
-            ids += self.merge([symbol for symbol in symbols if symbol is not None])
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return [part for part in parts if part != _NO_PART]
 
     @cached_property
-    def _preparers(self) -> tuple:
-        empty = tokenizers.Tokenizer.from_str(self._preparation)
-        return empty.normalizer, empty.pre_tokenizer
-
-    @cached_property
-    def _remembered(self) -> _Memory:
-        return _Memory(self._encode_chunk)
-
-    @cached_property
-    def _added_pattern(self) -> re.Pattern:
-        longest_first = sorted(self._added, key=len, reverse=True)
-        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    def _rank_table(self) -> tuple[pd.Index, np.ndarray]:
+        """The pairs that merge and their ranks. A pair that is not found gets the last entry."""
+        ranks = np.array([*self._ranks.values(), _NO_MERGE], "<i4")
+        return pd.Index(list(self._ranks), dtype=np.int64), ranks
 
     @cached_property
-    def _tokens(self) -> dict[int, bytes]:
-        # Byte-level vocabularies spell a visible Latin-1 byte as itself and number the rest from 256.
-        hidden = [b for b in range(256) if b == ord(" ") or not chr(b).isprintable()]
-        unhide = dict(enumerate(hidden, 256))
-
-        def spell(token: str) -> bytes:
-            return token.translate(unhide).encode("latin-1") if self._decodes_bytes else token.encode()
-
-        learnt = {number: spell(token) for token, number in self._ids.items()}
-        return learnt | {number: token.encode() for token, number in self._added.items()}
-
-
-class _Memory(dict):
-    """The encodings of short chunks. When it is full, it forgets the later and rarer half."""
+    def _preparers(self) -> tuple[Callable, Callable]:
+        empty = tokenizers.Tokenizer.from_str(self._preparation)
+        normalize = empty.normalizer.normalize_str if empty.normalizer else str
+        return normalize, empty.pre_tokenizer.pre_tokenize_str
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
 
-    def __missing__(self, chunk: str) -> bytes:
-        encoded = self._encode(chunk)
-        if len(chunk) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_CHUNKS:
-                for _ in range(_REMEMBERED_CHUNKS // 2):
-                    self.popitem()
-            self[chunk] = encoded
-        return encoded
+def _close_gaps(parts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``parts`` without blanks, and where the ``bounds`` of the words then lie."""
+    is_part = parts != _NO_PART
+    return parts[is_part], np.append(0, np.cumsum(is_part))[bounds]
 
 
 def encode_documents(
@@ -182,7 +235,7 @@ def encode_documents(
         added["decoded"] = "string"
 
     def encode(texts: list[str]) -> Iterator[dict]:
-        for ids in map(shared.value.encode, texts):
+        for ids in shared.value.encode(texts):
             yield {
                 "ids": ids if packed else np.frombuffer(ids, "<i4"),
                 "n_tokens": len(ids) // 4,

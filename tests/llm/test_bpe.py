@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mikomi.errors import MikomiError
-from mikomi.llm import queries
+from mikomi.llm import bpe, queries
 from mikomi.llm.bpe import Tokenizer, decode_documents, encode_documents
-from tests.llm.corpus import bag, odd_rows, stored_rows, table
+from tests.llm.corpus import bag, odd_rows, prose, stored_rows, table
 
 FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0'Σİß!1", "  ", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "the"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5), max_size=25).map("".join)
@@ -44,20 +44,20 @@ def pair(request):
 def test_any_text_matches_the_library(pair, text):
     own, library = pair
     ids, decoded = expected(library, text)
-    assert (own.encode(text), own.decode(ids)) == (packed(ids), decoded)
+    assert (*own.encode([text]), own.decode(ids)) == (packed(ids), decoded)
 
 
 @settings(deadline=None)
-@given(word=st.text("aehnst", min_size=120, max_size=400))
+@given(word=st.text("aehnst", min_size=90, max_size=400))
 def test_long_words_merge_as_short_ones_do(pair, word):
     own, library = pair
-    assert own.encode(word) == packed(expected(library, word)[0])
+    assert own.encode([word]) == [packed(expected(library, word)[0])]
 
 
 def test_every_white_space_character_matches_the_library(pair):
     own, library = pair
     text = "".join(f"a{c}b {c} c{c}{c}" for c in map(chr, range(0x3100)) if not c.isprintable())
-    assert own.encode(text) == packed(expected(library, text)[0])
+    assert own.encode([text]) == [packed(expected(library, text)[0])]
 
 
 @pytest.mark.parametrize("as_bytes", [False, True])
@@ -72,6 +72,14 @@ def test_odd_rows_match_the_library(spark, pair, as_bytes):
         assert (row.n_tokens, row.decoded) == (len(ids), decoded)
 
 
+def test_forgetting_chunks_changes_nothing(pair, monkeypatch):
+    own, library = pair
+    monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 50)
+    for seed in range(5):
+        text = f"{prose(seed, 80, vocabulary=30)}<|endoftext|>{'long' * 20}"
+        assert own.encode([text, text]) == 2 * [packed(expected(library, text)[0])]
+
+
 def test_unknown_and_null_ids_are_left_out(pair):
     own, _ = pair
     assert own.decode([300, None, 10**6]) == own.decode([300])
