@@ -169,10 +169,20 @@ def _products(rows: DataFrame, months: DataFrame, key: str) -> DataFrame:
 
 
 def _fit(history, peak, months, products, vocabulary, numeric, settings: TrendSettings) -> dict:
-    seen = history["n_obs"] > 0
-    if seen.sum() < trend_season.MIN_MONTHS:
+    if np.count_nonzero(history["n_obs"]) < trend_season.MIN_MONTHS:
         return {}
-    sums = _Sums(months, products, vocabulary["term"])
+    equations, mean, std = _equations(history, peak, _Sums(months, products, vocabulary["term"]))
+    model = fit_trend(equations, settings)
+    effects = np.zeros(len(std))
+    effects[std > 0] = model["effects"]
+    figures = np.column_stack([mean, std, effects])[_AMOUNT + 1 :].tolist()
+    names = [*numeric, *vocabulary["name"]]
+    return model | {"regressors": [(name, *values) for name, values in zip(names, figures)]}
+
+
+def _equations(history: dict, peak: float, sums: _Sums) -> tuple[Equations, np.ndarray, np.ndarray]:
+    """One equation per observed month, with each column's mean and, if it is used, its deviation."""
+    seen = history["n_obs"] > 0
     mean = sums.fill_with_means()
     n, weight = history["n_obs"].sum(), np.sqrt(history["n_obs"][seen])
 
@@ -190,13 +200,7 @@ def _fit(history, peak, months, products, vocabulary, numeric, settings: TrendSe
         variation = Spread(*standardized, *sums.entries_among(used, seen, std))
     y, x = weight * history["y"][seen], lines[:, used] / std[used]
     equations = Equations(history["ds"][seen], weight, y, x, n, within[_AMOUNT], peak, variation)
-    model = fit_trend(equations, settings)
-
-    effects = np.zeros(len(std))
-    effects[used] = model["effects"]
-    figures = np.column_stack([mean, std * used, effects])[_AMOUNT + 1 :].tolist()
-    names = [*numeric, *vocabulary["name"]]
-    return model | {"regressors": [(name, *values) for name, values in zip(names, figures)]}
+    return equations, mean, std * used
 
 
 class _Sums:
@@ -244,10 +248,9 @@ class _Sums:
         return mean
 
     def entries_among(self, used: np.ndarray, seen: np.ndarray, std: np.ndarray) -> tuple:
-        """Both triangles of the standardised products, numbered within ``seen`` and ``used``."""
-        upper = np.flatnonzero(used[self.a] & used[self.b])
-        lower = upper[self.a[upper] != self.b[upper]]
-        both = np.concatenate([upper, lower])
-        a, b = np.append(self.a[upper], self.b[lower]), np.append(self.b[upper], self.a[lower])
-        equation, column = np.cumsum(seen) - 1, np.cumsum(used) - 1
-        return equation[self.month[both]], column[a], column[b], self.total[both] / std[a] / std[b]
+        """The standardised products as :class:`Spread` lists them, within ``seen`` and ``used``."""
+        chosen = used[self.a] & used[self.b]
+        a, b = self.a[chosen], self.b[chosen]
+        total = self.total[chosen] / (std[a] * std[b] * (1 + (a == b)))
+        equation, column = (np.cumsum(kept, dtype=np.int32) - 1 for kept in (seen, used))
+        return equation[self.month[chosen]], column[a], column[b], total

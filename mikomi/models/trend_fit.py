@@ -55,8 +55,8 @@ class Spread(NamedTuple):
     """How the regressors vary among the observations that each equation stands for.
 
     ``xy[i]`` holds the sums of products of their deviations with those of y. Their sums of products
-    with each other are sparse: the entries (equation, a, b, total), less the outer product of
-    ``shift[i]`` with itself.
+    with each other are sparse: a matrix with the entries (equation, a, b, total), plus its
+    transpose, less the outer product of ``shift[i]`` with itself.
     """
 
     xy: np.ndarray
@@ -68,15 +68,20 @@ class Spread(NamedTuple):
 
     def times(self, effects: np.ndarray) -> np.ndarray:
         """Each equation's matrix of products, multiplied by ``effects``."""
-        cells = self.equation * len(effects) + self.a
-        sparse = np.bincount(cells, self.total * effects[self.b], self.xy.size)
-        return sparse.reshape(self.xy.shape) - self.shift * (self.shift @ effects)[:, None]
+        product = -self.shift * (self.shift @ effects)[:, None]
+        for row, column in ((self.a, self.b), (self.b, self.a)):
+            cells = self.equation * len(effects) + row
+            product.flat += np.bincount(cells, self.total * effects[column], product.size)
+        return product
 
     def weighted(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of the equations' matrices of products."""
         width = self.xy.shape[1]
-        sparse = np.bincount(self.a * width + self.b, self.total * weights[self.equation], width**2)
-        return sparse.reshape(width, width) - (self.shift.T * weights) @ self.shift
+        half = np.bincount(self.a * width + self.b, self.total * weights[self.equation], width**2)
+        total = (self.shift.T * -weights) @ self.shift
+        total += half.reshape(width, width)
+        total += half.reshape(width, width).T
+        return total
 
 
 class Equations(NamedTuple):
@@ -111,9 +116,9 @@ def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
         converged = converged and effects_converged
     else:
         theta, converged = problem.descend(problem.start(), problem.improve)
-    objective, variance = problem.evaluate(theta)
+    (objective, variance), slope_variance = problem.evaluate(theta), 0.0
     if settings.cautious:
-        variance = problem.prediction_variance(theta)
+        variance, slope_variance = problem.prediction_errors(theta)
     line, betas = np.split(theta, [problem.n_trend])
     return {
         "y_scale": problem.y_scale,
@@ -124,7 +129,7 @@ def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
         "betas": betas[: 2 * settings.harmonics],
         "effects": betas[2 * settings.harmonics :],
         "sigma": max(np.sqrt(variance), MIN_SIGMA),
-        "slope_error": problem.slope_error(variance) if settings.cautious else 0.0,
+        "slope_error": np.sqrt(slope_variance),
         "fit_rmse": problem.y_scale * np.sqrt(problem.error(theta) / problem.n),
         "objective": objective,
         "converged": converged,
@@ -193,22 +198,23 @@ class _Problem:
         noise = error / variance + n * np.log(variance) + variance / _SIGMA_SCALE**2
         return (noise + self.ridge @ theta**2) / 2 + self.lasso @ np.abs(theta), variance
 
-    def prediction_variance(self, theta: np.ndarray) -> float:
-        """The squared error to expect of a new observation, predicted without its regressors.
+    def prediction_errors(self, theta: np.ndarray) -> tuple[float, float]:
+        """The variances to expect of a new observation and of the slope, regressors at their means.
 
         Every fitted parameter both hides some noise from the residuals and adds as much to a
-        prediction. This is Akaike's final prediction error.
+        prediction (Akaike's final prediction error). Growth that is credited to regressors is
+        missing from predictions, and so counts as an error of the slope.
         """
-        at_means = theta.copy()
+        at_means, columns = theta.copy(), self._rigid_columns()
         at_means[self.effects] = 0
         used = min(np.count_nonzero(at_means), self.n)
         noise = (self.error(at_means) + self.prior_error) / (self.n - used + self.prior_n)
-        return noise * (1 + used / self.n)
-
-    def slope_error(self, variance: float) -> float:
-        """The standard error of a straight trend's slope, fitted beside the season."""
-        columns = self._rigid_columns()
-        return np.sqrt(variance * np.linalg.pinv(columns.T @ columns, hermitian=True)[1, 1])
+        variance = noise * (1 + used / self.n)
+        slope_variance = variance * np.linalg.pinv(columns.T @ columns, hermitian=True)[1, 1]
+        credited = np.multiply(*self._parts(theta)) - np.multiply(*self._parts(at_means))
+        missing = np.linalg.lstsq(columns[:, :2], credited)[0][1]
+        # The residuals hold a twelfth of its square, while a quarter is missing at t = 1.
+        return variance + missing**2 / 6, slope_variance + missing**2
 
     def descend(self, theta: np.ndarray, step: Callable) -> tuple[np.ndarray, bool]:
         """Repeat ``step`` until the objective stops falling; also tells whether it did stop."""
@@ -235,6 +241,7 @@ class _Problem:
         pull = force / variance + curvature @ theta
         curvature[diagonal] += self.ridge
         target = self._solve(curvature, pull, theta)
+        del curvature
         objective, _ = self.evaluate(theta)
         for halvings in range(30):
             candidate = self.improve_betas(theta + (target - theta) / 2**halvings, variance)
