@@ -40,14 +40,17 @@ class Lookup:
         aliases = {key: f"_lookup_{key}" for key in self.keys}
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
         whole = self.table.withColumnsRenamed(aliases)
+        # While a task's share of the table fits the budget, the facts need not be sorted.
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shuffled = "shuffle_hash" if self.total_bytes <= budget * tasks else "merge"
         if self.total_bytes <= budget:
             joined = facts.join(F.broadcast(whole), same_key, how)
         elif not self.total_rows:
-            joined = facts.join(whole.hint("merge"), same_key, how)
+            joined = facts.join(whole.hint(shuffled), same_key, how)
         else:
             is_hot = self._rows * float(budget) > self._row_bytes() * float(self.total_rows)
             hot = F.broadcast(self.table.where(is_hot).withColumnsRenamed(aliases))
-            cold = self.table.where(~is_hot).withColumnsRenamed(aliases).hint("merge")
+            cold = self.table.where(~is_hot).withColumnsRenamed(aliases).hint(shuffled)
             cold_facts = facts.join(hot, same_key, "left_anti")
             joined = facts.join(hot, same_key).unionByName(cold_facts.join(cold, same_key, how))
         return joined.drop(*aliases.values())

@@ -128,7 +128,7 @@ def stored_modes(output: Output) -> list[str]:
 
 
 def model_inputs(output: Output) -> DataFrame:
-    """Per stored ``mode`` and ``series_key``, the names of the ``features`` that its model takes."""
+    """Per stored ``mode`` and ``series_key``, the ``features`` that its model takes."""
 
     def inputs(mode: str) -> DataFrame:
         names = {"cat": F.array().cast("array<string>"), "shop": F.col("regressors.regressor")}

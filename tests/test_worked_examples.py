@@ -108,5 +108,5 @@ def test_training_rows_are_split_and_folded_and_the_rest_is_reported(spark, tmp_
     assert [row["y"] for row in months] == list(range(6, 23))
     assert [row["split"] for row in months] == ["train"] * 13 + ["test"] * 4
     assert [row["fold"] for row in months] == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 4, 4, *[None] * 4]
-    skipped = sorted(",".join(line) for file in csv_files(published, "skipped") for line in file[1:])
-    assert skipped == ["short,15,9,too_short", "unrated,20,0,missing_features"]
+    skipped = [",".join(line) for file in csv_files(published, "skipped") for line in file[1:]]
+    assert sorted(skipped) == ["short,15,9,too_short", "unrated,20,0,missing_features"]
