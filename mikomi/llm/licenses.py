@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mikomi.llm.documents import whole_text
+from mikomi.llm.documents import row_key, whole_text
 from mikomi.llm.license_templates import DEFAULT_TEMPLATES, Template
 from mikomi.operators.lookup import Lookup
 from mikomi.session import local_table
@@ -78,21 +78,20 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     words and no matches.
     """
     rare = F.transform("words", lambda word, at: F.when(word.isin(index.rare_words), at))
-    # A row's hits stay in its task until they are combined, so the serial number need not be stable.
-    texts = docs.select(
-        F.monotonically_increasing_id().alias("serial"), "doc_id", _words().alias("words")
-    )
-    hits = texts.withColumn("position", F.explode_outer(F.array_compact(rare)))
+    texts = docs.select(F.spark_partition_id().alias("task"), row_key(), "doc_id", _words())
+    hits = texts.withColumn("position", F.explode(F.array_append(F.array_compact(rare), None)))
     hits = hits.withColumn("word", F.get("words", "position"))
     start = F.col("position") - F.col("offset")
     aligned = Lookup(index.postings, ["word"]).attach_to(hits, "left")
     present = F.transform("terms", lambda term, i: term.word.eqNullSafe(F.get("words", start + i)))
     compared = aligned.select("*", start.alias("start"), present.alias("present"))
-    return (
-        compared.groupBy("serial", "doc_id", F.size("words").cast("bigint").alias("n_words"))
-        .agg(F.sort_array(F.collect_list(_verified_match(index.min_score))).alias("matches"))
-        .drop("serial")
+    # Every row has one blank hit, from whose count the rows that a task repeats are restored.
+    rows = compared.groupBy("task", "row_key", "doc_id", F.size("words").alias("n_words")).agg(
+        F.count_if(F.isnull("position")).alias("copies"),
+        F.sort_array(F.collect_set(_verified_match(index.min_score))).alias("matches"),
     )
+    restored = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return restored.select("doc_id", F.col("n_words").cast("bigint"), "matches")
 
 
 def _verified_match(min_score: float) -> Column:
@@ -107,7 +106,7 @@ def _verified_match(min_score: float) -> Column:
 
 def _words() -> Column:
     lower_case = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower_case, F.lit(WORD), 0)
+    return F.regexp_extract_all(lower_case, F.lit(WORD), 0).alias("words")
 
 
 def _parse(template: Template) -> Iterator[tuple[str, bool]]:

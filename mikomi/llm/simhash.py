@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mikomi.llm.batches import batch_function
+from mikomi.llm.batches import batch_function, map_batches
 from mikomi.llm.components import connected_components, unite
 from mikomi.llm.documents import keep_marked, row_key, seniority, text_bytes
 from mikomi.operators.lookup import Lookup
@@ -120,7 +120,7 @@ def near_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSetti
         return joined
     link_tiles = partial(_link_tiles, max_distance=settings.max_distance)
     tiles = _tiles(left.where(~rare), right.where(~rare))
-    return joined.union(tiles.mapInArrow(link_tiles, "a long, b long"))
+    return joined.union(map_batches(tiles, link_tiles, "a long, b long"))
 
 
 def _fingerprint(data: bytes, width: int) -> int:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mikomi.llm.batches import batch_function, tuples
+from mikomi.llm.batches import batch_function, map_batches, tuples
 from mikomi.llm.documents import text_bytes
 from mikomi.llm.spans import SPAN_BASE, merge_spans, spans_or_none
 from mikomi.operators.lookup import Lookup
@@ -90,9 +90,7 @@ def _around_shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover
                 digests = words.digests(at, anchor_words, xxhash.xxh3_64_digest)
                 yield doc_id, variant, digests, np.maximum(at - cover.period + 1, 0), at + 1
 
-    found = texts.mapInArrow(
-        lambda batches: _occurrences(anchors(tuples(batches)), mark_earliest=True), _OCCURRENCE
-    )
+    found = _occurrences(texts, anchors, mark_earliest=True)
     equal = Window.partitionBy("high", "settled")
     is_shared = F.col("settled") | (F.min("doc_id").over(equal) < F.max("doc_id").over(equal))
     return merge_spans(found.withColumn("shared", is_shared).where("shared"), ["doc_id"])
@@ -110,9 +108,7 @@ def _seen_before(candidates: DataFrame, window: int) -> DataFrame:
                 digests = words.digests(at, window, xxhash.xxh3_128_digest)
                 yield doc_id, variant, digests, at, at + window
 
-    found = candidates.mapInArrow(
-        lambda batches: _occurrences(windows(tuples(batches)), mark_earliest=False), _OCCURRENCE
-    )
+    found = _occurrences(candidates, windows, mark_earliest=False)
     equal = Window.partitionBy("high", "low", "settled")
     is_seen = F.col("settled") | (F.min("doc_id").over(equal) < F.col("doc_id"))
     return merge_spans(found.withColumn("seen", is_seen).where("seen"), ["doc_id", "variant"])
@@ -134,17 +130,24 @@ class _Words:
         return np.frombuffer(joined, np.int64).reshape(len(starts), -1)
 
 
-def _occurrences(texts: Iterable[tuple], mark_earliest: bool) -> Iterator[pa.RecordBatch]:
-    """Gather the (doc_id, variant, digests, starts, ends) of texts into batches, and combine each."""
-    batch, size = {}, 0
-    for text in texts:
-        batch[text[:2]] = text
-        size += len(text[2])
-        if size >= _DIGESTS_PER_BATCH:
+def _occurrences(texts: DataFrame, digest: Callable, mark_earliest: bool) -> DataFrame:
+    """Combine, batch by batch, the (doc_id, variant, digests, starts, ends) that ``digest`` yields.
+
+    Texts come in order of id, which also makes a task that must be run again give the same rows.
+    """
+
+    def gather(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch, size = {}, 0
+        for text in digest(tuples(rows)):
+            batch[text[:2]] = text
+            size += len(text[2])
+            if size >= _DIGESTS_PER_BATCH:
+                yield from _combine(batch, mark_earliest)
+                batch, size = {}, 0
+        if batch:
             yield from _combine(batch, mark_earliest)
-            batch, size = {}, 0
-    if batch:
-        yield from _combine(batch, mark_earliest)
+
+    return map_batches(texts.sortWithinPartitions("doc_id", "variant"), gather, _OCCURRENCE)
 
 
 def _combine(batch: dict[tuple, tuple], mark_earliest: bool) -> Iterator[pa.RecordBatch]:
@@ -152,7 +155,7 @@ def _combine(batch: dict[tuple, tuple], mark_earliest: bool) -> Iterator[pa.Reco
 
     With ``mark_earliest``, the spans of that smallest id are settled too if there are others.
     """
-    doc_ids, variants, *arrays = zip(*(batch[key] for key in sorted(batch)))
+    doc_ids, variants, *arrays = zip(*batch.values())
     doc_ids, variants = np.array(doc_ids, np.int64), np.array(variants, np.int64)
     text = np.repeat(np.arange(len(doc_ids)), list(map(len, arrays[0])))
     digests, starts, ends = map(np.concatenate, arrays)

@@ -136,6 +136,8 @@ def _sort_suffixes(pieces: DataFrame, sort: _Pass) -> DataFrame:
     spark = pieces.sparkSession
     sort = _choose_splitters(pieces, sort)
     shared = Shared(spark, sort)
+    # With its input in a fixed order, a task that must be run again forms the same runs.
+    pieces = pieces.sortWithinPartitions("row_key", "start")
     runs = map_tuples(pieces, lambda rows: _form_runs(rows, shared.value), f"part int, {_FINDING}")
     exchanged = runs.repartitionById(min(sort.parts, task_count(spark)), "part")
     merged = map_tuples(
