@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mikomi.errors import MikomiError
-from mikomi.llm.batches import Shared, batch_function, tuples
+from mikomi.llm.batches import Shared, batch_function, map_batches, tuples
 from mikomi.llm.documents import whole_text
-from mikomi.session import store
 
 UNDETERMINED = "und"
 
@@ -111,23 +110,21 @@ def fit_language_model(
     ``max_model_bytes`` (by default 512 languages) is refused.
     """
     known = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _readable_text())
-    partial_counts = known.mapInArrow(
-        partial(_count_ngrams, hashing=hashing), "lang string, bucket long, n long"
-    )
-    counts = store(partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "n-grams")
     width = 2**hashing.bits
     most = max_model_bytes // (4 * width)
-    documents = counts.where(F.col("bucket") == width).orderBy("lang").take(most + 1)
+    documents = dict(known.groupBy("lang").count().orderBy("lang").take(most + 1))
     if len(documents) > most:
         raise MikomiError(f"Over {most} languages: use fewer bits or raise max_model_bytes.")
 
-    languages = [row.lang for row in documents]
-    table = counts.where(F.col("bucket") < width).toArrow()
+    count = partial(_count_ngrams, hashing=hashing)
+    counts = map_batches(known, count, "lang string, bucket long, n long")
+    table = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    languages = list(documents)
     rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     matrix = np.zeros((len(languages), width), np.float32)
     matrix[rows, table["bucket"].to_numpy()] = table["n"].to_numpy()
     shares = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-    priors = np.array([row.n for row in documents], float)
+    priors = np.array(list(documents.values()), float)
     log_probabilities = np.log((1 - smoothing) * shares + smoothing / width)
     return LanguageModel(hashing, languages, np.log(priors / priors.sum()), log_probabilities)
 
@@ -153,16 +150,15 @@ def _readable_text() -> Column:
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], hashing: NgramHashing
 ) -> Iterator[pa.RecordBatch]:
-    """A task's counts per language and bucket. The bucket after the last counts the documents."""
-    counts = defaultdict(lambda: np.zeros(2**hashing.bits + 1, np.int64))
+    """A task's counts per language and bucket."""
+    counts = defaultdict(lambda: np.zeros(2**hashing.bits, np.int64))
     for batch in batches:
         texts = defaultdict(list)
         for language, text in tuples([batch]):
             texts[language].append(text)
         for language, examples in texts.items():
-            counts[language][-1] += len(examples)
             for _, _, buckets in hashing.sparse_rows(examples):
-                counts[language][:-1] += np.bincount(buckets.ravel(), minlength=2**hashing.bits)
+                counts[language] += np.bincount(buckets.ravel(), minlength=2**hashing.bits)
     for language, totals in counts.items():
         seen = np.flatnonzero(totals)
         yield pa.record_batch(
