@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import zstandard
@@ -31,6 +33,8 @@ _FOLDS = 4
 
 # From less text there is nothing to select, and it serves as the dictionary as it is.
 _MIN_TRAINING_BYTES = 16 * _BLOCK_BYTES
+# What zstandard recommends; more of the sample does not make a dictionary better.
+_TRAINING_PER_DICTIONARY_BYTE = 100
 
 # A text this short says as much about itself as the share of good texts does.
 _PRIOR_BYTES = 128
@@ -129,22 +133,22 @@ def _train_dictionaries(examples: Sequence[Row], size: int) -> QualityModel:
     Such boilerplate would get into one of the dictionaries by chance, and then decide every short
     text that quotes it.
     """
-    kinds = [
-        [row.data.splitlines(keepends=True) for row in examples if row.quality == quality]
-        for quality in (1, 0)
-    ]
-    in_both = set.intersection(*({line for lines in kind for line in lines} for kind in kinds))
-
-    def train(kind: list[list[bytes]]) -> bytes:
-        texts = (b"".join(line for line in lines if line not in in_both) for lines in kind)
-        blocks = [block for text in texts for block in _blocks(text)]
+    good, bad = ([row.data for row in examples if row.quality == label] for label in (1, 0))
+    lines_of = partial(bytes.splitlines, keepends=True)
+    bad_lines = set(chain.from_iterable(map(lines_of, bad)))
+    in_both = bad_lines.intersection(chain.from_iterable(map(lines_of, good)))
+    enough_blocks = _TRAINING_PER_DICTIONARY_BYTE * size // _BLOCK_BYTES
+
+    def train(texts: list[bytes]) -> bytes:
+        own = (b"".join(line for line in lines_of(text) if line not in in_both) for text in texts)
+        blocks = list(islice(chain.from_iterable(map(_blocks, own)), enough_blocks))
         total = sum(map(len, blocks))
         if total < _MIN_TRAINING_BYTES:
             return b"".join(blocks)
         trained = zstandard.train_dictionary(min(size, total // 2), blocks, k=200, d=8, level=_LEVEL)
         return trained.as_bytes()
 
-    return QualityModel(*map(train, kinds))
+    return QualityModel(train(good), train(bad))
 
 
 def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
