@@ -15,7 +15,7 @@ from mikomi.session import scratch_folder, write_and_read
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the labelled documents of the data folder."""
+    """Drop what the classifier rejects. It learns from the data folder's labelled documents."""
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
@@ -25,7 +25,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by SimHashes of four-word shingles within four bits, keep one row likewise."""
+    """Of texts linked by SimHashes of four-word shingles within four bits, keep one row."""
     return simhash.drop_near_duplicates(docs)
 
 

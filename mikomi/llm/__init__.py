@@ -1,7 +1,7 @@
 """Preparing text corpora for training: filtering, deduplication, mixing, search and tokenizing.
 
-The operators take a table of documents with the columns ``doc_id`` (an integer) and ``text``. Unless
-an operator says otherwise:
+The operators take a table of documents with the columns ``doc_id`` (an integer) and ``text``.
+Unless an operator says otherwise:
 
 * a null text counts as empty, and texts are processed whole, however long;
 * ``doc_id`` may be null or repeated, and every input row gets its own result row;

@@ -4,7 +4,8 @@ A word is merged in a contiguous rank array: its parts, and beside them the rank
 would remove each boundary. The lowest rank is found by a scan, its boundary is deleted, and the two
 ranks next to it are refreshed. All words with equally many parts take this step together, as the
 rows of one array. The rare word too long for repeated scans takes the same merges from a heap. Each
-worker remembers frequent *chunks*, the stretches between white space, and does not merge them again.
+worker remembers frequent *chunks*, the stretches between white space, and does not merge them
+again.
 
 The file's normalizer and word splitter are run by the ``tokenizers`` package, since they depend on
 its Unicode tables. Its merging and decoding are not used.
@@ -167,7 +168,7 @@ class _ChunkEncoder:
         return merged
 
     def _delete_boundaries(self, words: np.ndarray, ranks: np.ndarray, at: np.ndarray) -> tuple:
-        """Join the parts on either side of each row's boundary ``at``, and rank the two beside it."""
+        """Join the parts around each row's boundary ``at``, and rank the two beside it anew."""
         count, width = ranks.shape
         rows = np.arange(count)
         words[rows, at + 1] = self._merged[ranks[rows, at]]
@@ -249,7 +250,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encoded`` with the column ``decoded``: :meth:`Tokenizer.decode` of ``ids`` in either form."""
+    """Add ``decoded``: :meth:`Tokenizer.decode` of the column ``ids``, packed or not."""
     shared = Shared(encoded.sparkSession, tokenizer)
     decode = batch_function(lambda batch: map(shared.value.decode, batch), "string")
     return encoded.withColumn("decoded", decode("ids"))

@@ -3,7 +3,8 @@
 A text's key is a hash of its bytes. The leading bits of the key select a slot of the *directory*,
 which names a *bucket*: a range of keys. An overfull bucket is split on its next bit, for which the
 directory doubles. Each task owns consecutive buckets. It compares the bytes of the texts that share
-a key and chains those that differ, so the result never depends on the hash being free of collisions.
+a key and chains those that differ, so the result never depends on the hash being free of
+collisions.
 
 Only texts whose key occurs more than once are sent to an owner; the others have nothing to be
 compared with. Everything here is DataFrame code.

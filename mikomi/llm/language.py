@@ -2,7 +2,8 @@
 
 N-grams are counted over all training texts, first within each task and then across the cluster. The
 model is one matrix of log-probabilities, a row per language and a column per hash bucket. A batch
-of texts is scored as a sparse matrix: the bucket of every n-gram, and where each text's n-grams lie.
+of texts is scored as a sparse matrix: the bucket of every n-gram, and where each text's n-grams
+lie.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from mikomi.errors import MikomiError
 from mikomi.llm.batches import Shared, batch_function, map_batches, tuples
 from mikomi.llm.documents import whole_text
 
-UNDETERMINED = "und"
+_NO_PREDICTION = ("und", 0.0)
 
 # Digits, ASCII punctuation and white space say nothing about the language; they only end words.
 _SEPARATORS_AS_SPACE = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
@@ -82,7 +83,7 @@ class LanguageModel:
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its posterior probability."""
         if not self.languages:
-            return [(UNDETERMINED, 0.0)] * len(texts)
+            return [_NO_PREDICTION] * len(texts)
         evidence = np.zeros((len(self.languages), len(texts)))
         for owners, starts, buckets in self.hashing.sparse_rows(texts):
             for totals, weights in zip(evidence, self.log_probabilities):
@@ -92,7 +93,7 @@ class LanguageModel:
         logits = evidence.T / self.hashing.max_length + self.log_priors
         posteriors = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
         return [
-            (self.languages[best], posterior) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0)
+            (self.languages[best], posterior) if any(map(str.isalpha, text)) else _NO_PREDICTION
             for text, best, posterior in zip(texts, logits.argmax(axis=1), posteriors.tolist())
         ]
 
@@ -105,8 +106,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the whole text of every row of ``docs`` whose ``lang`` is not null.
 
-    ``smoothing`` is the share of each language's probability that is spread evenly over all buckets,
-    so that unseen n-grams favour no language. The model is broadcast, so one of more than
+    ``smoothing`` is the share of each language's probability that is spread evenly over all
+    buckets, so that unseen n-grams favour no language. The model is broadcast, so one of more than
     ``max_model_bytes`` (by default 512 languages) is refused.
     """
     known = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _readable_text())

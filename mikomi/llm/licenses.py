@@ -44,7 +44,7 @@ class _Term(NamedTuple):
 
 @dataclass(frozen=True)
 class LicenseIndex:
-    """The ``postings`` of the templates' ``rare_words``, complete for matches from ``min_score`` up."""
+    """The ``postings`` of the templates' ``rare_words``, complete from ``min_score`` up."""
 
     postings: DataFrame
     rare_words: list[str]
@@ -95,7 +95,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
 
 
 def _verified_match(min_score: float) -> Column:
-    """The match that the ``present`` terms make, or null. Only its rarest present word reports it."""
+    """The match that the ``present`` terms make, or null. Only its rarest word reports it."""
     missing = F.filter("terms", lambda _, i: ~F.get("present", i))
     score = 1 - F.aggregate(missing, F.lit(0.0), lambda total, term: total + term.weight)
     has_key_phrases = ~F.exists(missing, lambda term: term.is_key)

@@ -2,7 +2,8 @@
 
 A source's weight is its share of the tokens raised to an exponent, normalised. At 1 that is the
 natural mix and at 0 an even one. Lowering the exponent raises both the entropy of the weights and
-the number of *epochs*, or passes, that the smallest source must make, so either is met by bisection.
+the number of *epochs*, or passes, that the smallest source must make, so either is met by
+bisection.
 
 Each source's documents are dealt into blocks, and every epoch goes through the blocks in a new
 permutation. The last epoch stops where the source's part of the token budget is spent. Blocks,
@@ -113,7 +114,7 @@ def _choose_exponent(totals: DataFrame, target: MixTarget) -> Row:
 
 
 def _bisect(totals: DataFrame, may_rise: Callable[[Row], bool]) -> tuple[Row, Row]:
-    """The mixes just below and above the exponent between 0 and 1 at which ``may_rise`` turns false."""
+    """The mixes just below and above the exponent at which ``may_rise`` turns false."""
     start, width, cells = 0.0, 1.0, 2**_HALVINGS_PER_JOB
     for _ in range(_BISECTION_JOBS):
         width /= cells

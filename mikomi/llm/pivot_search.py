@@ -2,9 +2,9 @@
 
 Every vector is keyed by its nearest pivot and its distance from it, and the index is sorted by that
 key. A stretch of the index is thus an *annulus* around a pivot. By the triangle inequality a query
-is at least ``gap`` away from everything in it, where ``gap`` is how far the query's own distance from
-the pivot lies outside the annulus. No member can then score above
-``(|query|² + largest |member|² - gap²) / 2``.
+is at least ``gap`` away from everything in it, where ``gap`` is how far the query's own distance
+from the pivot lies outside the annulus. No member can then score above ``(|query|² + largest
+|member|² - gap²) / 2``.
 
 The bound is used at two sizes. A query first searches the nearest *shard*, an annulus that fills a
 task, and then travels only to the shards that could beat its k-th score. Within a shard, thinner
@@ -37,8 +37,8 @@ _SLACK = 1e-6
 class SearchSettings:
     """Components become ``floor(scale * x)``. The other settings do not change the result.
 
-    At most ``max_pivots`` pivots are fitted on at most ``sample_rows`` vectors. One task holds up to
-    ``shard_rows`` vectors, in annuli of ``annulus_rows``, and about ``block_queries`` queries.
+    At most ``max_pivots`` pivots are fitted on at most ``sample_rows`` vectors. One task holds up
+    to ``shard_rows`` vectors, in annuli of ``annulus_rows``, and about ``block_queries`` queries.
     """
 
     scale: int = 1024
@@ -52,7 +52,7 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The pivots, and all ``vectors`` as (pivot, shard, distance, vec_id, norm, vector) in key order."""
+    """The pivots, and the sorted ``vectors``: pivot, shard, distance, vec_id, norm and vector."""
 
     settings: SearchSettings
     pivots: np.ndarray
@@ -134,10 +134,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
 
 def _quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """vec_id, the integer vector and its squared length ``norm``, for the rows that take part."""
-    vector = F.transform(
-        "embedding",
-        lambda x: F.when(F.abs(x.cast("double")) * scale < 2**32, F.floor(x.cast("double") * scale)),
-    )
+    components = F.col("embedding").cast("array<double>")
+    vector = F.transform(components, lambda x: F.when(F.abs(x * scale) < 2**32, F.floor(x * scale)))
     norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     quantized = embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
     return quantized.withColumn("norm", norm).where(
@@ -167,8 +165,8 @@ def _search_shards(index: PivotIndex, queries: DataFrame, visits: DataFrame, k:
         .withColumn("block", F.pmod(F.xxhash64("query"), "blocks"))
         .drop("count", "blocks")
     )
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = blocks.attach_to(index.vectors).withColumn("block", every_block).drop("count", "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    members = blocks.attach_to(index.vectors).select(*index.vectors.columns, every_block)
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _expand_annuli(block, shard.sort_by("distance"), k, settings.annulus_rows)
@@ -199,7 +197,8 @@ def _expand_annuli(block: pa.Table, shard: pa.Table, k: int, annulus_rows: int)
             continue
         ring = slice(starts[annulus], starts[annulus] + annulus_rows)
         scores = queries[hopeful] @ members[ring].T
-        rows, columns = _contenders(scores, query_ids[hopeful, None] != ids[ring], floors[hopeful], k)
+        is_other = query_ids[hopeful, None] != ids[ring]
+        rows, columns = _contenders(scores, is_other, floors[hopeful], k)
         found = [hopeful[rows], ids[ring][columns], scores[rows, columns].astype(np.int64)]
         hits = _keep_best(np.concatenate([hits, found], axis=1), floors, k)
     visitor, vec_id, score = hits
@@ -216,7 +215,7 @@ def _contenders(scores: np.ndarray, allowed: np.ndarray, floors: np.ndarray, k:
 
 
 def _keep_best(hits: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
-    """Each visitor's best ``k`` of the columns (visitor, id, score). Raises ``floors`` to the k-th."""
+    """Each visitor's best ``k`` columns (visitor, id, score). Lifts ``floors`` to the k-th."""
     hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
     rank = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) + 1
     floors[hits[0, rank == k]] = hits[2, rank == k]

@@ -49,11 +49,11 @@ class QualityModel:
     weights: tuple[float, ...] = ()
 
     def score(self, data: Column) -> Column:
-        """The probability that UTF-8 ``data`` is good. An empty text scores as very short ones do."""
+        """The probability that UTF-8 ``data`` is good. Empty texts score like short ones."""
         return batch_function(self._probabilities, "double")(data)
 
     def features(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Per text: 1, the normalised difference in compressed size, shortness, and the good ratio."""
+        """Per text: 1, the normalised difference in size, shortness, and compression ratio."""
         good, bad = _compressed_sizes(texts, self.good), _compressed_sizes(texts, self.bad)
         length = np.array([len(text) + _PRIOR_BYTES for text in texts], float)
         sizes = [length, bad - good, np.full(len(texts), _PRIOR_BYTES), good + _PRIOR_BYTES / 2]
@@ -73,8 +73,8 @@ def fit_quality_model(
     """Learn from the ``docs`` that ``labels`` (doc_id, quality) marks with 0 or 1.
 
     The sample is drawn by a hash of the id and holds whole texts, at most ``sample_rows`` of them
-    and ``sample_bytes`` in all. Null labels and ids with contradicting labels teach nothing. Without
-    examples of one kind, texts lean to the other; without any, every text scores 0.5.
+    and ``sample_bytes`` in all. Null labels and ids with contradicting labels teach nothing.
+    Without examples of one kind, texts lean to the other; without any, every text scores 0.5.
     """
     sample = _sample(docs, labels, sample_rows, sample_bytes).collect()
     features = np.empty((len(sample), 4))
@@ -89,7 +89,7 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: QualityModel, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """For each row: doc_id, score, and ``predicted``, which is 1 from ``threshold`` up and else 0."""
+    """For each row: doc_id, score, and ``predicted``: 1 from ``threshold`` up, else 0."""
     scored = docs.select("doc_id", model.score(text_bytes()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -145,8 +145,8 @@ def _train_dictionaries(examples: Sequence[Row], size: int) -> QualityModel:
         total = sum(map(len, blocks))
         if total < _MIN_TRAINING_BYTES:
             return b"".join(blocks)
-        trained = zstandard.train_dictionary(min(size, total // 2), blocks, k=200, d=8, level=_LEVEL)
-        return trained.as_bytes()
+        room = min(size, total // 2)
+        return zstandard.train_dictionary(room, blocks, k=200, d=8, level=_LEVEL).as_bytes()
 
     return QualityModel(train(good), train(bad))
 
@@ -163,7 +163,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(features: np.ndarray, is_good: np.ndarray) -> tuple[float, ...]:
-    """Platt scaling: a logistic fit to softened labels, which stays finite if the kinds separate."""
+    """Platt scaling: a logistic fit to softened labels, finite even if the kinds separate."""
     good, bad = is_good.sum(), (~is_good).sum()
     target = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
     ridge = np.array([1e-4, 1e-4, 3e-3, 3e-3])

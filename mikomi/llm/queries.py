@@ -74,7 +74,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash, and the smallest id that it reaches in steps of at most four bits."""
+    """Each document's SimHash, and the smallest id it reaches in steps of up to four bits."""
     groups = simhash.group_near_duplicates(read_documents(spark, data_dir))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")

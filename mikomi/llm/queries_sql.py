@@ -22,7 +22,8 @@ WITH texts AS MATERIALIZED (
 ), words AS (
     SELECT serial, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+           CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM words
     WINDOW ahead AS (PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (

@@ -35,7 +35,7 @@ _COMPARISONS_PER_STEP = 2**20
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """Texts link if their fingerprints over ``shingle_words`` differ in at most ``max_distance`` bits.
+    """Fingerprints over ``shingle_words`` link if they differ in at most ``max_distance`` bits.
 
     The rest only shapes the plan: signatures of a segment value with more than ``join_limit``
     fingerprints are compared in tiles with about ``tile_side`` fingerprints on a side.
@@ -78,9 +78,9 @@ def group_near_duplicates(
     members = store(members, "group-members")
     groups = members.groupBy("root").agg(F.min("first").alias("keeper"), F.count("*").alias("size"))
     keepers = Lookup(groups, ["root"], "size").attach_to(members)
-    by_fingerprint = Lookup(keepers.select("fingerprint", "rows", "keeper"), ["fingerprint"], "rows")
+    grouped = Lookup(keepers.select("fingerprint", "rows", "keeper"), ["fingerprint"], "rows")
     keeper = F.coalesce("keeper", seniority())
-    return by_fingerprint.attach_to(rows, "left").select(
+    return grouped.attach_to(rows, "left").select(
         "doc_id",
         "fingerprint",
         keeper.doc_id.alias("component_id"),
@@ -99,10 +99,11 @@ def fingerprint(data: Column, shingle_words: int) -> Column:
 
 
 def near_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """Links (``a``, ``b``) that connect the distinct ``fingerprints`` just as all near pairs would."""
+    """Links (``a``, ``b``) that connect distinct ``fingerprints`` as all near pairs would."""
     bounds = np.linspace(0, 64, settings.max_distance // 2 + 2).round().astype(int).tolist()
     segments = [range(start, end) for start, end in pairwise(bounds)]
-    crowded = Lookup(_crowded_signatures(fingerprints, segments, settings), ["signature"], "members")
+    sizes = _crowded_signatures(fingerprints, segments, settings)
+    crowded = Lookup(sizes, ["signature"], "members")
     variants = crowded.attach_to(_variants(spread(fingerprints, "fingerprint"), segments), "left")
     left = variants.where("on_left").withColumnRenamed("fingerprint", "a")
     right = variants.where("on_right").withColumnRenamed("fingerprint", "b")
@@ -211,8 +212,8 @@ def _tiles(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = zip(batch["a"], batch["b"])
-        links = [_link_tile(a.values.to_numpy(), b.values.to_numpy(), max_distance) for a, b in sides]
+        sides = ((cell.values.to_numpy() for cell in batch[side]) for side in "ab")
+        links = [_link_tile(left, right, max_distance) for left, right in zip(*sides)]
         yield pa.record_batch(list(np.concatenate(links, axis=1)), ["a", "b"])
 
 

@@ -1,4 +1,4 @@
-"""Removing word windows that an earlier document already holds, found from difference-cover anchors.
+"""Removing word windows that an earlier document holds, found from difference-cover anchors.
 
 A difference cover is a set of residues such that any two positions can be moved forward by the same
 amount, less than the period, to land on covered residues both. Short word sequences, the *anchors*,
@@ -79,7 +79,7 @@ def remove_seen_windows(
 
 
 def _around_shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
-    """Per id, the ``spans`` of window starts whose window holds an anchor that another id has too."""
+    """Per id, the ``spans`` of starts of the windows with an anchor that another id has too."""
     anchor_words = window - cover.period + 1
 
     def anchors(rows: Iterable[tuple]) -> Iterator[tuple]:

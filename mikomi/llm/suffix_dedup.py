@@ -1,14 +1,16 @@
 """Removing every long byte string that occurs twice, found by sorting suffixes across the cluster.
 
-Tasks sort their suffixes into runs, cut the runs at sampled splitters and exchange them front-coded.
-Each range is merged by a loser tree (:mod:`mikomi.llm.suffix_runs`), which gives its part of the
-suffix array together with the common prefix of all neighbours. Repeats are read off those lengths.
-
-The array is sparse, yet no repeat is missed. Every *window*, a string of the length sought, picks an
-anchor inside itself from its own bytes alone, at least ``seed`` bytes before its end. Equal windows
-pick the same anchor, so their anchors' suffixes share ``seed`` bytes and lie in one interval of the
-array. Neighbouring windows mostly agree on the anchor, so few suffixes are needed. A suffix carries
-the bytes of all windows that picked it, and these are compared exactly, without hashes.
+Tasks sort their suffixes into runs, cut the runs at sampled splitters and exchange them
+front-coded. Each range is merged by a loser tree (:mod:`mikomi.llm.suffix_runs`), which gives its
+part of the suffix array together with the common prefix of all neighbours. Repeats are read off
+those lengths.
+
+The array is sparse, yet no repeat is missed. Every *window*, a string of the length sought, picks
+an anchor inside itself from its own bytes alone, at least ``seed`` bytes before its end. Equal
+windows pick the same anchor, so their anchors' suffixes share ``seed`` bytes and lie in one
+interval of the array. Neighbouring windows mostly agree on the anchor, so few suffixes are needed.
+A suffix carries the bytes of all windows that picked it, and these are compared exactly, without
+hashes.
 
 An interval too large for a task, as from a passage in a third of all texts, is not gathered. Its
 windows are sorted again with a longer seed, which parts them. In the last pass the seed is the

@@ -6,6 +6,6 @@ from tests.support import configured
 
 @pytest.fixture(params=[{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
 def either_join(request, spark):
-    """Run a test as on a small corpus, and again as on one whose side tables cannot be broadcast."""
+    """Run a test as on a small corpus, and as on one whose side tables cannot be broadcast."""
     with configured(spark, request.param):
         yield

@@ -23,7 +23,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     assert max(bag(distinct, "text").values()) == 1
     assert bag(encoded, "doc_id", "source") == bag(mixed, "doc_id", "source")
     digests = ("doc_id", "n_tokens", "decoded_sha256")
-    assert set(bag(encoded, *digests)) < set(bag(queries.token_digests(spark, sample_dir), *digests))
+    everything = queries.token_digests(spark, sample_dir)
+    assert set(bag(encoded, *digests)) < set(bag(everything, *digests))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -35,10 +35,12 @@ def test_posteriors_match_naive_bayes_without_hashing(spark):
         for lang in ("de", "en", "ja"):
             texts = [example or "" for _, example, own in EXAMPLES if own == lang]
             counts = sum(map(ngrams, texts), Counter())
-            chances = (0.99 * counts[g] / counts.total() + 0.01 / 2**22 for g in ngrams(text).elements())
+            shares = (counts[gram] / counts.total() for gram in ngrams(text).elements())
+            chances = (0.99 * share + 0.01 / 2**22 for share in shares)
             odds[lang] = len(texts) * math.exp(sum(map(math.log, chances)) / 4)
         best = max(odds, key=odds.get)
-        assert model.predict([text]) == [(best, pytest.approx(odds[best] / sum(odds.values()), 1e-4))]
+        posterior = odds[best] / sum(odds.values())
+        assert model.predict([text]) == [(best, pytest.approx(posterior, 1e-4))]
 
 
 def test_cutting_a_long_text_into_steps_loses_no_ngram():

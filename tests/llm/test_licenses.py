@@ -49,12 +49,13 @@ def base_places(rows):
 
 
 def test_query_on_stored_odd_and_planted_rows(spark, sample_dir, tmp_path):
-    rows = stored_rows(sample_dir, "doc_id", "text") + odd_rows() + 2 * list(enumerate(NOTICES, -99))
+    planted = list(enumerate(NOTICES, -99))
+    rows = stored_rows(sample_dir, "doc_id", "text") + odd_rows() + 5 * planted
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     scan = queries.license_scan(spark, str(tmp_path))
     assert bag(scan, *BASE_COLUMNS) == base_places(rows)
     found = {row.doc_id: row for row in scan.collect()}
-    assert {text: found[doc_id].labels for doc_id, text in enumerate(NOTICES, -99)} == NOTICES
+    assert {text: found[doc_id].labels for doc_id, text in planted} == NOTICES
     assert all(0.7 <= row.score <= 1 if row.labels else row.score == 0 for row in found.values())
 
 

@@ -43,7 +43,7 @@ def test_the_exponent_just_meets_the_entropy(mix):
 
 
 def test_the_repetition_limit_takes_precedence(spark):
-    limited = mix_sources(table(spark, ROWS, SCHEMA), MixTarget(budget=1.0, entropy=1, max_epochs=2))
+    limited = mix_sources(table(spark, ROWS, SCHEMA), MixTarget(budget=1, entropy=1, max_epochs=2))
     assert 2 - 1e-5 < max(epochs(limited.exponent, 1.0).values()) <= 2
     assert max(bag(limited.documents(), "doc_id").values()) == 2
 

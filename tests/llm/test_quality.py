@@ -41,7 +41,8 @@ def test_held_out_documents_are_classified_and_calibrated(spark, sample_dir):
 
 
 def test_held_out_labels_change_nothing(spark, tiny_dir, tmp_path):
-    queries.read_documents(spark, tiny_dir).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = queries.read_documents(spark, tiny_dir)
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     labels = spark.read.parquet(f"{tiny_dir}/labels.parquet").withColumn("quality", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -50,7 +51,7 @@ def test_held_out_labels_change_nothing(spark, tiny_dir, tmp_path):
 
 
 def test_the_whole_text_is_judged(spark, model):
-    rows = [(1, f"{prose(-1, 300)} {junk(-2, 20_000)}"), (2, f"{junk(-3, 300)} {prose(-4, 20_000)}")]
+    rows = [(1, prose(-1, 300) + junk(-2, 20_000)), (2, junk(-3, 300) + prose(-4, 20_000))]
     docs = table(spark, rows)
     assert bag(keep_good(docs, model)) == bag(docs.where("doc_id = 2"))
 

@@ -18,7 +18,7 @@ CRAMPED = SortLimits(run_suffixes=40, merge_bytes=2_000, interval_suffixes=3)
 def brute_force(rows, length):
     """(doc_id, n_bytes, spans, kept) from counting every window."""
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    counts = Counter(data[i : i + length] for _, data in texts for i in range(len(data) - length + 1))
+    counts = Counter(t[i : i + length] for _, t in texts for i in range(len(t) - length + 1))
     for doc_id, data in texts:
         removed = bytearray(len(data))
         for i in range(len(data) - length + 1):
