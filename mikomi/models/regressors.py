@@ -181,7 +181,7 @@ def _fit(history, peak, months, products, vocabulary, numeric, settings: TrendSe
 
 
 def _equations(history: dict, peak: float, sums: _Sums) -> tuple[Equations, np.ndarray, np.ndarray]:
-    """One equation per observed month, with each column's mean and, if it is used, its deviation."""
+    """One equation per observed month, with each column's mean and, if used, its deviation."""
     seen = history["n_obs"] > 0
     mean = sums.fill_with_means()
     n, weight = history["n_obs"].sum(), np.sqrt(history["n_obs"][seen])
