@@ -4,8 +4,7 @@ A word is merged in a contiguous rank array: its parts, and beside them the rank
 would remove each boundary. The lowest rank is found by a scan, its boundary is deleted, and the two
 ranks next to it are refreshed. All words with equally many parts take this step together, as the
 rows of one array. The rare word too long for repeated scans takes the same merges from a heap. Each
-worker remembers frequent *chunks*, the stretches between white space, and does not merge them
-again.
+worker remembers frequent *chunks*, the stretches between white space, and merges them once.
 
 The file's normalizer and word splitter are run by the ``tokenizers`` package, since they depend on
 its Unicode tables. Its merging and decoding are not used.

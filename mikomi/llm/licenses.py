@@ -30,6 +30,7 @@ from mikomi.session import local_table
 # separators, the same class takes Java several times as long.
 WORD = "[0-9a-z\x80-\U0010ffff]+"
 
+_STRETCH_WORDS = 32
 _POSTING = """word string, offset int, rarer array<int>, label string, is_base boolean,
     terms array<struct<word: string, weight: double, is_key: boolean>>"""
 
@@ -48,6 +49,7 @@ class LicenseIndex:
 
     postings: DataFrame
     rare_words: list[str]
+    longest_template: int
     min_score: float
 
 
@@ -67,7 +69,8 @@ def build_index(
             for rank, offset in enumerate(offsets)
         ]
     rare_words = sorted({posting[0] for posting in postings})
-    return LicenseIndex(local_table(docs.sparkSession, postings, _POSTING), rare_words, min_score)
+    table = local_table(docs.sparkSession, postings, _POSTING)
+    return LicenseIndex(table, rare_words, max(map(len, wordings)), min_score)
 
 
 def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
@@ -77,16 +80,13 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     The score is the share of the template's weight that was found. Null and empty texts have no
     words and no matches.
     """
-    rare = F.transform("words", lambda word, at: F.when(word.isin(index.rare_words), at))
+    # With its task in the key, a row that fills the corpus is not restored in one place.
     texts = docs.select(F.spark_partition_id().alias("task"), row_key(), "doc_id", _words())
-    hits = texts.withColumn("position", F.explode(F.array_append(F.array_compact(rare), None)))
-    hits = hits.withColumn("word", F.get("words", "position"))
-    start = F.col("position") - F.col("offset")
-    aligned = Lookup(index.postings, ["word"]).attach_to(hits, "left")
-    present = F.transform("terms", lambda term, i: term.word.eqNullSafe(F.get("words", start + i)))
-    compared = aligned.select("*", start.alias("start"), present.alias("present"))
-    # Every row has one blank hit, from whose count the rows that a task repeats are restored.
-    rows = compared.groupBy("task", "row_key", "doc_id", F.size("words").alias("n_words")).agg(
+    aligned = Lookup(index.postings, ["word"]).attach_to(_rare_hits(texts, index), "left")
+    started = aligned.withColumn("start", F.col("position") - F.col("offset"))
+    present = F.transform("terms", lambda t, i: t.word.eqNullSafe(_word_at(F.col("start") + i)))
+    compared = started.withColumn("present", present)
+    rows = compared.groupBy("task", "row_key", "doc_id", "n_words").agg(
         F.count_if(F.isnull("position")).alias("copies"),
         F.sort_array(F.collect_set(_verified_match(index.min_score))).alias("matches"),
     )
@@ -94,6 +94,35 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     return restored.select("doc_id", F.col("n_words").cast("bigint"), "matches")
 
 
+def _rare_hits(texts: DataFrame, index: LicenseIndex) -> DataFrame:
+    """Each rare ``word`` with its ``position``, and one blank hit per text by which to count those.
+
+    A hit carries only the words ``nearby``, or a long text would be copied for each of its hits.
+    """
+
+    def stretch_of(word: Column, position: Column) -> Column:
+        return F.when(word.isin(index.rare_words), position - position % _STRETCH_WORDS)
+
+    def excerpt(first: Column) -> Column:
+        origin = F.greatest(first - index.longest_template, F.lit(0))
+        # Word by word, as ``slice`` takes time in proportion to the whole array.
+        places = F.sequence(origin, first + _STRETCH_WORDS + index.longest_template)
+        nearby = F.transform(places, lambda place: F.get("words", place))
+        return F.struct(first.alias("first"), origin.alias("origin"), nearby.alias("nearby"))
+
+    firsts = F.array_distinct(F.array_compact(F.transform("words", stretch_of)))
+    counted = texts.withColumn("n_words", F.size("words"))
+    excerpts = counted.select("*", F.inline(F.array_append(F.transform(firsts, excerpt), None)))
+    stretch = F.sequence("first", F.col("first") + _STRETCH_WORDS - 1)
+    positions = F.filter(stretch, lambda position: _word_at(position).isin(index.rare_words))
+    hits = excerpts.drop("words").withColumn("position", F.explode_outer(positions))
+    return hits.withColumn("word", _word_at(F.col("position")))
+
+
+def _word_at(position: Column) -> Column:
+    return F.get("nearby", position - F.col("origin"))
+
+
 def _verified_match(min_score: float) -> Column:
     """The match that the ``present`` terms make, or null. Only its rarest word reports it."""
     missing = F.filter("terms", lambda _, i: ~F.get("present", i))

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A span travels as the one number ``start * SPAN_BASE + end``. Spark's strings are under 2 GiB.
-SPAN_BASE = 2**32
+_BASE = 2**32
+
+
+def pack_span(start, end):
+    """Columns or arrays of spans as one long integer each. Spark's strings are under 2 GiB.
+
+    The JVM hashes a long by the XOR of its halves. The lower half is therefore the length: start
+    and end have most bits in common, so that equally long spans would collide in a set.
+    """
+    return start * _BASE + (end - start)
 
 
 def merge_spans(found: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,11 +26,9 @@ def merge_spans(found: DataFrame, keys: Sequence[str]) -> DataFrame:
     the end before it. What a text gathers is bounded by its length, however often its row repeats.
     """
     packed = found.groupBy(*keys).agg(F.collect_set("span").alias("packed"))
-    bounds = packed.select(
-        *keys,
-        F.sort_array(F.transform("packed", lambda span: F.shiftright(span, 32))).alias("starts"),
-        F.sort_array(F.transform("packed", lambda span: span % SPAN_BASE)).alias("ends"),
-    )
+    starts = F.transform("packed", lambda span: F.shiftright(span, 32))
+    ends = F.transform("packed", lambda span: F.shiftright(span, 32) + span % _BASE)
+    bounds = packed.withColumns({"starts": F.sort_array(starts), "ends": F.sort_array(ends)})
     opening = F.filter("starts", lambda at, i: F.coalesce(at > F.get("ends", i - 1), F.lit(True)))
     closing = F.filter("ends", lambda at, i: F.coalesce(at < F.get("starts", i + 1), F.lit(True)))
     spans = F.arrays_zip(opening, closing).cast("array<struct<start:int,end:int>>")
@@ -38,3 +44,9 @@ def covered(spans: Column | str) -> Column:
     """The total length of disjoint ``spans``."""
     zero = F.lit(0).cast("bigint")
     return F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
+
+
+def gaps(spans: Sequence[dict]) -> Iterator[slice]:
+    """What lies before, between and after sorted ``spans``."""
+    starts, ends = ([span[side] for span in spans] for side in ("start", "end"))
+    return map(slice, [0, *ends], [*starts, None])

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mikomi.llm.batches import batch_function, map_batches, tuples
 from mikomi.llm.documents import text_bytes
-from mikomi.llm.spans import SPAN_BASE, merge_spans, spans_or_none
+from mikomi.llm.spans import gaps, merge_spans, pack_span, spans_or_none
 from mikomi.operators.lookup import Lookup
 
 _DIGESTS_PER_BATCH = 2**18
@@ -174,7 +175,7 @@ def _combine(batch: dict[tuple, tuple], mark_earliest: bool) -> Iterator[pa.Reco
                 "low": digests[first, -1],
                 "doc_id": doc_id,
                 "variant": variant,
-                "span": starts[first] * SPAN_BASE + ends[last],
+                "span": pack_span(starts[first], ends[last]),
                 "settled": np.full(len(first), settled),
             }
         )
@@ -189,8 +190,5 @@ def _combine(batch: dict[tuple, tuple], mark_earliest: bool) -> Iterator[pa.Reco
 
 
 def _cut_words(data: bytes, spans: list[dict]) -> tuple[int, bytes]:
-    words, kept, position = data.split(), [], 0
-    for span in spans:
-        kept += words[position : span["start"]]
-        position = span["end"]
-    return len(words), b" ".join(kept + words[position:])
+    words = data.split()
+    return len(words), b" ".join(chain.from_iterable(words[gap] for gap in gaps(spans)))

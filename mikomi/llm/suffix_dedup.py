@@ -25,17 +25,17 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mikomi.llm.batches import Shared, map_tuples
+from mikomi.llm.batches import Shared, batch_function, map_tuples
 from mikomi.llm.documents import row_key, text_bytes
-from mikomi.llm.spans import SPAN_BASE, merge_spans, spans_or_none
+from mikomi.llm.spans import gaps, merge_spans, pack_span, spans_or_none
 from mikomi.llm.suffix_runs import (
     MAX_DEPTH,
     Suffix,
@@ -103,37 +103,27 @@ def remove_repeats(
     spans = Lookup(_repeated_spans(texts, min_bytes, limits), ["row_key"])
     marked = spans.attach_to(texts, "left").select("doc_id", "data", spans_or_none())
     size = F.octet_length("data").cast("bigint")
-    return marked.select("doc_id", size.alias("n_bytes"), "spans", _outside_spans().alias("kept"))
+    kept = batch_function(partial(map, _outside), "binary")("data", "spans")
+    return marked.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def _outside_spans() -> Column:
-    starts = F.array_prepend(F.col("spans.end"), 0)
-    ends = F.array_append(F.col("spans.start"), F.octet_length("data"))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring("data", start + 1, end - start))
-    return F.array_join(gaps.cast("array<string>"), "").cast("binary")
+def _outside(data: bytes, spans: list[dict]) -> bytes:
+    return b"".join(data[gap] for gap in gaps(spans))
 
 
 def _repeated_spans(texts: DataFrame, window: int, limits: SortLimits) -> DataFrame:
-    pieces, found = _cut_into_pieces(texts, window), []
+    long_enough = texts.where(F.octet_length("data") >= window)
+    pieces, found = long_enough.select("row_key", F.lit(0).alias("start"), "data"), []
     for seed in sorted({math.ceil(window * share) for share in (0.16, 0.92, 1)}):
         findings = _sort_suffixes(pieces, _Pass(window, seed, limits))
         found.append(findings.where(F.isnull("data")))
         pieces = findings.where(F.isnotnull("data")).select("row_key", "start", "data")
         if pieces.isEmpty():
             break
-    span = F.col("start") * SPAN_BASE + F.col("end")
+    span = pack_span(F.col("start"), F.col("end"))
     return merge_spans(reduce(DataFrame.union, found).withColumn("span", span), ["row_key"])
 
 
-def _cut_into_pieces(texts: DataFrame, window: int) -> DataFrame:
-    """Overlapping pieces of bounded size, such that each window lies in exactly one."""
-    last_start = F.octet_length("data") - window
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(_WINDOWS_PER_PIECE)))
-    piece = F.substring("data", F.col("start") + 1, _WINDOWS_PER_PIECE + window - 1)
-    exploded = texts.select("row_key", F.explode(starts).alias("start"), "data")
-    return exploded.withColumn("data", piece)
-
-
 def _sort_suffixes(pieces: DataFrame, sort: _Pass) -> DataFrame:
     spark = pieces.sparkSession
     sort = _choose_splitters(pieces, sort)
@@ -158,10 +148,10 @@ def _choose_splitters(pieces: DataFrame, sort: _Pass) -> _Pass:
     parts = max(busy_tasks, math.ceil(size / sort.limits.merge_bytes))
 
     def seeds(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (data,) in rows:
+        for _, _, data in _short_pieces(rows, sort.window):
             yield from {(data[at : at + sort.seed],) for _, at, _ in _anchors(data, sort)}
 
-    sample = pieces.select("data").sample(min(1.0, parts * _SAMPLES_PER_PART / suffixes), seed=0)
+    sample = pieces.sample(min(1.0, parts * _SAMPLES_PER_PART / suffixes), seed=0)
     counts = store(map_tuples(sample, seeds, "seed binary").groupBy("seed").count(), "seeds")
     is_hot = F.col("count") > min(_SAMPLES_PER_PART // 4, sort.limits.interval_suffixes)
     hot = counts.where(is_hot).orderBy(F.desc("count")).take(_MAX_SEEDS)
@@ -176,6 +166,13 @@ def _choose_splitters(pieces: DataFrame, sort: _Pass) -> _Pass:
     )
 
 
+def _short_pieces(pieces: Iterable[tuple], window: int) -> Iterator[tuple]:
+    """Cut long pieces into overlapping ones, such that each window lies in exactly one."""
+    for key, offset, data in pieces:
+        for start in range(0, len(data) - window + 1, _WINDOWS_PER_PIECE):
+            yield key, offset + start, data[start : start + _WINDOWS_PER_PIECE + window - 1]
+
+
 def _anchors(data: bytes, sort: _Pass) -> Iterator[tuple[int, int, int]]:
     """(start, anchor, end) for each stretch of consecutive windows that pick the same anchor.
 
@@ -198,6 +195,7 @@ def _anchors(data: bytes, sort: _Pass) -> Iterator[tuple[int, int, int]]:
 
 def _form_runs(pieces: Iterator[tuple], sort: _Pass) -> Iterator[tuple]:
     """Sorted runs of the pieces' suffixes and what is known already, each with its merging task."""
+    pieces = _short_pieces(pieces, sort.window)
     while True:
         suffixes, findings = _distinct_suffixes(pieces, sort)
         if not suffixes:

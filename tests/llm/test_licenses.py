@@ -81,6 +81,12 @@ def test_rare_words_find_all_that_sliding_every_template_does(spark, either_join
     assert dict(found) == expected and len(found) == len(expected) > 0
 
 
+def test_a_long_text_full_of_notices(spark):
+    docs = table(spark, [(1, "so all rights reserved, ok " * 20_000)])
+    (row,) = scan_licenses(docs, build_index(docs)).collect()
+    assert [match.start for match in row.matches] == list(range(1, 100_000, 5))
+
+
 def test_no_rows(spark):
     docs = table(spark, [])
     assert scan_licenses(docs, build_index(docs)).count() == 0
