@@ -27,9 +27,13 @@ from mikomi.llm.batches import batch_function, map_batches, tuples
 from mikomi.llm.documents import text_bytes
 from mikomi.llm.spans import gaps, merge_spans, pack_span, spans_or_none
 from mikomi.operators.lookup import Lookup
+from mikomi.session import default_settings
 
 _DIGESTS_PER_BATCH = 2**18
 
+# Each step ends in a checkpoint, so its shuffle files need not fill the disks during the next.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # A digest's two halves, the text it occurs in and the span that depends on it. A ``settled`` span
 # needs no comparison any more; its digest only serves to spread such rows.
 _OCCURRENCE = "high long, low long, doc_id long, variant long, span long, settled boolean"
@@ -70,8 +74,10 @@ def remove_seen_windows(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("data"))
     texts = texts.select("doc_id", F.xxhash64("data").alias("variant"), "data")
     ordered = texts.where(F.isnotnull("doc_id"))
-    candidates = Lookup(_around_shared_anchors(ordered, window_words, cover), ["doc_id"])
-    seen = Lookup(_seen_before(candidates.attach_to(ordered), window_words), ["doc_id", "variant"])
+    with default_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        candidates = Lookup(_around_shared_anchors(ordered, window_words, cover), ["doc_id"])
+        removals = _seen_before(candidates.attach_to(ordered), window_words)
+        seen = Lookup(removals, ["doc_id", "variant"])
     marked = seen.attach_to(texts, "left").select("doc_id", "data", spans_or_none())
     cut = batch_function(partial(map, _cut_words), "struct<n_words: long, kept: binary>")
     return marked.withColumn("result", cut("data", "spans")).select(
