@@ -3,12 +3,13 @@
 Every vector is keyed by its nearest pivot and its distance from it, and the index is sorted by that
 key. A stretch of the index is thus an *annulus* around a pivot. By the triangle inequality a query
 is at least ``gap`` away from everything in it, where ``gap`` is how far the query's own distance
-from the pivot lies outside the annulus. No member can then score above ``(|query|² + largest
-|member|² - gap²) / 2``.
+from the pivot lies outside the annulus. No member can then score above
+``(|query|² + largest |member|² - gap²) / 2``.
 
 The bound is used at two sizes. A query first searches the nearest *shard*, an annulus that fills a
 task, and then travels only to the shards that could beat its k-th score. Within a shard, thinner
-annuli are expanded from the most promising on until none can. Pivots affect only the speed.
+annuli are expanded from the most promising on, each only for the queries whose bound still allows
+it. Pivots affect only the speed.
 """
 
 from __future__ import annotations
