@@ -1,11 +1,11 @@
 """Trend-and-season models with regressors, where every row of a series is an observation.
 
 A chain may book a large share of all rows under one code, so rows never reach the fit. Least
-squares needs only sums of products, which Spark aggregates on the map side, each on its own:
+squares needs only sums of products, which Spark aggregates on the map side:
 
-* Every month has *reference values*, the largest of each regressor. For a month of one row, as most
+* Every month has *levels*, the largest value of each regressor. For a month of one row, as most
   are, that is all there is to know.
-* In a month of several rows, a row has *terms*: a constant, its deviations from the references, a
+* In a month of several rows, a row has *terms*: a constant, its deviations from the levels, a
   mark for each missing value, and its indicators. Products of terms that are not 0 are summed.
 
 One-hot columns thus stay sparse up to the normal equations, and the fit is exact.
@@ -64,7 +64,7 @@ def fit_observations(
     packed = months.groupBy(key).agg(
         *trend_season.coverage(),
         F.max("peak").alias("peak"),
-        in_order("ds", "n_rows", "references", lone_terms).alias("months"),
+        in_order("ds", "n_rows", "levels", lone_terms).alias("months"),
         F.transform(names, _vocabulary_entry).alias("vocabulary"),
     )
     return map_series(
@@ -117,7 +117,7 @@ def _months(rows: DataFrame, key: str, n_values: int, n_names: int) -> DataFrame
         F.count(amount).alias("n_obs"),
         F.avg(amount).alias("y"),
         F.max(F.abs(amount)).alias("peak"),
-        F.array(*(F.max(F.col("values")[i]) for i in range(n_values))).alias("references"),
+        F.array(*(F.max(F.col("values")[i]) for i in range(n_values))).alias("levels"),
         F.flatten(names.cast("array<array<string>>")).alias("names"),
     )
 
@@ -133,9 +133,9 @@ def _terms() -> Column:
         return F.struct(number.cast("bigint").alias("term"), F.lit(value).alias("value"))
 
     def measured(value: Column, place: Column) -> Column:
-        reference, number = F.get("references", place), _AMOUNT + place
-        deviation = F.when(value.isNotNull(), term(number, value - reference))
-        return deviation.when(reference.isNotNull() & (number > _AMOUNT), term(-number, 1.0))
+        level, number = F.get("levels", place), _AMOUNT + place
+        deviation = F.when(value.isNotNull(), term(number, value - level))
+        return deviation.when(level.isNotNull() & (number > _AMOUNT), term(-number, 1.0))
 
     head = F.when(F.col("values")[0].isNull(), _WITHOUT_AMOUNT).otherwise(_CONSTANT)
     indicators = F.transform(F.array_compact("names"), lambda name: term(F.xxhash64(name), 1.0))
@@ -148,7 +148,7 @@ def _products(rows: DataFrame, months: DataFrame, key: str) -> DataFrame:
 
     Rows without an amount count only towards the means, so just their first term is multiplied.
     """
-    shared = months.where("n_rows > 1").select(key, "ds", "n_rows", "references")
+    shared = months.where("n_rows > 1").select(key, "ds", "n_rows", "levels")
     terms = Lookup(shared, [key, "ds"], "n_rows").attach_to(rows).withColumn("terms", _terms())
     sums = (
         terms.select(key, "ds", "terms", F.posexplode("terms").alias("place", "a"))
@@ -187,7 +187,7 @@ def _equations(history: dict, peak: float, sums: _Sums) -> tuple[Equations, np.n
     n, weight = history["n_obs"].sum(), np.sqrt(history["n_obs"][seen])
 
     shift = sums.table(sums.a == _CONSTANT)[seen] / weight[:, None]
-    lines = weight[:, None] * (sums.references[seen] - mean) + shift
+    lines = weight[:, None] * (sums.levels[seen] - mean) + shift
     within = np.maximum(sums.table(sums.a == sums.b)[seen] - shift**2, 0).sum(axis=0)
     between = ((lines - np.outer(weight, weight @ lines / n)) ** 2).sum(axis=0)
     std = np.sqrt((between + within) / (n - 1))
@@ -204,11 +204,11 @@ def _equations(history: dict, peak: float, sums: _Sums) -> tuple[Equations, np.n
 
 
 class _Sums:
-    """References and sums of products, by column: constant, amount, numbers, indicators."""
+    """Levels and sums of products, by column: constant, amount, numbers, indicators."""
 
     def __init__(self, months: dict, products: dict | None, indicators: np.ndarray):
         one_hot = (months["terms"][:, :, None] == indicators).any(axis=1)
-        self.references = np.column_stack([np.zeros(len(one_hot)), months["references"], one_hot])
+        self.levels = np.column_stack([np.zeros(len(one_hot)), months["levels"], one_hot])
         products = products or dict.fromkeys(("ds", "size", "a", "b", "total"), np.empty(0, int))
         month = np.searchsorted(months["ds"].astype(int), products["ds"].astype(int))
         entries = (month.repeat(products["size"]), products["a"], products["b"], products["total"])
@@ -216,7 +216,7 @@ class _Sums:
         order = np.lexsort(entries[:3])
         self.month, a, b, self.total = (values[order] for values in entries)
 
-        n_numbers, by_term = self.references.shape[1] - len(indicators), np.argsort(indicators)
+        n_numbers, by_term = self.levels.shape[1] - len(indicators), np.argsort(indicators)
 
         def locate(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             column, is_number = np.abs(terms), (-n_numbers < terms) & (terms < n_numbers)
@@ -228,23 +228,23 @@ class _Sums:
 
     def table(self, chosen: np.ndarray) -> np.ndarray:
         """The totals of the ``chosen`` entries by month and second column."""
-        cells = self.month[chosen] * self.references.shape[1] + self.b[chosen]
-        totals = np.bincount(cells, self.total[chosen], self.references.size)
-        return totals.reshape(self.references.shape)
+        cells = self.month[chosen] * self.levels.shape[1] + self.b[chosen]
+        totals = np.bincount(cells, self.total[chosen], self.levels.size)
+        return totals.reshape(self.levels.shape)
 
     def fill_with_means(self) -> np.ndarray:
         """Return the means over all rows, fill missing values with them, and keep observations."""
         lacks_amount = (self.a == _AMOUNT) & self._a_marks
-        is_sum, is_void = lacks_amount | (self.a == _CONSTANT), np.isnan(self.references)
+        is_sum, is_void = lacks_amount | (self.a == _CONSTANT), np.isnan(self.levels)
         n_rows = np.maximum(self.table(is_sum & (self.a == self.b)).sum(axis=1, keepdims=True), 1)
         known = np.where(is_void, 0, n_rows - self.table(is_sum & self._b_marks))
-        totals = known * np.nan_to_num(self.references) + self.table(is_sum & ~self._b_marks)
+        totals = known * np.nan_to_num(self.levels) + self.table(is_sum & ~self._b_marks)
         mean = totals.sum(axis=0) / np.maximum(known.sum(axis=0), 1)
 
-        self.references = np.where(is_void, mean, self.references)
+        self.levels = np.where(is_void, mean, self.levels)
         self.total = np.where(lacks_amount, 0.0, self.total)
         for column, marks in ((self.a, self._a_marks), (self.b, self._b_marks)):
-            self.total[marks] *= (mean - self.references)[self.month[marks], column[marks]]
+            self.total[marks] *= (mean - self.levels)[self.month[marks], column[marks]]
         return mean
 
     def entries_among(self, used: np.ndarray, seen: np.ndarray, std: np.ndarray) -> tuple:

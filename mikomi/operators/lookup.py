@@ -22,8 +22,8 @@ class Lookup:
     is broadcast whole. Of a larger one only the hot keys are broadcast, so that their rows are
     never shuffled. A key is hot if its share of the fact rows exceeds its share of the budget. The
     shares of rows add up to at most 1, so the hot keys fit the budget; the others are too rare to
-    skew the shuffle join that serves them. Without ``rows``, a larger table is shuffled whole and
-    any skew is left to adaptive execution.
+    skew the shuffle join that serves them. Without ``rows``, keys may repeat, a larger table is
+    shuffled whole, and any skew is left to adaptive execution.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], rows: str | None = None):
