@@ -3,6 +3,8 @@
 import csv
 import io
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -101,6 +103,31 @@ def rows_scanned(spark, folder):
                 scans.append(int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))
 
 
+@contextmanager
+def losing_executors(spark, pause=0.2):
+    """During a block, keep forgetting all shuffle output and cached blocks, as lost executors do.
+
+    Running stages then fail to fetch their input, and Spark computes it again. The pauses, in
+    seconds, grow so that every job can finish.
+    """
+    environment, is_over = spark._jsc.sc().env(), threading.Event()
+
+    def lose(pause):
+        while not is_over.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for number in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(number, False)
+            pause *= 1.05
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose, pause)
+        try:
+            yield
+        finally:
+            is_over.set()
+        losses.result()
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
