@@ -27,6 +27,9 @@ _ENTRY_BYTES = 128
 # The copies of a more frequent text are combined before they travel, so that no owner is swamped.
 _CROWDED_ROWS = 16
 
+# Owners multiply as the directory doubles, so that none gets more than this many buckets.
+_SLOTS_PER_OWNER = 8
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -146,7 +149,7 @@ def _fill_buckets(claims: DataFrame, depth: int) -> DataFrame:
 
     A chain of one link need not keep its bytes: all rows with that key were just found equal.
     """
-    owners = task_count(claims.sparkSession)
+    owners = max(task_count(claims.sparkSession), 2**depth // _SLOTS_PER_OWNER)
     owner = F.shiftright(F.col("bucket") * owners, depth).cast("int")
     chains = (
         claims.withColumn("owner", owner)
