@@ -3,15 +3,21 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder described in
 :mod:`mikomi.llm.queries`. All but the last return rows of ``docs`` unchanged, with whatever columns
 they have. Null texts count as empty, ids may be null or repeated, and no rows give no rows.
+
+As a job: ``spark-submit corpus_pipeline.py --data <folder> --output <new folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mikomi.errors import MikomiError
 from mikomi.llm import bpe, exact_dedup, mixing, quality, queries, simhash
-from mikomi.session import scratch_folder, write_and_read
+from mikomi.session import build_session, scratch_folder, write_and_read
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +67,25 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_and_read(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode documents.")
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="new folder for one table per stage")
+    options = parser.parse_args(arguments)
+    try:
+        # A missing vocabulary should stop the job now, not at its last stage.
+        queries.standard_tokenizer()
+        spark = build_session("mikomi-corpus")
+        run(spark, options.data, options.output)
+    except MikomiError as error:
+        parser.error(str(error))
+    for name, _ in STAGES:
+        rows = spark.read.parquet(f"{options.output}/{name}").count()
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from mikomi.llm import queries
 from tests.llm.corpus import bag, odd_rows, table
+from tests.support import assert_same_rows, losing_executors
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -37,3 +38,18 @@ def test_odd_rows_and_no_rows(spark, tiny_dir, name, stage):
         assert set() < set(bag(result)) <= set(bag(docs))
     nothing = stage(spark, table(spark, [], SCHEMA), tiny_dir)
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
+
+
+def test_the_command_line_job_survives_lost_executors(spark, tiny_dir, tmp_path, capsys):
+    with losing_executors(spark):
+        corpus_pipeline.main(["--data", tiny_dir, "--output", str(tmp_path)])
+    expected = corpus_pipeline.run(spark, tiny_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/bpe_encoding"), expected)
+    assert capsys.readouterr().out.splitlines()[-1] == f"bpe_encoding: {expected.count()} rows"
+
+
+def test_a_missing_vocabulary_stops_the_job_at_once(tiny_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data", tiny_dir, "--output", str(tmp_path)])
+    assert "TOKENIZER_DIR" in capsys.readouterr().err and not list(tmp_path.iterdir())

@@ -3,7 +3,7 @@ import re
 import pytest
 
 from mikomi.llm import queries, queries_sql
-from tests.support import assert_same_rows, plan_of, sql
+from tests.support import assert_same_rows, losing_executors, plan_of, sql
 
 
 @pytest.mark.parametrize("name", ["exact_duplicates", "repeated_passages", "nearest_embeddings"])
@@ -15,3 +15,19 @@ def test_query_matches_its_sql(spark, sample_dir, name):
 @pytest.mark.parametrize("name", ["source_mix", "license_scan", "exact_duplicates"])
 def test_query_stays_in_the_jvm(spark, tiny_dir, name):
     assert not re.search("Python|Arrow|Pandas", plan_of(getattr(queries, name)(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.license_scan,
+        queries.repeated_bytes,
+        queries.repeated_passages,
+        queries.document_languages,
+        queries.nearest_embeddings,
+    ],
+)
+def test_operators_outside_the_pipeline_survive_lost_executors(spark, tiny_dir, query):
+    with losing_executors(spark):
+        survived = query(spark, tiny_dir).toArrow()
+    assert_same_rows(survived, query(spark, tiny_dir))
