@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from mikomi.llm.batches import batch_function
 from mikomi.llm.documents import text_bytes
 from mikomi.operators.ranking import top_rows
+from mikomi.session import store
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -76,7 +77,7 @@ def fit_quality_model(
     and ``sample_bytes`` in all. Null labels and ids with contradicting labels teach nothing.
     Without examples of one kind, texts lean to the other; without any, every text scores 0.5.
     """
-    sample = _sample(docs, labels, sample_rows, sample_bytes).collect()
+    sample = _sample(docs, labels, sample_rows, sample_bytes)
     features = np.empty((len(sample), 4))
     for fold in range(_FOLDS):
         others = [row for number, row in enumerate(sample) if number % _FOLDS != fold]
@@ -101,8 +102,12 @@ def keep_good(
     return docs.where(model.score(text_bytes()) >= threshold)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:
-    """The training texts with their labels, in an order that depends on nothing else."""
+def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> list[Row]:
+    """The training texts with their labels, in an order that depends on nothing else.
+
+    Which texts fit is decided from their sizes alone, so no task holds all the candidates. Those
+    that do are fetched a partition at a time.
+    """
     agreed = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -117,10 +122,11 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFra
     distinct = top_rows(texts, ["doc_id"], ["digest"], 1).groupBy("digest", "quality").agg(
         F.first("data").alias("data")
     )
-    drawn = distinct.orderBy("digest", "quality").limit(rows)
-    bytes_so_far = F.sum(F.octet_length("data")).over(Window.orderBy("digest", "quality"))
-    fitting = drawn.withColumn("bytes_so_far", bytes_so_far).where(F.col("bytes_so_far") <= size)
-    return fitting.orderBy("quality", "digest").select("data", "quality")
+    drawn = store(distinct.withColumn("bytes", F.octet_length("data")), "quality-sample")
+    bytes_so_far = F.sum("bytes").over(Window.orderBy("digest", "quality"))
+    fitting = drawn.select("quality", "digest", (bytes_so_far <= size).alias("fits")).where("fits")
+    sample = drawn.join(F.broadcast(fitting), ["quality", "digest"], "left_semi")
+    return sorted(sample.select("quality", "digest", "data").toLocalIterator())
 
 
 def _blocks(text: bytes) -> list[bytes]:
