@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from mikomi.functions.aggregates import in_order
 from mikomi.functions.months import month_start_ahead
 from mikomi.functions.numbers import array_mean
-from mikomi.models.packed import join_series, map_series
+from mikomi.models.packed import join_series, map_series, map_series_together
+from mikomi.models.tree_trials import Trial, held_out_errors
 from mikomi.models.trees import Forest, Setting, grow_forest
 from mikomi.operators.training import LagDesign, scaler, standardized
 from mikomi.session import materialize, spread
@@ -35,8 +36,9 @@ GRID_VALUES = {
 }
 GRID = tuple(Setting(*values) for values in product(*map(GRID_VALUES.get, Setting._fields)))
 
-# Tuning so many series takes a core a few minutes.
+# Tuning so many series takes a core about a minute.
 _SERIES_PER_TASK = 2_000
+_FOLDS_AT_ONCE = 2_000
 
 # What has to be stored of a fitted forest to forecast with it later.
 MODEL_COLUMNS = ("features", "n_lags", "center", "scale", "trees", "origin_ds", "origin")
@@ -87,12 +89,13 @@ def score_grid(
     ``is_best`` marks each series' lowest ``mean_mse``, ties going to the earlier setting.
     """
     folds = sets.withColumn("held_out", F.explode(F.array_distinct("fold")))
-    errors = map_series(
+    errors = map_series_together(
         spread(folds, key, "held_out", min_tasks=min_tasks),
         partial(_fold_errors, grid=grid, seed=seed),
         arguments=["x", "y", "fold", "held_out"],
         returns="size int, mse array<double>",
         keep=[key, "held_out"],
+        at_once=_FOLDS_AT_ONCE,
     )
     settings = F.expr(f"array({', '.join(map(_setting_sql, grid))})")
     ranking = Window.partitionBy(key).orderBy("mean_mse", "setting_id")
@@ -223,28 +226,14 @@ def _setting_sql(setting: Setting) -> str:
     return f"struct({', '.join(fields)})"
 
 
-def _fold_errors(x, y, fold, held_out: int, grid: Sequence[Setting], seed: int) -> dict:
-    """Every setting's mean squared error on one fold, from just one run of trees per ``min_leaf``.
-
-    The other hyperparameters do not change which split a node takes. They only say how many trees
-    vote and where a row's path ends, which can be read off the paths through the full trees.
-    """
-    train, check = np.flatnonzero(fold != held_out), np.flatnonzero(fold == held_out)
-    leaves = tuple(sorted({setting.min_leaf for setting in grid}))
-    largest = Setting(min_leaf=leaves, n_trees=max(setting.n_trees for setting in grid))
-    forest = grow_forest(x[train], y[train], largest, seed, only_for=x[check])
-    paths = forest.paths(x[check]).reshape(-1, len(check) * forest.n_trees)
-    sizes, walks = forest.size.take(paths[:-1]), np.arange(paths.shape[1])
-    misses = {}
-    for max_depth, min_split in {(setting.max_depth, setting.min_split) for setting in grid}:
-        end = (sizes[:max_depth] >= min_split).sum(axis=0)
-        votes = forest.value.take(paths[end, walks]).reshape(len(check), len(leaves), -1)
-        misses[max_depth, min_split] = (votes - y[check, None, None]).cumsum(axis=2)
-    errors = [
-        misses[max_depth, min_split][:, leaves.index(min_leaf), n_trees - 1] / n_trees
-        for max_depth, min_leaf, min_split, n_trees in grid
-    ]
-    return {"size": len(check), "mse": np.square(errors).mean(axis=1)}
+def _fold_errors(folds: list[tuple], grid: Sequence[Setting], seed: int) -> list[dict]:
+    """Every setting's mean squared error on each of the folds, which may be of many series."""
+    trials = []
+    for x, y, fold, held_out in folds:
+        train, check = np.flatnonzero(fold != held_out), np.flatnonzero(fold == held_out)
+        trials.append(Trial(x[train], y[train], x[check], y[check]))
+    errors = held_out_errors(trials, grid, seed)
+    return [{"size": len(trial.held_y), "mse": mse} for trial, mse in zip(trials, errors)]
 
 
 def _fit(x, y, n_train: int, setting: dict, *start, seed: int, keep_trees: bool) -> dict:

@@ -31,6 +31,22 @@ def map_series(
     ``function`` gets the columns ``arguments``, arrays as NumPy arrays and structs as dicts. It
     returns a dict; columns that it leaves out are null.
     """
+
+    def one_by_one(rows: list[tuple]) -> list[dict]:
+        return [function(*row) for row in rows]
+
+    return map_series_together(packed, one_by_one, arguments, returns, keep, SERIES_PER_BATCH)
+
+
+def map_series_together(
+    packed: DataFrame,
+    function: Callable[[list[tuple]], list[dict]],
+    arguments: Sequence[str],
+    returns: str,
+    keep: Sequence[str],
+    at_once: int,
+) -> DataFrame:
+    """:func:`map_series` for a ``function`` that takes the arguments of up to ``at_once`` rows."""
     needed = packed.select(*dict.fromkeys([*keep, *arguments]))
     added = T.StructType.fromDDL(returns)
     added_in_arrow = to_arrow_schema(added)
@@ -38,10 +54,10 @@ def map_series(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SERIES_PER_BATCH):
-                part = batch.slice(start, SERIES_PER_BATCH)
+            for start in range(0, batch.num_rows, at_once):
+                part = batch.slice(start, at_once)
                 rows = zip(*part.select(arguments).columns)
-                results = [function(*map(_from_scalar, row)) for row in rows]
+                results = function([tuple(map(_from_scalar, row)) for row in rows])
                 new = pa.RecordBatch.from_pylist(results, added_in_arrow)
                 columns = part.select(keep).columns + new.columns
                 yield pa.record_batch(columns, keep + new.schema.names)
