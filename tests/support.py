@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 
 TABLES = ("shop_months", "category_months", "shop_files", "category_files", "shop_reports")
 
@@ -128,6 +129,12 @@ def losing_executors(spark, pause=0.2):
         losses.result()
 
 
+def tasks_so_far(spark):
+    """How many tasks the session has started."""
+    task = spark.sparkContext.parallelize([0], 1)
+    return task.map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

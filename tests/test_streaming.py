@@ -11,12 +11,12 @@ from pyspark.errors import StreamingQueryException
 from mikomi.operators.series import monthly_totals
 from mikomi.queries import updates, updates_sql
 from mikomi.schema import AMOUNT, SHOP, SHOP_REPORTS, SHOP_ROWS
-from mikomi.sources import deliveries, tables
+from mikomi.sources import deliveries, folders, tables
 from mikomi.sources.output import KeyedTable
 from mikomi.streaming import ingest, reports, rows
 from mikomi.streaming.runner import FILES_PER_BATCH, backfill_batch, replay, watch_table
 from tests import awkward_data, brute_force
-from tests.support import assert_same_rows, configured, rows_scanned, sql
+from tests.support import assert_same_rows, configured, rows_scanned, sql, tasks_so_far
 
 JOBS = [
     (rows.keep_monthly_totals, "shop_months", updates_sql.STREAM_CATEGORY_MONTHLY_TOTALS),
@@ -97,6 +97,23 @@ def test_each_file_is_ingested_once(spark, awkward_dir, output, tmp_path):
     assert dict(problems.collect()) == expected
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_a_batch_takes_far_fewer_tasks_than_files(spark, output, tmp_path, monkeypatch, is_mounted):
+    inbox, n_files = tmp_path / "inbox", 600
+    inbox.mkdir()
+    text = awkward_data.csv_text([awkward_data.shop_row("0001", 0, 1.0)], SHOP_ROWS.names)
+    for number in range(n_files):
+        (inbox / f"{number}.csv").write_bytes(text.encode())
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    if not is_mounted:
+        monkeypatch.setattr(folders, "mounted_path", lambda *_: None)
+    before = tasks_so_far(spark)
+    with configured(spark, {"spark.sql.leafNodeDefaultParallelism": "2"}):
+        records = ingest.ingest_shop_files(str(inbox), output, files_per_batch=n_files // 2)
+    assert tasks_so_far(spark) - before < n_files / 10
+    assert records.where("outcome = 'loaded'").count() == n_files
+
+
 def test_a_replay_comes_in_several_batches(spark, tiny_dir, output):
     stream = replay(spark, f"{tiny_dir}/shop_months.parquet", SHOP_ROWS, min_batches=4)
     rows.keep_monthly_totals(stream, output)
