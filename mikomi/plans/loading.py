@@ -9,7 +9,7 @@ from mikomi.operators.lookup import Lookup
 from mikomi.schema import CATEGORY_ROWS
 from mikomi.session import cached, run_together
 from mikomi.sources import screening
-from mikomi.sources.deliveries import read_chunks
+from mikomi.sources.deliveries import many_small_files, read_chunks
 from mikomi.sources.output import Output
 
 
@@ -20,7 +20,7 @@ def load_shops(source: str, output: Output) -> DataFrame:
     job publishes ``shop_rows``, ``shop_refused_files`` and ``shop_quarantine``.
     """
     chunks = read_chunks(output.spark, source)
-    with cached(screening.screen_shop_records(chunks)) as screened:
+    with many_small_files(output.spark), cached(screening.screen_shop_records(chunks)) as screened:
         rows = output.write("shop_rows", screening.good_shop_rows(screened))
         refused = screening.refused_shop_files(screened)
         quarantined = screening.quarantined_shop_records(screened)

@@ -1,6 +1,7 @@
 import gzip
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -14,8 +15,9 @@ from mikomi.plans import loading
 from mikomi.plans.forecast_run import first_keys
 from mikomi.queries import intake
 from mikomi.schema import CATEGORY_ROWS, DELIVERIES, SHOP, SHOP_FEATURES, SHOP_ROWS, header_name
+from mikomi.sources import folders, tables
 from mikomi.sources.csv_records import field_values, record_chunks
-from mikomi.sources.deliveries import read_chunks
+from mikomi.sources.deliveries import read_chunks, unpack_archive
 from mikomi.sources.screening import screen_shop_records
 from mikomi.streaming.ingest import ingest_shop_files
 from tests import brute_force
@@ -132,6 +134,33 @@ def test_large_files_read_in_blocks_give_the_same_records(spark, awkward_dir, tm
         assert_same_rows(screen_shop_records(in_blocks), whole, tolerance=0)
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_an_unpacked_archive_reads_as_the_archive(spark, awkward_dir, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(folders, "mounted_path", lambda *_: None)
+    unpacked = read_chunks(spark, unpack_archive(tables.shop_files(spark, awkward_dir)))
+    archived = read_chunks(spark, f"{awkward_dir}/shop_files.parquet")
+    assert_same_rows(unpacked.drop("path"), archived.drop("path"))
+
+
+def test_unpacking_makes_nothing_but_one_file_per_delivery(spark):
+    texts = [(-1, "駅\r\n"), (2, ""), (3, None), (4, "a"), (4, "a"), (None, "b")]
+    rows = [{"file_id": number, "csv_text": text} for number, text in texts]
+    folder = unpack_archive(spark.createDataFrame(arrow(rows, DELIVERIES)))
+    entries = Path(folder.removeprefix("file:")).glob("*/*")
+    assert {entry.name: entry.read_bytes().decode() for entry in entries} == {
+        "file_id=-1.csv": "駅\r\n\n",
+        "file_id=2.csv": "\n",
+        "file_id=3.csv": "\n",
+        "file_id=4.csv": "a\na\n",
+        "file_id=null.csv": "b\n",
+    }
+
+
+def test_an_empty_archive_unpacks_to_an_empty_folder(spark):
+    assert read_chunks(spark, unpack_archive(spark.createDataFrame([], DELIVERIES))).isEmpty()
+
+
 def delivery(shop):
     return csv_text([shop_row(shop, 0, 1.0)], SHOP_ROWS.names).encode()
 
