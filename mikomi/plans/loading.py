@@ -40,8 +40,8 @@ def load_categories(source: str, output: Output) -> DataFrame:
     These files are machine-made, so any fault discredits the whole file. The job publishes
     ``category_rows`` and ``category_refused_files``, the latter with each file's first problem.
     """
-    chunks = read_chunks(output.spark, source)
-    with cached(screening.screen_category_records(chunks)) as screened:
+    records = screening.screen_category_records(read_chunks(output.spark, source))
+    with many_small_files(output.spark), cached(records) as screened:
         verdicts = screening.file_verdicts(screened)
         is_clean = F.col("problem").isNull()
         output.write("category_refused_files", verdicts.where(~is_clean).drop("n_records"))
