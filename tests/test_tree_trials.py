@@ -40,3 +40,21 @@ def test_trials_score_as_forests_grown_one_by_one(monkeypatch, rows_at_once, nod
     ]
     expected = [[plain_error(one, setting) for setting in GRID] for one in trials]
     assert held_out_errors(trials, GRID, SEED) == pytest.approx(np.array(expected), rel=1e-9)
+
+
+def test_series_and_leaf_sizes_share_their_steps(monkeypatch):
+    split, steps = tree_trials._Batch._split, []
+
+    def noted(batch, nodes, measures):
+        steps.append(nodes.members.size)
+        return split(batch, nodes, measures)
+
+    def work(trials, leaves):
+        steps.clear()
+        held_out_errors(trials, [Setting(min_leaf=leaf) for leaf in leaves], SEED)
+        return list(steps)
+
+    monkeypatch.setattr(tree_trials._Batch, "_split", noted)
+    one, leaves = [trial(40)], (1, 2, 4)
+    assert sum(work(one, leaves)) < 0.7 * sum(sum(work(one, [leaf])) for leaf in leaves)
+    assert len(work(one * 5, leaves)) == len(work(one, leaves))
