@@ -7,6 +7,7 @@ folds' errors and ranks the settings. Only growing and walking the trees happens
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from mikomi.functions.aggregates import in_order
 from mikomi.functions.months import month_start_ahead
 from mikomi.functions.numbers import array_mean
-from mikomi.models.packed import join_series, map_series, map_series_together
-from mikomi.models.tree_trials import Trial, held_out_errors
-from mikomi.models.trees import Forest, Setting, grow_forest
+from mikomi.models.packed import join_series, map_series_together
+from mikomi.models.tree_trials import Trial, grow_forests, held_out_errors
+from mikomi.models.trees import Forest, Setting, stacked
 from mikomi.operators.training import LagDesign, scaler, standardized
 from mikomi.session import materialize, spread
 
@@ -38,7 +39,8 @@ GRID = tuple(Setting(*values) for values in product(*map(GRID_VALUES.get, Settin
 
 # Tuning so many series takes a core about a minute.
 _SERIES_PER_TASK = 2_000
-_FOLDS_AT_ONCE = 2_000
+_FOLDS_AT_ONCE = 5_000
+_FORESTS_AT_ONCE = 128
 
 # What has to be stored of a fitted forest to forecast with it later.
 MODEL_COLUMNS = ("features", "n_lags", "center", "scale", "trees", "origin_ds", "origin")
@@ -137,25 +139,32 @@ def fit_forests(
     Adds ``test_predictions`` from the test months' real inputs, ``horizon`` recursive
     ``forecasts``, each feature's ``importance`` and, on request, the ``trees``.
     """
-    fitted = map_series(
+    fitted = map_series_together(
         spread(sets, key).withColumn("horizon", F.lit(horizon)),
         partial(_fit, seed=seed, keep_trees=keep_trees),
         arguments=["x", "y", "n_train", "setting", *_RECURSION_INPUTS, "horizon"],
         returns=f"""test_predictions array<double>, forecasts array<double>,
             importance array<double>, trees {_TREES}""",
         keep=[column for column in sets.columns if column not in ("x", "fold")],
+        at_once=_FORESTS_AT_ONCE,
     )
     return fitted if keep_trees else fitted.drop("trees")
 
 
 def forecast_stored(models: DataFrame, key: str, horizon: int) -> DataFrame:
     """``origin_ds`` and recursive ``forecasts`` from the ``MODEL_COLUMNS`` alone."""
-    return map_series(
+
+    def forecast(rows: list[tuple]) -> list[dict]:
+        starts = [(Forest(**trees), *start, horizon) for trees, *start in rows]
+        return [{"forecasts": forecasts} for forecasts in _recurse(starts)]
+
+    return map_series_together(
         models,
-        lambda trees, *start: {"forecasts": _recurse(Forest(**trees), *start, horizon)},
+        forecast,
         arguments=["trees", *_RECURSION_INPUTS],
         returns="forecasts array<double>",
         keep=[key, "origin_ds"],
+        at_once=_FORESTS_AT_ONCE,
     )
 
 
@@ -236,20 +245,35 @@ def _fold_errors(folds: list[tuple], grid: Sequence[Setting], seed: int) -> list
     return [{"size": len(trial.held_y), "mse": mse} for trial, mse in zip(trials, errors)]
 
 
-def _fit(x, y, n_train: int, setting: dict, *start, seed: int, keep_trees: bool) -> dict:
-    forest = grow_forest(x[:n_train], y[:n_train], Setting(**setting), seed)
-    return {
-        "test_predictions": forest.predict(x[n_train:]),
-        "forecasts": _recurse(forest, *start),
-        "importance": forest.importance(x.shape[1]),
-        "trees": forest._asdict() if keep_trees else None,
-    }
+def _fit(rows: list[tuple], seed: int, keep_trees: bool) -> list[dict]:
+    training = [(x[:n_train], y[:n_train]) for x, y, n_train, *_ in rows]
+    forests = grow_forests(training, [Setting(**row[3]) for row in rows], seed)
+    ahead = _recurse([(forest, *row[4:]) for forest, row in zip(forests, rows)])
+    return [
+        {
+            "test_predictions": forest.predict(x[n_train:]),
+            "forecasts": forecasts,
+            "importance": forest.importance(x.shape[1]),
+            "trees": forest._asdict() if keep_trees else None,
+        }
+        for forest, forecasts, (x, _, n_train, *_) in zip(forests, ahead, rows)
+    ]
+
 
+def _recurse(starts: list[tuple]) -> list[np.ndarray]:
+    """Predict month by month. Each prediction becomes the nearest lag; other inputs stay frozen.
 
-def _recurse(forest: Forest, origin, center, scale, n_lags: int, horizon: int) -> list[float]:
-    """Predict month by month. Each prediction becomes the nearest lag; other inputs stay frozen."""
-    inputs, forecasts = origin.copy(), []
-    for _ in range(horizon):
-        forecasts.append(forest.predict(((inputs - center) / scale)[None])[0])
-        inputs[:n_lags] = [forecasts[-1], *inputs[: n_lags - 1]]
-    return forecasts
+    A start is a forest, its ``_RECURSION_INPUTS`` and a horizon. Those of one shape step together.
+    """
+    alike, forecasts = defaultdict(list), {}
+    for number, (forest, origin, _, _, n_lags, horizon) in enumerate(starts):
+        alike[forest.n_trees, len(origin), n_lags, horizon].append(number)
+    for (_, _, n_lags, horizon), group in alike.items():
+        forests, *figures = zip(*(starts[number][:4] for number in group))
+        (forest, first_roots), (inputs, center, scale) = stacked(forests), map(np.array, figures)
+        steps = np.empty((len(group), max(horizon, 0)))
+        for step in steps.T:
+            step[:] = forest.predict((inputs - center) / scale, first_roots)
+            inputs[:, :n_lags] = np.column_stack([step, inputs[:, : n_lags - 1]])
+        forecasts.update(zip(group, steps))
+    return [forecasts[number] for number in range(len(starts))]

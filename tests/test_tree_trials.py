@@ -3,9 +3,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from mikomi.models import tree_trials
-from mikomi.models.tree_trials import Trial, held_out_errors
-from mikomi.models.trees import Setting, grow_forest
+from mikomi.models import forest, tree_trials
+from mikomi.models.tree_trials import Trial, grow_forests, held_out_errors
+from mikomi.models.trees import Forest, Setting, grow_forest
 
 SEED = 5
 GRID = [Setting(*values) for values in product((0, 2, None), (1, 2, 4), (2, 10), (3, 8))]
@@ -58,3 +58,65 @@ def test_series_and_leaf_sizes_share_their_steps(monkeypatch):
     one, leaves = [trial(40)], (1, 2, 4)
     assert sum(work(one, leaves)) < 0.7 * sum(sum(work(one, [leaf])) for leaf in leaves)
     assert len(work(one * 5, leaves)) == len(work(one, leaves))
+
+
+@pytest.mark.parametrize(("rows_at_once", "nodes_at_once"), [(10_000, 10_000), (60, 5)])
+def test_forests_grown_together_equal_those_grown_alone(monkeypatch, rows_at_once, nodes_at_once):
+    monkeypatch.setattr(tree_trials, "_ROWS_AT_ONCE", rows_at_once)
+    monkeypatch.setattr(tree_trials, "_NODES_AT_ONCE", nodes_at_once)
+    x, y, probes, _ = trial(20, 30)
+    shapes = [
+        *(trial(n_rows)[:2] for n_rows in (1, 6, 45, 130)),
+        *((odd, y) for odd in (np.zeros_like(x), x.round(), x * 1e-7, x[:, [1, 1, 2, 2, 3]])),
+        *((x, odd) for odd in (np.full(20, 0.1), np.where(np.arange(20) == 7, 1e17, y), y / 1e200)),
+    ]
+    series, settings = zip(*product(shapes, GRID))
+    for one, setting, grown in zip(series, settings, grow_forests(series, settings, SEED)):
+        alone = grow_forest(*one, setting, SEED)
+        nodes = (sorted(zip(own.feature, own.threshold, own.size)) for own in (grown, alone))
+        assert next(nodes) == next(nodes)
+        assert grown.predict(probes) == pytest.approx(alone.predict(probes), rel=1e-12, abs=0)
+        assert grown.importance(5) == pytest.approx(alone.importance(5), abs=1e-9)
+
+
+def test_a_forest_does_not_depend_on_the_series_beside_it():
+    series, settings = [trial(n)[:2] for n in (30, 9, 50)], [Setting(), GRID[-1], Setting(5, 2)]
+    for one, setting, grown in zip(series, settings, grow_forests(series, settings, SEED)):
+        np.testing.assert_equal(tuple(grown), tuple(grow_forests([one], [setting], SEED)[0]))
+
+
+def test_series_may_differ_in_their_number_of_features():
+    x, y, probes, _ = trial(20)
+    widths, setting = (5, 3, 4, 3), Setting(n_trees=8)
+    forests = grow_forests([(x[:, :n], y) for n in widths], [setting] * len(widths), SEED)
+    for n, grown in zip(widths, forests):
+        alone = grow_forest(x[:, :n], y, setting, SEED)
+        assert grown.predict(probes[:, :n]) == pytest.approx(alone.predict(probes[:, :n]))
+
+
+def test_many_series_are_fitted_and_forecast_in_the_steps_of_one(monkeypatch):
+    steps, (x, y, _, _) = [], trial(40)
+
+    def note(owner, name):
+        method = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: steps.append(name) or method(*given))
+
+    def fit(factors):
+        steps.clear()
+        start = (x[-1], np.zeros(5), np.ones(5), 2, 12)
+        rows = [(x, y * factor, 32, Setting()._asdict(), *start) for factor in factors]
+        fits = forest._fit(rows, SEED, keep_trees=False)
+        counts = steps.count("_split"), steps.count("predict") - len(rows)
+        return [list(one["forecasts"]) for one in fits], counts
+
+    note(tree_trials._Batch, "_split")
+    note(Forest, "predict")
+    factors = [2.0**-power for power in range(17, 22)]
+    together, counts = fit(factors)
+    assert [fit([factor]) for factor in factors] == [([own], counts) for own in together]
+
+
+def test_swapping_sorts_nodes_of_every_size():
+    for size in range(1, 67):
+        keys = np.random.default_rng(size).integers(500, size=(size, 2, 600), dtype=np.uint16)
+        assert (tree_trials._sorted(keys.copy()) == np.sort(keys, axis=0)).all()
