@@ -12,6 +12,7 @@ on the deltas, which keeps most trend changes at exactly 0.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -136,11 +137,24 @@ def fit_trend(equations: Equations, settings: TrendSettings) -> dict:
     }
 
 
+def _remembered(method: Callable) -> Callable:
+    """Keep a problem's answer for the latest theta, which every step asks for several times."""
+
+    @wraps(method)
+    def answer(problem: _Problem, theta: np.ndarray):
+        asked, known = theta.tobytes(), problem.answers.get(method)
+        if known is None or known[0] != asked:
+            known = problem.answers[method] = asked, method(problem, theta)
+        return known[1]
+
+    return answer
+
+
 class _Problem:
     """The objective as a function of theta = (m, k, deltas, betas), with sigma at its best."""
 
     def __init__(self, equations: Equations, settings: TrendSettings):
-        day = equations.day.astype(float)
+        day, self.answers = equations.day.astype(float), {}
         days = np.unique(day)
         t = (day - days[0]) / (days[-1] - days[0])
         reach = max(int(settings.changepoint_range * len(days)) - 1, 0)
@@ -186,10 +200,11 @@ class _Problem:
         trend, factor = self._parts(theta)
         scatter, effects = self.scatter, theta[self.effects]
         if self.spread:
-            explained = 2 * trend @ self.spread.xy - trend**2 @ self.spread.times(effects)
+            explained = 2 * trend @ self.spread.xy - trend**2 @ self._moved(theta)
             scatter = max(scatter - explained @ effects, 0)
-        return np.sum((self.y - trend * factor) ** 2) + scatter
+        return np.add.reduce(np.square(self.y - trend * factor)) + scatter
 
+    @_remembered
     def evaluate(self, theta: np.ndarray) -> tuple[float, float]:
         """The objective and the sigma² that minimises it, the root of a quadratic."""
         error, n = self.error(theta) + self.prior_error, self.n + self.prior_n
@@ -231,17 +246,17 @@ class _Problem:
     def improve(self, theta: np.ndarray, variance: float) -> np.ndarray:
         """One proximal Gauss-Newton step, halved until it helps."""
         trend, factor = self._parts(theta)
-        slopes = np.hstack([self.ramps * factor[:, None], self.terms * trend[:, None]])
+        slopes = np.concatenate([self.ramps * factor[:, None], self.terms * trend[:, None]], axis=1)
         curvature, force = slopes.T @ slopes, slopes.T @ (self.y - trend * factor)
         if self.spread:
             self._add_spread(theta, curvature, force)
         curvature /= variance
-        diagonal = np.diag_indices(len(theta))
-        curvature[diagonal] += 1e-12 * curvature.diagonal() + 1e-12
+        diagonal = _diagonal(curvature)
+        diagonal += 1e-12 * diagonal + 1e-12
         pull = force / variance + curvature @ theta
-        curvature[diagonal] += self.ridge
+        diagonal += self.ridge
         target = self._solve(curvature, pull, theta)
-        del curvature
+        del curvature, diagonal
         objective, _ = self.evaluate(theta)
         for halvings in range(30):
             candidate = self.improve_betas(theta + (target - theta) / 2**halvings, variance)
@@ -258,8 +273,8 @@ class _Problem:
             effects = slice(self.effects.start - self.n_trend, None)
             normal[effects, effects] += self.spread.weighted(trend**2)
             pull[effects] += trend @ self.spread.xy
-        damping = variance * self.ridge[self.n_trend :] + 1e-15 * normal.diagonal()
-        normal[np.diag_indices(len(normal))] += damping
+        diagonal = _diagonal(normal)
+        diagonal += variance * self.ridge[self.n_trend :] + 1e-15 * diagonal
         return np.concatenate([theta[: self.n_trend], np.linalg.solve(normal, pull)])
 
     def _solve(self, curvature: np.ndarray, pull: np.ndarray, theta: np.ndarray) -> np.ndarray:
@@ -274,7 +289,7 @@ class _Problem:
     def _add_spread(self, theta: np.ndarray, curvature: np.ndarray, force: np.ndarray) -> None:
         """Add the Gauss-Newton terms of the errors within equations, dy − trend × dx·effects."""
         (trend, _), line, effects = self._parts(theta), slice(self.n_trend), self.effects
-        moved = self.spread.times(theta[effects])
+        moved = self._moved(theta)
         unexplained = self.spread.xy - trend[:, None] * moved
         mixed = (self.ramps.T * trend) @ moved
         curvature[line, line] += (self.ramps.T * (moved @ theta[effects])) @ self.ramps
@@ -298,18 +313,28 @@ class _Problem:
                 fits.append((variance / free, variance))
         return min(fits)[1]
 
+    @_remembered
+    def _moved(self, theta: np.ndarray) -> np.ndarray:
+        return self.spread.times(theta[self.effects])
+
+    @_remembered
     def _parts(self, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.ramps @ theta[: self.n_trend], self.weight + self.terms @ theta[self.n_trend :]
 
 
+def _diagonal(matrix: np.ndarray) -> np.ndarray:
+    """The diagonal of a contiguous square ``matrix``, as a view that can be written to."""
+    return matrix.ravel("K")[:: len(matrix) + 1]
+
+
 def _solve_lasso(curvature, pull, lasso, start) -> np.ndarray:
     """Minimise x·curvature·x / 2 − pull·x + lasso·|x|, freeing or zeroing one x at a time."""
-    x, signs = start.copy(), np.sign(start) * (lasso > 0)
+    x, signs, is_unbound = start.copy(), np.sign(start) * (lasso > 0), lasso == 0
     for _ in range(4 * len(x)):
-        free = np.flatnonzero((lasso == 0) | (signs != 0))
-        goal = np.zeros(len(x))
-        goal[free] = np.linalg.solve(curvature[free][:, free], (pull - lasso * signs)[free])
-        crossing = np.flatnonzero(goal * signs < 0)
+        (free,) = np.logical_or(is_unbound, signs).nonzero()
+        goal, among_free = np.zeros(len(x)), curvature.take(free, 0).take(free, 1)
+        goal[free] = np.linalg.solve(among_free, (pull - lasso * signs)[free])
+        (crossing,) = (goal * signs < 0).nonzero()
         if len(crossing):
             shares = x[crossing] / (x - goal)[crossing]
             x += shares.min() * (goal - x)
@@ -318,7 +343,7 @@ def _solve_lasso(curvature, pull, lasso, start) -> np.ndarray:
             continue
         x, force = goal, pull - curvature @ goal
         force[free] = 0
-        strongest = np.argmax(np.abs(force) - lasso)
+        strongest = (np.abs(force) - lasso).argmax()
         if abs(force[strongest]) <= lasso[strongest] * (1 + 1e-4):
             break
         signs[strongest] = np.sign(force[strongest])

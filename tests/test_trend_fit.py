@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mikomi.models import trend_fit
 from mikomi.models.trend_fit import Equations, TrendSettings, fit_trend
 from tests import trend_model
 
@@ -61,3 +62,16 @@ def test_smooth_series_of_any_length_converge(length):
     months = np.arange(length)
     y = 1e5 * 1.05 ** (months / 12) * (1 + 0.3 * np.sin(2 * np.pi * months / 12))
     trend_model.assert_converged(fit(month_days(length), y), month_days(length), y)
+
+
+def test_a_fit_scores_each_candidate_once(monkeypatch):
+    error, scored = trend_fit._Problem.error, []
+
+    def noted(problem, theta):
+        scored.append(tuple(theta))
+        return error(problem, theta)
+
+    monkeypatch.setattr(trend_fit._Problem, "error", noted)
+    fit(month_days(60), 1000 + np.random.default_rng(2).normal(10, 50, 60).cumsum())
+    *candidates, final = scored
+    assert len(set(candidates)) == len(candidates) > 2 and final in candidates
