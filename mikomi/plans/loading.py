@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mikomi.operators.lookup import Lookup
 from mikomi.schema import CATEGORY_ROWS
-from mikomi.session import cached, run_together
+from mikomi.session import cached, default_settings, run_together
 from mikomi.sources import screening
 from mikomi.sources.deliveries import many_small_files, read_chunks
 from mikomi.sources.output import Output
@@ -20,7 +23,7 @@ def load_shops(source: str, output: Output) -> DataFrame:
     job publishes ``shop_rows``, ``shop_refused_files`` and ``shop_quarantine``.
     """
     chunks = read_chunks(output.spark, source)
-    with many_small_files(output.spark), cached(screening.screen_shop_records(chunks)) as screened:
+    with _parsed_once(screening.screen_shop_records(chunks)) as screened:
         rows = output.write("shop_rows", screening.good_shop_rows(screened))
         refused = screening.refused_shop_files(screened)
         quarantined = screening.quarantined_shop_records(screened)
@@ -48,3 +51,14 @@ def load_categories(source: str, output: Output) -> DataFrame:
         clean = verdicts.where(is_clean).select("file_id", "n_records")
         rows = Lookup(clean, ["file_id"], "n_records").attach_to(screened)
         return output.write("category_rows", rows.select("file_id", "path", *CATEGORY_ROWS.names))
+
+
+@contextmanager
+def _parsed_once(records: DataFrame) -> Iterator[DataFrame]:
+    """Keep wide ``records`` for several actions.
+
+    Spark would type all their fields in one method, and the JVM compiles none of over 8,000 bytes.
+    """
+    spark, short_methods = records.sparkSession, {"spark.sql.codegen.hugeMethodLimit": "8000"}
+    with many_small_files(spark), default_settings(spark, short_methods), cached(records):
+        yield records
